@@ -1,0 +1,125 @@
+"""Unsupervised features of texts: topic mixes and averaged word vectors."""
+
+import math
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizer, SQLTransformer, StopWordsRemover, Word2Vec
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from factorloom.functions.sql import quote
+from factorloom.functions.text import terms_sql
+from factorloom.models.preparation import FEATURES
+from factorloom.models.training import SEED, spread
+from factorloom.runtime import checkpoint, measure
+from factorloom.sources.storage import small_table
+
+# Every task holds a whole model, so vocabularies are limited to the most frequent words.
+TOPIC_VOCABULARY_SIZE = 50_000
+VECTOR_VOCABULARY_SIZE = 500_000
+
+_TOPIC_ROWS_PER_TASK = 2_500
+_VECTOR_WORDS_PER_TASK = 200_000
+
+
+def fit_topics(df: DataFrame, text: str, n_topics: int = 8, passes: int = 10) -> PipelineModel:
+    """Latent Dirichlet allocation over words, without numbers and English stop words.
+
+    Every pass of the variational fit uses all texts.
+    """
+    stages = [_word_splitter(text), StopWordsRemover(inputCol="_words", outputCol="_content", locale="en_US")]
+    rows = spread(df.select(text), df.count(), _TOPIC_ROWS_PER_TASK)
+    content = checkpoint(PipelineModel(stages).transform(rows).select("_content"))
+    counter = CountVectorizer(inputCol="_content", outputCol=FEATURES, vocabSize=TOPIC_VOCABULARY_SIZE, minDF=2)
+    vectoriser = counter.fit(content)
+    if not vectoriser.vocabulary:
+        raise ValueError("no word occurs in two texts, so there are no topics to find")
+    estimator = LDA(
+        k=n_topics,
+        maxIter=passes,
+        subsamplingRate=1.0,
+        learningOffset=1.0,
+        optimizeDocConcentration=False,
+        topicDistributionCol="_topics",
+        seed=SEED,
+    )
+    return PipelineModel([*stages, vectoriser, estimator.fit(vectoriser.transform(content))])
+
+
+def with_topic_mix(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``topic_mix``, which sums to 1, and ``main_topic``, its largest position from 0.
+
+    A text without a known word gets an even mix and no main topic.
+    """
+    n_topics = model.stages[-1].getK()
+    largest = F.array_max("_mix")
+    even = F.array_repeat(F.lit(1 / n_topics), n_topics)
+    return (
+        model.transform(df)
+        .withColumn("_mix", vector_to_array(F.col("_topics")))
+        .select(
+            *map(quote, df.columns),
+            F.when(largest > 0, F.array_position("_mix", largest) - 1).cast("int").alias("main_topic"),
+            F.when(largest > 0, F.col("_mix")).otherwise(even).alias("topic_mix"),
+        )
+    )
+
+
+def topic_words(spark: SparkSession, model: PipelineModel, per_topic: int = 15) -> DataFrame:
+    """The heaviest words of every topic, for naming the topics."""
+    vocabulary = model.stages[-2].vocabulary
+    rows = [
+        (topic, rank, vocabulary[index], weight)
+        for topic, indices, weights in model.stages[-1].describeTopics(per_topic).collect()
+        for rank, (index, weight) in enumerate(zip(indices, weights, strict=True), 1)
+    ]
+    return small_table(spark, rows, "topic int, word_rank int, word string, weight double")
+
+
+def fit_word_vectors(df: DataFrame, text: str, dimensions: int = 32, passes: int = 2) -> PipelineModel:
+    """Skip-gram word vectors (Mikolov et al., 2013) for the words that occur at least twice."""
+    splitter = _word_splitter(text)
+    words = checkpoint(splitter.transform(df.select(text)).select("_words"))
+    measured = measure(words, total=F.sum(F.size("_words")))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    estimator = Word2Vec(
+        inputCol="_words",
+        outputCol="_vector",
+        vectorSize=dimensions,
+        minCount=_vocabulary_threshold(words),
+        maxIter=passes,
+        numPartitions=min(cores, math.ceil(measured["total"] / _VECTOR_WORDS_PER_TASK)),
+        seed=SEED,
+    )
+    return PipelineModel([splitter, estimator.fit(words)])
+
+
+def with_sentence_vector(model: PipelineModel, df: DataFrame) -> DataFrame:
+    """Add ``n_words`` and ``sentence_vector``, their mean vector. Unknown words count as zero vectors."""
+    return model.transform(df).select(
+        *map(quote, df.columns),
+        F.size("_words").alias("n_words"),
+        vector_to_array(F.col("_vector")).alias("sentence_vector"),
+    )
+
+
+def word_vectors(model: PipelineModel) -> DataFrame:
+    """Every ``word`` of the vocabulary with its ``vector``."""
+    return model.stages[-1].getVectors().withColumn("vector", vector_to_array(F.col("vector")))
+
+
+def _word_splitter(text: str) -> SQLTransformer:
+    words = rf"filter({terms_sql(text)}, term -> term RLIKE r'\p{{L}}')"
+    return SQLTransformer(statement=f"SELECT *, {words} AS _words FROM __THIS__")
+
+
+def _vocabulary_threshold(words: DataFrame) -> int:
+    """The lowest count, 2 or more, that lets in at most ``VECTOR_VOCABULARY_SIZE`` words."""
+    counts = words.select(F.explode("_words").alias("word")).groupBy("word").count().where("count > 1")
+    commonest = counts.orderBy(F.desc("count")).limit(VECTOR_VOCABULARY_SIZE + 1)
+    size, lowest = commonest.agg(F.count("*"), F.min("count")).first()
+    if size == 0:
+        raise ValueError("no word occurs twice, so there are no vectors to learn")
+    return lowest + 1 if size > VECTOR_VOCABULARY_SIZE else 2
