@@ -100,7 +100,8 @@ def kmeans(points: DataFrame, columns: Sequence[str], k: int, restarts: int = 1)
 
     def fit(seed: int, seeding_passes: int = 2) -> Clustering:
         estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
-        model = estimator.fit(training).setPredictionCol("cluster_id")
+        # The default block solver fails when seeding finds fewer than k centres.
+        model = estimator.setSolver("row").fit(training).setPredictionCol("cluster_id")
         return _describe(model.transform(vectors).drop(FEATURES), columns)
 
     fits = run_concurrently(points.sparkSession, fit, range(SEED, SEED + restarts))

@@ -56,25 +56,25 @@ def evaluate(
     require_columns(df, [*by, *dates])
     require_numeric(df, [truth, forecast, *([weight] if isinstance(weight, str) else [])])
 
-    modes = list(MISSING_MODES) if missing == "both" else [missing]
     scores = _score_complete_rows(df, truth, forecast, weight, by, date)
-    scores = scores.withColumn("missing_mode", F.explode(F.lit(modes)))
-    dropping = F.col("missing_mode") == "drop"
+    keys, dropping = list(by), F.lit(missing == "drop")
+    if missing == "both":
+        scores = scores.withColumn("missing_mode", F.explode(F.lit(list(MISSING_MODES))))
+        keys, dropping = [*by, "missing_mode"], F.col("missing_mode") == "drop"
     trusted = dropping | (F.col("n_complete") == F.col("n_all"))
     scores = scores.select(
-        *by,
+        *keys,
         *dates,
-        "missing_mode",
         F.when(dropping, F.col("n_complete")).otherwise(F.col("n_all")).alias("n_rows"),
         *(F.when(trusted, F.col(name)).alias(name) for name in names),
     )
-    if date:
-        scores = scores.groupBy(*by, "missing_mode").agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count(F.when(F.col("n_rows") > 0, F.col(date))).alias("n_dates"),
-            *(F.when(dropping | (F.count(name) == F.count("*")), F.avg(name)).alias(name) for name in names),
-        )
-    return scores if missing == "both" else scores.drop("missing_mode")
+    if not date:
+        return scores
+    return scores.groupBy(*keys).agg(
+        F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
+        F.count(F.when(F.col("n_rows") > 0, F.col(date))).alias("n_dates"),
+        *(F.when(dropping | (F.count(name) == F.count("*")), F.avg(name)).alias(name) for name in names),
+    )
 
 
 def demean(df: DataFrame, columns: Mapping[str, str], by: Sequence[str] = ()) -> DataFrame:

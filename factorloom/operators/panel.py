@@ -11,7 +11,7 @@ from factorloom.functions.numbers import nan_to_null
 from factorloom.functions.sql import quote
 from factorloom.operators.groups import lookup_join
 from factorloom.operators.latest import latest_per_key
-from factorloom.roles import STANDARD_ROLES, PanelRoles
+from factorloom.roles import CHINESE_FACTORS, CHINESE_ROLES, FACTORS, STANDARD_ROLES, PanelRoles
 from factorloom.validation import require_columns, require_numeric
 
 UNKNOWN_INDUSTRY = "unknown"
@@ -35,6 +35,18 @@ def select_factors(
     return panel.select(*map(quote, roles.identifiers), *(nan_to_null(name).alias(name) for name in factors))
 
 
+def to_standard_names(
+    panel: DataFrame, roles: PanelRoles = CHINESE_ROLES, factors: Sequence[str] = CHINESE_FACTORS
+) -> DataFrame:
+    """Rename a panel's columns, by default from Chinese headers, to those that the jobs expect."""
+
+    def names(of: PanelRoles, factor_columns: Sequence[str]) -> list[str]:
+        return [*of.key, of.industry, *of.targets, *factor_columns]
+
+    require_columns(panel, names(roles, factors))
+    return panel.withColumnsRenamed(dict(zip(names(roles, factors), names(STANDARD_ROLES, FACTORS), strict=True)))
+
+
 def current_rows(panel: DataFrame, columns: Sequence[str], roles: PanelRoles = STANDARD_ROLES) -> DataFrame:
     """The key and ``columns`` of the row exported last for each date and instrument."""
     if roles.row_id is None:

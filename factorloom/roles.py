@@ -2,27 +2,29 @@
 
 from dataclasses import dataclass
 
-# The 18 valuation, growth, quality and trading factors of the standard panel.
-FACTORS = (
-    "turnover_rel_vol",
-    "pb_ratio",
-    "pcf_ratio",
-    "pe_ratio",
-    "ps_ratio",
-    "pct_change",
-    "net_profit_growth",
-    "roe",
-    "op_profit_growth",
-    "revenue_growth",
-    "swing_index",
-    "equity_ratio",
-    "cash_recovery",
-    "volume_vol",
-    "volume",
-    "amplitude",
-    "turnover",
-    "market_value",
-)
+# The 18 valuation, growth, quality and trading factors: each one's standard name and its Chinese header.
+FACTOR_HEADERS = {
+    "turnover_rel_vol": "换手率相对波动率",
+    "pb_ratio": "市净率",
+    "pcf_ratio": "市现率",
+    "pe_ratio": "市盈率",
+    "ps_ratio": "市销率",
+    "pct_change": "涨跌幅",
+    "net_profit_growth": "净利润增速",
+    "roe": "净资产收益率",
+    "op_profit_growth": "营业利润增速",
+    "revenue_growth": "营业收入增速",
+    "swing_index": "累计振动升降指标技术",
+    "equity_ratio": "股东权益比率",
+    "cash_recovery": "资金现金回收率",
+    "volume_vol": "交易量波动率",
+    "volume": "成交量",
+    "amplitude": "振幅",
+    "turnover": "换手率",
+    "market_value": "市值",
+}
+FACTORS = tuple(FACTOR_HEADERS)
+CHINESE_FACTORS = tuple(FACTOR_HEADERS.values())
 
 # Forecast horizons and the panel column that holds each one's realised return.
 HORIZON_TARGETS = {"1M": "ret_1m", "3M": "ret_3m", "5M": "ret_5m", "10M": "ret_10m"}

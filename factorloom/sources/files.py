@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -42,10 +44,23 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it is already there."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, failing if it is already there."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Having no content, it cannot be seen half-written."""
+    write_text(spark, path, "")
 
 
 def append_text(spark: SparkSession, path: str, text: str) -> None:
@@ -53,24 +68,13 @@ def append_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     if system.getUri().getScheme() == "file":
         system = system.getRawFileSystem()
-    content = text.encode()
     if not system.exists(location):
         stream = system.create(location, False)
     elif system.hasPathCapability(location, "fs.capability.paths.append"):
         stream = system.append(location)
     else:
         # Object stores cannot append, but they replace an object atomically.
-        content = _read_bytes(system, location) + content
+        text = read_text(spark, path) + text
         stream = system.create(location, True)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-
-
-def _read_bytes(system: JavaObject, location: JavaObject) -> bytes:
-    stream = system.open(location)
-    try:
-        return bytes(stream.readAllBytes())
-    finally:
-        stream.close()
+    with closing(stream):
+        stream.write(text.encode())

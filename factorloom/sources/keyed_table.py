@@ -5,6 +5,7 @@ A write that stops midway is therefore never read, and its cost follows the size
 than that of the table. Stored files are never altered or removed. There must be one writer at a time.
 """
 
+import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from factorloom.sources import files
 from factorloom.sources.storage import small_table
 
 _MARKERS = "_committed"
+_DEFINITION = "_definition.json"
 _CHANGE = "_change"
 
 
@@ -46,13 +48,22 @@ class KeyedTable:
     version: Sequence[str] = ()
     max_parts: int = 16
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "KeyedTable":
+        """A table that has been written to before, with the schema, keys and version stored in it."""
+        parts = _live_parts(spark, path)
+        if not parts:
+            raise FileNotFoundError(f"there is no keyed table at {path}")
+        definition = files.read_text(spark, files.child(files.child(path, parts[-1].name), _DEFINITION))
+        return cls(spark, str(path), **json.loads(definition))
+
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return not self._live_parts()
+        return not _live_parts(self.spark, self.path)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolve(self._live_parts()).drop(_CHANGE)
+        return self._resolve(_live_parts(self.spark, self.path)).drop(_CHANGE)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has the first key column and any others.
@@ -64,7 +75,7 @@ class KeyedTable:
             wanted.distinct(), low=F.min(leading).cast("string"), high=F.max(leading).cast("string")
         )
         low, high = (F.lit(keys.measured[end]).cast(wanted.schema[leading].dataType) for end in ("low", "high"))
-        parts = self._live_parts()
+        parts = _live_parts(self.spark, self.path)
         in_range = self._scan(parts).where(F.col(leading).between(low, high))
         return self._newest(lookup_join(in_range, keys, wanted.columns, "inner"), len(parts)).drop(_CHANGE)
 
@@ -73,7 +84,9 @@ class KeyedTable:
 
         Repeating the call changes nothing, so a step that may or may not have finished can be run again.
         """
-        parts = self._live_parts()
+        parts = _live_parts(self.spark, self.path)
+        if parts and self.open(self.spark, self.path)._definition() != self._definition():
+            raise ValueError(f"the table at {self.path} was written with another schema or key")
         number = parts[-1].last + 1 if parts else 1
         typed = rows.to(StructType.fromDDL(self.schema))
         parts.append(self._write(typed.withColumn(_CHANGE, F.lit(number).cast("bigint")), number, number))
@@ -83,24 +96,17 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet. ``rows`` holds each key at most once."""
-        parts = self._live_parts()
+        parts = _live_parts(self.spark, self.path)
         self.upsert(rows.join(self._scan(parts), list(self.keys), "left_anti") if parts else rows)
 
     def unused_folders(self) -> list[str]:
         """Merged and abandoned subfolders. While no job runs, their owner may delete them."""
-        used = {_MARKERS, *(part.name for part in self._live_parts())}
+        used = {_MARKERS, *(part.name for part in _live_parts(self.spark, self.path))}
         names = files.list_names(self.spark, self.path)
         return [files.child(self.path, name) for name in names if name not in used]
 
-    def _live_parts(self) -> list[_Part]:
-        """The committed parts that no merged part covers, oldest first."""
-        names = files.list_names(self.spark, files.child(self.path, _MARKERS))
-        committed = [_Part(*map(int, name.split("-")[:2]), name) for name in names]
-        live: list[_Part] = []
-        for part in sorted(committed, key=lambda part: (part.first, -part.last)):
-            if not live or part.first > live[-1].last:
-                live.append(part)
-        return live
+    def _definition(self) -> str:
+        return json.dumps({"schema": self.schema, "keys": list(self.keys), "version": list(self.version)})
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
         schema = f"{self.schema}, {_CHANGE} bigint"
@@ -121,7 +127,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
         part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
-        rows.sortWithinPartitions(self.keys[0]).write.parquet(files.child(self.path, part.name))
+        folder = files.child(self.path, part.name)
+        rows.sortWithinPartitions(self.keys[0]).write.parquet(folder)
+        files.write_text(self.spark, files.child(folder, _DEFINITION), self._definition())
         files.create_marker(self.spark, files.child(files.child(self.path, _MARKERS), part.name))
         return part
 
@@ -132,3 +140,14 @@ class KeyedTable:
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
         self._write(self._resolve(parts[start:]), parts[start].first, parts[-1].last)
+
+
+def _live_parts(spark: SparkSession, path: str) -> list[_Part]:
+    """The committed parts that no merged part covers, oldest first."""
+    names = files.list_names(spark, files.child(path, _MARKERS))
+    committed = [_Part(*map(int, name.split("-")[:2]), name) for name in names if name[0].isdigit()]
+    live: list[_Part] = []
+    for part in sorted(committed, key=lambda part: (part.first, -part.last)):
+        if not live or part.first > live[-1].last:
+            live.append(part)
+    return live

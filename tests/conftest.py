@@ -41,6 +41,12 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    """Run a test once on the sample tables and once on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def large_table_plans(spark):
     """Lower the limits until small test tables take the plans meant for very large ones."""

@@ -80,6 +80,27 @@ def finite_only(values):
     return values.where(np.isfinite(values))
 
 
+def standardised(values, fit_on=None, bounds=None):
+    """Clip finite values to ``bounds(fit_on)`` and scale them; everything else and constant columns give 0."""
+    values = finite_only(values.astype(float))
+    fit_on = values if fit_on is None else finite_only(fit_on.astype(float))
+    if bounds:
+        lower, upper = bounds(fit_on)
+        values, fit_on = values.clip(lower, upper, axis=1), fit_on.clip(lower, upper, axis=1)
+    return ((values - fit_on.mean()) / fit_on.std().where(fit_on.nunique() > 1)).fillna(0).to_numpy()
+
+
+def deciles(values):
+    return values.quantile(0.1), values.quantile(0.9)
+
+
+def ridge_by_least_squares(inputs, target, penalty):
+    """Ridge coefficients, then the intercept, from a design matrix with extra rows for the penalty."""
+    n, k = inputs.shape
+    design = np.block([[inputs, np.ones((n, 1))], [np.sqrt(n * penalty) * np.eye(k), np.zeros((k, 1))]])
+    return np.linalg.lstsq(design, np.concatenate([target, np.zeros(k)]))[0]
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the input tables of a folder."""
     with duckdb.connect() as connection:
