@@ -13,7 +13,7 @@ from factorloom.functions.numbers import exact_mean
 from factorloom.functions.sql import literal, quote
 from factorloom.models.preparation import FEATURES
 from factorloom.models.training import SEED, spread
-from factorloom.runtime import run_concurrently
+from factorloom.runtime import checkpoint, run_concurrently
 
 _MAX_ITERATIONS = 100
 # Iteration stops once no centre moves further than this, in the standardised units of the points.
@@ -96,7 +96,7 @@ def kmeans(points: DataFrame, columns: Sequence[str], k: int, restarts: int = 1)
     if n_rows == 0:
         return Clustering(points.withColumn("cluster_id", F.lit(0)), columns, {})
     vectors = points.withColumn(FEATURES, F.array(*map(quote, columns)))
-    training = spread(vectors.select(FEATURES), n_rows)
+    training = checkpoint(spread(vectors, n_rows).select(FEATURES))
 
     def fit(seed: int, seeding_passes: int = 2) -> Clustering:
         estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=_MAX_ITERATIONS, tol=_SETTLED)

@@ -5,12 +5,21 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import finite_sql, literal, quote
-from factorloom.operators.columnwise import collect_statistics, column_moments, to_long
-from factorloom.operators.outliers import OutlierRule
+from factorloom.operators.columnwise import (
+    cell_moments,
+    cells_with_statistics,
+    collect_statistics,
+    column_moments,
+    for_cells,
+    to_cells,
+    with_blank_row,
+)
+from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
+from factorloom.runtime import keep_generated_code_compilable
 from factorloom.validation import require_columns, require_numeric
 
 FEATURES = "features"
@@ -40,6 +49,7 @@ class Preparation:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the input ``columns``."""
+        keep_generated_code_compilable(df.sparkSession)
         return df.selectExpr("*", *self._definitions())
 
     def stages(self) -> list[Transformer]:
@@ -80,15 +90,18 @@ def fit_scaling(train: DataFrame, columns: Sequence[str], rule: OutlierRule | No
     Missing and infinite values become 0, the training average, as do columns that did not vary.
     """
     require_numeric(train, columns)
-    values = {name: finite_sql(quote(name)) for name in columns}
     if rule:
-        bounds = collect_statistics(rule.fit(train, columns), columns, ["lower_bound", "upper_bound"])
-        values = {name: _clipped_sql(name, **row) for name, row in zip(columns, bounds, strict=True)}
-    clipped = train.selectExpr(*(f"{sql} AS {quote(name)}" for name, sql in values.items()))
-    moments = collect_statistics(column_moments(clipped, columns), columns, ["centre", "sigma"])
-    return Preparation(
-        {name: _standardised_sql(values[name], **row) for name, row in zip(columns, moments, strict=True)}
-    )
+        cells = cells_with_statistics(with_blank_row(train), [], columns, rule.fit(train, columns), BOUNDS)
+        moments = cell_moments(cells.withColumn("value", for_cells(CLIPPED_IF_FINITE)), columns, BOUNDS)
+        value, fields = CLIPPED_IF_FINITE, ["centre", "sigma", *BOUNDS]
+    else:
+        moments, value, fields = column_moments(train, columns), finite_sql("{x}"), ["centre", "sigma"]
+    template = f"coalesce(({value} - {{centre}}) / {{sigma}}, 0D)"
+    inputs = {}
+    for name, row in zip(columns, collect_statistics(moments, columns, fields), strict=True):
+        parameters = {field: literal(number) for field, number in row.items()}
+        inputs[name] = template.format(x=quote(name), **parameters) if row["sigma"] else "0D"
+    return Preparation(inputs)
 
 
 def filled(columns: Sequence[str], fill: float) -> Preparation:
@@ -124,21 +137,7 @@ def common_categories(
     common: dict[str, list[str]] = {name: [] for name in columns}
     if columns:
         cleaned = train.selectExpr(*(f"{category_sql(name)} AS {quote(name)}" for name in columns))
-        counts = to_long(cleaned, [], columns, "feature").groupBy("feature", "value").count()
-        for row in sorted(counts.where(_is_common(min_share * train.count())).collect()):
-            common[row.feature].append(row.value)
+        counts = to_cells(cleaned, [], columns).where("value IS NOT NULL").groupBy("position", "value").count()
+        for position, category, _ in sorted(counts.where(F.col("count") >= min_share * train.count()).collect()):
+            common[columns[position]].append(category)
     return common
-
-
-def _is_common(min_count: float) -> Column:
-    return F.col("value").isNotNull() & (F.col("count") >= min_count)
-
-
-def _clipped_sql(name: str, lower_bound: float | None, upper_bound: float | None) -> str:
-    x = f"double({quote(name)})"
-    inside = f"least(greatest({x}, {literal(lower_bound)}), {literal(upper_bound)})"
-    return f"IF(abs({x}) < double('inf'), {inside}, NULL)"
-
-
-def _standardised_sql(value: str, centre: float | None, sigma: float | None) -> str:
-    return f"coalesce(({value} - {literal(centre)}) / {literal(sigma)}, 0D)" if sigma else "0D"

@@ -110,16 +110,16 @@ def _lookups(card: Sequence[_Bin], field: str) -> dict[str, str]:
 
 def _lookup_sql(bins: Sequence[_Bin], field: str) -> str:
     feature, kind = bins[0].feature, bins[0].kind
-    value = finite_sql(quote(feature)) if kind == _NUMERIC else category_sql(feature)
+    usable = finite_sql(quote(feature)) if kind == _NUMERIC else category_sql(feature)
     cases, rest = [], None
     for row in sorted(bins, key=lambda row: math.inf if row.upper is None else row.upper):
         result = literal(getattr(row, field))
         if row.bin == MISSING_BIN:
-            cases.append(f"WHEN isnull({value}) THEN {result}")
+            cases.insert(0, f"WHEN isnull({usable}) THEN {result}")
         elif row.upper is not None:
-            cases.append(f"WHEN {value} <= {literal(row.upper)} THEN {result}")
+            cases.append(f"WHEN {quote(feature)} <= {literal(row.upper)} THEN {result}")
         elif row.category is not None:
-            cases.append(f"WHEN {value} = {literal(row.category)} THEN {result}")
+            cases.append(f"WHEN {usable} = {literal(row.category)} THEN {result}")
         else:
             rest = result
     return f"CASE {' '.join(cases)} ELSE {rest} END" if cases else rest

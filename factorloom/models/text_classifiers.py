@@ -1,6 +1,6 @@
 """Saveable text classifiers over words and word pairs. They score row by row, so also on streams."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
@@ -14,7 +14,7 @@ from factorloom.functions.text import terms_sql
 from factorloom.models.classifiers import positive_margin
 from factorloom.models.preparation import FEATURES
 from factorloom.models.training import LABEL, spread
-from factorloom.runtime import cached, run_concurrently
+from factorloom.runtime import cached, checkpoint, run_concurrently
 from factorloom.validation import require_choice
 
 KINDS = ("naive_bayes", "logistic", "linear_svm")
@@ -24,6 +24,8 @@ VOCABULARY_SIZE = 1 << 18
 _PENALTY = 0.001
 _ITERATIONS = 25
 _ROWS_PER_TASK = 5_000
+# The tokeniser and the vectoriser.
+_SHARED_STAGES = 2
 _SCORES, _MARGIN = "_scores", "_margin_"
 
 
@@ -40,9 +42,9 @@ def fit_text_classifiers(
     if len(class_sizes) == 1:
         return {kind: PipelineModel([tokeniser]) for kind in kinds}
 
-    rows = spread(train.select(text, label), sum(class_sizes.values()), _ROWS_PER_TASK)
+    rows = spread(train, sum(class_sizes.values()), _ROWS_PER_TASK)
     position = F.expr(f"array_position(_classes, {quote(label)}) - 1").alias("_position")
-    tokenised = tokeniser.transform(rows).select("_grams", position)
+    tokenised = checkpoint(tokeniser.transform(rows).select("_grams", position))
     counter = CountVectorizer(inputCol="_grams", outputCol=FEATURES, vocabSize=VOCABULARY_SIZE, minDF=2)
     vectoriser = counter.setBinary(True).fit(tokenised)
     tasks = [(kind, *task) for kind in kinds for task in _estimators(kind, len(class_sizes))]
@@ -61,16 +63,24 @@ def fit_text_classifiers(
 
 def classify(model: PipelineModel, df: DataFrame, name: str = "prediction") -> DataFrame:
     """Add the best-scoring class. Every row gets one, even with null or empty text."""
-    scored = model.transform(df)
+    return classify_with_each({name: model}, df)
+
+
+def classify_with_each(models: Mapping[str, PipelineModel], df: DataFrame) -> DataFrame:
+    """Add one column of classes per model. The models must come from one fit, whose vocabulary they share."""
+    rows = PipelineModel(next(iter(models.values())).stages[:_SHARED_STAGES]).transform(df)
+    for name, model in models.items():
+        scored = PipelineModel(model.stages[_SHARED_STAGES:]).transform(rows)
+        best = F.expr("_classes[int(array_position(_ranking, array_max(_ranking))) - 1]").alias(name)
+        rows = scored.withColumn("_ranking", _class_scores(scored)).select(*map(quote, rows.columns), best)
+    return rows.select(*map(quote, [*df.columns, *models]))
+
+
+def _class_scores(scored: DataFrame) -> Column:
+    if _SCORES in scored.columns:
+        return vector_to_array(F.col(_SCORES))
     margins = [positive_margin(column) for column in scored.columns if column.startswith(_MARGIN)]
-    if margins:
-        scores = F.array(*margins)
-    elif _SCORES in scored.columns:
-        scores = vector_to_array(F.col(_SCORES))
-    else:
-        scores = F.array(F.lit(0.0))
-    best = F.expr("_classes[int(array_position(_ranking, array_max(_ranking))) - 1]")
-    return scored.withColumn("_ranking", scores).select(*map(quote, df.columns), best.alias(name))
+    return F.array(*margins) if margins else F.array(F.lit(0.0))
 
 
 def _tokeniser_sql(text: str, classes: Sequence[int]) -> str:

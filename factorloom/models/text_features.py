@@ -20,17 +20,19 @@ from factorloom.sources.storage import small_table
 TOPIC_VOCABULARY_SIZE = 50_000
 VECTOR_VOCABULARY_SIZE = 500_000
 
+_UPDATES_PER_PASS = 5
 _TOPIC_ROWS_PER_TASK = 2_500
 _VECTOR_WORDS_PER_TASK = 200_000
 
 
-def fit_topics(df: DataFrame, text: str, n_topics: int = 8, passes: int = 10) -> PipelineModel:
+def fit_topics(df: DataFrame, text: str, n_topics: int = 8, passes: int = 3) -> PipelineModel:
     """Latent Dirichlet allocation over words, without numbers and English stop words.
 
-    Every pass of the variational fit uses all texts.
+    The fit is online (Hoffman, Blei and Bach, 2010): it updates the topics several times per pass, each time
+    from a mini-batch drawn from all texts.
     """
     stages = [_word_splitter(text), StopWordsRemover(inputCol="_words", outputCol="_content", locale="en_US")]
-    rows = spread(df.select(text), df.count(), _TOPIC_ROWS_PER_TASK)
+    rows = spread(df, df.count(), _TOPIC_ROWS_PER_TASK)
     content = checkpoint(PipelineModel(stages).transform(rows).select("_content"))
     counter = CountVectorizer(inputCol="_content", outputCol=FEATURES, vocabSize=TOPIC_VOCABULARY_SIZE, minDF=2)
     vectoriser = counter.fit(content)
@@ -38,8 +40,8 @@ def fit_topics(df: DataFrame, text: str, n_topics: int = 8, passes: int = 10) ->
         raise ValueError("no word occurs in two texts, so there are no topics to find")
     estimator = LDA(
         k=n_topics,
-        maxIter=passes,
-        subsamplingRate=1.0,
+        maxIter=passes * _UPDATES_PER_PASS,
+        subsamplingRate=1 / _UPDATES_PER_PASS,
         learningOffset=1.0,
         optimizeDocConcentration=False,
         topicDistributionCol="_topics",

@@ -3,24 +3,32 @@
 import math
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import quote
 from factorloom.models.preparation import FEATURES, Preparation
-from factorloom.runtime import shared_folder
+from factorloom.runtime import checkpoint
 
 LABEL = "label"
 SEED = 7
 
 # With fewer rows than this, scheduling a task costs more than a cheap iteration over them.
 _ROWS_PER_TASK = 25_000
+_MAX_ROWS_PER_TASK = 1_000_000
 
 
 def spread(df: DataFrame, n_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
-    """Repartition training rows that come in too few partitions to keep the cluster's cores busy."""
-    wanted = min(df.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / rows_per_task))
-    return df.repartition(wanted) if wanted > 1 and wanted > df.rdd.getNumPartitions() else df
+    """Lay out training rows over the cluster's cores in an order that depends on their content alone.
+
+    MLlib draws random numbers by position in a partition, so this keeps a seeded fit from changing with
+    the layout of the input files. ``df`` should include an id, or equal rows will share a partition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    tasks = max(min(cores, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    placed = df.withColumn("_place", F.xxhash64(*map(quote, df.columns)))
+    return placed.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_model(
@@ -34,9 +42,8 @@ def fit_model(
     n_rows = train.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    # Estimators with a long lineage checkpoint it themselves once the folder is known.
-    shared_folder(train.sparkSession)
-    stages = preparation.stages()
-    prepared = PipelineModel(stages).transform(spread(train, n_rows, rows_per_task))
-    examples = prepared.select(FEATURES, F.col(quote(label)).cast("double").alias(LABEL))
-    return PipelineModel([*stages, estimator.fit(examples)])
+    prepared = preparation.apply(spread(train, n_rows, rows_per_task))
+    vector = array_to_vector(F.array(*preparation.columns)).alias(FEATURES)
+    # Estimators scan their input several times before they cache it.
+    examples = checkpoint(prepared.select(vector, F.col(quote(label)).cast("double").alias(LABEL)))
+    return PipelineModel([*preparation.stages(), estimator.fit(examples)])

@@ -1,38 +1,71 @@
 """Treating many numeric columns alike.
 
 Statistics of a wide table are kept as a long table with one row per group and ``factor``, the column's
-name. ``summarise_columns`` goes from the wide table to the long one in a single pass, and
-``rewrite_columns`` applies the long one to wide rows.
+name. Work that ends in an aggregate runs on cells, one per row and column, so that its code is
+generated once. Work that ends in a wide table goes through ``rewrite_columns``. Neither shuffles rows.
 """
 
 from collections.abc import Mapping, Sequence
 from string import Formatter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import finite_columns
-from factorloom.functions.sql import finite_sql, literal, quote
+from factorloom.functions.numbers import exact_mean, finite, finite_columns, sample_deviation
+from factorloom.functions.sql import literal, quote
 from factorloom.operators.groups import lookup_join
+from factorloom.runtime import keep_generated_code_compilable
 from factorloom.validation import require_numeric
 
-# Template for a finite value's z-score, which is 0 in a column that does not vary.
-Z_SCORE = f"({finite_sql('{x}')} - {{centre}}) / IF({{sigma}} > 0, {{sigma}}, double('inf'))"
 
+def to_cells(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per input row and column: the column's ``position`` and ``value`` beside the ``keep`` columns.
 
-def to_long(
-    df: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str = "factor", value: str = "value"
-) -> DataFrame:
-    """One row per input row and column, with the column's name and value beside the ``keep`` columns."""
-    return df.unpivot([quote(column) for column in keep], [quote(column) for column in columns], name, value)
+    Positions are much cheaper to group and join on than names. ``column_name`` translates them.
+    """
+    values = ", ".join(map(quote, columns))
+    return df.selectExpr(*map(quote, keep), f"posexplode(array({values})) AS (position, value)")
+
+
+def finite_cells(df: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """``to_cells`` for numeric columns, with null in place of NaN and infinities."""
+    require_numeric(df, columns)
+    return to_cells(df, keep, columns).withColumn("value", finite("value"))
+
+
+def column_name(columns: Sequence[str], alias: str = "factor") -> Column:
+    """The name of the column at a cell's ``position``."""
+    return F.expr(f"{literal(columns)}[position] AS {alias}")
+
+
+def with_blank_row(df: DataFrame, **values: int) -> DataFrame:
+    """Add a row that is null apart from ``values``, so that a summary of no rows still lists every column."""
+    blank = df.sparkSession.range(0, 1, 1, 1).select(*(F.lit(value).alias(name) for name, value in values.items()))
+    return df.unionByName(blank, allowMissingColumns=True)
+
+
+def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``n_values``, mean (``centre``) and sample standard deviation (``sigma``) of the finite values.
+
+    Equal values give exactly their value and 0, free of rounding.
+    """
+    return cell_moments(finite_cells(df if by else with_blank_row(df), by, columns), columns, by)
+
+
+def cell_moments(cells: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """``column_moments`` of cells whose values are finite or null."""
+    moments = {"n_values": F.count("value"), "centre": exact_mean("value"), "sigma": sample_deviation("value")}
+    aggregates = (value.alias(name) for name, value in moments.items())
+    return cells.groupBy(*by, "position").agg(column_name(columns), *aggregates).drop("position")
 
 
 def summarise_columns(
     df: DataFrame, columns: Sequence[str], aggregates: Mapping[str, str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Aggregate the finite values of every column.
+    """Aggregate the finite values of every column, given SQL in which ``{x}`` stands for the column.
 
-    ``aggregates`` maps output names to SQL in which ``{x}`` stands for the column.
+    This is for lists and sketches. Spark sorts their input once a task sees over 128 groups, so they
+    are better off with wide rows than with cells.
     """
     require_numeric(df, columns)
     entries = []
@@ -43,25 +76,23 @@ def summarise_columns(
     return df.withColumns(finite_columns(columns)).groupBy(*by).agg(summary).select(*by, F.inline("_summary"))
 
 
-def column_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``n_values``, mean (``centre``) and sample standard deviation (``sigma``) of the finite values.
-
-    Equal values give exactly their value and 0, free of rounding.
-    """
-    aggregates = {
-        "n_values": "count({x})",
-        "centre": "avg({x})",
-        "sigma": "stddev_samp({x})",
-        "lowest": "min({x})",
-        "highest": "max({x})",
-    }
-    return summarise_columns(df, columns, aggregates, by).selectExpr(
-        *map(quote, by),
-        "factor",
-        "n_values",
-        "IF(lowest = highest, lowest, centre) AS centre",
-        "IF(lowest = highest AND n_values > 1, 0D, sigma) AS sigma",
-    )
+def cells_with_statistics(
+    df: DataFrame,
+    keep: Sequence[str],
+    columns: Sequence[str],
+    statistics: DataFrame,
+    fields: Sequence[str],
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """``to_cells``, with the ``fields`` of each cell's row in ``statistics``; null for an unknown group."""
+    require_numeric(df, columns)
+    if by:
+        cells = to_cells(_join_statistics(df, statistics, columns, fields, by), [*keep, "_statistics"], columns)
+        lookups = {name: f"_statistics[position].{name}" for name in fields}
+    else:
+        cells, rows = to_cells(df, keep, columns), collect_statistics(statistics, columns, fields)
+        lookups = {name: f"{literal([row[name] for row in rows])}[position]" for name in fields}
+    return cells.withColumns({name: F.expr(sql) for name, sql in lookups.items()}).drop("_statistics")
 
 
 def rewrite_columns(
@@ -74,9 +105,10 @@ def rewrite_columns(
     works on a stream. A group that ``statistics`` lacks sees nulls.
     """
     require_numeric(df, columns)
-    fields = sorted({name for _, name, _, _ in Formatter().parse(template) if name and name != "x"})
+    keep_generated_code_compilable(df.sparkSession)
+    fields = _fields_of(template)
     if by:
-        df = lookup_join(df, _one_row_per_group(statistics, columns, fields, by), by)
+        df = _join_statistics(df, statistics, columns, fields, by)
         entries = [{name: f"_statistics[{index}].{name}" for name in fields} for index in range(len(columns))]
     else:
         rows = collect_statistics(statistics, columns, fields)
@@ -88,6 +120,11 @@ def rewrite_columns(
     return df.withColumns(rewritten).drop("_statistics")
 
 
+def for_cells(template: str) -> Column:
+    """A template of ``rewrite_columns`` as an expression over ``cells_with_statistics``."""
+    return F.expr(template.format(x="value", **{name: name for name in _fields_of(template)}))
+
+
 def collect_statistics(statistics: DataFrame, columns: Sequence[str], fields: Sequence[str]) -> list[dict]:
     """Fetch ungrouped statistics in the order of ``columns``, insisting on exactly one row for each."""
     wanted = statistics.where(F.expr(f"array_contains({literal(columns)}, factor)"))
@@ -101,10 +138,14 @@ def collect_statistics(statistics: DataFrame, columns: Sequence[str], fields: Se
     return [found[column] for column in columns]
 
 
-def _one_row_per_group(
-    statistics: DataFrame, columns: Sequence[str], fields: Sequence[str], by: Sequence[str]
+def _fields_of(template: str) -> list[str]:
+    return sorted({name for _, name, _, _ in Formatter().parse(template) if name and name != "x"})
+
+
+def _join_statistics(
+    df: DataFrame, statistics: DataFrame, columns: Sequence[str], fields: Sequence[str], by: Sequence[str]
 ) -> DataFrame:
-    """Gather a group's statistics, one entry per column, into an array in the order of ``columns``."""
+    """Add ``_statistics``, the group's entries in the order of ``columns``, with one lookup per row."""
     entries = F.map_from_entries(F.collect_list(F.struct("factor", F.struct(*fields)))).alias("_entries")
-    in_order = F.expr(f"transform({literal(columns)}, factor -> _entries[factor])").alias("_statistics")
-    return statistics.groupBy(*by).agg(entries).select(*by, in_order)
+    in_order = F.expr(f"array({', '.join(f'_entries[{literal(name)}]' for name in columns)}) AS _statistics")
+    return lookup_join(df, statistics.groupBy(*by).agg(entries).select(*by, in_order), by)

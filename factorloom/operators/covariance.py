@@ -9,18 +9,16 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import literal, quote
 from factorloom.operators import kernels
+from factorloom.operators.columnwise import column_name
 from factorloom.operators.groups import with_group_aggregates
 from factorloom.runtime import checkpoint
 from factorloom.validation import require_numeric
 
-cloudpickle.register_pickle_by_value(kernels)
-
 _PAIR_MOMENTS = (
     "a bigint, b bigint, n bigint, mean_a double, mean_b double, "
     "squares_a double, squares_b double, products double"
@@ -72,7 +70,7 @@ def ridge_by_group(
     products = summed_products(df, [*inputs, target], by)
     schema = "position int, n_rows bigint, coefficient double"
     solved = _map_runs(products, by, partial(kernels.solve_ridge, penalty), schema)
-    return solved.select(*by, F.expr(f"{literal(inputs)}[position] AS factor"), "n_rows", "coefficient")
+    return solved.select(*by, column_name(inputs), "n_rows", "coefficient")
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,10 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorloom.functions.numbers import all_finite
 from factorloom.functions.sql import quote
-from factorloom.operators.columnwise import to_long
+from factorloom.operators.columnwise import column_name, to_cells
 from factorloom.operators.groups import with_group_aggregates
-from factorloom.operators.quantiles import assign_bins, cut_points
+from factorloom.operators.quantiles import assign_bins, binned_cells, cut_points
+from factorloom.operators.ranking import with_running_totals
 from factorloom.runtime import checkpoint, measure
 
 MISSING_BIN = "missing"
@@ -31,9 +33,10 @@ def weight_of_evidence(binned: DataFrame, features: Sequence[str], outcome: str)
     A positive weight marks a bin that is safer than average. Both are null unless both outcomes occur.
     """
     counts = checkpoint(
-        to_long(binned, [outcome], features, "feature", "bin")
-        .groupBy("feature", "bin")
+        to_cells(binned, [outcome], features)
+        .groupBy("position", F.col("value").alias("bin"))
         .agg(F.count_if(F.col(outcome) == 0).alias("n_good"), F.count_if(F.col(outcome) == 1).alias("n_bad"))
+        .select(column_name(features, "feature"), "bin", "n_good", "n_bad")
     )
     sums = measure(counts, good=F.sum("n_good"), bad=F.sum("n_bad"))
     goods, bads = (F.lit((sums[name] or 0) // len(features)) for name in ("good", "bad"))
@@ -43,6 +46,33 @@ def weight_of_evidence(binned: DataFrame, features: Sequence[str], outcome: str)
     return with_group_aggregates(counts.withColumn("woe", woe), ["feature"], information_value=information)
 
 
+def gains_table(df: DataFrame, score: str, outcome: str, bands: int = 10) -> DataFrame:
+    """Cut loans into equal-sized bands from the lowest score up, and show what refusing them would achieve.
+
+    ``refused_share`` and ``captured_share`` are the shares of all loans and of all defaults in this band
+    and those below it. Equal scores share a band.
+    """
+    scored = df.where(all_finite(score)).select(outcome, F.col(quote(score)).alias("_score"))
+    scored = scored.withColumn("band", F.col("_score"))
+    counts = (
+        assign_bins(scored, cut_points(scored, ["band"], bands), ["band"], bands)
+        .groupBy("band")
+        .agg(F.max("_score").alias("highest_score"), F.count("*").alias("n_loans"), F.sum(outcome).alias("n_defaults"))
+        .withColumn("score", F.lit(score))
+    )
+    amounts = {"loans": F.col("n_loans"), "defaults": F.col("n_defaults")}
+    return with_running_totals(counts, ["score"], ["band"], amounts).selectExpr(
+        "score",
+        "band",
+        "highest_score",
+        "n_loans",
+        "n_defaults",
+        "n_defaults / n_loans AS default_rate",
+        "loans / loans_total AS refused_share",
+        "try_divide(defaults, defaults_total) AS captured_share",
+    )
+
+
 def population_stability(
     df: DataFrame, features: Sequence[str], is_base: Column, period: str, bins: int = 10
 ) -> DataFrame:
@@ -52,17 +82,15 @@ def population_stability(
     value in the base are left out.
     """
     rows = df.select(is_base.alias("_base"), F.when(~is_base, F.col(period)).alias(period), *map(quote, features))
-    binned = assign_bins(rows, cut_points(df.where(is_base), features, bins), features, bins)
-    per_bin = to_long(binned, ["_base", period], features, "feature", "bin").groupBy(
-        "feature", "_base", period, F.coalesce("bin", F.lit(0)).alias("bin")
-    )
+    cells = binned_cells(rows, ["_base", period], cut_points(df.where(is_base), features, bins), features, bins)
     counts = ", ".join(f"sum(IF(bin = {number}, count, 0))" for number in range(bins + 1))
     share = f"n -> (n + {_SMOOTHING}D) / (n_rows + {_SMOOTHING * (bins + 1)}D)"
     usable_base = F.when(F.col("_base") & (F.col("counts")[0] < F.col("n_rows")), F.col("shares"))
     psi = "aggregate(zip_with(shares, expected, (a, e) -> (a - e) * ln(a / e)), 0D, (total, x) -> total + x)"
     return (
-        per_bin.count()
-        .groupBy("feature", "_base", period)
+        cells.groupBy("position", "_base", period, F.coalesce("bin", F.lit(0)).alias("bin"))
+        .count()
+        .groupBy(column_name(features, "feature"), "_base", period)
         .agg(F.sum("count").alias("n_rows"), F.expr(f"array({counts})").alias("counts"))
         .withColumn("shares", F.expr(f"transform(counts, {share})"))
         .withColumn("expected", F.max(usable_base).over(Window.partitionBy("feature")))

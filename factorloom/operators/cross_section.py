@@ -5,14 +5,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite, exact_mean, finite_columns, varies
+from factorloom.functions.numbers import all_finite, exact_mean, varies
 from factorloom.functions.sql import finite_sql, quote
-from factorloom.operators.columnwise import Z_SCORE, column_moments, rewrite_columns, to_long
+from factorloom.operators import kernels
+from factorloom.operators.columnwise import (
+    cell_moments,
+    cells_with_statistics,
+    column_moments,
+    column_name,
+    for_cells,
+    rewrite_columns,
+    to_cells,
+)
 from factorloom.operators.covariance import ridge_by_group
-from factorloom.operators.groups import has_large_group
-from factorloom.operators.outliers import OutlierRule, clip
+from factorloom.operators.groups import Lookup, lookup_join
+from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
 from factorloom.operators.ranking import with_mean_rank
-from factorloom.runtime import checkpoint
+from factorloom.runtime import checkpoint, max_group_rows
 from factorloom.validation import require_numeric
 
 _FIVE_MADS = OutlierRule("MAD")
@@ -23,10 +32,9 @@ def standardise(df: DataFrame, columns: Sequence[str], date: str, rule: OutlierR
 
     Missing and infinite values give null. A date whose clipped values are all equal gives 0.
     """
-    require_numeric(df, columns)
-    rows = df.withColumns(finite_columns(columns))
-    clipped = clip(rows, rule.fit(df, columns, [date]), columns, [date])
-    return rewrite_columns(clipped, column_moments(clipped, columns, [date]), columns, Z_SCORE, [date])
+    cells = cells_with_statistics(df, [date], columns, rule.fit(df, columns, [date]), BOUNDS, [date])
+    moments = cell_moments(cells.withColumn("value", for_cells(CLIPPED_IF_FINITE)), columns, [date, *BOUNDS])
+    return rewrite_columns(df, moments, columns, _z_score(CLIPPED_IF_FINITE), [date])
 
 
 def neutralise(df: DataFrame, columns: Sequence[str], date: str, industry: str, size: str) -> DataFrame:
@@ -37,8 +45,9 @@ def neutralise(df: DataFrame, columns: Sequence[str], date: str, industry: str,
     """
     require_numeric(df, [*columns, size])
     rows = df.withColumn("_size", F.expr(f"ln({finite_sql(quote(size))})"))
-    cells = to_long(rows, [date, industry, "_size"], columns).where(all_finite("value", "_size"))
-    industries = cells.groupBy(date, industry, "factor").agg(
+    cells = to_cells(rows, [date, industry, "_size"], columns).where(all_finite("value", "_size"))
+    industries = cells.groupBy(date, industry, "position").agg(
+        column_name(columns),
         F.avg("value").alias("centre"),
         exact_mean("_size").alias("mean_size"),
         F.when(varies("_size"), F.regr_sxy("value", "_size")).alias("products"),
@@ -54,22 +63,20 @@ def neutralise(df: DataFrame, columns: Sequence[str], date: str, industry: str,
 def rank_correlations(df: DataFrame, columns: Sequence[str], target: str, date: str) -> DataFrame:
     """Spearman's coefficient ``ic`` of each ``factor`` with the target on each date.
 
-    Both are ranked among the rows where both are finite. Dates where either is constant give null.
+    Both are ranked among the rows where both are finite. Dates where either is constant give no row.
+    A date that fits in a task is ranked there; larger ones are ranked across the cluster.
     """
     require_numeric(df, [*columns, target])
     known = df.where(all_finite(target))
     rows = checkpoint(known.select(date, df[quote(target)].alias("_target"), *map(quote, columns)))
-    large = has_large_group(rows, [date])
-    # Small dates can be shuffled while still wide, one row instead of one per factor.
-    placed = rows if large else rows.repartition(date)
-    cells = to_long(placed, [date, "_target"], columns).where(all_finite("value"))
-    group = [date, "factor"]
-    by_target = with_mean_rank(cells, group, "_target", "target_rank", large_groups=large).drop("_target")
-    ranked = with_mean_rank(by_target, group, "value", "value_rank", large_groups=large)
-    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("target_rank"))
-    coefficient = F.try_divide(F.covar_pop("value_rank", "target_rank"), spread)
-    defined = varies("value_rank") & varies("target_rank")
-    return ranked.groupBy(*group).agg(F.when(defined, coefficient).alias("ic"))
+    too_many = F.col("count") > max_group_rows(df.sparkSession)
+    large_dates = Lookup.of(rows.groupBy(date).count().where(too_many))
+    rows = lookup_join(rows, large_dates, [date])
+    schema = f"{quote(date)} {df.schema[date].dataType.simpleString()}, position int, ic double"
+    found = rows.where("count IS NULL").drop("count").groupBy(date).applyInArrow(kernels.rank_correlations, schema)
+    if large_dates.size:
+        found = found.unionByName(_sliced_rank_correlations(rows.where("count IS NOT NULL"), columns, date))
+    return found.select(date, column_name(columns), "ic")
 
 
 def factor_premia(df: DataFrame, columns: Sequence[str], target: str, date: str, penalty: float) -> DataFrame:
@@ -80,6 +87,25 @@ def factor_premia(df: DataFrame, columns: Sequence[str], target: str, date: str,
     require_numeric(df, [*columns, target])
     rows = checkpoint(df.where(all_finite(target)).select(date, *map(quote, [target, *columns])))
     moments = column_moments(rows, columns, [date])
-    exposures = rewrite_columns(rows, moments, columns, f"coalesce({Z_SCORE}, 0D)", [date])
+    exposures = rewrite_columns(rows, moments, columns, f"coalesce({_z_score(finite_sql('{x}'))}, 0D)", [date])
     premia = ridge_by_group(exposures, columns, target, [date], penalty)
     return premia.withColumnRenamed("coefficient", "premium")
+
+
+def _z_score(value: str) -> str:
+    """Template for a z-score, which is 0 in a column that does not vary."""
+    return f"({value} - {{centre}}) / IF({{sigma}} > 0, {{sigma}}, double('inf'))"
+
+
+def _sliced_rank_correlations(rows: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
+    group = [date, "position"]
+    cells = to_cells(rows, [date, "_target"], columns).where(all_finite("value"))
+    by_target = with_mean_rank(cells, group, "_target", "target_rank").drop("_target")
+    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("target_rank"))
+    coefficient = F.try_divide(F.covar_pop("value_rank", "target_rank"), spread)
+    return (
+        with_mean_rank(by_target, group, "value", "value_rank")
+        .groupBy(*group)
+        .agg(F.when(varies("value_rank") & varies("target_rank"), coefficient).alias("ic"))
+        .where("ic IS NOT NULL")
+    )

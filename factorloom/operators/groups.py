@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
 from factorloom.functions.sql import quote
 from factorloom.runtime import checkpoint, max_broadcast_bytes, max_group_rows, measure
@@ -15,6 +16,8 @@ from factorloom.runtime import checkpoint, max_broadcast_bytes, max_group_rows,
 _MAX_SALTED_KEYS = 1000
 # How often a key of just the size limit shows up in the probe that looks for heavy keys.
 _PROBE_HITS = 100
+# Salts are hashed to partitions, so it takes several per partition to even out their collisions.
+_SALTS_PER_PARTITION = 8
 
 
 class GroupSizes(NamedTuple):
@@ -38,22 +41,31 @@ def has_large_group(df: DataFrame, by: Sequence[str]) -> bool:
     return group_sizes(df, by).largest > max_group_rows(df.sparkSession)
 
 
+def within_range_of(df: DataFrame, name: str) -> Column:
+    """A filter for the other side of a join on ``name``, in literals that let a Parquet scan skip data."""
+    ends = measure(df, low=F.min(name).cast("string"), high=F.max(name).cast("string"))
+    low, high = (F.lit(ends[end]).cast(df.schema[name].dataType) for end in ("low", "high"))
+    return F.col(name).between(low, high)
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A checkpointed table, an upper bound on its size in bytes, and aggregates measured along the way."""
+    """A checkpointed table with what is known about it: its size in bytes and which columns hold nulls."""
 
     table: DataFrame
     size: int
+    nullable: frozenset[str]
     measured: dict[str, Any]
 
     @classmethod
     def of(cls, df: DataFrame, **aggregates: Column) -> "Lookup":
-        """Compute ``df`` once, measuring its size and any further whole-table ``aggregates``."""
+        """Compute ``df`` once and measure it. Further whole-table ``aggregates`` end up in ``measured``."""
         row_size = " + ".join(_size_sql(quote(field.name), field.dataType) for field in df.schema)
         size = F.expr(f"coalesce(sum(16L + {row_size}), 0)")
+        nulls = F.expr(f"array({', '.join(f'bool_or(isnull({quote(name)}))' for name in df.columns)})")
         table = checkpoint(df)
-        measured = measure(table, _size=size, **aggregates)
-        return cls(table, measured.pop("_size"), measured)
+        measured = measure(table, _size=size, _nulls=nulls, **aggregates)
+        return cls(table, measured.pop("_size"), frozenset(compress(df.columns, measured.pop("_nulls"))), measured)
 
     def where(self, condition: Column | str) -> "Lookup":
         """Some of the rows, which cannot be larger than all of them."""
@@ -72,7 +84,9 @@ def lookup_join(
         lookup = Lookup.of(lookup)
     aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(on)}
     table = lookup.table.withColumnsRenamed(aliases)
-    matches = F.expr(" AND ".join(f"{quote(key)} <=> {alias}" for key, alias in aliases.items()))
+    # Null-safe equality doubles the width of the hash key, so it is used only where it can matter.
+    tests = (f"{quote(key)} {'<=>' if key in lookup.nullable else '='} {alias}" for key, alias in aliases.items())
+    matches = F.expr(" AND ".join(tests))
     if lookup.size <= max_broadcast_bytes(rows.sparkSession):
         joined = rows.join(F.broadcast(table), matches, how)
     else:
@@ -104,9 +118,10 @@ def _salted_join(
     lookup_key = F.xxhash64(
         *(F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items())
     )
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The partition number separates even exact copies, and a retried task gets the same one again.
-    salt = F.when(row_key.isin(heavy), F.spark_partition_id() % salts).otherwise(0)
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The partition number separates even exact copies. Unlike a random salt, this one survives a task retry.
+    content = (quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+    salt = F.when(row_key.isin(heavy), F.pmod(F.hash(F.spark_partition_id(), *content), salts)).otherwise(0)
     last_salt = F.when(lookup_key.isin(heavy), salts - 1).otherwise(0)
     replicated = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     same_salt = F.col("_salt") == F.col("_lookup_salt")

@@ -1,13 +1,17 @@
-"""NumPy steps that run inside Spark tasks, each on one Arrow batch of bounded size.
+"""NumPy steps that run inside Spark tasks, each on Arrow data of bounded size.
 
 This module is shipped to executors by value, so it must import nothing else from the package.
 """
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Columns = dict[str, np.ndarray]
 
@@ -49,9 +53,13 @@ def moments_from_products(upper: np.ndarray) -> tuple[int, np.ndarray, np.ndarra
 
 
 def ridge_coefficients(covariance: np.ndarray, penalty: float) -> np.ndarray:
-    """Minimise mean squared error plus ``penalty`` * sum(c^2). The target is the last variable."""
-    inputs = covariance[:-1, :-1] + penalty * np.eye(len(covariance) - 1)
-    return np.linalg.lstsq(inputs, covariance[:-1, -1])[0]
+    """Minimise mean squared error plus ``penalty`` * sum(c^2). The target is the last variable.
+
+    An input that does not vary gets exactly 0.
+    """
+    inputs = covariance[:-1, :-1]
+    solution = np.linalg.lstsq(inputs + penalty * np.eye(len(inputs)), covariance[:-1, -1])[0]
+    return np.where(inputs.diagonal() > 0, solution, 0.0)
 
 
 def solve_ridge(penalty: float, batch: pa.RecordBatch) -> Columns:
@@ -79,7 +87,34 @@ def moments_of_entries(batch: pa.RecordBatch) -> Columns:
     return _pair_moments(matrix, labels)
 
 
-def _as_matrix(batch: pa.RecordBatch) -> np.ndarray:
+def rank_correlations(group: pa.Table) -> pa.Table:
+    """Spearman's coefficients in one group. Its columns are the key, a finite target, then the factors."""
+    target, *factors = _as_matrix(group.remove_column(0)).T
+    target_levels = np.unique(target, return_inverse=True)[1]
+    positions, coefficients = [], []
+    for position, values in enumerate(factors):
+        usable = np.isfinite(values)
+        x = _centred_ranks(np.unique(values[usable], return_inverse=True)[1])
+        y = _centred_ranks(target_levels[usable])
+        if x.any() and y.any():
+            positions.append(position)
+            coefficients.append(x @ y / np.sqrt((x @ x) * (y @ y)))
+    return pa.table(
+        {
+            group.column_names[0]: pa.repeat(group[0][0], len(positions)),
+            "position": pa.array(positions, pa.int32()),
+            "ic": pa.array(coefficients, pa.float64()),
+        }
+    )
+
+
+def _centred_ranks(levels: np.ndarray) -> np.ndarray:
+    """The mean ranks of non-negative integers, less their average."""
+    tied = np.bincount(levels)
+    return (tied.cumsum() - (tied + len(levels)) / 2)[levels]
+
+
+def _as_matrix(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns], dtype=float).T
 
 

@@ -14,18 +14,25 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import all_finite
 from factorloom.functions.sql import quote
 from factorloom.operators import quantiles
-from factorloom.operators.columnwise import column_moments, rewrite_columns, to_long
-from factorloom.operators.groups import lookup_join
+from factorloom.operators.columnwise import (
+    cells_with_statistics,
+    column_moments,
+    column_name,
+    for_cells,
+    rewrite_columns,
+)
 from factorloom.runtime import checkpoint
 from factorloom.validation import require_choice, require_numeric
 
 METHODS = ("Percentile", "MAD", "Sigma")
+BOUNDS = ("lower_bound", "upper_bound")
 
-# least(greatest(x, lower), upper) would turn null into one bound and NaN into the other.
+# Templates for rewrite_columns. A bare least(greatest(...)) would turn null and NaN into bounds.
 CLIPPED = (
     "CASE WHEN isnan({x}) THEN NULL WHEN {x} < {lower_bound} THEN {lower_bound} "
     "WHEN {x} > {upper_bound} THEN {upper_bound} ELSE double({x}) END"
 )
+CLIPPED_IF_FINITE = "IF(abs(double({x})) < double('inf'), least(greatest({x}, {lower_bound}), {upper_bound}), NULL)"
 
 # A value this close to a bound, relative to the bound's size, counts as lying on it.
 _ON_BOUND = 1e-9
@@ -148,34 +155,35 @@ def trim(df: DataFrame, bounds: DataFrame, columns: Sequence[str], by: Sequence[
     keeps nothing.
     """
     others = [name for name in df.columns if name not in columns]
-    inside = values_with_bounds(df, bounds, columns, by).where(_strictly_inside())
+    inside = cells_with_bounds(df, bounds, columns, by).where(_strictly_inside())
     return inside.select(*map(quote, others), "factor", F.col("value").alias("factor_value"))
 
 
-def values_with_bounds(
-    df: DataFrame, bounds: DataFrame, columns: Sequence[str], by: Sequence[str] = ()
-) -> DataFrame:
+def cells_with_bounds(df: DataFrame, bounds: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """One row per input row and ``factor``, with its ``value``, its bounds and the ``clipped`` value."""
-    require_numeric(df, columns)
-    cells = to_long(df, [name for name in df.columns if name not in columns], columns)
-    clipped = CLIPPED.format(x="value", lower_bound="lower_bound", upper_bound="upper_bound")
-    return lookup_join(cells, bounds, [*by, "factor"], "inner").withColumn("clipped", F.expr(clipped))
-
-
-def count_outliers(cells: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count where the finite values of ``values_with_bounds`` lie, and give their mean after clipping."""
-    counts = (
-        cells.where(all_finite("value"))
-        .groupBy(*by, "factor", "lower_bound", "upper_bound")
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(F.col("lower_bound") - F.col("value") > _margin("lower_bound")).alias("n_below"),
-            F.count_if(F.col("value") - F.col("upper_bound") > _margin("upper_bound")).alias("n_above"),
-            F.count_if(_strictly_inside()).alias("n_inside"),
-            F.avg("clipped").alias("clipped_mean"),
-        )
+    others = [name for name in df.columns if name not in columns]
+    cells = cells_with_statistics(df, others, columns, bounds, BOUNDS, by)
+    return cells.select("*", column_name(columns), for_cells(CLIPPED).alias("clipped"))
+
+
+def count_outliers(
+    df: DataFrame, bounds: DataFrame, columns: Sequence[str], by: Sequence[str] = (), within: Sequence[str] = ()
+) -> DataFrame:
+    """Count the finite values below, above, inside and on their bounds, and give their mean after clipping.
+
+    ``by`` names the groups of the bounds, and ``within`` further columns to count by.
+    """
+    cells = cells_with_bounds(df, bounds, columns, by).where(all_finite("value") & F.isnotnull("lower_bound"))
+    counts = cells.groupBy(*by, *within, "position").agg(
+        column_name(columns),
+        *(F.first(bound).alias(bound) for bound in BOUNDS),
+        F.count("*").alias("n_values"),
+        F.count_if(F.col("lower_bound") - F.col("value") > _margin("lower_bound")).alias("n_below"),
+        F.count_if(F.col("value") - F.col("upper_bound") > _margin("upper_bound")).alias("n_above"),
+        F.count_if(_strictly_inside()).alias("n_inside"),
+        F.avg("clipped").alias("clipped_mean"),
     )
-    return counts.withColumn("n_on_bound", F.expr("n_values - n_below - n_above - n_inside"))
+    return counts.withColumn("n_on_bound", F.expr("n_values - n_below - n_above - n_inside")).drop("position")
 
 
 def _between_quantiles(statistics: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql.types import DoubleType, FloatType
 from factorloom.functions.calendar import month_number
 from factorloom.functions.numbers import nan_to_null
 from factorloom.functions.sql import quote
-from factorloom.operators.groups import lookup_join
+from factorloom.operators.columnwise import column_name, to_cells
+from factorloom.operators.groups import lookup_join, within_range_of
 from factorloom.operators.latest import latest_per_key
 from factorloom.roles import CHINESE_FACTORS, CHINESE_ROLES, FACTORS, STANDARD_ROLES, PanelRoles
 from factorloom.validation import require_columns, require_numeric
@@ -59,7 +60,8 @@ def with_panel_columns(
     rows: DataFrame, panel: DataFrame, columns: Sequence[str], roles: PanelRoles = STANDARD_ROLES
 ) -> DataFrame:
     """Add ``columns`` from the current panel row of the same key. No row is added or lost."""
-    return lookup_join(rows, current_rows(panel, columns, roles), roles.key)
+    in_reach = panel.where(within_range_of(rows, roles.date))
+    return lookup_join(rows, current_rows(in_reach, columns, roles), roles.key)
 
 
 def audit_keys(panel: DataFrame, roles: PanelRoles = STANDARD_ROLES) -> DataFrame:
@@ -87,6 +89,25 @@ def audit_keys(panel: DataFrame, roles: PanelRoles = STANDARD_ROLES) -> DataFram
     )
 
 
+def value_coverage(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Per group and ``factor``: how many of ``n_rows`` values are null, NaN, infinite or zero."""
+    require_numeric(df, columns)
+    flaws = {
+        "n_null": "isnull(value)",
+        "n_nan": "isnan(value)",
+        "n_infinite": "abs(value) = double('inf')",
+        "n_zero": "value = 0",
+    }
+    counts = (F.expr(f"count_if({test}) AS {name}") for name, test in flaws.items())
+    return (
+        to_cells(df, by, columns)
+        .groupBy(*by, "position")
+        .agg(column_name(columns), F.count("*").alias("n_rows"), *counts)
+        .withColumn("finite_share", F.expr("1 - (n_null + n_nan + n_infinite) / n_rows"))
+        .drop("position")
+    )
+
+
 def flatten_horizons(df: DataFrame, forecasts: str, targets: Mapping[str, str]) -> DataFrame:
     """Pair an array of forecasts with target columns by position: ``horizon``, ``y_true``, ``y_pred``.
 

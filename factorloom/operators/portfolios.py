@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import all_finite
 from factorloom.functions.sql import quote
-from factorloom.operators.columnwise import to_long
-from factorloom.operators.quantiles import assign_bins, cut_points
+from factorloom.operators.columnwise import column_name
+from factorloom.operators.quantiles import binned_cells, cut_points
 from factorloom.operators.ranking import with_running_totals
 from factorloom.runtime import checkpoint
 
@@ -53,16 +53,17 @@ def layered_returns(
             *map(quote, factors),
         )
     )
-    placed = assign_bins(rows, cut_points(rows, factors, layers, [date]), factors, layers, [date])
+    cuts = cut_points(rows, factors, layers, [date])
     return (
-        to_long(placed, [date, "_return", "_weight"], factors, value="layer")
-        .where(F.col("layer").isNotNull())
-        .groupBy("factor", date, "layer")
+        binned_cells(rows, [date, "_return", "_weight"], cuts, factors, layers, [date])
+        .groupBy("position", date, F.col("bin").alias("layer"))
         .agg(
-            F.count("*").alias("n_stocks"),
+            F.count("bin").alias("n_stocks"),
             F.avg("_return").alias("equal_return"),
             F.expr("try_divide(sum(_weight * _return), sum(_weight))").alias("weighted_return"),
         )
+        .where("n_stocks > 0")
+        .select(column_name(factors), date, "layer", "n_stocks", "equal_return", "weighted_return")
     )
 
 

@@ -1,10 +1,11 @@
 """Quantiles and median absolute deviations of the finite values of many columns at once.
 
 Spark's exact ``percentile`` holds a whole group in the memory of one task. Here groups are sorted in
-memory only after a count has shown the table to be small. Otherwise ``selection`` finds the wanted
+memory only after a count has shown them to be small. Otherwise ``selection`` finds the wanted
 positions from histograms, with the same result.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -13,14 +14,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import finite_sql, literal, quote
-from factorloom.operators.columnwise import rewrite_columns, summarise_columns
+from factorloom.operators.columnwise import (
+    cells_with_statistics,
+    column_name,
+    finite_cells,
+    for_cells,
+    rewrite_columns,
+    summarise_columns,
+    with_blank_row,
+)
 from factorloom.operators.groups import group_sizes
-from factorloom.operators.selection import VALUE_AT, locate_positions
+from factorloom.operators.selection import VALUE_AT, locate_ranks
 from factorloom.runtime import checkpoint, max_group_rows
 from factorloom.validation import require_numeric
 
-# A task gathers several groups at a time, so sorting in memory also needs a small table.
-_MAX_VALUES_IN_MEMORY = 50_000_000
+# A task gathers all its groups at once, so their number per task is limited as well as their size.
+_VALUES_PER_TASK = 4_000_000
 # Merging sketches loses some accuracy, so they are built finer than the error that is promised.
 _SKETCH_MARGIN = 4
 
@@ -37,8 +46,8 @@ class _Quantile:
     def at(cls, probability: float, interpolate: bool) -> "_Quantile":
         top, bottom = Fraction(probability).limit_denominator(10**6).as_integer_ratio()
         if not interpolate:
-            position = f"greatest((n_values * {top} + {bottom - 1}) DIV {bottom} - 1, 0)"
-            return cls(position, position, "0D")
+            rank = f"greatest((n_values * {top} + {bottom - 1}) DIV {bottom} - 1, 0)"
+            return cls(rank, rank, "0D")
         scaled = f"(n_values - 1) * {top}"
         return cls(
             lower=f"({scaled}) DIV {bottom}",
@@ -47,13 +56,14 @@ class _Quantile:
         )
 
     def read(self, value_at: str) -> str:
-        """SQL for the quantile, given SQL for the value at a ``{position}``."""
-        low, high = value_at.format(position=self.lower), value_at.format(position=self.upper)
+        """SQL for the quantile, given SQL for the value at a ``{rank}``."""
+        low, high = value_at.format(rank=self.lower), value_at.format(rank=self.upper)
         return f"IF({low} = {high}, {low}, {low} * (1 - {self.fraction}) + {high} * {self.fraction})"
 
 
 _MEDIAN = _Quantile.at(0.5, interpolate=True)
-_IN_SORTED_VALUES = "get(sorted, int({position}))"
+_DISTANCE = f"abs({finite_sql('{x}')} - {{quantiles}}[0])"
+_IN_SORTED_VALUES = "get(sorted, int({rank}))"
 
 
 def exact_quantiles(
@@ -72,11 +82,10 @@ def exact_quantiles(
     require_numeric(df, columns)
     _require_probabilities(probabilities)
     wanted = [_Quantile.at(probability, interpolate) for probability in probabilities]
-    if not _fits_in_memory(df, columns, by):
-        return _quantiles_by_selection(df, columns, wanted, by)
-    return _sorted_values(df, columns, by).select(
-        *by, "factor", "n_values", _read_all(wanted, _IN_SORTED_VALUES)
-    )
+    sorted_values = _sort_small_groups(df, columns, by)
+    if sorted_values is None:
+        return _select(finite_cells(df, by, columns), columns, wanted, by)
+    return sorted_values.select(*by, "factor", "n_values", _read_all(wanted, _IN_SORTED_VALUES))
 
 
 def expanding_quantiles(
@@ -88,9 +97,7 @@ def expanding_quantiles(
     wanted = [_Quantile.at(probability, interpolate=True) for probability in probabilities]
     first, last = steps[0], steps[-1]
     rows = df.where(F.col(step) <= last).select(F.greatest(step, F.lit(first)).alias(step), *map(quote, columns))
-    # A row without values in the first step gives every step a result, even one that has no rows.
-    blank = df.sparkSession.range(0, 1, 1, 1).select(F.lit(first).alias(step))
-    return _quantiles_by_selection(rows.unionByName(blank, allowMissingColumns=True), columns, wanted, [step], last)
+    return _select(finite_cells(with_blank_row(rows, **{step: first}), [step], columns), columns, wanted, [step], last)
 
 
 def cut_points(df: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -106,22 +113,29 @@ def assign_bins(
     On the rows that the cuts came from this is 1 + floor(bins * k / n), where k of the n values are
     strictly smaller: a rank-based bin that needs no sort and keeps equal values together.
     """
-    above_cuts = " + ".join(f"int({{x}} > {{quantiles}}[{index}])" for index in range(bins - 1))
-    template = f"IF(abs(double({{x}})) < double('inf'), 1 + {above_cuts}, NULL)"
-    return rewrite_columns(df, cuts, columns, template, by)
+    return rewrite_columns(df, cuts, columns, _bin_template(bins), by)
+
+
+def binned_cells(
+    df: DataFrame, keep: Sequence[str], cuts: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """``assign_bins`` as cells: a ``position`` and a ``bin`` beside the ``keep`` columns."""
+    cells = cells_with_statistics(df, keep, columns, cuts, ["quantiles"], by)
+    return cells.withColumn("bin", for_cells(_bin_template(bins))).drop("value", "quantiles")
 
 
 def exact_median_deviation(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_values``, the median (``centre``) and the unscaled median absolute deviation (``mad``)."""
     require_numeric(df, columns)
-    if not _fits_in_memory(df, columns, by):
-        medians = checkpoint(_quantiles_by_selection(df, columns, [_MEDIAN], by))
-        distances = _distances(df, medians, columns, by)
-        return _pair_up(medians, _quantiles_by_selection(distances, columns, [_MEDIAN], by), by)
+    sorted_values = _sort_small_groups(df, columns, by)
+    if sorted_values is None:
+        medians = checkpoint(_select(finite_cells(df, by, columns), columns, [_MEDIAN], by))
+        cells = cells_with_statistics(df, by, columns, medians, ["quantiles"], by)
+        distances = cells.withColumn("value", for_cells(_DISTANCE)).drop("quantiles")
+        return _pair_up(medians, _select(distances, columns, [_MEDIAN], by), by)
     median = F.expr(_MEDIAN.read(_IN_SORTED_VALUES))
     return (
-        _sorted_values(df, columns, by)
-        .withColumn("centre", median)
+        sorted_values.withColumn("centre", median)
         .withColumn("sorted", F.expr("sort_array(transform(sorted, x -> coalesce(abs(x - centre), 0D)))"))
         .select(*by, "factor", "n_values", "centre", median.alias("mad"))
     )
@@ -149,7 +163,7 @@ def approximate_median_deviation(
     """Like ``exact_median_deviation`` in two passes, each median being at most ``rank_error`` off in rank."""
     # A sketch depends on merge order; the checkpoint makes the reported centre the one that was used.
     medians = checkpoint(approximate_quantiles(df, columns, [0.5], by, rank_error=rank_error))
-    distances = _distances(df, medians, columns, by)
+    distances = rewrite_columns(df, medians, columns, _DISTANCE, by)
     return _pair_up(medians, approximate_quantiles(distances, columns, [0.5], by, rank_error=rank_error), by)
 
 
@@ -165,12 +179,14 @@ def _require_probabilities(probabilities: Sequence[float]) -> None:
         raise ValueError(f"expected probabilities between 0 and 1, not {list(probabilities)}")
 
 
-def _fits_in_memory(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> bool:
+def _sort_small_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame | None:
+    """The ``sorted`` finite values per group and ``factor``, or ``None`` if a group is too large for that."""
     largest, total = group_sizes(df, by)
-    return largest <= max_group_rows(df.sparkSession) and total * len(columns) <= _MAX_VALUES_IN_MEMORY
-
-
-def _sorted_values(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    if largest > max_group_rows(df.sparkSession):
+        return None
+    tasks = math.ceil(total * len(columns) / _VALUES_PER_TASK)
+    if by and tasks > 1:
+        df = df.repartition(max(tasks, df.sparkSession.sparkContext.defaultParallelism), *by)
     gathered = summarise_columns(df, columns, {"sorted": "sort_array(collect_list({x}))"}, by)
     return gathered.withColumn("n_values", F.size("sorted").cast("bigint"))
 
@@ -179,8 +195,9 @@ def _read_all(wanted: Sequence[_Quantile], value_at: str) -> Column:
     return F.expr(f"array({', '.join(quantile.read(value_at) for quantile in wanted)})").alias("quantiles")
 
 
-def _distances(df: DataFrame, medians: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    return rewrite_columns(df, medians, columns, "abs({x} - {quantiles}[0])", by)
+def _bin_template(bins: int) -> str:
+    above_cuts = " + ".join(f"int({{x}} > {{quantiles}}[{index}])" for index in range(bins - 1))
+    return f"IF(abs(double({{x}})) < double('inf'), 1 + {above_cuts}, NULL)"
 
 
 def _pair_up(medians: DataFrame, deviations: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -190,29 +207,20 @@ def _pair_up(medians: DataFrame, deviations: DataFrame, by: Sequence[str]) -> Da
     return both.groupBy(*by, "factor").agg(*(F.max(x).alias(x) for x in ("n_values", "centre", "mad")))
 
 
-def _quantiles_by_selection(
-    df: DataFrame,
+def _select(
+    cells: DataFrame,
     columns: Sequence[str],
     wanted: Sequence[_Quantile],
     by: Sequence[str],
     last_step: int | None = None,
 ) -> DataFrame:
-    group = {f"_group_{index}": name for index, name in enumerate(by)}
-    keys = [*group, "column"]
-    values = ", ".join(finite_sql(quote(column)) for column in columns)
-    cells = df.selectExpr(
-        *(f"{quote(name)} AS {alias}" for alias, name in group.items()),
-        f"posexplode(array({values})) AS (column, value)",
-    )
-    positions = sorted({position for quantile in wanted for position in (quantile.lower, quantile.upper)})
+    aliases = {name: f"_group_{index}" for index, name in enumerate(by)}
+    keys = [*aliases.values(), "position"]
+    ranks = sorted({rank for quantile in wanted for rank in (quantile.lower, quantile.upper)})
     return (
-        locate_positions(cells, keys, positions, last_step)
+        locate_ranks(cells.withColumnsRenamed(aliases), keys, ranks, last_step)
         .groupBy(*keys, "n_values")
         .agg(_read_all(wanted, VALUE_AT))
-        .selectExpr(
-            *(f"{alias} AS {quote(name)}" for alias, name in group.items()),
-            f"{literal(columns)}[column] AS factor",
-            "n_values",
-            "quantiles",
-        )
+        .select(*aliases.values(), column_name(columns), "n_values", "quantiles")
+        .toDF(*by, "factor", "n_values", "quantiles")
     )

@@ -56,16 +56,8 @@ def with_dense_rank(df: DataFrame, by: Sequence[str], value: str, name: str) ->
     return lookup_join(df, ranks.select(*by, value, name), [*by, value])
 
 
-def with_mean_rank(
-    df: DataFrame, by: Sequence[str], value: str, name: str, *, large_groups: bool | None = None
-) -> DataFrame:
-    """Rank the non-null ``value`` within its group, lowest first from 1. Ties share their mean rank.
-
-    ``large_groups`` spares the size check when the caller has already made it.
-    """
-    if not (has_large_group(df, by) if large_groups is None else large_groups):
-        return df.withColumn(name, _mean_rank(by, value))
-
+def with_mean_rank(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Rank the non-null ``value`` within large groups, lowest first from 1. Ties share their mean rank."""
     # Slicing on the source partition as well lets a very common value span several slices.
     tagged = df.withColumn("_source", F.spark_partition_id())
     sliced = _ordered_slices(tagged, [*by, value, "_source"]).drop("_source")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite, finite, sample_deviation
+from factorloom.functions.numbers import all_finite, finite, sample_deviation, varies
 from factorloom.operators.trailing import with_trailing_rows
 
 MONTHS_PER_YEAR = 12
@@ -63,6 +63,28 @@ def performance_indicators(
     )
 
 
+def relative_indicators(
+    df: DataFrame, by: Sequence[str], returns: str, benchmark: str, periods_per_year: float = MONTHS_PER_YEAR
+) -> DataFrame:
+    """Beta, and annualised excess return, alpha, tracking error and information ratio against a benchmark."""
+    scale = _annual_scale(periods_per_year)
+    excess, tracking_error = F.avg("_excess") * periods_per_year, sample_deviation("_excess") * scale
+    beta = F.when(varies(benchmark), F.regr_slope(returns, benchmark))
+    return (
+        df.where(all_finite(returns, benchmark))
+        .withColumn("_excess", F.col(returns) - F.col(benchmark))
+        .groupBy(*by)
+        .agg(
+            F.count("*").alias("n_periods"),
+            excess.alias("excess_return"),
+            beta.alias("beta"),
+            ((F.avg(returns) - beta * F.avg(benchmark)) * periods_per_year).alias("alpha"),
+            tracking_error.alias("tracking_error"),
+            F.try_divide(excess, tracking_error).alias("information_ratio"),
+        )
+    )
+
+
 def current_drawdown(df: DataFrame, by: Sequence[str], date: str, returns: str) -> DataFrame:
     """Where each series stands after its last period, and the deepest drawdown on the way there."""
     return (

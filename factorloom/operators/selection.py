@@ -1,7 +1,7 @@
-"""Finding the values at given sorted positions without sorting, for groups of any size.
+"""Finding the values at given ranks without sorting, for groups of any size.
 
 A first pass counts values in logarithmic buckets. Each later pass subdivides only the buckets that
-hold a wanted position. Only counts are shuffled, equal values stay one bucket however many there are,
+hold a wanted rank. Only counts are shuffled, equal values stay one bucket however many there are,
 and each pass narrows a bucket several thousandfold, so two to four passes give the exact value.
 
 A bucket is a row with ``size`` values from ``lowest`` to ``highest``. It has ``below`` smaller values
@@ -16,25 +16,25 @@ from pyspark.sql import functions as F
 from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.runtime import max_group_rows
 
-# Aggregate over the buckets of a group: the value at a ``{position}`` counted from 0.
-VALUE_AT = "max(IF({position} BETWEEN below AND below + size - 1, lowest, NULL))"
+# Aggregate over the buckets of a group: the value at a ``{rank}`` counted from 0.
+VALUE_AT = "max(IF({rank} BETWEEN below AND below + size - 1, lowest, NULL))"
 
 # 32 buckets per unit of ln|x|, under 100,000 for all doubles. Adding 746 makes every logarithm positive.
 _MAGNITUDE = "IF(value = 0, 0, int(sign(value) * (ln(abs(value)) + 746) * 32))"
 _SUBDIVISIONS = 4096
 
 
-def locate_positions(
-    cells: DataFrame, keys: Sequence[str], positions: Iterable[str], last_step: int | None = None
+def locate_ranks(
+    cells: DataFrame, keys: Sequence[str], ranks: Iterable[str], last_step: int | None = None
 ) -> DataFrame:
-    """For every group, buckets of one distinct value that cover the wanted positions; read with ``VALUE_AT``.
+    """For every group, buckets of one distinct value that cover the wanted ranks; read with ``VALUE_AT``.
 
-    ``cells`` has the ``keys`` and a finite or null ``value``. Each position is SQL over ``n_values``.
+    ``cells`` has the ``keys`` and a finite or null ``value``. Each rank is SQL over ``n_values``.
     With ``last_step``, the first key is an integer and a cell also belongs to the groups of all later
     steps up to that one. Such nested groups share their passes, and cells are not copied for them.
     """
     cells = cells.withColumn("magnitude", F.expr(_MAGNITUDE))
-    is_wanted = " OR ".join(f"{position} BETWEEN below AND below + size - 1" for position in positions)
+    is_wanted = " OR ".join(f"{rank} BETWEEN below AND below + size - 1" for rank in ranks)
     largest_open = F.expr("coalesce(max(IF(lowest < highest, size, NULL)), 0)")
     limit = max_group_rows(cells.sparkSession)
 
@@ -68,7 +68,7 @@ def _cells_inside(cells: DataFrame, buckets: Lookup, keys: Sequence[str], nested
         cells = cells.withColumnRenamed(step, "first_step")
         candidates = lookup_join(cells, buckets, [*others, "magnitude"], "inner").where(f"first_step <= {step}")
     else:
-        candidates = lookup_join(cells, buckets, [*keys, "magnitude"], "inner")
+        candidates = lookup_join(cells.drop("magnitude"), buckets, keys, "inner")
     return candidates.where("value BETWEEN lowest AND highest")
 
 

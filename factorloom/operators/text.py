@@ -7,7 +7,8 @@ from factorloom.functions.calendar import month_number
 from factorloom.functions.text import terms
 from factorloom.operators.groups import lookup_join
 
-NEGATIVE, NEUTRAL, POSITIVE = SENTIMENTS = (0, 1, 2)
+NEGATIVE, NEUTRAL, POSITIVE = 0, 1, 2
+SENTIMENTS = (NEGATIVE, NEUTRAL, POSITIVE)
 
 _RUN_STARTS = "filter(transform(sorted, (t, i) -> IF(t <=> get(sorted, i - 1), -1, i)), i -> i >= 0)"
 _RUNS = """
@@ -50,11 +51,12 @@ def with_news_tone(rows: DataFrame, date: str, news: DataFrame, months: int = 1)
     range join into a lookup of at most one entry per day.
     """
     usable = F.col("label").isin(*SENTIMENTS) & F.isnotnull("instrument") & F.isnotnull("published_at")
+    net = F.count_if(F.col("label") == POSITIVE) - F.count_if(F.col("label") == NEGATIVE)
     published = month_number("day")
     by_month = (
         news.where(usable)
         .groupBy("instrument", F.to_date("published_at").alias("day"))
-        .agg(F.count("*").alias("n"), F.sum(F.col("label") - NEUTRAL).alias("net"))
+        .agg(F.count("*").alias("n"), net.alias("net"))
         .withColumn("_month", F.explode(F.sequence(published, published + months)))
         .groupBy("instrument", "_month")
         .agg(F.collect_list(F.struct("day", "n", "net")).alias("_days"))

@@ -3,12 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite
+from factorloom.functions.numbers import all_finite, exact_mean
 from factorloom.operators.forecasts import CROSS_SECTION, current_forecasts
 from factorloom.operators.latest import latest_per_key
 from factorloom.operators.panel import UNKNOWN_INDUSTRY, current_rows
 from factorloom.operators.portfolios import benchmark_returns, best_share, layered_returns, top_picks
-from factorloom.operators.returns import MONTHS_PER_YEAR, performance_indicators, rolling_indicators, with_wealth
+from factorloom.operators.returns import (
+    MONTHS_PER_YEAR,
+    performance_indicators,
+    relative_indicators,
+    rolling_indicators,
+    with_wealth,
+)
 from factorloom.roles import DEFAULT_TARGET, FACTORS
 from factorloom.runtime import output_folder
 from factorloom.sources.storage import save_table
@@ -22,14 +28,18 @@ def forecast_backtest_report(
 
     Stores ``portfolio_returns`` and the six performance indicators as ``backtest_report``.
     """
-    forecasts = current_forecasts(read_table(spark, data_dir, "forecasts"), ["y_true", "y_pred"])
-    holdings = best_share(forecasts, CROSS_SECTION, "instrument", "y_pred", one_in)
-    returns = holdings.groupBy(*CROSS_SECTION).agg(F.count("*").alias("n_holdings"), F.avg("y_true").alias("ret"))
     folder = output_folder(spark, output_dir)
-    returns = save_table(returns, folder, "portfolio_returns")
+    returns = save_table(_portfolio_returns(spark, data_dir, one_in), folder, "portfolio_returns")
     return save_table(performance_indicators(returns, ["model_id"], "trade_date", "ret"), folder, "backtest_report")
 
 
+def forecast_excess_returns(spark: SparkSession, data_dir: str, *, one_in: int = 5) -> DataFrame:
+    """Tell skill from market exposure: set each model's best-rated fifth against the value-weighted market."""
+    market = industry_benchmark_returns(spark, data_dir).select("trade_date", "market_return")
+    paired = _portfolio_returns(spark, data_dir, one_in).join(market.dropDuplicates(["trade_date"]), "trade_date")
+    return relative_indicators(paired, ["model_id"], "ret", "market_return")
+
+
 def backtest_indicators(
     spark: SparkSession, data_dir: str, *, periods_per_year: float = MONTHS_PER_YEAR
 ) -> DataFrame:
@@ -56,6 +66,17 @@ def quintile_portfolio_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.withColumnRenamed("layer", "quintile")
 
 
+def factor_long_short_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the six indicators of buying each factor's top quintile and selling its bottom one, equally weighted.
+
+    Dates on which ties leave the top quintile empty are skipped.
+    """
+    top, bottom = (F.max(F.when(F.col("quintile") == number, F.col("equal_return"))) for number in (5, 1))
+    layers = quintile_portfolio_returns(spark, data_dir)
+    spreads = layers.groupBy("factor", "trade_date").agg((top - bottom).alias("ret"))
+    return performance_indicators(spreads, ["factor"], "trade_date", "ret")
+
+
 def top_stock_picks(spark: SparkSession, data_dir: str, *, size: int = 10) -> DataFrame:
     """List every model's best-rated stocks on each date, and mark those that it has just bought."""
     forecasts = current_forecasts(read_table(spark, data_dir, "forecasts"), ["y_pred"])
@@ -70,6 +91,12 @@ def industry_benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return benchmark_returns(named, "trade_date", "industry", DEFAULT_TARGET, "market_value")
 
 
+def _portfolio_returns(spark: SparkSession, data_dir: str, one_in: int) -> DataFrame:
+    forecasts = current_forecasts(read_table(spark, data_dir, "forecasts"), ["y_true", "y_pred"])
+    holdings = best_share(forecasts, CROSS_SECTION, "instrument", "y_pred", one_in)
+    return holdings.groupBy(*CROSS_SECTION).agg(F.count("*").alias("n_holdings"), exact_mean("y_true").alias("ret"))
+
+
 def _current_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = read_table(spark, data_dir, "strategy_returns").select("strategy_id", "period_end", "entry_id", "ret")
     return latest_per_key(entries, ["strategy_id", "period_end"], ["entry_id"]).drop("entry_id")

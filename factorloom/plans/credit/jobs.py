@@ -16,7 +16,7 @@ from factorloom.models.preparation import Preparation, filled, fit_category_flag
 from factorloom.models.scorecard import apply_scorecard, fit_scorecard
 from factorloom.models.trees import fit_boosted_trees, fit_decision_rules
 from factorloom.operators.classification import separation
-from factorloom.operators.credit import bin_features, population_stability, weight_of_evidence
+from factorloom.operators.credit import bin_features, gains_table, population_stability, weight_of_evidence
 from factorloom.operators.outliers import OutlierRule
 from factorloom.operators.spending import with_prior_spending
 from factorloom.operators.splits import YearSplit
@@ -68,6 +68,13 @@ def credit_score_auc_ks(spark: SparkSession, data_dir: str, *, score: str = "bur
     return measured.withColumnsRenamed({"n_positive": "n_good", "n_negative": "n_bad"})
 
 
+def credit_gains_table(
+    spark: SparkSession, data_dir: str, *, score: str = "bureau_score", bands: int = 10
+) -> DataFrame:
+    """Support the choice of a cut-off: the loans refused and defaults avoided at each tenth of a score."""
+    return gains_table(read_table(spark, data_dir, "loan_applications").where(_is_closed()), score, OUTCOME, bands)
+
+
 def credit_population_stability(
     spark: SparkSession, data_dir: str, *, test_start_year: int = TEST_START_YEAR, bins: int = 10
 ) -> DataFrame:

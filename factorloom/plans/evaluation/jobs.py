@@ -10,7 +10,7 @@ from factorloom.functions.calendar import stamp
 from factorloom.functions.numbers import all_finite
 from factorloom.operators.forecasts import CROSS_SECTION, compare_models, consensus, error_profile, scorable
 from factorloom.operators.metrics import METRICS, demean, deviation_metrics, evaluate, metric_names
-from factorloom.operators.outliers import OutlierRule, values_with_bounds
+from factorloom.operators.outliers import OutlierRule, cells_with_bounds
 from factorloom.operators.panel import UNKNOWN_INDUSTRY, flatten_horizons, with_panel_columns
 from factorloom.operators.splits import YearSplit, split_periods, with_split
 from factorloom.operators.trailing import trailing_means
@@ -44,7 +44,7 @@ def signal_out_of_sample_score(
     bounds = rule.fit(signals.where(split.contains("trade_date", "train")), ["signal"])
     rows = with_split(signals.where(all_finite(DEFAULT_TARGET)), "trade_date", split)
     scores = evaluate(
-        values_with_bounds(rows, bounds, ["signal"]),
+        cells_with_bounds(rows, bounds, ["signal"]),
         DEFAULT_TARGET,
         "clipped",
         metric="all",

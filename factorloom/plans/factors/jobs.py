@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.functions.numbers import sample_deviation
 from factorloom.functions.sql import literal
 from factorloom.models.clustering import kmeans, ward_hierarchy
 from factorloom.models.components import fit_projection, principal_components
@@ -58,6 +59,22 @@ def cross_section_factor_premia(
     return factor_premia(panel, FACTORS, target, "trade_date", penalty)
 
 
+def factor_premia_significance(
+    spark: SparkSession, data_dir: str, *, target: str = DEFAULT_TARGET, penalty: float = 0.1
+) -> DataFrame:
+    """Test whether each factor's premium differs from 0 on average over dates (Fama and MacBeth, 1973)."""
+    return (
+        cross_section_factor_premia(spark, data_dir, target=target, penalty=penalty)
+        .groupBy("factor")
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.avg("premium").alias("mean_premium"),
+            (sample_deviation("premium") / F.sqrt(F.count("*"))).alias("std_error"),
+        )
+        .withColumn("t_statistic", F.try_divide("mean_premium", "std_error"))
+    )
+
+
 def factor_pca_components(spark: SparkSession, data_dir: str, *, components: int = 6) -> DataFrame:
     """Give the main directions of variation among the clipped, standardised factors."""
     panel = read_table(spark, data_dir, "factor_panel")

@@ -1,7 +1,6 @@
 """Jobs over financial news sentences. Labels are 0 for negative, 1 for neutral and 2 for positive."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from factorloom.models import text_features
 from factorloom.models.naive_bayes import NaiveBayes
-from factorloom.models.text_classifiers import classify, fit_text_classifiers
+from factorloom.models.text_classifiers import classify_with_each, fit_text_classifiers
 from factorloom.operators.classification import classifier_scores, confusion_counts, flat_confusion
 from factorloom.operators.run_logs import TEST, TRAINING, format_score_line
 from factorloom.operators.splits import YearSplit
@@ -43,9 +42,10 @@ def sentiment_model_comparison(
         return name, publish_model(spark, fitted[name], files.child(folder, "models"), name)
 
     models = dict(run_concurrently(spark, publish, fitted))
-    predictions = (classify(model, labelled).withColumn("model_name", F.lit(name)) for name, model in models.items())
+    classified = classify_with_each(models, labelled)
+    predictions = classified.unpivot(["split", "label"], list(models), "model_name", "prediction")
     keys = ["model_name", "split"]
-    confusion = checkpoint(confusion_counts(reduce(DataFrame.unionByName, predictions), keys))
+    confusion = checkpoint(confusion_counts(predictions, keys))
     matrices = confusion.groupBy(*keys).agg(flat_confusion(len(SENTIMENTS)).alias("confusion"))
     report = checkpoint(
         classifier_scores(confusion, keys)
@@ -82,7 +82,7 @@ def news_sentiment_factor(spark: SparkSession, data_dir: str, *, months: int = 1
 
 
 def news_topic_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topics: int = 8, passes: int = 10
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topics: int = 8, passes: int = 3
 ) -> DataFrame:
     """Find recurring topics in the news and give every sentence its mix of them.
 

@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import nan_to_null
-from factorloom.operators.columnwise import collect_statistics
 from factorloom.operators.outliers import (
+    BOUNDS,
     METHODS,
     OutlierRule,
+    cells_with_bounds,
     clip,
     count_outliers,
     expanding_percentile_bounds,
     percentile_bounds,
     treat_outliers,
-    values_with_bounds,
 )
 from factorloom.operators.panel import UNKNOWN_INDUSTRY
 from factorloom.operators.splits import YearSplit, with_split
@@ -83,12 +83,10 @@ def apply_saved_bounds(
 
     Gives one row per panel row and factor. Fails if the bounds are absent or lack a factor.
     """
-    bounds = load_table(spark, bounds_dir, name).select("factor", "lower_bound", "upper_bound")
-    collect_statistics(bounds, FACTORS, ["lower_bound", "upper_bound"])
+    bounds = load_table(spark, bounds_dir, name)
     history = YearSplit(from_year, valid_years=None).contains("trade_date", "train")
     rows = read_table(spark, data_dir, "factor_panel").where(~history).select("row_id", *FACTORS)
-    clipped = values_with_bounds(rows, bounds, FACTORS)
-    return clipped.select("row_id", "factor", "clipped", "lower_bound", "upper_bound")
+    return cells_with_bounds(rows, bounds, FACTORS).select("row_id", "factor", "clipped", *BOUNDS)
 
 
 def bounds_mad(spark: SparkSession, data_dir: str, *, n: float = 5) -> DataFrame:
@@ -163,11 +161,10 @@ def outlier_method_comparison(
 
     def fit(method: str) -> DataFrame:
         bounds = OutlierRule(method).fit(train, FACTORS).where("n_values > 1")
-        return bounds.select(F.lit(method).alias("method"), "factor", "lower_bound", "upper_bound")
+        return bounds.select(F.lit(method).alias("method"), "factor", *BOUNDS)
 
     bounds = reduce(DataFrame.unionByName, run_concurrently(spark, fit, METHODS))
-    cells = values_with_bounds(with_split(panel, "trade_date", split).select("split", *FACTORS), bounds, FACTORS)
-    counts = ["n_below", "n_above", "n_inside", "n_on_bound"]
-    return count_outliers(cells, ["method", "split"]).select(
-        "method", "factor", "split", "lower_bound", "upper_bound", *counts, "clipped_mean"
+    rows = with_split(panel, "trade_date", split).withColumn("method", F.explode(F.lit(list(METHODS))))
+    return count_outliers(rows, bounds, FACTORS, by=["method"], within=["split"]).select(
+        "method", "factor", "split", *BOUNDS, "n_below", "n_above", "n_inside", "n_on_bound", "clipped_mean"
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import month_end, month_key, month_start, next_month, previous_month, stamp
 from factorloom.functions.parsing import is_missing_moment, parse_moment, parse_month
 from factorloom.operators.feed import OK, StoredPanel, parse_feed
-from factorloom.operators.panel import audit_keys, select_factors
+from factorloom.operators.panel import audit_keys, select_factors, value_coverage
 from factorloom.operators.prices import HORIZON_MONTHS, month_end_prices, with_forward_returns
+from factorloom.roles import FACTORS
 from factorloom.runtime import checkpoint, output_folder
 from factorloom.sources import files
 from factorloom.sources.keyed_table import KeyedTable
@@ -66,6 +67,12 @@ def panel_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_keys(read_table(spark, data_dir, "factor_panel"))
 
 
+def factor_coverage_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each factor's missing, infinite and zero values per year, to see from when it can be trained on."""
+    panel = read_table(spark, data_dir, "factor_panel").withColumn("trade_year", F.year("trade_date"))
+    return value_coverage(panel, FACTORS, ["trade_year"])
+
+
 def forward_return_targets(
     spark: SparkSession, data_dir: str, *, months: Sequence[int] = HORIZON_MONTHS
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 -- Each instrument's repeated dates, conflicting dates and missing months.
 WITH versions AS (
     SELECT instrument, trade_date, industry,
-        [if(isnan(x), NULL, x + 0) FOR x IN [*COLUMNS(* EXCLUDE (row_id, trade_date, instrument, industry))]] AS numbers,
+        [if(isnan(x), NULL, x + 0)
+            FOR x IN [*COLUMNS(* EXCLUDE (row_id, trade_date, instrument, industry))]] AS numbers,
         count(*) AS copies
     FROM factor_panel GROUP BY ALL
 ),

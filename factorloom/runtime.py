@@ -14,6 +14,7 @@ MAX_GROUP_ROWS = "spark.factorloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.factorloom.maxBroadcastBytes"
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _MAX_CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -30,6 +31,16 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
 
 
+def keep_generated_code_compilable(spark: SparkSession) -> None:
+    """Have Spark split generated methods that are too long for the JVM's compiler, unless told otherwise.
+
+    Whole-stage code generation puts the expressions for all factors into one method. HotSpot only
+    interprets methods of over 8000 bytes, which makes such a projection about five times slower.
+    """
+    if spark.conf.get(_METHOD_LIMIT, None) is None:
+        spark.conf.set(_METHOD_LIMIT, "8000")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.operators.groups import Lookup, lookup_join
+from factorloom.operators.groups import Lookup, lookup_join, within_range_of
 from factorloom.operators.latest import latest_per_key
 from factorloom.sources import files
 from factorloom.sources.storage import small_table
@@ -70,13 +70,8 @@ class KeyedTable:
 
         Files are sorted by the first key, so its range lets the scan skip what is not wanted.
         """
-        leading = self.keys[0]
-        keys = Lookup.of(
-            wanted.distinct(), low=F.min(leading).cast("string"), high=F.max(leading).cast("string")
-        )
-        low, high = (F.lit(keys.measured[end]).cast(wanted.schema[leading].dataType) for end in ("low", "high"))
-        parts = _live_parts(self.spark, self.path)
-        in_range = self._scan(parts).where(F.col(leading).between(low, high))
+        keys, parts = Lookup.of(wanted.distinct()), _live_parts(self.spark, self.path)
+        in_range = self._scan(parts).where(within_range_of(keys.table, self.keys[0]))
         return self._newest(lookup_join(in_range, keys, wanted.columns, "inner"), len(parts)).drop(_CHANGE)
 
     def upsert(self, rows: DataFrame) -> DataFrame:

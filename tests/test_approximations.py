@@ -46,7 +46,8 @@ def test_error_profile(spark, data_dir):
     rows = load(data_dir, "forecasts")
     rows = rows[rows.trade_date.notna() & np.isfinite(rows.y_true) & np.isfinite(rows.y_pred)]
     difference = rows.y_true - rows.y_pred
-    rows = rows.assign(error=(difference - difference.groupby([rows.model_id, rows.trade_date]).transform("mean")).abs())
+    offset = difference.groupby([rows.model_id, rows.trade_date]).transform("mean")
+    rows = rows.assign(error=(difference - offset).abs())
     groups = rows.groupby(["model_id", rows.trade_date.dt.year])
     profile = to_pandas(forecast_error_profile_approx(spark, data_dir)).set_index(["model_id", "trade_year"])
     assert len(profile) == len(groups)

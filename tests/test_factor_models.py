@@ -18,17 +18,30 @@ def eigenpairs(inputs, count):
     return singular**2 / (len(inputs) - 1), (vectors * signs[:, None])[:count]
 
 
-def test_premia_equal_one_ridge_fit_per_date(spark, data_dir, either_plan):
-    premia = to_pandas(jobs.cross_section_factor_premia(spark, data_dir)).set_index(["trade_date", "factor"])
+def premia_by_date(data_dir):
     panel = load(data_dir, "factor_panel").sort_values("row_id")
     panel = panel.drop_duplicates(["trade_date", "instrument"], keep="last")
-    dates = panel[np.isfinite(panel.ret_1m)].groupby("trade_date")
-    assert len(premia) == len(dates) * len(FACTORS)
-    for day, rows in dates:
+    return {
+        day: (len(rows), ridge_by_least_squares(standardised(rows[FACTORS]), rows.ret_1m, 0.1)[:-1])
+        for day, rows in panel[np.isfinite(panel.ret_1m)].groupby("trade_date")
+    }
+
+
+def test_premia_equal_one_ridge_fit_per_date(spark, data_dir, either_plan):
+    premia = to_pandas(jobs.cross_section_factor_premia(spark, data_dir)).set_index(["trade_date", "factor"])
+    expected = premia_by_date(data_dir)
+    assert len(premia) == len(expected) * len(FACTORS)
+    for day, (n_rows, coefficients) in expected.items():
         found = premia.loc[day].loc[FACTORS]
-        expected = ridge_by_least_squares(standardised(rows[FACTORS]), rows.ret_1m, 0.1)[:-1]
-        np.testing.assert_allclose(found.premium, expected, atol=1e-10)
-        assert set(found.n_rows) == {len(rows)}
+        np.testing.assert_allclose(found.premium, coefficients, atol=1e-10)
+        assert set(found.n_rows) == {n_rows}
+
+
+def test_significance_of_the_mean_premia(spark, data_dir):
+    found = to_pandas(jobs.factor_premia_significance(spark, data_dir)).set_index("factor").loc[FACTORS]
+    premia = pd.DataFrame([coefficients for _, coefficients in premia_by_date(data_dir).values()])
+    np.testing.assert_allclose(found.mean_premium, premia.mean(), atol=1e-12)
+    np.testing.assert_allclose(found.t_statistic, premia.mean() / premia.sem().where(premia.sem() > 1e-12))
 
 
 def test_components_equal_the_singular_vectors(spark, data_dir):

@@ -32,6 +32,12 @@ def test_exact_copies_of_one_key_are_spread_over_tasks(spark, large_table_plans)
     assert max(per_task) <= 3000
 
 
+def test_a_heavy_key_in_one_source_partition_is_spread_too(spark, large_table_plans):
+    rows = Lookup.of(spark.range(0, 8000, 1, 1).withColumn("k", F.lit(1))).table
+    joined = lookup_join(rows, frame(spark, [(1, "one")], "k int, name string"), ["k"])
+    assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) <= 2500
+
+
 def test_the_latest_row_wins_even_where_it_is_null(spark):
     rows = frame(spark, [("a", 1, 5.0), ("a", 2, None), ("a", 2, None), ("b", 1, 7.0)], "k string, v int, x double")
     assert rows_of(latest_per_key(rows, ["k"], ["v"])) == [("a", 2, None), ("b", 1, 7.0)]

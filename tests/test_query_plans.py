@@ -20,7 +20,8 @@ def test_split_filters_reach_the_scan(spark, tiny_dir, table, date):
 
 def test_scoring_reads_four_columns_once_and_shuffles_only_aggregates(spark, tiny_dir):
     plan = physical_plan(JOBS["score_per_date"](spark, tiny_dir))
-    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["model_id:bigint,trade_date:date,y_true:double,y_pred:double"]
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan)
+    assert scans == ["model_id:bigint,trade_date:date,y_true:double,y_pred:double"]
     assert plan.count("Exchange") == 1
     assert "partial_var_pop" in plan
 

@@ -110,7 +110,8 @@ def test_svm_tells_outperformers(spark, data_dir, sample_dir):
     panel = load(data_dir, "factor_panel").sort_values("row_id")
     test = panel[panel.trade_date.dt.year.isin([2020, 2021]) & np.isfinite(panel.ret_1m)]
     np.testing.assert_array_equal(found.row_id, test.row_id)
-    np.testing.assert_array_equal(found.outperformed, test.ret_1m > test.groupby("trade_date").ret_1m.transform("median"))
+    medians = test.groupby("trade_date").ret_1m.transform("median")
+    np.testing.assert_array_equal(found.outperformed, test.ret_1m > medians)
     np.testing.assert_array_equal(found.prediction, found.margin > 0)
     assert np.isfinite(found.margin).all()
     if data_dir == sample_dir:

@@ -75,7 +75,8 @@ def test_naive_bayes_breaks_ties_towards_the_smaller_class(spark, tmp_path):
 
 
 def test_topics_recover_planted_themes(spark, themed_dir, tmp_path):
-    found = to_pandas(jobs.news_topic_model(spark, themed_dir, output_dir=tmp_path, topics=2)).sort_values("sentence_id")
+    mixes = jobs.news_topic_model(spark, themed_dir, output_dir=tmp_path, topics=2)
+    found = to_pandas(mixes).sort_values("sentence_id")
     np.testing.assert_allclose(np.stack(found.topic_mix).sum(axis=1), 1)
     first, second = found.main_topic[:2]
     assert first != second
