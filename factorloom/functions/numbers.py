@@ -37,10 +37,11 @@ def varies(name: str) -> Column:
     return F.expr(f"min({quote(name)}) < max({quote(name)})")
 
 
-def exact_mean(name: str) -> Column:
-    """Aggregate: the mean, which for a constant column is exactly that constant."""
+def exact_mean(name: str, weight: str | None = None) -> Column:
+    """Aggregate: the mean, optionally by a positive ``weight``. A constant column gives exactly its value."""
     x = quote(name)
-    return F.expr(f"IF(min({x}) = max({x}), min({x}), avg({x}))")
+    mean = f"sum({quote(weight)} * {x}) / sum({quote(weight)})" if weight else f"avg({x})"
+    return F.expr(f"IF(min({x}) = max({x}), min({x}), {mean})")
 
 
 def sample_deviation(name: str) -> Column:

@@ -39,7 +39,7 @@ def fit_logistic(
 
 
 def fit_linear_svm(
-    train: DataFrame, preparation: Preparation, label: str, penalty: float = 0.01, iterations: int = 20
+    train: DataFrame, preparation: Preparation, label: str, penalty: float = 0.01, iterations: int = 10
 ) -> PipelineModel:
     """A soft-margin linear support vector machine."""
     return fit_model(LinearSVC(regParam=penalty, maxIter=iterations, tol=1e-4), preparation, train, label)

@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import all_finite, finite
 from factorloom.functions.sql import finite_sql, quote
-from factorloom.models.preparation import LinearForm, Preparation, fit_scaling
+from factorloom.models.preparation import LinearForm, Preparation, fit_robust_scaling
 from factorloom.operators.covariance import Moments, summed_products, table_moments
 from factorloom.operators.kernels import ridge_coefficients
 from factorloom.operators.metrics import evaluate
-from factorloom.operators.outliers import OutlierRule
 
 FORECAST = "y_pred"
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -89,7 +88,6 @@ def tune_forecaster(
     factors: Sequence[str],
     target: str,
     date: str,
-    rule: OutlierRule,
     penalties: Sequence[float] = PENALTIES,
 ) -> TunedForecaster | None:
     """Fit a ridge model per penalty on ``train`` and keep the one with the lowest msfe on ``valid``.
@@ -97,7 +95,7 @@ def tune_forecaster(
     Without validation rows the middle penalty is kept. Without training rows the result is ``None``.
     """
     train = train.where(all_finite(target))
-    preparation = fit_scaling(train, factors, rule)
+    preparation = fit_robust_scaling(train, factors)
     moments = regression_moments(train, preparation, target)
     if moments is None:
         return None

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from statistics import NormalDist
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
@@ -19,6 +20,7 @@ from factorloom.operators.columnwise import (
     with_blank_row,
 )
 from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
+from factorloom.operators.quantiles import exact_quantiles
 from factorloom.runtime import keep_generated_code_compilable
 from factorloom.validation import require_columns, require_numeric
 
@@ -93,14 +95,31 @@ def fit_scaling(train: DataFrame, columns: Sequence[str], rule: OutlierRule | No
     if rule:
         cells = cells_with_statistics(with_blank_row(train), [], columns, rule.fit(train, columns), BOUNDS)
         moments = cell_moments(cells.withColumn("value", for_cells(CLIPPED_IF_FINITE)), columns, BOUNDS)
-        value, fields = CLIPPED_IF_FINITE, ["centre", "sigma", *BOUNDS]
+        template, bounds = CLIPPED_IF_FINITE, BOUNDS
     else:
-        moments, value, fields = column_moments(train, columns), finite_sql("{x}"), ["centre", "sigma"]
-    template = f"coalesce(({value} - {{centre}}) / {{sigma}}, 0D)"
-    inputs = {}
-    for name, row in zip(columns, collect_statistics(moments, columns, fields), strict=True):
-        parameters = {field: literal(number) for field, number in row.items()}
-        inputs[name] = template.format(x=quote(name), **parameters) if row["sigma"] else "0D"
+        moments, template, bounds = column_moments(train, columns), finite_sql("{x}"), ()
+    inputs = dict.fromkeys(columns, "0D")
+    for name, row in zip(columns, collect_statistics(moments, columns, ["centre", "sigma", *bounds]), strict=True):
+        if row["sigma"]:
+            value = template.format(x=quote(name), **{bound: literal(row[bound]) for bound in bounds})
+            inputs[name] = _scaled_sql(value, row["centre"], row["sigma"])
+    return Preparation(inputs)
+
+
+def fit_robust_scaling(train: DataFrame, columns: Sequence[str], tail: float = 0.02) -> Preparation:
+    """Clip ``tail`` of the finite values at each end, centre on the median and scale by the clipped range.
+
+    A normal variable comes out with a deviation near 1. Missing and infinite values become 0, the median.
+    Unlike ``fit_scaling`` this needs nothing but quantiles.
+    """
+    normal_range = -2 * NormalDist().inv_cdf(tail)
+    found = collect_statistics(exact_quantiles(train, columns, [tail, 0.5, 1 - tail]), columns, ["quantiles"])
+    inputs = dict.fromkeys(columns, "0D")
+    for name, row in zip(columns, found, strict=True):
+        lower, median, upper = row["quantiles"]
+        if lower != upper:
+            value = CLIPPED_IF_FINITE.format(x=quote(name), lower_bound=literal(lower), upper_bound=literal(upper))
+            inputs[name] = _scaled_sql(value, median, (upper - lower) / normal_range)
     return Preparation(inputs)
 
 
@@ -141,3 +160,7 @@ def common_categories(
         for position, category, _ in sorted(counts.where(F.col("count") >= min_share * train.count()).collect()):
             common[columns[position]].append(category)
     return common
+
+
+def _scaled_sql(value: str, centre: float, unit: float) -> str:
+    return f"coalesce(({value} - {literal(centre)}) / {literal(unit)}, 0D)"

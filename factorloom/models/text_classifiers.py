@@ -22,7 +22,7 @@ KINDS = ("naive_bayes", "logistic", "linear_svm")
 VOCABULARY_SIZE = 1 << 18
 
 _PENALTY = 0.001
-_ITERATIONS = 25
+_ITERATIONS = 15
 _ROWS_PER_TASK = 5_000
 # The tokeniser and the vectoriser.
 _SHARED_STAGES = 2

@@ -33,19 +33,17 @@ class DecisionRules:
         return self.model.transform(df).select(*df.columns, conditions.alias("conditions"))
 
 
-def fit_random_forest(
-    train: DataFrame, preparation: Preparation, target: str, trees: int = 40, depth: int = 6
-) -> PipelineModel:
+def fit_random_forest(train: DataFrame, preparation: Preparation, target: str, trees: int, depth: int) -> PipelineModel:
     """A random forest regression, which adds ``prediction``."""
     estimator = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=20, seed=SEED)
     return fit_model(estimator, preparation, train, target, _FOREST_ROWS_PER_TASK)
 
 
 def fit_boosted_trees(
-    train: DataFrame, preparation: Preparation, label: str, trees: int = 20, depth: int = 3
+    train: DataFrame, preparation: Preparation, label: str, trees: int, depth: int, learning_rate: float
 ) -> PipelineModel:
     """A gradient-boosted classifier of a 0/1 outcome, which adds ``probability``."""
-    estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.25, minInstancesPerNode=20, seed=SEED)
+    estimator = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=learning_rate, minInstancesPerNode=20, seed=SEED)
     return fit_model(estimator, preparation, train, label)
 
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.functions.numbers import exact_mean
 from factorloom.functions.sql import literal, quote
 from factorloom.operators import kernels
 from factorloom.operators.columnwise import column_name
@@ -115,8 +116,7 @@ def _map_runs(df: DataFrame, by: Sequence[str], step: Callable, schema: str) ->
 def _merge_blocks(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     """Re-centre each block's sums on the overall means and add them (Chan, Golub and LeVeque, 1979)."""
     keys = [*by, "a", "b"]
-    overall = "IF(min({0}) = max({0}), min({0}), sum(n * {0}) / sum(n))"
-    centres = {f"centre_{side}": F.expr(overall.format(f"mean_{side}")) for side in "ab"}
+    centres = {f"centre_{side}": exact_mean(f"mean_{side}", weight="n") for side in "ab"}
     return (
         with_group_aggregates(checkpoint(blocks), keys, **centres)
         .groupBy(*keys)

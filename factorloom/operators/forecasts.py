@@ -9,7 +9,7 @@ from factorloom.functions.numbers import all_finite
 from factorloom.operators.covariance import pairwise_moments
 from factorloom.operators.latest import latest_per_key
 from factorloom.operators.metrics import demean
-from factorloom.operators.quantiles import sketch_accuracy
+from factorloom.operators.quantiles import read_sketch, sketch_sql
 from factorloom.runtime import checkpoint
 
 CROSS_SECTION = ("model_id", "trade_date")
@@ -74,14 +74,16 @@ def error_profile(forecasts: DataFrame, rank_error: float) -> DataFrame:
     """
     errors = scorable(forecasts).withColumn("error", F.expr("y_true - y_pred"))
     levels = {"error_p50": 0.5, "error_p90": 0.9, "error_p99": 0.99}
-    quantiles = F.percentile_approx(F.abs("error"), list(levels.values()), sketch_accuracy(rank_error))
     instruments = F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64("instrument"), _DISTINCT_SKETCH_BITS))
+    quantiles = read_sketch("sketch", list(levels.values()))
     return (
         demean(errors, {"error": "error"}, CROSS_SECTION)
         .groupBy("model_id", F.year("trade_date").alias("trade_year"))
         .agg(
             F.count("*").alias("n_rows"),
             instruments.alias("n_instruments"),
-            *(quantiles[position].alias(name) for position, name in enumerate(levels)),
+            F.expr(sketch_sql("abs(error)", rank_error)).alias("sketch"),
         )
+        .withColumns({name: quantiles[position] for position, name in enumerate(levels)})
+        .drop("sketch")
     )

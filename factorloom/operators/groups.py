@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
 from factorloom.functions.sql import quote
-from factorloom.runtime import checkpoint, max_broadcast_bytes, max_group_rows, measure
+from factorloom.runtime import checkpoint, max_broadcast_bytes, max_group_rows, measure, shuffle_partitions
 
 # A key outside the heaviest thousand holds at most a thousandth of the rows.
 _MAX_SALTED_KEYS = 1000
@@ -118,7 +118,7 @@ def _salted_join(
     lookup_key = F.xxhash64(
         *(F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items())
     )
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     # The partition number separates even exact copies. Unlike a random salt, this one survives a task retry.
     content = (quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
     salt = F.when(row_key.isin(heavy), F.pmod(F.hash(F.spark_partition_id(), *content), salts)).otherwise(0)

@@ -5,18 +5,37 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite
+from factorloom.functions.numbers import all_finite, exact_mean
 from factorloom.functions.sql import quote
 from factorloom.operators.columnwise import column_name
-from factorloom.operators.quantiles import binned_cells, cut_points
+from factorloom.operators.groups import lookup_join
+from factorloom.operators.quantiles import binned_cells, cut_points, exact_quantiles
 from factorloom.operators.ranking import with_running_totals
 from factorloom.runtime import checkpoint
 
 
-def best_share(df: DataFrame, by: Sequence[str], instrument: str, score: str, one_in: int = 5) -> DataFrame:
-    """The ceil(n / ``one_in``) highest-scored of each group's n rows, ties to the smaller instrument."""
-    ranked = with_running_totals(df, by, [F.desc(score), instrument], {"_rank": F.lit(1)})
-    return ranked.where((F.col("_rank") - 1) * one_in < F.col("_rank_total")).drop("_rank", "_rank_total")
+def best_share_returns(
+    df: DataFrame, by: Sequence[str], instrument: str, score: str, returns: str, one_in: int = 5
+) -> DataFrame:
+    """``n_holdings`` and mean return ``ret`` of the ceil(n / ``one_in``) highest-scored of a group's n rows.
+
+    Ties go to the smaller instrument. Only the rows tied at the cut-off score are ever sorted: all
+    better ones are first summed into a single lot that goes ahead of them.
+    """
+    rows = checkpoint(df.select(*by, instrument, returns, (-F.col(score)).alias("_order")))
+    cuts = exact_quantiles(rows, ["_order"], [1 / one_in], by, interpolate=False)
+    lots = (
+        lookup_join(rows, cuts.select(*by, "n_values", F.col("quantiles")[0].alias("_cut")), by)
+        .where("_order <= _cut")
+        .groupBy(*by, "n_values", F.when(F.col("_order") == F.col("_cut"), F.col(instrument)).alias("_tied"))
+        .agg(F.count("*").alias("_size"), exact_mean(returns).alias("_mean"))
+    )
+    return (
+        with_running_totals(lots, by, [F.asc_nulls_first("_tied")], {"_held": F.col("_size")})
+        .where((F.col("_held") - 1) * one_in < F.col("n_values"))
+        .groupBy(*by)
+        .agg(F.sum("_size").alias("n_holdings"), exact_mean("_mean", weight="_size").alias("ret"))
+    )
 
 
 def top_picks(

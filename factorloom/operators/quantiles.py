@@ -30,8 +30,9 @@ from factorloom.validation import require_numeric
 
 # A task gathers all its groups at once, so their number per task is limited as well as their size.
 _VALUES_PER_TASK = 4_000_000
-# Merging sketches loses some accuracy, so they are built finer than the error that is promised.
-_SKETCH_MARGIN = 4
+# A KLL sketch of size k is within about 3/k in rank 99 times in 100. At 8/k a miss is vanishingly rare.
+_SKETCH_MARGIN = 8
+_LARGEST_SKETCH = 65_535
 
 
 @dataclass(frozen=True)
@@ -150,28 +151,33 @@ def approximate_quantiles(
     rank_error: float,
 ) -> DataFrame:
     """Like ``exact_quantiles`` in a single pass, each value being at most ``rank_error`` off in rank."""
-    _require_probabilities(probabilities)
-    sketch = f"percentile_approx({{x}}, {literal(probabilities)}, {sketch_accuracy(rank_error)})"
-    unknown = literal([None] * len(probabilities))
-    aggregates = {"n_values": "count({x})", "quantiles": f"coalesce({sketch}, {unknown})"}
-    return summarise_columns(df, columns, aggregates, by)
+    sketches = summarise_columns(df, columns, {"n_values": "count({x})", "sketch": sketch_sql("{x}", rank_error)}, by)
+    return sketches.withColumn("quantiles", read_sketch("sketch", probabilities)).drop("sketch")
 
 
 def approximate_median_deviation(
     df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), *, rank_error: float
 ) -> DataFrame:
     """Like ``exact_median_deviation`` in two passes, each median being at most ``rank_error`` off in rank."""
-    # A sketch depends on merge order; the checkpoint makes the reported centre the one that was used.
+    # A sketch is random; the checkpoint makes the reported centre the one that was used.
     medians = checkpoint(approximate_quantiles(df, columns, [0.5], by, rank_error=rank_error))
     distances = rewrite_columns(df, medians, columns, _DISTANCE, by)
     return _pair_up(medians, approximate_quantiles(distances, columns, [0.5], by, rank_error=rank_error), by)
 
 
-def sketch_accuracy(rank_error: float) -> int:
-    """The ``accuracy`` with which ``percentile_approx`` stays within ``rank_error``."""
-    if not 0 < rank_error < 1:
-        raise ValueError(f"the rank error must lie strictly between 0 and 1, not {rank_error}")
-    return int(_SKETCH_MARGIN / rank_error)
+def sketch_sql(value: str, rank_error: float) -> str:
+    """SQL for an aggregate that summarises doubles within ``rank_error`` (Karnin, Lang and Liberty, 2016)."""
+    finest = _SKETCH_MARGIN / _LARGEST_SKETCH
+    if not finest <= rank_error < 1:
+        raise ValueError(f"the rank error must be at least {finest:.5f} and below 1, not {rank_error}")
+    return f"kll_sketch_agg_double({value}, {int(_SKETCH_MARGIN / rank_error)})"
+
+
+def read_sketch(name: str, probabilities: Sequence[float]) -> Column:
+    """The array of quantiles of a sketch column; nulls if the sketch is empty."""
+    _require_probabilities(probabilities)
+    quantiles = f"kll_sketch_get_quantile_double({name}, {literal(probabilities)})"
+    return F.expr(f"IF(kll_sketch_get_n_double({name}) > 0, {quantiles}, {literal([None] * len(probabilities))})")
 
 
 def _require_probabilities(probabilities: Sequence[float]) -> None:

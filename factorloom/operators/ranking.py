@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.operators.groups import has_large_group, lookup_join
-from factorloom.runtime import checkpoint
+from factorloom.runtime import checkpoint, shuffle_partitions
 
 _SLICE = "_slice"
 
@@ -38,7 +38,7 @@ def with_running_totals(
     )
     within_slice = _running_sums([_SLICE, *by], order, amounts)
     return (
-        lookup_join(sliced, offsets, [*by, _SLICE])
+        _task_per_slice(lookup_join(sliced, offsets, [*by, _SLICE]))
         .withColumns({name: local + F.col(f"_before_{name}") for name, local in within_slice.items()})
         .drop(_SLICE, *(f"_before_{name}" for name in amounts))
     )
@@ -68,9 +68,8 @@ def with_mean_rank(df: DataFrame, by: Sequence[str], value: str, name: str) -> D
     )
     placed = lookup_join(sliced, extents, [*by, _SLICE])
     within_slice = F.col("_before") + _mean_rank([_SLICE, *by], value)
-    return lookup_join(placed, _edge_ranks(placed, by, value), [*by, value]).select(
-        *df.columns, F.coalesce("_edge_rank", within_slice).alias(name)
-    )
+    with_edges = _task_per_slice(lookup_join(placed, _edge_ranks(placed, by, value), [*by, value]))
+    return with_edges.select(*df.columns, F.coalesce("_edge_rank", within_slice).alias(name))
 
 
 def _edge_ranks(placed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -83,8 +82,14 @@ def _edge_ranks(placed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
 
 def _ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    slices = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
     # Range boundaries differ from one evaluation to the next; the checkpoint fixes them.
-    return checkpoint(df.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+    return checkpoint(slices.withColumn(_SLICE, F.spark_partition_id()))
+
+
+def _task_per_slice(df: DataFrame) -> DataFrame:
+    """Place slices by number. A window would hash them and so give some tasks several."""
+    return df.repartitionById(shuffle_partitions(df.sparkSession), _SLICE)
 
 
 def _in_earlier_slices(amount: str, by: Sequence[str]) -> Column:

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite, exact_mean
+from factorloom.functions.numbers import all_finite
 from factorloom.operators.forecasts import CROSS_SECTION, current_forecasts
 from factorloom.operators.latest import latest_per_key
 from factorloom.operators.panel import UNKNOWN_INDUSTRY, current_rows
-from factorloom.operators.portfolios import benchmark_returns, best_share, layered_returns, top_picks
+from factorloom.operators.portfolios import benchmark_returns, best_share_returns, layered_returns, top_picks
 from factorloom.operators.returns import (
     MONTHS_PER_YEAR,
     performance_indicators,
@@ -93,8 +93,7 @@ def industry_benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _portfolio_returns(spark: SparkSession, data_dir: str, one_in: int) -> DataFrame:
     forecasts = current_forecasts(read_table(spark, data_dir, "forecasts"), ["y_true", "y_pred"])
-    holdings = best_share(forecasts, CROSS_SECTION, "instrument", "y_pred", one_in)
-    return holdings.groupBy(*CROSS_SECTION).agg(F.count("*").alias("n_holdings"), exact_mean("y_true").alias("ret"))
+    return best_share_returns(forecasts, CROSS_SECTION, "instrument", "y_pred", "y_true", one_in)
 
 
 def _current_returns(spark: SparkSession, data_dir: str) -> DataFrame:

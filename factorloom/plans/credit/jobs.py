@@ -12,12 +12,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.models.classifiers import fit_logistic, fit_neural_network, has_both_outcomes, positive_probability
-from factorloom.models.preparation import Preparation, filled, fit_category_flags, fit_scaling, missing_flags
+from factorloom.models.preparation import (
+    Preparation,
+    filled,
+    fit_category_flags,
+    fit_robust_scaling,
+    fit_scaling,
+    missing_flags,
+)
 from factorloom.models.scorecard import apply_scorecard, fit_scorecard
 from factorloom.models.trees import fit_boosted_trees, fit_decision_rules
 from factorloom.operators.classification import separation
 from factorloom.operators.credit import bin_features, gains_table, population_stability, weight_of_evidence
-from factorloom.operators.outliers import OutlierRule
 from factorloom.operators.spending import with_prior_spending
 from factorloom.operators.splits import YearSplit
 from factorloom.plans.defaults import TEST_START_YEAR
@@ -29,9 +35,6 @@ NUMERIC_FEATURES = ("amount", "annual_income", "debt_ratio", "utilization", "lat
 TEXT_FEATURES = ("home_status", "purpose")
 OUTCOME = "defaulted"
 
-# Some incomes are entered a hundred times too large.
-_TAIL_RULE = OutlierRule("Percentile", lower=0.01, upper=0.98)
-
 
 def credit_scorecard(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, test_start_year: int = TEST_START_YEAR
@@ -122,11 +125,12 @@ def boosted_trees_default_risk(
     *,
     output_dir: str | None = None,
     test_start_year: int = TEST_START_YEAR,
-    trees: int = 20,
+    trees: int = 12,
     depth: int = 3,
+    learning_rate: float = 0.4,
 ) -> DataFrame:
     """Predict the default probability of later applications with boosted trees. Stores the ``model``."""
-    fit = partial(fit_boosted_trees, trees=trees, depth=depth)
+    fit = partial(fit_boosted_trees, trees=trees, depth=depth, learning_rate=learning_rate)
     return _predict_defaults(spark, data_dir, output_dir, test_start_year, fit)
 
 
@@ -153,7 +157,7 @@ def _predict_defaults(
     loans = read_table(spark, data_dir, "loan_applications")
     train = _training_loans(loans, test_start_year)
     preparation = (
-        fit_scaling(train, NUMERIC_FEATURES, _TAIL_RULE)
+        fit_robust_scaling(train, NUMERIC_FEATURES)
         + missing_flags(NUMERIC_FEATURES)
         + fit_category_flags(train, TEXT_FEATURES)
     )

@@ -18,6 +18,6 @@ matched AS (
 )
 SELECT model_id, industry, count(*) AS n_rows,
     avg((a - b) ^ 2) AS msfe,
-    1 - sum((a - b) ^ 2) / nullif(sum(a * a), 0) AS r2cs,
-    sum(a * b) / nullif(sum(b * b), 0) AS biascs
+    1 - sum((a - b) ^ 2) / if(sum(a * a) < 1e-18, NULL, sum(a * a)) AS r2cs,
+    sum(a * b) / if(sum(b * b) < 1e-18, NULL, sum(b * b)) AS biascs
 FROM matched GROUP BY model_id, industry

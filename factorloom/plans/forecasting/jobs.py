@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import all_finite, finite
 from factorloom.models import linear
 from factorloom.models.classifiers import fit_linear_svm, positive_margin
-from factorloom.models.preparation import fit_scaling
+from factorloom.models.preparation import fit_robust_scaling, fit_scaling
 from factorloom.models.trees import feature_importances, fit_random_forest
 from factorloom.operators.columnwise import rewrite_columns
 from factorloom.operators.metrics import evaluate
@@ -25,8 +25,6 @@ from factorloom.sources import files
 from factorloom.sources.storage import publish_model, save_model, save_table, small_table
 from factorloom.sources.tables import read_table
 
-# Factors have heavy tails, which would otherwise decide a linear fit.
-_TAIL_RULE = OutlierRule("Percentile", lower=0.02, upper=0.98)
 _HISTORY_SCHEMA = "row_id bigint, trade_date date, y_true double, y_pred double, test_year int"
 
 
@@ -145,7 +143,7 @@ def svm_outperformer_classifier(
     )
     medians = exact_quantiles(rows, ["outperformed"], [0.5], ["trade_date"])
     labelled = rewrite_columns(rows, medians, ["outperformed"], "int({x} > {quantiles}[0])", ["trade_date"])
-    preparation = fit_scaling(_part(rows, split, "train"), FACTORS, _TAIL_RULE)
+    preparation = fit_robust_scaling(_part(rows, split, "train"), FACTORS)
     model = fit_linear_svm(_part(labelled, split, "train"), preparation, "outperformed")
     model = publish_model(spark, model, output_folder(spark, output_dir), "model")
     return (
@@ -161,8 +159,8 @@ def forest_return_forecast(
     *,
     output_dir: str | None = None,
     test_start_year: int = TEST_START_YEAR,
-    trees: int = 40,
-    depth: int = 6,
+    trees: int = 30,
+    depth: int = 5,
 ) -> DataFrame:
     """Forecast the test years with a random forest, which can pick up thresholds and interactions.
 
@@ -189,4 +187,4 @@ def _tune(
     panel: DataFrame, split: YearSplit, target: str, penalties: Sequence[float]
 ) -> linear.TunedForecaster | None:
     train, valid = _part(panel, split, "train"), _part(panel, split, "valid")
-    return linear.tune_forecaster(train, valid, FACTORS, target, "trade_date", _TAIL_RULE, penalties)
+    return linear.tune_forecaster(train, valid, FACTORS, target, "trade_date", penalties)

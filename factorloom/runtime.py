@@ -31,6 +31,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def keep_generated_code_compilable(spark: SparkSession) -> None:
     """Have Spark split generated methods that are too long for the JVM's compiler, unless told otherwise.
 

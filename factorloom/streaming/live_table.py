@@ -7,15 +7,12 @@ where it stopped. Spark may hand over the last batch a second time; every sink h
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from factorloom.sources import files
 from factorloom.sources.keyed_table import KeyedTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -23,7 +20,6 @@ Step = Callable[[DataFrame], DataFrame]
 class LiveTable:
     """A streaming query that has not been started, and a way to ``read`` the table that it maintains."""
 
-    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
@@ -38,23 +34,15 @@ class LiveTable:
         return self._start(processingTime=interval)
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
-        writer = self.writer.trigger(**trigger).option("checkpointLocation", files.child(self.folder, "progress"))
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
-        # No row is too late, so state is never evicted and must not live on the heap. A query copies the
-        # session's settings when it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKSDB)
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
+        progress = files.child(self.folder, "progress")
+        return self.writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
 def appending(rows: DataFrame, folder: str, name: str) -> LiveTable:
     """Append every row exactly once to the Parquet folder ``name``."""
     spark, path = rows.sparkSession, files.child(folder, name)
     writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveTable(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    return LiveTable(folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upserting(rows: DataFrame, folder: str, table: KeyedTable, reduce: Step | None = None) -> LiveTable:
@@ -67,7 +55,7 @@ def upserting(rows: DataFrame, folder: str, table: KeyedTable, reduce: Step | No
         table.upsert(reduce(batch) if reduce else batch)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)
-    return LiveTable(rows.sparkSession, folder, writer, table.read)
+    return LiveTable(folder, writer, table.read)
 
 
 def resummarising(
@@ -84,4 +72,4 @@ def resummarising(
         touched = facts.upsert(reduce(batch)).select(*summary.keys)
         summary.upsert(summarise(facts.read_matching(touched)))
 
-    return LiveTable(rows.sparkSession, folder, rows.writeStream.foreachBatch(merge), summary.read)
+    return LiveTable(folder, rows.writeStream.foreachBatch(merge), summary.read)
