@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -87,28 +88,33 @@ class Node:
     cluster_id: int | None
 
 
-def kmeans(points: DataFrame, columns: Sequence[str], k: int, restarts: int = 1) -> Clustering:
-    """Cluster finite, standardised columns with MLlib's k-means, keeping the best of ``restarts`` fits.
+def kmeans(
+    points: DataFrame, columns: Sequence[str], counts: Sequence[int], restarts: int = 1
+) -> dict[int, Clustering]:
+    """Cluster finite, standardised columns with MLlib's k-means, once for each number of clusters.
 
-    There are fewer than ``k`` clusters only if there are too few distinct points.
+    The best of ``restarts`` fits is kept. It has fewer clusters only if there are too few distinct points.
     """
     n_rows = points.count()
     if n_rows == 0:
-        return Clustering(points.withColumn("cluster_id", F.lit(0)), columns, {})
+        return dict.fromkeys(counts, Clustering(points.withColumn("cluster_id", F.lit(0)), columns, {}))
     vectors = points.withColumn(FEATURES, F.array(*map(quote, columns)))
     training = checkpoint(spread(vectors, n_rows).select(FEATURES))
 
-    def fit(seed: int, seeding_passes: int = 2) -> Clustering:
+    def fit(k: int, seed: int, seeding_passes: int = 2) -> Clustering:
         estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
         # The default block solver fails when seeding finds fewer than k centres.
         model = estimator.setSolver("row").fit(training).setPredictionCol("cluster_id")
         return _describe(model.transform(vectors).drop(FEATURES), columns)
 
-    fits = run_concurrently(points.sparkSession, fit, range(SEED, SEED + restarts))
-    if all(len(found.clusters) < min(k, n_rows) for found in fits):
-        # Seeding draws points at random and can miss a rare one when nearly all are copies.
-        fits.append(fit(SEED + restarts, seeding_passes=2 * k))
-    return min(fits, key=lambda found: (-len(found.clusters), found.cost))
+    def best_fit(k: int) -> tuple[int, Clustering]:
+        fits = run_concurrently(points.sparkSession, partial(fit, k), range(SEED, SEED + restarts))
+        if all(len(found.clusters) < min(k, n_rows) for found in fits):
+            # Seeding draws points at random and can miss a rare one when nearly all are copies.
+            fits.append(fit(k, SEED + restarts, seeding_passes=2 * k))
+        return k, min(fits, key=lambda found: (-len(found.clusters), found.cost))
+
+    return dict(run_concurrently(points.sparkSession, best_fit, counts))
 
 
 def ward_hierarchy(clusters: dict[int, Cluster]) -> list[Node]:

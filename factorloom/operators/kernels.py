@@ -35,6 +35,12 @@ def apply_to_runs(
         yield pa.record_batch({key: batch[key].take(source_rows) for key in keys} | columns)
 
 
+def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeated rows within each batch."""
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def cross_products(batch: pa.RecordBatch) -> Columns:
     """The upper triangle of X'X, where X is a column of ones followed by the batch's columns."""
     matrix = np.column_stack([np.ones(batch.num_rows), _as_matrix(batch)])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import quote
+from factorloom.operators import kernels
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -17,3 +18,11 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     others = [quote(name) for name in df.columns if name not in keys]
     newest = [F.expr(f"max_by({name}, {order}) AS {name}") for name in others]
     return df.groupBy(*keys).agg(*newest).select(*map(quote, df.columns))
+
+
+def without_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one of the rows that share their ``keys``, which must be copies. Also works on a stream."""
+    if not df.isStreaming:
+        return df.distinct()
+    # A stream's deduplication has no step before its shuffle, so a flood of copies would all reach one task.
+    return df.mapInArrow(kernels.distinct_rows, df.schema).dropDuplicates(list(keys))

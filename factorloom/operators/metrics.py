@@ -34,8 +34,8 @@ def metric_names(metric: str) -> tuple[str, ...]:
 
 def evaluate(
     df: DataFrame,
-    truth: str = "y_true",
-    forecast: str = "y_pred",
+    truth: str | Sequence[str] = "y_true",
+    forecast: str | Sequence[str] = "y_pred",
     *,
     metric: str = "msfe",
     date: str | None = None,
@@ -49,11 +49,15 @@ def evaluate(
     their sizes, and ``n_dates`` is added. Without one, all rows are pooled. ``weight`` is a column name
     or a number. ``missing`` is ``strict``, ``drop``, or ``both`` for one row of each, told apart by
     ``missing_mode``, from a single scan.
+
+    Lists of truth and forecast columns are paired by position and scored as one pool, a row per pair.
     """
     names = metric_names(metric)
     require_choice("missing mode", missing, (*MISSING_MODES, "both"))
     dates = [date] if date else []
     require_columns(df, [*by, *dates])
+    if not isinstance(truth, str):
+        df, truth, forecast = _flatten_pairs(df, truth, forecast), "_truth", "_forecast"
     require_numeric(df, [truth, forecast, *([weight] if isinstance(weight, str) else [])])
 
     scores = _score_complete_rows(df, truth, forecast, weight, by, date)
@@ -100,6 +104,14 @@ def deviation_metrics(truth: str, forecast: str, weight: str | None = None) -> l
     ]
 
 
+def _flatten_pairs(df: DataFrame, truths: Sequence[str], forecasts: Sequence[str]) -> DataFrame:
+    if isinstance(forecasts, str) or len(truths) != len(forecasts):
+        raise ValueError("every truth column needs its own forecast column")
+    require_numeric(df, [*truths, *forecasts])
+    values = ", ".join(f"double({quote(name)})" for pair in zip(truths, forecasts, strict=True) for name in pair)
+    return df.selectExpr("*", f"stack({len(truths)}, {values}) AS (_truth, _forecast)")
+
+
 def _ratio(numerator: Column, denominator: Column) -> Column:
     return F.when(F.abs(denominator) >= _NEGLIGIBLE_DENOMINATOR, F.try_divide(numerator, denominator))
 

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorloom.operators.latest import without_copies
 from factorloom.operators.ranking import with_dense_rank, with_running_totals
 
 TRAINING, TEST = "Training", "Test"
@@ -35,12 +36,12 @@ def score_lines(lines: DataFrame) -> DataFrame:
         _between("acc: ", ",").try_cast("double").alias("acc"),
         _between("f1: ", "\r").try_cast("double").alias("f1"),
     )
-    return scores.distinct()
+    return without_copies(scores, LINE_KEY)
 
 
 def other_lines(lines: DataFrame) -> DataFrame:
     """The lines that are not score lines, each file position once."""
-    return lines.where(_logged_at().isNull()).select(*LINE_KEY, "line_text").distinct()
+    return without_copies(lines.where(_logged_at().isNull()).select(*LINE_KEY, "line_text"), LINE_KEY)
 
 
 def compare_runs(scores: DataFrame) -> DataFrame:

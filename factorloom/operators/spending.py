@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.operators.groups import lookup_join, with_group_aggregates
+from factorloom.operators.latest import without_copies
 from factorloom.operators.quantiles import assign_bins, cut_points
 from factorloom.runtime import checkpoint
 
@@ -13,7 +14,7 @@ MEASURES = ("recency_days", "frequency", "spend_cents")
 def countable_purchases(purchases: DataFrame) -> DataFrame:
     """Positive payments of known users, each once. Guests, refunds and resent rows are left out."""
     paid = purchases.where(F.col("user_id").isNotNull() & (F.col("amount_cents") > 0))
-    return paid.dropDuplicates(["purchase_id"])
+    return without_copies(paid, ["purchase_id"])
 
 
 def user_activity(purchases: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ holdings AS (
         <= ceil(count(*) OVER (PARTITION BY model_id, trade_date) / 5)
 ),
 portfolio AS (
-    SELECT model_id, trade_date, avg(y_true) AS ret FROM holdings GROUP BY ALL
+    SELECT model_id, trade_date, if(min(y_true) = max(y_true), min(y_true), avg(y_true)) AS ret
+    FROM holdings GROUP BY ALL
 ),
 compounded AS (
     SELECT *, product(1 + ret) OVER (PARTITION BY model_id ORDER BY trade_date) AS wealth

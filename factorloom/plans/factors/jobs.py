@@ -124,7 +124,7 @@ def instrument_cluster_hierarchy(
         .groupBy("instrument")
         .agg(F.count("*").alias("n_dates"), *(F.expr(f"{sql} AS {name}") for name, sql in traits.items()))
     )
-    clustering = kmeans(checkpoint(profiles), list(traits), leaves)
+    clustering = kmeans(checkpoint(profiles), list(traits), [leaves])[leaves]
     tree = ward_hierarchy(clustering.clusters)
     nodes = [(node.path, node.size, node.merge_cost, node.cluster_id) for node in tree]
     schema = "path string, n_instruments bigint, merge_cost double, cluster_id int"

@@ -1,6 +1,6 @@
 """Jobs that segment users by the recency, frequency and size of their payments."""
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from factorloom.models.clustering import kmeans
 from factorloom.models.preparation import fit_scaling
 from factorloom.operators.spending import MEASURES, user_measures, with_rfm_scores
-from factorloom.runtime import output_folder, run_concurrently
+from factorloom.runtime import output_folder
 from factorloom.sources.storage import save_table, small_table
 from factorloom.sources.tables import read_table
 
@@ -26,7 +26,7 @@ def user_kmeans_segments(
 
     Stores each cluster's size and centre, in those standardised units, as ``clusters``.
     """
-    clustering = kmeans(*_user_points(spark, data_dir), clusters, restarts)
+    clustering = kmeans(*_user_points(spark, data_dir), [clusters], restarts)[clusters]
     centres = [(number, found.size, *found.centre) for number, found in clustering.clusters.items()]
     schema = "cluster_id int, n_users bigint, recency double, frequency double, spend double"
     save_table(small_table(spark, centres, schema), output_folder(spark, output_dir), "clusters")
@@ -40,13 +40,12 @@ def user_cluster_count_selection(
 
     Stores the mean silhouettes, with the highest marked, as ``cluster_counts``.
     """
-    counts = range(fewest, most + 1)
-    clusterings = run_concurrently(spark, partial(kmeans, *_user_points(spark, data_dir)), counts)
+    clusterings = kmeans(*_user_points(spark, data_dir), range(fewest, most + 1))
     silhouettes = reduce(
         DataFrame.unionByName,
         (
             found.with_silhouettes().select(F.lit(k).alias("n_clusters"), "user_id", "cluster_id", "silhouette")
-            for k, found in zip(counts, clusterings, strict=True)
+            for k, found in clusterings.items()
         ),
     )
     means = dict(sorted(silhouettes.groupBy("n_clusters").avg("silhouette").collect()))

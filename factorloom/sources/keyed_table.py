@@ -94,11 +94,15 @@ class KeyedTable:
         parts = _live_parts(self.spark, self.path)
         self.upsert(rows.join(self._scan(parts), list(self.keys), "left_anti") if parts else rows)
 
-    def unused_folders(self) -> list[str]:
-        """Merged and abandoned subfolders. While no job runs, their owner may delete them."""
+    def unused_paths(self) -> list[str]:
+        """Markers and subfolders of merged or abandoned parts. While no job runs, their owner may delete them."""
         used = {_MARKERS, *(part.name for part in _live_parts(self.spark, self.path))}
-        names = files.list_names(self.spark, self.path)
-        return [files.child(self.path, name) for name in names if name not in used]
+        return [
+            files.child(folder, name)
+            for folder in (files.child(self.path, _MARKERS), self.path)
+            for name in files.list_names(self.spark, folder)
+            if name not in used
+        ]
 
     def _definition(self) -> str:
         return json.dumps({"schema": self.schema, "keys": list(self.keys), "version": list(self.version)})

@@ -63,6 +63,12 @@ def test_decimal_and_integer_columns_with_unusual_names(spark):
     assert evaluate(rows, "1M", "预测.值", metric="biascs").first().asDict() == {"n_rows": 3, "biascs": 0.5}
 
 
+def test_several_column_pairs_are_scored_as_one_pool(spark):
+    wide = frame(spark, [(1, 1, 2, 11), (2, 2, 4, 12), (3, 3, 6, 13)], "y1 int, y3 double, p1 double, p3 double")
+    pooled = evaluate(wide, ["y1", "y3"], ["p1", "p3"], metric="all").first()
+    assert tuple(pooled) == pytest.approx((6, *scores(spark, DOUBLED + SHIFTED[:3])))
+
+
 def test_demeaning_without_groups_uses_the_whole_table(spark):
     rows = demean(frame(spark, [(1.0,), (2.0,), (6.0,)], "x double"), {"x": "a"})
     assert rows_of(rows) == [(1, -2), (2, -1), (6, 3)]

@@ -42,7 +42,7 @@ def test_merging_small_parts_keeps_the_rows_and_spares_the_large_part(spark, tmp
     reopened = KeyedTable.open(spark, tmp_path)
     assert reopened.read().count() == 50_007
     assert rows_of(reopened.read_matching(frame(spark, [(0,), (2,), (2,)], "k int"))) == [winner, (2, 0, "new")]
-    unused = [Path(folder).name for folder in table.unused_folders()]
+    unused = [Path(path).name for path in table.unused_paths()]
     assert unused
     assert not any(name.startswith("00000001-") for name in unused)
 
