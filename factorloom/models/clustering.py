@@ -10,10 +10,10 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import exact_mean
 from factorloom.functions.sql import literal, quote
 from factorloom.models.preparation import FEATURES
 from factorloom.models.training import SEED, spread
+from factorloom.operators.columnwise import column_moments
 from factorloom.runtime import checkpoint, run_concurrently
 
 _MAX_ITERATIONS = 100
@@ -98,21 +98,21 @@ def kmeans(
     n_rows = points.count()
     if n_rows == 0:
         return dict.fromkeys(counts, Clustering(points.withColumn("cluster_id", F.lit(0)), columns, {}))
-    vectors = points.withColumn(FEATURES, F.array(*map(quote, columns)))
-    training = checkpoint(spread(vectors, n_rows).select(FEATURES))
+    vector = F.array(*map(quote, columns)).alias(FEATURES)
+    training = checkpoint(spread(points.select(*map(quote, columns)), n_rows).select(vector))
 
     def fit(k: int, seed: int, seeding_passes: int = 2) -> Clustering:
         estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
         # The default block solver fails when seeding finds fewer than k centres.
         model = estimator.setSolver("row").fit(training).setPredictionCol("cluster_id")
-        return _describe(model.transform(vectors).drop(FEATURES), columns)
+        return _describe(model.transform(points.select("*", vector)).drop(FEATURES), columns)
 
     def best_fit(k: int) -> tuple[int, Clustering]:
         fits = run_concurrently(points.sparkSession, partial(fit, k), range(SEED, SEED + restarts))
         if all(len(found.clusters) < min(k, n_rows) for found in fits):
             # Seeding draws points at random and can miss a rare one when nearly all are copies.
             fits.append(fit(k, SEED + restarts, seeding_passes=2 * k))
-        return k, min(fits, key=lambda found: (-len(found.clusters), found.cost))
+        return k, min(fits, key=lambda found: (-len(found.clusters), np.float32(found.cost)))
 
     return dict(run_concurrently(points.sparkSession, best_fit, counts))
 
@@ -138,12 +138,14 @@ def ward_hierarchy(clusters: dict[int, Cluster]) -> list[Node]:
 
 
 def _describe(assigned: DataFrame, columns: Sequence[str]) -> Clustering:
-    summary = assigned.groupBy("cluster_id").agg(
-        F.count("*"),
-        F.array(*map(exact_mean, columns)),
-        F.expr(" + ".join(f"var_pop({quote(name)})" for name in columns)),
-    )
-    return Clustering(assigned, columns, {number: Cluster(*rest) for number, *rest in sorted(summary.collect())})
+    moments = {(row.cluster_id, row.factor): row for row in column_moments(assigned, columns, ["cluster_id"]).collect()}
+    clusters = {}
+    for number in sorted({number for number, _ in moments}):
+        axes = [moments[number, name] for name in columns]
+        size = axes[0].n_values
+        scatter = sum((axis.sigma or 0.0) ** 2 for axis in axes) * (size - 1) / size
+        clusters[number] = Cluster(size, [axis.centre for axis in axes], scatter)
+    return Clustering(assigned, columns, clusters)
 
 
 def _by_cluster(values: dict[int, str]) -> str:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.sql import quote
 from factorloom.models.preparation import FEATURES, Preparation
-from factorloom.runtime import checkpoint
+from factorloom.operators.groups import heavy_keys
+from factorloom.runtime import checkpoint, max_group_rows
 
 LABEL = "label"
 SEED = 7
@@ -23,12 +24,15 @@ def spread(df: DataFrame, n_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> D
     """Lay out training rows over the cluster's cores in an order that depends on their content alone.
 
     MLlib draws random numbers by position in a partition, so this keeps a seeded fit from changing with
-    the layout of the input files. ``df`` should include an id, or equal rows will share a partition.
+    the layout of the input files. ``df`` should hold only what the model learns from.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
-    placed = df.withColumn("_place", F.xxhash64(*map(quote, df.columns)))
-    return placed.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place")
+    # The last digits of scaled inputs depend on the order of summation, so they are left out of the hash.
+    place = F.xxhash64(*(F.expr(f"float({quote(x)})" if kind == "double" else quote(x)) for x, kind in df.dtypes))
+    if n_rows > max_group_rows(df.sparkSession) and (copied := heavy_keys(df, place)):
+        place = F.when(place.isin(copied), F.xxhash64(place, F.spark_partition_id())).otherwise(place)
+    return df.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_model(
@@ -42,8 +46,8 @@ def fit_model(
     n_rows = train.count()
     if n_rows == 0:
         raise ValueError("there are no rows to train on")
-    prepared = preparation.apply(spread(train, n_rows, rows_per_task))
+    prepared = preparation.apply(train).select(*preparation.columns, F.col(quote(label)).cast("double").alias(LABEL))
     vector = array_to_vector(F.array(*preparation.columns)).alias(FEATURES)
     # Estimators scan their input several times before they cache it.
-    examples = checkpoint(prepared.select(vector, F.col(quote(label)).cast("double").alias(LABEL)))
+    examples = checkpoint(spread(prepared, n_rows, rows_per_task).select(vector, LABEL))
     return PipelineModel([*preparation.stages(), estimator.fit(examples)])

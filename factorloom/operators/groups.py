@@ -41,6 +41,14 @@ def has_large_group(df: DataFrame, by: Sequence[str]) -> bool:
     return group_sizes(df, by).largest > max_group_rows(df.sparkSession)
 
 
+def heavy_keys(df: DataFrame, key: Column) -> list[int]:
+    """Estimate which values of a hash ``key`` exceed the group limit. This shapes plans, never results."""
+    limit = max_group_rows(df.sparkSession)
+    fraction = min(1.0, _PROBE_HITS / limit)
+    counts = df.sample(fraction, seed=0).groupBy(key.alias("key")).count().where(F.col("count") > limit * fraction)
+    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+
+
 def within_range_of(df: DataFrame, name: str) -> Column:
     """A filter for the other side of a join on ``name``, in literals that let a Parquet scan skip data."""
     ends = measure(df, low=F.min(name).cast("string"), high=F.max(name).cast("string"))
@@ -112,7 +120,7 @@ def _salted_join(
     rows: DataFrame, lookup: DataFrame, aliases: dict[str, str], matches: Column, how: str
 ) -> DataFrame:
     row_key = F.xxhash64(*aliases)
-    heavy = _heavy_keys(rows.select(row_key.alias("key")))
+    heavy = heavy_keys(rows, row_key)
     if not heavy:
         return rows.join(lookup, matches, how)
     lookup_key = F.xxhash64(
@@ -129,14 +137,6 @@ def _salted_join(
     return joined.drop("_salt", "_lookup_salt")
 
 
-def _heavy_keys(keys: DataFrame) -> list[int]:
-    """Estimate which key hashes exceed the group limit. The answer shapes the plan, never the result."""
-    limit = max_group_rows(keys.sparkSession)
-    fraction = min(1.0, _PROBE_HITS / limit)
-    counts = keys.sample(fraction, seed=0).groupBy("key").count().where(F.col("count") > limit * fraction)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
-
-
 def _size_sql(value: str, kind: DataType) -> str:
     """SQL for the approximate number of bytes that ``value`` takes in a row."""
     if isinstance(kind, (StringType, BinaryType)):

@@ -2,7 +2,7 @@
 
 Spark's exact ``percentile`` holds a whole group in the memory of one task. Here groups are sorted in
 memory only after a count has shown them to be small. Otherwise ``selection`` finds the wanted
-positions from histograms, with the same result.
+values from histograms, with the same result.
 """
 
 import math
@@ -134,6 +134,7 @@ def exact_median_deviation(df: DataFrame, columns: Sequence[str], by: Sequence[s
         cells = cells_with_statistics(df, by, columns, medians, ["quantiles"], by)
         distances = cells.withColumn("value", for_cells(_DISTANCE)).drop("quantiles")
         return _pair_up(medians, _select(distances, columns, [_MEDIAN], by), by)
+    # The distances are never null; saying so with coalesce lets Spark sort them as primitives.
     median = F.expr(_MEDIAN.read(_IN_SORTED_VALUES))
     return (
         sorted_values.withColumn("centre", median)

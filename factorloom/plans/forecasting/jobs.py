@@ -169,7 +169,7 @@ def forest_return_forecast(
     split = YearSplit(test_start_year)
     panel = read_table(spark, data_dir, "factor_panel")
     train = _part(panel, split, "train").where(all_finite(DEFAULT_TARGET))
-    preparation = fit_scaling(train, FACTORS)
+    preparation = fit_robust_scaling(train, FACTORS)
     folder = output_folder(spark, output_dir)
     model = publish_model(spark, fit_random_forest(train, preparation, DEFAULT_TARGET, trees, depth), folder, "model")
     importances = feature_importances(model, preparation).items()

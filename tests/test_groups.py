@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from factorloom.models.training import spread
 from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.operators.latest import latest_per_key
 from factorloom.runtime import MAX_BROADCAST_BYTES
@@ -38,6 +39,13 @@ def test_a_heavy_key_in_one_source_partition_is_spread_too(spark, large_table_pl
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) <= 2500
 
 
+def test_copies_of_a_training_row_do_not_share_one_task(spark, large_table_plans):
+    copies = Lookup.of(spark.range(0, 6400, 1, 64).select(F.lit(1.0).alias("x"))).table
+    per_task = spread(copies, 6400, rows_per_task=3200).rdd.glom().map(len).collect()
+    assert sum(per_task) == 6400
+    assert min(per_task) >= 1600
+
+
 def test_the_latest_row_wins_even_where_it_is_null(spark):
     rows = frame(spark, [("a", 1, 5.0), ("a", 2, None), ("a", 2, None), ("b", 1, 7.0)], "k string, v int, x double")
     assert rows_of(latest_per_key(rows, ["k"], ["v"])) == [("a", 2, None), ("b", 1, 7.0)]

@@ -131,6 +131,18 @@ def test_forest_predicts_held_out_years(spark, data_dir, sample_dir, tmp_path):
         assert forecasts.y_pred.corr(forecasts.y_true) >= 0.2
 
 
+def test_the_forest_depends_on_nothing_but_its_training_values(spark, sample_dir, tmp_path):
+    panel = load(sample_dir, "factor_panel").sample(frac=1, random_state=0).assign(ret_3m=1.0, instrument="X")
+    panel.loc[panel.trade_date >= "2018", "ret_1m"] = 9.0
+    for part in range(3):
+        add_file(tmp_path, "factor_panel", panel[part::3])
+    before, after = (
+        to_pandas(jobs.forest_return_forecast(spark, folder, trees=5)).sort_values("row_id")
+        for folder in (sample_dir, tmp_path)
+    )
+    np.testing.assert_allclose(after.y_pred, before.y_pred, atol=1e-12)
+
+
 def test_linear_fits_of_no_rows_are_empty(spark, awkward_dir):
     assert jobs.multi_horizon_ridge_fit(spark, awkward_dir, test_start_year=1990).isEmpty()
     assert jobs.elastic_net_factor_selection(spark, awkward_dir, test_start_year=1990).isEmpty()
