@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, SQLTransformer, StopWordsRemover, Word2Vec
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, SQLTransformer, StopWordsRemover, Word2Vec
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +20,24 @@ from factorloom.sources.storage import small_table
 TOPIC_VOCABULARY_SIZE = 50_000
 VECTOR_VOCABULARY_SIZE = 500_000
 
+# A word in more than this share of the texts would lead every topic.
+_BOILERPLATE_SHARE = 0.1
 _UPDATES_PER_PASS = 5
 _TOPIC_ROWS_PER_TASK = 2_500
 _VECTOR_WORDS_PER_TASK = 200_000
 
 
 def fit_topics(df: DataFrame, text: str, n_topics: int = 8, passes: int = 3) -> PipelineModel:
-    """Latent Dirichlet allocation over words, without numbers and English stop words.
+    """Latent Dirichlet allocation over words, without numbers, English stop words and boilerplate.
 
     The fit is online (Hoffman, Blei and Bach, 2010): it updates the topics several times per pass, each time
     from a mini-batch drawn from all texts.
     """
     stages = [_word_splitter(text), StopWordsRemover(inputCol="_words", outputCol="_content", locale="en_US")]
-    rows = spread(df.select(text), df.count(), _TOPIC_ROWS_PER_TASK)
+    n_texts = df.count()
+    rows = spread(df.select(text), n_texts, _TOPIC_ROWS_PER_TASK)
     content = checkpoint(PipelineModel(stages).transform(rows).select("_content"))
-    counter = CountVectorizer(inputCol="_content", outputCol=FEATURES, vocabSize=TOPIC_VOCABULARY_SIZE, minDF=2)
-    vectoriser = counter.fit(content)
-    if not vectoriser.vocabulary:
-        raise ValueError("no word occurs in two texts, so there are no topics to find")
+    vectoriser = _fit_topic_vocabulary(content, n_texts)
     estimator = LDA(
         k=n_topics,
         maxIter=passes * _UPDATES_PER_PASS,
@@ -117,6 +117,16 @@ def _word_splitter(text: str) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {words} AS _words FROM __THIS__")
 
 
+def _fit_topic_vocabulary(content: DataFrame, n_texts: int) -> CountVectorizerModel:
+    """The words of at least two texts, leaving out boilerplate unless there is nothing else."""
+    counter = CountVectorizer(inputCol="_content", outputCol=FEATURES, vocabSize=TOPIC_VOCABULARY_SIZE, minDF=2)
+    for share in (_BOILERPLATE_SHARE, 1):
+        vectoriser = counter.setMaxDF(max(2, share * n_texts)).fit(content)
+        if vectoriser.vocabulary:
+            return vectoriser
+    raise ValueError("no word occurs in two texts, so there are no topics to find")
+
+
 def _vocabulary_threshold(words: DataFrame) -> int:
     """The lowest count, 2 or more, that lets in at most ``VECTOR_VOCABULARY_SIZE`` words."""
     counts = words.select(F.explode("_words").alias("word")).groupBy("word").count().where("count > 1")

@@ -1,7 +1,7 @@
 """Covariances of many variables in one pass.
 
-Each task reduces its batches to small matrices with NumPy and Spark adds the matrices up. No group is
-gathered in one task, and no row is expanded into pairs.
+Each task reduces its rows to small matrices and Spark adds the matrices up. No group is gathered in one
+task, and no row is expanded into pairs.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import exact_mean
 from factorloom.functions.sql import literal, quote
 from factorloom.operators import kernels
-from factorloom.operators.columnwise import column_name
+from factorloom.operators.columnwise import column_name, to_cells
 from factorloom.operators.groups import with_group_aggregates
 from factorloom.runtime import checkpoint
 from factorloom.validation import require_numeric
@@ -45,15 +45,19 @@ class Moments:
 
 
 def summed_products(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """Per group with rows, the array ``products`` of count, sums and cross products of finite columns."""
+    """Per group with rows, X'X as the flat array ``products``. X is a 1 followed by the finite columns.
+
+    The columns should be roughly centred, as model inputs are, or covariances taken from this lose digits.
+    """
     require_numeric(df, columns)
-    rows = df.select(*by, *map(quote, columns))
+    variables = ["_one", *columns]
+    matrix_row = ", ".join(f"sum(value * {quote(name)})" for name in variables)
     return (
-        _map_runs(rows, by, kernels.cross_products, "cell int, product double")
-        .groupBy(*by, "cell")
-        .agg(F.sum("product").alias("product"))
+        to_cells(df.withColumn("_one", F.lit(1.0)), [*by, *variables], variables)
+        .groupBy(*by, "position")
+        .agg(F.expr(f"array({matrix_row}) AS sums"))
         .groupBy(*by)
-        .agg(F.expr("sort_array(collect_list(struct(cell, product))).product AS products"))
+        .agg(F.expr("flatten(sort_array(collect_list(struct(position, sums))).sums) AS products"))
         .where("size(products) > 0")
     )
 

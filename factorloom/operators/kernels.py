@@ -3,6 +3,7 @@
 This module is shipped to executors by value, so it must import nothing else from the package.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterator
 
@@ -41,21 +42,12 @@ def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
 
 
-def cross_products(batch: pa.RecordBatch) -> Columns:
-    """The upper triangle of X'X, where X is a column of ones followed by the batch's columns."""
-    matrix = np.column_stack([np.ones(batch.num_rows), _as_matrix(batch)])
-    upper = (matrix.T @ matrix)[np.triu_indices(matrix.shape[1])]
-    return {"cell": np.arange(len(upper), dtype=np.int32), "product": upper}
-
-
-def moments_from_products(upper: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """The row count, means and population covariance matrix implied by summed ``cross_products``."""
-    width = int(np.sqrt(2 * len(upper)))
-    rows, columns = np.triu_indices(width)
-    scaled = np.empty((width, width))
-    scaled[rows, columns] = scaled[columns, rows] = upper / upper[0]
+def moments_from_products(products: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """The row count, means and population covariances in a flat X'X, where X starts with a column of ones."""
+    width = math.isqrt(len(products))
+    scaled = products.reshape(width, width) / products[0]
     means = scaled[0, 1:]
-    return int(upper[0]), means, scaled[1:, 1:] - np.outer(means, means)
+    return int(products[0]), means, scaled[1:, 1:] - np.outer(means, means)
 
 
 def ridge_coefficients(covariance: np.ndarray, penalty: float) -> np.ndarray:

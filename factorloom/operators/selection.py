@@ -2,7 +2,7 @@
 
 A first pass counts values in logarithmic buckets. Each later pass subdivides only the buckets that
 hold a wanted rank. Only counts are shuffled, equal values stay one bucket however many there are,
-and each pass narrows a bucket several thousandfold, so two to four passes give the exact value.
+and each pass narrows a bucket many thousandfold, so two or three passes usually give the exact value.
 
 A bucket is a row with ``size`` values from ``lowest`` to ``highest``. It has ``below`` smaller values
 before it in a group of ``n_values``.
@@ -21,7 +21,7 @@ VALUE_AT = "max(IF({rank} BETWEEN below AND below + size - 1, lowest, NULL))"
 
 # 32 buckets per unit of ln|x|, under 100,000 for all doubles. Adding 746 makes every logarithm positive.
 _MAGNITUDE = "IF(value = 0, 0, int(sign(value) * (ln(abs(value)) + 746) * 32))"
-_SUBDIVISIONS = 4096
+_FEWEST_PARTS, _MOST_PARTS = 4096, 200_000
 
 
 def locate_ranks(
@@ -73,8 +73,12 @@ def _cells_inside(cells: DataFrame, buckets: Lookup, keys: Sequence[str], nested
 
 
 def _subdivide(inside: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
-    """Split buckets of up to ``limit`` values into their distinct values, and larger ones evenly."""
-    part = f"IF(size <= {limit}, value, floor((value - lowest) / (highest - lowest) * {_SUBDIVISIONS}))"
+    """Split buckets of up to ``limit`` values into their distinct values.
+
+    Larger ones are split evenly, into enough parts for each to end up well within the limit.
+    """
+    parts = f"least(greatest(4 * size / {limit}, {_FEWEST_PARTS}), {_MOST_PARTS})"
+    part = f"IF(size <= {limit}, value, floor((value - lowest) / (highest - lowest) * {parts}))"
     parent = [*keys, "magnitude", "n_values", "below"]
     return (
         _count(inside.withColumn("part", F.expr(part)), [*parent, "part"])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from factorloom.functions.calendar import stamp
 from factorloom.functions.numbers import all_finite
 from factorloom.operators.forecasts import CROSS_SECTION, compare_models, consensus, error_profile, scorable
+from factorloom.operators.latest import without_copies
 from factorloom.operators.metrics import METRICS, demean, deviation_metrics, evaluate, metric_names
 from factorloom.operators.outliers import OutlierRule, cells_with_bounds
 from factorloom.operators.panel import UNKNOWN_INDUSTRY, flatten_horizons, with_panel_columns
@@ -105,9 +106,9 @@ def score_weighted(spark: SparkSession, data_dir: str, *, weight: str | float =
 
 def cross_section_demean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtract from each truth and forecast its mean within the model and date. Resent rows count once."""
-    rows = scorable(read_table(spark, data_dir, "forecasts")).dropDuplicates(["forecast_id"])
+    rows = scorable(read_table(spark, data_dir, "forecasts"))
     outputs = {"y_true": "true_demeaned", "y_pred": "pred_demeaned"}
-    rows = checkpoint(rows.select("forecast_id", *CROSS_SECTION, *outputs))
+    rows = checkpoint(without_copies(rows.select("forecast_id", *CROSS_SECTION, *outputs), ["forecast_id"]))
     return demean(rows, outputs, CROSS_SECTION).drop(*outputs)
 
 
