@@ -24,7 +24,7 @@ def parse_moment(text: Column | str, *, strict: bool = False) -> Column:
     With ``strict``, text that is neither a date nor missing stops the job with an error that quotes it.
     """
     trimmed = F.trim(text)
-    hyphenated = F.regexp_replace(F.translate(trimmed, "/", "-"), r"\A(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
+    hyphenated = F.regexp_replace(F.replace(trimmed, F.lit("/"), F.lit("-")), r"\A(\d{4})(\d\d)(\d\d)", "$1-$2-$3")
     moment = F.when(trimmed.rlike(_MOMENT), hyphenated.try_cast("timestamp_ntz"))
     if not strict:
         return moment

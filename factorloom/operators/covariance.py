@@ -106,7 +106,9 @@ def pairwise_moments(
     shared count ``n`` and the centred sums ``squares_a``, ``squares_b`` and ``products``.
     """
     entry = F.struct(F.col(variable).cast("bigint").alias("labels"), F.col(value).alias("values"))
-    observations = df.groupBy(*by, observation).agg(F.collect_list(entry).alias("entries"))
+    # Lists do not shrink when built before the shuffle, so it is cheaper to move plain rows.
+    placed = df.repartition(*by, observation)
+    observations = placed.groupBy(*by, observation).agg(F.collect_list(entry).alias("entries"))
     shared = observations.where("size(entries) > 1").select(*by, "entries.labels", "entries.values")
     return _merge_blocks(_map_runs(shared, by, kernels.moments_of_entries, _PAIR_MOMENTS), by)
 

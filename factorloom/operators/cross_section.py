@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite, exact_mean, varies
+from factorloom.functions.numbers import all_finite, exact_mean, finite, varies
 from factorloom.functions.sql import finite_sql, quote
 from factorloom.operators import kernels
 from factorloom.operators.columnwise import (
@@ -20,7 +20,7 @@ from factorloom.operators.columnwise import (
 from factorloom.operators.covariance import ridge_by_group
 from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
-from factorloom.operators.ranking import with_mean_rank
+from factorloom.operators.ranking import with_centred_ranks
 from factorloom.runtime import checkpoint, max_group_rows
 from factorloom.validation import require_numeric
 
@@ -75,7 +75,7 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], target: str, date:
     schema = f"{quote(date)} {df.schema[date].dataType.simpleString()}, position int, ic double"
     found = rows.where("count IS NULL").drop("count").groupBy(date).applyInArrow(kernels.rank_correlations, schema)
     if large_dates.size:
-        found = found.unionByName(_sliced_rank_correlations(rows.where("count IS NOT NULL"), columns, date))
+        found = found.unionByName(_rank_correlations_of_large_dates(rows.where("count IS NOT NULL"), columns, date))
     return found.select(date, column_name(columns), "ic")
 
 
@@ -97,15 +97,27 @@ def _z_score(value: str) -> str:
     return f"({value} - {{centre}}) / IF({{sigma}} > 0, {{sigma}}, double('inf'))"
 
 
-def _sliced_rank_correlations(rows: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
-    group = [date, "position"]
-    cells = to_cells(rows, [date, "_target"], columns).where(all_finite("value"))
-    by_target = with_mean_rank(cells, group, "_target", "target_rank").drop("_target")
-    spread = F.sqrt(F.var_pop("value_rank") * F.var_pop("target_rank"))
-    coefficient = F.try_divide(F.covar_pop("value_rank", "target_rank"), spread)
+def _rank_correlations_of_large_dates(rows: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
+    """Rank distinct values instead of rows, so that ties of any size collapse before anything is sorted."""
+    ranked = lookup_join(rows, _target_ranks(rows, columns, date), [date, "_target"])
+    y = F.col("_ranks")[F.col("position")]
+    levels = (
+        to_cells(ranked, [date, "_ranks"], columns)
+        .where(all_finite("value"))
+        .groupBy(date, "position", "value")
+        .agg(F.count("*").alias("tied"), F.sum(y).alias("y"), F.sum(y * y).alias("yy"))
+    )
     return (
-        with_mean_rank(by_target, group, "value", "value_rank")
-        .groupBy(*group)
-        .agg(F.when(varies("value_rank") & varies("target_rank"), coefficient).alias("ic"))
+        with_centred_ranks(levels, [date, "position"], "value", {"x": "tied"})
+        .groupBy(date, "position")
+        .agg(F.expr("try_divide(sum(x * y), sqrt(sum(tied * x * x) * sum(yy))) AS ic"))
         .where("ic IS NOT NULL")
     )
+
+
+def _target_ranks(rows: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
+    """Each target value's ``_ranks``, one per column, among the rows in which that column is finite."""
+    counts = {f"rank_{position}": f"tied_{position}" for position in range(len(columns))}
+    tied = (F.count(finite(column)).alias(name) for column, name in zip(columns, counts.values(), strict=True))
+    ranks = with_centred_ranks(rows.groupBy(date, "_target").agg(*tied), [date], "_target", counts)
+    return ranks.select(date, "_target", F.array(*counts).alias("_ranks"))

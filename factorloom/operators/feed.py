@@ -32,14 +32,15 @@ def parse_feed(feed: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     An unusable field is null and leaves the others filled. The raw fields stay, with names in ``_text``.
     """
     factor = F.lower(F.trim("factor_text"))
-    typed = feed.withColumnsRenamed({"instrument": "instrument_text", "factor": "factor_text"}).withColumns(
-        {
-            "trade_date": parse_moment("date_text").cast("date"),
-            "instrument": F.nullif(F.trim("instrument_text"), F.lit("")),
-            "factor": F.when(factor.isin(*factors), factor),
-            "factor_value": parse_number("value_text"),
-        }
+    fields = F.struct(
+        parse_moment("date_text").cast("date").alias("trade_date"),
+        F.nullif(F.trim("instrument_text"), F.lit("")).alias("instrument"),
+        F.when(factor.isin(*factors), factor).alias("factor"),
+        parse_number("value_text").alias("factor_value"),
     )
+    raw = feed.withColumnsRenamed({"instrument": "instrument_text", "factor": "factor_text"})
+    # Filters are not pushed through a generator, so one on the status does not parse the text again.
+    typed = raw.select("*", F.inline(F.array(fields)))
     failures = (F.when(F.isnull(field), status) for field, status in _FAILURES.items())
     return typed.withColumn("status", F.coalesce(*failures, F.lit(OK)))
 

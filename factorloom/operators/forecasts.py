@@ -43,6 +43,7 @@ def consensus(forecasts: DataFrame) -> DataFrame:
     current = checkpoint(current_forecasts(forecasts, ["y_pred"]))
     return (
         demean(current, {"y_pred": "relative"}, CROSS_SECTION)
+        .repartition("trade_date", "instrument")
         .groupBy("trade_date", "instrument")
         .agg(F.sort_array(F.collect_list("relative")).alias("views"))
         .selectExpr(

@@ -56,29 +56,14 @@ def with_dense_rank(df: DataFrame, by: Sequence[str], value: str, name: str) ->
     return lookup_join(df, ranks.select(*by, value, name), [*by, value])
 
 
-def with_mean_rank(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Rank the non-null ``value`` within large groups, lowest first from 1. Ties share their mean rank."""
-    # Slicing on the source partition as well lets a very common value span several slices.
-    tagged = df.withColumn("_source", F.spark_partition_id())
-    sliced = _ordered_slices(tagged, [*by, value, "_source"]).drop("_source")
-    extents = (
-        sliced.groupBy(*by, _SLICE)
-        .agg(F.count("*").alias("_rows"), F.min(value).alias("_lowest"), F.max(value).alias("_highest"))
-        .withColumn("_before", _in_earlier_slices("_rows", by))
-    )
-    placed = lookup_join(sliced, extents, [*by, _SLICE])
-    within_slice = F.col("_before") + _mean_rank([_SLICE, *by], value)
-    with_edges = _task_per_slice(lookup_join(placed, _edge_ranks(placed, by, value), [*by, value]))
-    return with_edges.select(*df.columns, F.coalesce("_edge_rank", within_slice).alias(name))
-
+def with_centred_ranks(levels: DataFrame, by: Sequence[str], value: str, counts: Mapping[str, str]) -> DataFrame:
+    """Give each distinct ``value`` of a group the mean rank of its rows, less the group's average rank.
 
-def _edge_ranks(placed: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Mean ranks of the values at either end of a slice, whose ties may continue in the next one."""
-    opens_slice = F.col(value) == F.col("_lowest")
-    edges = placed.where(opens_slice | (F.col(value) == F.col("_highest")))
-    runs = edges.groupBy(*by, value, _SLICE, "_before", "_rows", "_lowest").agg(F.count("*").alias("_tied"))
-    start = F.col("_before") + F.when(opens_slice, 0).otherwise(F.col("_rows") - F.col("_tied"))
-    return runs.groupBy(*by, value).agg((F.min(start) + (F.sum("_tied") + 1) / 2).alias("_edge_rank"))
+    ``counts`` maps the name of each rank to the column that says how many rows have the value.
+    """
+    totals = with_running_totals(levels, by, [value], {name: F.col(count) for name, count in counts.items()})
+    ranks = {name: F.expr(f"{name} - ({count} + {name}_total) / 2") for name, count in counts.items()}
+    return totals.withColumns(ranks).drop(*(f"{name}_total" for name in counts))
 
 
 def _ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -102,8 +87,3 @@ def _running_sums(
 ) -> dict[str, Column]:
     so_far = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
-
-
-def _mean_rank(by: Sequence[str], value: str) -> Column:
-    ascending = Window.partitionBy(*by).orderBy(value)
-    return (F.rank().over(ascending) + F.count("*").over(ascending)) / 2

@@ -76,7 +76,7 @@ def compare_runs(scores: DataFrame) -> DataFrame:
 
 
 def _leading_time() -> Column:
-    return F.translate(F.substring("line_text", 2, 23), ",", ".").try_cast("timestamp_ntz")
+    return F.replace(F.substring("line_text", 2, 23), F.lit(","), F.lit(".")).try_cast("timestamp_ntz")
 
 
 def _logged_at() -> Column:

@@ -29,7 +29,9 @@ def locate_ranks(
 ) -> DataFrame:
     """For every group, buckets of one distinct value that cover the wanted ranks; read with ``VALUE_AT``.
 
-    ``cells`` has the ``keys`` and a finite or null ``value``. Each rank is SQL over ``n_values``.
+    ``cells`` has the ``keys`` and a finite or null ``value``. It is read once per pass and must
+    give the same rows each time. Each rank is SQL over ``n_values``, counted from 0.
+
     With ``last_step``, the first key is an integer and a cell also belongs to the groups of all later
     steps up to that one. Such nested groups share their passes, and cells are not copied for them.
     """

@@ -8,8 +8,9 @@ from hypothesis import HealthCheck, settings
 
 from factorloom.runtime import MAX_BROADCAST_BYTES, MAX_GROUP_ROWS
 from factorloom.session import build_session
+from factorloom.sources.tables import SCHEMAS
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import configured
+from tests.helpers import add_file, configured
 
 settings.register_profile(
     "spark", deadline=None, max_examples=8, derandomize=True, database=None, suppress_health_check=list(HealthCheck)
@@ -41,6 +42,14 @@ def awkward_dir(tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        add_file(folder, name, [])
+    return str(folder)
+
+
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
 def data_dir(request):
     """Run a test once on the sample tables and once on the awkward ones."""

@@ -5,8 +5,10 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from factorloom.operators.ranking import with_dense_rank, with_mean_rank, with_running_totals
-from tests.helpers import to_pandas
+from factorloom.operators.cross_section import rank_correlations
+from factorloom.operators.ranking import with_centred_ranks, with_dense_rank, with_running_totals
+from factorloom.runtime import MAX_GROUP_ROWS
+from tests.helpers import configured, to_pandas
 
 
 @pytest.fixture
@@ -22,10 +24,25 @@ def distributed(spark, rows):
     return spark.createDataFrame(rows).repartition(6)
 
 
-def test_mean_ranks_of_ties_that_span_slices(spark, rows, either_plan):
-    found = to_pandas(with_mean_rank(distributed(spark, rows), ["g"], "x", "r")).sort_values("id")
-    assert list(found.columns) == ["id", "g", "x", "r"]
-    np.testing.assert_array_equal(found.r, rows.groupby("g", dropna=False).x.rank())
+def test_ties_share_their_mean_rank(spark, rows, either_plan):
+    levels = distributed(spark, rows).groupBy("g", "x").count()
+    found = rows.merge(to_pandas(with_centred_ranks(levels, ["g"], "x", {"r": "count"})), how="left")
+    groups = rows.groupby("g", dropna=False).x
+    np.testing.assert_array_equal(found.r, groups.rank() - (groups.transform("size") + 1) / 2)
+
+
+@pytest.mark.parametrize("limit", ["5", "300", "1000"], ids=["all large", "one large", "all small"])
+def test_rank_correlations(spark, rows, limit):
+    rng = np.random.default_rng(1)
+    rows = rows.assign(gappy=(rows.x + rng.normal(size=900)).mask(rows.id % 3 == 0), flat=1.0, y=rows.x + rows.id % 9)
+    with configured(spark, {MAX_GROUP_ROWS: limit}):
+        found = rank_correlations(distributed(spark, rows), ["x", "gappy", "flat"], "y", "g").collect()
+    expected = {
+        (group.g.iloc[0], factor): group[[factor, "y"]].corr("spearman").iloc[0, 1]
+        for _, group in rows.groupby("g", dropna=False)
+        for factor in ("x", "gappy")
+    }
+    assert {(row.g, row.factor): row.ic for row in found} == pytest.approx(expected, abs=1e-12)
 
 
 def test_running_totals(spark, rows, either_plan):

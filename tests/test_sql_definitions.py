@@ -25,3 +25,9 @@ def test_on_sample_tables(spark, job, sample_dir):
 def test_on_awkward_tables_with_large_table_plans_in_another_time_zone(spark, job, awkward_dir, large_table_plans):
     with configured(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         assert_matches_sql(spark, job, awkward_dir)
+
+
+@each_job
+def test_empty_tables_give_the_same_columns(spark, job, empty_dir):
+    found, expected = job(spark, empty_dir).toArrow(), run_sql(sql_definition(job), empty_dir)
+    assert_same_table(found.slice(0, 0), expected.slice(0, 0))
