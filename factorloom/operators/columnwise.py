@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import exact_mean, finite, finite_columns, sample_deviation
 from factorloom.functions.sql import literal, quote
-from factorloom.operators.groups import lookup_join
+from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.runtime import keep_generated_code_compilable
 from factorloom.validation import require_numeric
 
@@ -87,7 +87,8 @@ def cells_with_statistics(
     """``to_cells``, with the ``fields`` of each cell's row in ``statistics``; null for an unknown group."""
     require_numeric(df, columns)
     if by:
-        cells = to_cells(_join_statistics(df, statistics, columns, fields, by), [*keep, "_statistics"], columns)
+        joined = lookup_join(df, _statistics_by_group(statistics, columns, fields, by), by)
+        cells = to_cells(joined, [*keep, "_statistics"], columns)
         lookups = {name: f"_statistics[position].{name}" for name in fields}
     else:
         cells, rows = to_cells(df, keep, columns), collect_statistics(statistics, columns, fields)
@@ -108,16 +109,16 @@ def rewrite_columns(
     keep_generated_code_compilable(df.sparkSession)
     fields = _fields_of(template)
     if by:
-        df = _join_statistics(df, statistics, columns, fields, by)
-        entries = [{name: f"_statistics[{index}].{name}" for name in fields} for index in range(len(columns))]
+        # Plain columns need half the generated code of array elements.
+        entries = [{name: f"_{name}_{index}" for name in fields} for index in range(len(columns))]
+        flat = (f"_statistics[{i}].{name} AS {entry[name]}" for i, entry in enumerate(entries) for name in fields)
+        lookup = _statistics_by_group(statistics, columns, fields, by)
+        joined = lookup_join(df, lookup.select(*map(quote, by), *flat), by)
     else:
-        rows = collect_statistics(statistics, columns, fields)
+        joined, rows = df, collect_statistics(statistics, columns, fields)
         entries = [{name: literal(value) for name, value in row.items()} for row in rows]
-    rewritten = {
-        column: F.expr(template.format(x=quote(column), **entry))
-        for column, entry in zip(columns, entries, strict=True)
-    }
-    return df.withColumns(rewritten).drop("_statistics")
+    rewritten = {name: template.format(x=quote(name), **entry) for name, entry in zip(columns, entries, strict=True)}
+    return joined.selectExpr(*(f"{rewritten.get(name, quote(name))} AS {quote(name)}" for name in df.columns))
 
 
 def for_cells(template: str) -> Column:
@@ -142,10 +143,10 @@ def _fields_of(template: str) -> list[str]:
     return sorted({name for _, name, _, _ in Formatter().parse(template) if name and name != "x"})
 
 
-def _join_statistics(
-    df: DataFrame, statistics: DataFrame, columns: Sequence[str], fields: Sequence[str], by: Sequence[str]
-) -> DataFrame:
-    """Add ``_statistics``, the group's entries in the order of ``columns``, with one lookup per row."""
+def _statistics_by_group(
+    statistics: DataFrame, columns: Sequence[str], fields: Sequence[str], by: Sequence[str]
+) -> Lookup:
+    """One row per group, whose array ``_statistics`` holds its entries in the order of ``columns``."""
     entries = F.map_from_entries(F.collect_list(F.struct("factor", F.struct(*fields)))).alias("_entries")
     in_order = F.expr(f"array({', '.join(f'_entries[{literal(name)}]' for name in columns)}) AS _statistics")
-    return lookup_join(df, statistics.groupBy(*by).agg(entries).select(*by, in_order), by)
+    return Lookup.of(statistics.groupBy(*by).agg(entries).select(*by, in_order))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from factorloom.functions.numbers import all_finite, exact_mean, finite, varies
+from factorloom.functions.numbers import all_finite, exact_mean, finite, finite_columns, varies
 from factorloom.functions.sql import finite_sql, quote
 from factorloom.operators import kernels
 from factorloom.operators.columnwise import (
@@ -34,7 +34,7 @@ def standardise(df: DataFrame, columns: Sequence[str], date: str, rule: OutlierR
     """
     cells = cells_with_statistics(df, [date], columns, rule.fit(df, columns, [date]), BOUNDS, [date])
     moments = cell_moments(cells.withColumn("value", for_cells(CLIPPED_IF_FINITE)), columns, [date, *BOUNDS])
-    return rewrite_columns(df, moments, columns, _z_score(CLIPPED_IF_FINITE), [date])
+    return rewrite_columns(df, _with_scale(moments), columns, f"({CLIPPED_IF_FINITE} - {{centre}}) * {{scale}}", [date])
 
 
 def neutralise(df: DataFrame, columns: Sequence[str], date: str, industry: str, size: str) -> DataFrame:
@@ -85,16 +85,17 @@ def factor_premia(df: DataFrame, columns: Sequence[str], target: str, date: str,
     Factors are standardised within the date, and their missing values count as average.
     """
     require_numeric(df, [*columns, target])
-    rows = checkpoint(df.where(all_finite(target)).select(date, *map(quote, [target, *columns])))
-    moments = column_moments(rows, columns, [date])
-    exposures = rewrite_columns(rows, moments, columns, f"coalesce({_z_score(finite_sql('{x}'))}, 0D)", [date])
+    known = df.where(all_finite(target)).withColumns(finite_columns(columns))
+    rows = checkpoint(known.select(date, *map(quote, [target, *columns])))
+    moments = _with_scale(column_moments(rows, columns, [date]))
+    exposures = rewrite_columns(rows, moments, columns, "coalesce(({x} - {centre}) * {scale}, 0D)", [date])
     premia = ridge_by_group(exposures, columns, target, [date], penalty)
     return premia.withColumnRenamed("coefficient", "premium")
 
 
-def _z_score(value: str) -> str:
-    """Template for a z-score, which is 0 in a column that does not vary."""
-    return f"({value} - {{centre}}) / IF({{sigma}} > 0, {{sigma}}, double('inf'))"
+def _with_scale(moments: DataFrame) -> DataFrame:
+    """Add the factor that turns deviations into z-scores, which are 0 in a column that does not vary."""
+    return moments.withColumn("scale", F.expr("coalesce(try_divide(1D, sigma), 0D)"))
 
 
 def _rank_correlations_of_large_dates(rows: DataFrame, columns: Sequence[str], date: str) -> DataFrame:

@@ -79,6 +79,10 @@ class Lookup:
         """Some of the rows, which cannot be larger than all of them."""
         return replace(self, table=self.table.where(condition))
 
+    def select(self, *expressions: str) -> "Lookup":
+        """The same values in another shape. The SQL ``expressions`` must leave the keys as they are."""
+        return replace(self, table=self.table.selectExpr(*expressions))
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "left"

@@ -10,6 +10,9 @@ from factorloom.operators.groups import lookup_join
 NEGATIVE, NEUTRAL, POSITIVE = 0, 1, 2
 SENTIMENTS = (NEGATIVE, NEUTRAL, POSITIVE)
 
+_FEWEST_TEXTS_PER_TASK = 2_500
+_TEXTS_PER_ROW_GROUP = 500_000
+
 _RUN_STARTS = "filter(transform(sorted, (t, i) -> IF(t <=> get(sorted, i - 1), -1, i)), i -> i >= 0)"
 _RUNS = """
 transform(starts, (start, k) -> struct(
@@ -18,6 +21,13 @@ transform(starts, (start, k) -> struct(
 """
 
 
+def on_all_cores(texts: DataFrame, n_texts: int) -> DataFrame:
+    """Deal out a modest table of texts, whose few row groups would leave cores idle. Large ones stay put."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, n_texts // _FEWEST_TEXTS_PER_TASK)
+    return texts.repartition(tasks) if tasks > 1 and n_texts < cores * _TEXTS_PER_ROW_GROUP else texts
+
+
 def term_counts(df: DataFrame, key: str, text: str) -> DataFrame:
     """One row per text and distinct ``term``, with its ``term_count``.
 
@@ -32,11 +42,13 @@ def term_counts(df: DataFrame, key: str, text: str) -> DataFrame:
 
 def tfidf(df: DataFrame, key: str, text: str) -> DataFrame:
     """``term_counts`` with ``doc_count`` and ``tfidf`` = term_count * ln((N + 1) / (doc_count + 1))."""
+    n_texts = df.count()
+    df = on_all_cores(df, n_texts)
     vocabulary = (
         df.select(F.explode(F.array_distinct(terms(text))).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("doc_count"))
-        .withColumn("idf", F.log((df.count() + 1) / (F.col("doc_count") + 1)))
+        .withColumn("idf", F.log((n_texts + 1) / (F.col("doc_count") + 1)))
     )
     return lookup_join(term_counts(df, key, text), vocabulary, ["term"]).select(
         key, "term", "term_count", "doc_count", (F.col("term_count") * F.col("idf")).alias("tfidf")

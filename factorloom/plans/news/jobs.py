@@ -12,7 +12,7 @@ from factorloom.models.text_classifiers import classify_with_each, fit_text_clas
 from factorloom.operators.classification import classifier_scores, confusion_counts, flat_confusion
 from factorloom.operators.run_logs import TEST, TRAINING, format_score_line
 from factorloom.operators.splits import YearSplit
-from factorloom.operators.text import SENTIMENTS, tfidf, with_news_tone
+from factorloom.operators.text import SENTIMENTS, on_all_cores, tfidf, with_news_tone
 from factorloom.plans.defaults import TEST_START_YEAR
 from factorloom.runtime import checkpoint, output_folder, run_concurrently
 from factorloom.sources import files
@@ -88,7 +88,7 @@ def news_topic_model(
 
     Stores the ``model`` and each topic's leading words as ``topics``.
     """
-    news = read_table(spark, data_dir, "news_sentences").select("sentence_id", "sentence")
+    news = _sentences(spark, data_dir)
     model = text_features.fit_topics(news, "sentence", topics, passes)
     folder = output_folder(spark, output_dir)
     save_model(spark, model, folder, "model")
@@ -103,9 +103,14 @@ def news_word_vectors(
 
     Stores the ``model`` and the table ``word_vectors``.
     """
-    news = read_table(spark, data_dir, "news_sentences").select("sentence_id", "sentence")
+    news = _sentences(spark, data_dir)
     model = text_features.fit_word_vectors(news, "sentence", dimensions, passes)
     folder = output_folder(spark, output_dir)
     save_model(spark, model, folder, "model")
     save_table(text_features.word_vectors(model), folder, "word_vectors")
     return text_features.with_sentence_vector(model, news).drop("sentence")
+
+
+def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    news = read_table(spark, data_dir, "news_sentences").select("sentence_id", "sentence")
+    return on_all_cores(news, news.count())

@@ -106,5 +106,7 @@ def stream_sentiment_labels(
         save_model(spark, fit_text_classifiers(train, "sentence", "label", [kind])[kind], folder, "model")
         files.create_marker(spark, files.child(folder, _FITTED))
     news = stream_table(spark, data_dir, "news_sentences", batch_bytes)
-    labelled = classify(load_model(spark, folder, "model"), news.select("sentence_id", "published_at", "sentence"))
+    # Scoring a sentence costs far more than moving it, and a batch is often a single file.
+    texts = news.select("sentence_id", "published_at", "sentence").repartition(spark.sparkContext.defaultParallelism)
+    labelled = classify(load_model(spark, folder, "model"), texts)
     return appending(labelled.drop("sentence"), folder, "labelled").catch_up()
