@@ -30,11 +30,11 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return groups, np.arange(len(groups)) - bounds_of(counts)[groups]
 
 
-def opens_run(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
+def opens_run(values: np.ndarray, *others: np.ndarray) -> np.ndarray:
+    """Whether each value, or that of any of the ``others``, differs from the one before it."""
     opens = np.ones(len(values), bool)
     np.not_equal(values[1:], values[:-1], out=opens[1:])
-    return opens
+    return opens | opens_run(*others) if others else opens
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +43,14 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(values))
 
 
+def merged_ranges(starts: np.ndarray, stops: np.ndarray, *by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first and the last of each run of ranges that are equal in ``by`` and overlap or touch. None may nest."""
+    order = np.lexsort((starts, *by))
+    opens = opens_run(*(column[order] for column in by))
+    opens[1:] |= starts[order[1:]] > stops[order[:-1]]
+    return order[opens], order[np.roll(opens, -1)]
+
+
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
     """The least of every ``width`` consecutive values, by doubling."""
     covered = 1

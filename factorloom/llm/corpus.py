@@ -1,6 +1,5 @@
 """Table-level steps that the corpus operators share."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -67,16 +66,14 @@ class Corpus:
         return lookup_join(self.texts, copies, ["doc_id"]).where("original_id IS NULL").drop("original_id")
 
 
-def merge_spans(spans: DataFrame, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
-    """Unite rows of a document, equal in ``by``, whose ranges ``start:stop`` overlap or touch."""
-    keys = ["doc_id", *by]
-    order = Window.partitionBy(*keys).orderBy("start")
+def merge_spans(spans: DataFrame) -> DataFrame:
+    """Unite the rows of a document whose ranges ``start:stop`` overlap or touch."""
+    order = Window.partitionBy("doc_id").orderBy("start")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    opened = spans.withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
-    aggregates = {"start": F.min("start"), "stop": F.max("stop"), **aggregates}
     return (
-        opened.withColumn("run", F.sum("opens").over(order))
-        .groupBy(*keys, "run")
-        .agg(*(value.alias(name) for name, value in aggregates.items()))
+        spans.withColumn("opens", F.when(F.col("start") <= reach, 0).otherwise(1))
+        .withColumn("run", F.sum("opens").over(order))
+        .groupBy("doc_id", "run")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
         .drop("run")
     )

@@ -22,15 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.llm.alignment import Match, align_chain, collinear_chains, similar_passages
-from factorloom.llm.arrays import expand, opens_run, runs, scramble, window_minima
-from factorloom.llm.corpus import Corpus, merge_spans
+from factorloom.llm.arrays import expand, merged_ranges, opens_run, runs, scramble, window_minima
+from factorloom.llm.corpus import Corpus
 from factorloom.llm.expressions import covered_length, excerpt, let, replace_spans, text_or_empty
-from factorloom.llm.shared_keys import Entries, shared_keys
+from factorloom.llm.shared_keys import Columns, Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import ALPHANUMERIC, Words, slabs, window_hashes
 from factorloom.operators.groups import Lookup, lookup_join
 
 # A seed's place holds its word number above its byte offset.
 _OFFSET_BITS = 32
+# A match in words, and the byte offsets of its first and last seed in both documents.
+_MATCH = (*Match._fields, "own_first", "own_last", "source_first", "source_last")
 
 
 def _integers(*names: str) -> list[tuple[str, pa.DataType]]:
@@ -123,28 +125,31 @@ def _seeds(width: int, texts: pa.Array) -> Entries:
 
 
 def _matches(corpus: Corpus, search: PassageSearch) -> DataFrame:
-    """The ``matches`` of every pair of documents, with the byte offsets of each one's first and last seed."""
-    shared = shared_keys(corpus.texts, partial(_seeds, search.seed_words), corpus.n_bytes / 3 / (search.seed_words + 1))
-    word, source_word = (F.shiftright(place, _OFFSET_BITS) for place in ("place", "first_place"))
-    seeds = shared.where("doc_id != first_id").select(
-        "doc_id",
-        F.col("first_id").alias("source_id"),
-        (source_word - word).alias("shift"),
-        word.alias("start"),
-        (word + search.seed_words).alias("stop"),
-        (F.col("place") % (1 << _OFFSET_BITS)).alias("offset"),
-        (F.col("first_place") % (1 << _OFFSET_BITS)).alias("source_offset"),
-    )
-    offsets = {name: F.array(F.min(name), F.max(name)) for name in ("offset", "source_offset")}
-    match = F.expr("struct(start, start + shift AS source_start, stop - start AS length, offset, source_offset)")
+    """The ``matches`` of every pair of documents that could have a chain worth aligning."""
+    width = search.seed_words
+    schema = ", ".join(f"{name} bigint" for name in ("doc_id", "source_id", *_MATCH))
+    expected = corpus.n_bytes / 3 / (width + 1)
+    listed = F.sort_array(F.collect_list(F.struct(*_MATCH)))
     return (
-        merge_spans(seeds.repartition("doc_id", "source_id"), ["source_id", "shift"], **offsets)
+        summarise_shared_keys(corpus.texts, partial(_seeds, width), expected, partial(_join_seeds, width), schema)
         .groupBy("doc_id", "source_id")
-        .agg(F.sort_array(F.collect_list(match)).alias("matches"), F.expr("max(stop) - min(start)").alias("span"))
+        .agg(listed.alias("matches"), F.expr("max(start + length) - min(start)").alias("span"))
         .where(F.col("span") >= search.min_chain_words)
     )
 
 
+def _join_seeds(width: int, shared: Shared) -> Columns:
+    """Unite the seeds that continue each other in both documents."""
+    doc_ids, places, source_ids, source_places = shared.take(shared.doc_ids != shared.first_ids)
+    starts, offsets = np.divmod(places, 1 << _OFFSET_BITS)
+    source_starts, source_offsets = np.divmod(source_places, 1 << _OFFSET_BITS)
+    first, last = merged_ranges(starts, starts + width, source_starts - starts, source_ids, doc_ids)
+    in_words = starts[first], source_starts[first], starts[last] + width - starts[first]
+    in_bytes = offsets[first], offsets[last], source_offsets[first], source_offsets[last]
+    pairs = {"doc_id": doc_ids[first], "source_id": source_ids[first]}
+    return pairs | dict(zip(_MATCH, in_words + in_bytes, strict=True))
+
+
 def _chain_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pairs in pa.table(batch).to_batches(max_chunksize=256):
@@ -160,7 +165,7 @@ def _chains_of_pair(search: PassageSearch, pair: dict) -> Iterator[dict]:
         return max(after.start - before.start, after.source_start - before.source_start) - before.length
 
     def around(piece: list[int], side: str) -> tuple[int, int, int]:
-        first, last = found[piece[0]][side][0], found[piece[-1]][side][1]
+        first, last = found[piece[0]][f"{side}_first"], found[piece[-1]][f"{side}_last"]
         return max(first - search.flank_bytes, 0), last + search.flank_bytes, first
 
     for chain in collinear_chains(matches, search.gap_cost, overlap=search.seed_words - 1):
@@ -170,7 +175,7 @@ def _chains_of_pair(search: PassageSearch, pair: dict) -> Iterator[dict]:
             piece = chain[start:stop]
             first, last = matches[piece[0]], matches[piece[-1]]
             if last.start + last.length - first.start >= search.min_chain_words:
-                own, source = around(piece, "offset"), around(piece, "source_offset")
+                own, source = around(piece, "own"), around(piece, "source")
                 yield pair | {"matches": [tuple(matches[index]) for index in piece], "own": own, "source": source}
 
 

@@ -28,7 +28,7 @@ from factorloom.llm.arrays import bounds_of, expand, opens_run, runs, scramble
 from factorloom.llm.components import connected_components
 from factorloom.llm.corpus import Corpus, one_row_per_id, packed
 from factorloom.llm.expressions import WORD
-from factorloom.llm.shared_keys import Entries, shared_keys
+from factorloom.llm.shared_keys import Columns, Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import NON_SPACE, ROW_BITS, Words, sequence_hashes, slabs
 from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.runtime import checkpoint
@@ -153,9 +153,8 @@ def _component_links(corpus: Corpus, similarity: Similarity) -> DataFrame:
     copies = corpus.exact_copies()
     texts = corpus.originals(copies)
     expected = corpus.n_bytes * (1 - similarity.threshold) / similarity.threshold / 3
-    shared = shared_keys(texts, partial(signatures, similarity), expected)
-    load = (F.col("place") + _DOCUMENT_LOAD).alias("load")
-    members = checkpoint(shared.select(F.col("first_id").alias("pivot"), "doc_id", load).distinct())
+    schema = "pivot bigint, doc_id bigint, load bigint"
+    members = checkpoint(summarise_shared_keys(texts, partial(signatures, similarity), expected, _pivots, schema))
     crowded = Lookup.of(members.groupBy("pivot").agg(_n_blocks(similarity).alias("n_blocks")).where("n_blocks > 1"))
 
     links = connected_components(_compare(texts, _block_tiles(members, crowded), similarity))
@@ -169,6 +168,13 @@ def _component_links(corpus: Corpus, similarity: Similarity) -> DataFrame:
     return links.union(copied.select("doc_id", F.coalesce("other_id", "original_id")))
 
 
+def _pivots(shared: Shared) -> Columns:
+    """The distinct pivots of each document. Near copies share many signatures but have few pivots."""
+    shared = shared.take(np.lexsort((shared.first_ids, shared.doc_ids)))
+    doc_ids, sizes, pivots, _ = shared.take(opens_run(shared.doc_ids, shared.first_ids))
+    return {"pivot": pivots, "doc_id": doc_ids, "load": sizes + _DOCUMENT_LOAD}
+
+
 def _n_blocks(similarity: Similarity, where: str = "true") -> Column:
     return F.ceil(F.expr(f"sum(IF({where}, load, 0))") / similarity.block_load)
 
@@ -218,11 +224,14 @@ def _linkable(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
         rows, shingles = _shingle_sets(similarity, slab)
         return Entries(scramble(shingles), rows, np.bincount(rows)[rows])
 
+    def sharing_enough(shared: Shared) -> Columns:
+        doc_ids, firsts, counts = np.unique(shared.doc_ids, return_index=True, return_counts=True)
+        common, union = similarity.ratio
+        return {"doc_id": doc_ids[counts * union >= shared.places[firsts] * common]}
+
     documents = Lookup.of(members.select("doc_id", "load").distinct(), load=F.sum("load"))
     own_texts = lookup_join(texts, documents.select("doc_id"), ["doc_id"], "inner")
-    counts = shared_keys(own_texts, every_shingle, documents.measured["load"]).groupBy("doc_id", "place").count()
-    common, union = similarity.ratio
-    return counts.where(F.col("count") * union >= F.col("place") * common).select("doc_id")
+    return summarise_shared_keys(own_texts, every_shingle, documents.measured["load"], sharing_enough, "doc_id bigint")
 
 
 def _compare(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,14 +1,17 @@
 """Finding the fingerprints that occur in more than one document.
 
-A corpus yields a fingerprint every few words, and nearly all of them are unique. They are therefore shuffled
-as packed arrays, a bucket of keys at a time, and only the shared ones ever become rows.
+A corpus yields a fingerprint every few words, far too many to be rows. They travel as packed arrays instead:
 
-A key may occur in a third of all documents. Each pack sends only its first occurrence of a key, the leader, to
-the key's bucket. The others follow by document, and learn the key's first holder from a skew-safe join.
+1. A task cuts its documents into packs, and sends each pack's entries to the buckets of their keys.
+2. A bucket finds the first holder of every key, and sends the shared entries back to their packs.
+3. A pack, which holds whole documents, boils its shared entries down to the few rows that the caller needs.
+
+A key may occur in a third of all documents. Only its first occurrence in a pack, the leader, goes to the key's
+bucket. The others, its followers, pass through any bucket and learn the answer from their leader afterwards.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
 from typing import NamedTuple
 
@@ -19,17 +22,17 @@ from pyspark.sql import DataFrame
 
 from factorloom.llm.arrays import lists_of, opens_run, runs, scramble
 from factorloom.llm.words import slabs
-from factorloom.operators.groups import lookup_join
-from factorloom.runtime import checkpoint, shuffle_partitions
+from factorloom.runtime import shuffle_partitions
+
+Columns = Mapping[str, np.ndarray]
 
 _ENTRIES_PER_PACK = 1 << 20
 _ENTRIES_PER_BUCKET = 1 << 19
 
-# What else its pack holds of an entry's key: nothing, repeats in the same document, repeats in others, a leader.
-_ALONE, _LEADS_OWN, _LEADS_OTHERS, _FOLLOWS = range(4)
+# A leader knows its key to be shared if a follower is in another document.
+_LEADS, _LEADS_SHARED, _FOLLOWS = range(3)
 
-_PACKED = "bucket bigint, key array<bigint>, doc_id array<bigint>, place array<bigint>, role array<tinyint>"
-_RESOLVED = "key bigint, doc_id bigint, place bigint, first_id bigint, first_place bigint"
+_ENTRIES = "pack bigint, key array<bigint>, doc_id array<bigint>, place array<bigint>, role array<tinyint>"
 
 
 class Entries(NamedTuple):
@@ -40,19 +43,39 @@ class Entries(NamedTuple):
     places: np.ndarray
 
 
-def shared_keys(texts: DataFrame, fingerprint: Callable[[pa.Array], Entries], expected: float) -> DataFrame:
-    """One row of ``doc_id`` and ``place`` per occurrence of a key that two or more documents have.
+class Shared(NamedTuple):
+    """Occurrences of keys that several documents have, each with the earliest one in the smallest id."""
+
+    doc_ids: np.ndarray
+    places: np.ndarray
+    first_ids: np.ndarray
+    first_places: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "Shared":
+        return Shared(*(column[chosen] for column in self))
+
+
+def summarise_shared_keys(
+    texts: DataFrame,
+    fingerprint: Callable[[pa.Array], Entries],
+    expected: float,
+    summarise: Callable[[Shared], Columns],
+    schema: str,
+) -> DataFrame:
+    """The rows that ``summarise`` makes of the shared entries. One call sees all those of a document.
 
-    ``first_id`` and ``first_place`` give the key's earliest occurrence, in the smallest id that has it.
-    ``fingerprint`` runs in tasks on slabs of texts. ``expected``, a rough number of entries, sizes the buckets.
+    ``fingerprint`` runs on slabs of texts. ``expected``, a rough number of its entries, sizes the buckets.
     """
     n_buckets = max(math.ceil(expected / _ENTRIES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
-    packs = texts.mapInArrow(partial(_pack_all, fingerprint, n_buckets), _PACKED)
-    resolved = checkpoint(packs.groupBy("bucket").applyInArrow(_resolve, _RESOLVED))
-    leaders = resolved.where("first_id IS NOT NULL")
-    followed = leaders.where("key IS NOT NULL").select("key", "first_id", "first_place").distinct()
-    followers = resolved.where("first_id IS NULL").select("key", "doc_id", "place")
-    return leaders.unionByName(lookup_join(followers, followed, ["key"], "inner")).drop("key")
+    # A task that is run again must form the same packs, in whatever order its rows arrive.
+    ordered = texts.sortWithinPartitions("doc_id")
+    return (
+        ordered.mapInArrow(partial(_pack_all, fingerprint, n_buckets), f"bucket bigint, {_ENTRIES}")
+        .groupBy("bucket")
+        .applyInArrow(_resolve, f"{_ENTRIES}, first_id array<bigint>, first_place array<bigint>")
+        .groupBy("pack")
+        .applyInArrow(lambda pack: pa.table(summarise(_unpack(pack))), schema)
+    )
 
 
 def _pack_all(
@@ -73,9 +96,8 @@ def _pack_all(
 def _pack(n_buckets: int, keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     repeats, firsts = _repeats(keys, ids, places)
     followers = repeats[repeats != firsts]
-    roles = np.full(len(keys), _ALONE, np.int8)
-    roles[firsts] = _LEADS_OWN
-    roles[firsts[ids[repeats] != ids[firsts]]] = _LEADS_OTHERS
+    roles = np.full(len(keys), _LEADS, np.int8)
+    roles[firsts[ids[repeats] != ids[firsts]]] = _LEADS_SHARED
     roles[followers] = _FOLLOWS
 
     buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
@@ -83,30 +105,39 @@ def _pack(n_buckets: int, keys: np.ndarray, ids: np.ndarray, places: np.ndarray)
     # A stable order keeps a document's entries together, which lets the shuffle compress their ids.
     order = np.argsort(buckets, kind="stable")
     starts, sizes = runs(buckets[order])
+    labels = {"bucket": buckets[order[starts]].astype(np.int64), "pack": np.full(len(starts), ids[0])}
     columns = {"key": keys, "doc_id": ids, "place": places, "role": roles}
-    lists = {name: lists_of(values[order], sizes) for name, values in columns.items()}
-    return pa.record_batch({"bucket": buckets[order[starts]].astype(np.int64), **lists})
+    return pa.record_batch(labels | {name: lists_of(values[order], sizes) for name, values in columns.items()})
 
 
 def _resolve(bucket: pa.Table) -> pa.Table:
-    """The leaders of shared keys with their first holders, and all followers. Keys stay where a join needs them."""
-    keys, ids, places, roles = (pc.list_flatten(bucket[x]).to_numpy() for x in ("key", "doc_id", "place", "role"))
+    """Per pack: its leaders of shared keys with their first holders, and the followers that passed through."""
+    columns = _flattened(bucket)
+    keys, ids, places, roles = columns.values()
     leaders = np.flatnonzero(roles != _FOLLOWS)
     repeats, firsts = _repeats(keys[leaders], ids[leaders], places[leaders])
-    first = np.where(roles >= _LEADS_OTHERS, np.arange(len(keys)), -1)
+    first = np.where(roles == _LEADS, -1, np.arange(len(keys)))
     first[leaders[repeats]] = leaders[firsts]
 
     kept = np.flatnonzero(first >= 0)
-    first, roles = first[kept], roles[kept]
-    return pa.table(
-        {
-            "key": pa.array(keys[kept], mask=roles == _ALONE),
-            "doc_id": ids[kept],
-            "place": places[kept],
-            "first_id": pa.array(ids[first], mask=roles == _FOLLOWS),
-            "first_place": pa.array(places[first], mask=roles == _FOLLOWS),
-        }
-    )
+    answers = {name: values[kept] for name, values in columns.items()}
+    answers |= {"first_id": ids[first[kept]], "first_place": places[first[kept]]}
+    packs = np.repeat(bucket["pack"].to_numpy(), pc.list_value_length(bucket["key"]).to_numpy())[kept]
+    starts, sizes = runs(packs)
+    return pa.table({"pack": packs[starts]} | {name: lists_of(values, sizes) for name, values in answers.items()})
+
+
+def _unpack(pack: pa.Table) -> Shared:
+    """Give every entry its leader's answer. A leader that did not come back had a key that is not shared."""
+    keys, ids, places, roles, first_ids, first_places = _flattened(pack).values()
+    leaders = np.flatnonzero(roles != _FOLLOWS)
+    found = pc.index_in(keys, pa.array(keys[leaders]))
+    answered, answers = found.is_valid().to_numpy(zero_copy_only=False), leaders[found.drop_null().to_numpy()]
+    return Shared(ids[answered], places[answered], first_ids[answers], first_places[answers])
+
+
+def _flattened(rows: pa.Table) -> dict[str, np.ndarray]:
+    return {x.name: pc.list_flatten(rows[x.name]).to_numpy() for x in rows.schema if pa.types.is_list(x.type)}
 
 
 def _repeats(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

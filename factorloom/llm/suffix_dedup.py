@@ -22,10 +22,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import expand, opens_run, runs, scramble, window_minima
+from factorloom.llm.arrays import expand, merged_ranges, opens_run, runs, scramble, window_minima
 from factorloom.llm.corpus import Corpus, merge_spans
 from factorloom.llm.expressions import covered_length, excerpt, let, replace_spans, text_or_empty
-from factorloom.llm.shared_keys import Entries, shared_keys
+from factorloom.llm.shared_keys import Columns, Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import joined_bytes, octets, sequence_hashes
 from factorloom.operators.groups import lookup_join
 from factorloom.runtime import checkpoint, measure, shuffle_partitions
@@ -138,17 +138,18 @@ def _minimisers(window: int, texts: pa.Array) -> Entries:
 
 def _candidate_pieces(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
     """The byte ranges that hold all windows with a shared minimiser, each with its ``home``."""
+
+    def pieces(shared: Shared) -> Columns:
+        starts, n_windows = np.divmod(shared.places, 1 << _PIECE_BITS)
+        pages = (shared.first_places >> _PIECE_BITS + _PAGE_BITS).view(np.uint64)
+        homes = scramble(scramble(shared.first_ids) + pages).view(np.int64)
+        first, last = merged_ranges(starts, starts + n_windows, starts >> _PIECE_BITS, homes, shared.doc_ids)
+        stops = starts[last] + n_windows[last] + window - 1
+        return {"doc_id": shared.doc_ids[first], "home": homes[first], "start": starts[first], "stop": stops}
+
     expected = 2 * n_bytes / (window - _anchor_bytes(window) + 2)
-    start = F.shiftright("place", _PIECE_BITS)
-    window_starts = shared_keys(texts, partial(_minimisers, window), expected).select(
-        "doc_id",
-        F.xxhash64("first_id", F.shiftright("first_place", _PIECE_BITS + _PAGE_BITS)).alias("home"),
-        F.shiftright(start, _PIECE_BITS).alias("section"),
-        start.alias("start"),
-        (start + F.col("place") % (1 << _PIECE_BITS)).alias("stop"),
-    )
-    pieces = merge_spans(window_starts, ["home", "section"])
-    return checkpoint(pieces.select("doc_id", "home", "start", (F.col("stop") + window - 1).alias("stop")))
+    schema = "doc_id bigint, home bigint, start bigint, stop bigint"
+    return checkpoint(summarise_shared_keys(texts, partial(_minimisers, window), expected, pieces, schema))
 
 
 def _shards(texts: DataFrame, pieces: DataFrame, shard_bytes: int) -> DataFrame:

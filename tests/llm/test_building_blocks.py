@@ -12,7 +12,7 @@ from factorloom.llm.arrays import window_minima
 from factorloom.llm.components import connected_components
 from factorloom.llm.corpus import merge_spans, one_row_per_id
 from factorloom.llm.expressions import find_all, replace_spans
-from factorloom.llm.shared_keys import Entries, shared_keys
+from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.vector_sums import BLOCKS, as_blocks, sum_blocks
 from factorloom.llm.words import NON_SPACE, ROW_BITS, Words, slabs
 from tests.helpers import configured, frame, rows_of
@@ -43,7 +43,7 @@ def test_slabs_keep_every_row_and_few_enough_in_each():
     assert max(slab.num_rows for slab in cut) <= 1 << ROW_BITS
 
 
-def test_shared_keys_name_the_first_holder_of_every_shared_word(spark, either_plan):
+def test_shared_keys_name_the_first_holder_of_every_shared_word(spark):
     texts = numbered([" ".join(["hot", *words(seed, 12, 400), "own" * seed, "own" * seed]) for seed in range(1, 40)])
 
     def each_word(slab):
@@ -55,7 +55,9 @@ def test_shared_keys_name_the_first_holder_of_every_shared_word(spark, either_pl
         for place, word in enumerate(text.split()):
             places[word].append((doc_id, place))
     expected = [(*at, *min(found)) for found in places.values() if len(dict(found)) > 1 for at in found]
-    assert rows_of(shared_keys(documents(spark, texts), each_word, 100)) == sorted(expected)
+    schema = ", ".join(f"{name} bigint" for name in Shared._fields)
+    found = summarise_shared_keys(documents(spark, texts), each_word, 100, lambda shared: shared._asdict(), schema)
+    assert rows_of(found) == sorted(expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_clique(spark):
