@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.models.preparation import LinearForm, Preparation
-from factorloom.models.training import SEED, fit_model
+from factorloom.models.training import MAX_ITERATIONS, SEED, fit_model
+from factorloom.runtime import measure, run_concurrently
 
 
 def positive_probability() -> Column:
@@ -32,30 +33,47 @@ def fit_logistic(
 ) -> tuple[LinearForm, float]:
     """Minimise the mean log loss plus ``penalty`` * sum(c^2); give the log-odds and that minimum."""
     # MLlib's penalty is half of regParam times the sum of squares.
-    estimator = LogisticRegression(regParam=2 * penalty, standardization=False, family="binomial", tol=1e-8)
+    estimator = LogisticRegression(
+        regParam=2 * penalty, standardization=False, family="binomial", maxIter=MAX_ITERATIONS, tol=1e-8
+    )
     fitted = fit_model(estimator, preparation, train, label).stages[-1]
     form = LinearForm(fitted.intercept, fitted.coefficients.toArray().tolist())
     return form, fitted.summary.objectiveHistory[-1]
 
 
 def fit_linear_svm(
-    train: DataFrame, preparation: Preparation, label: str, penalty: float = 0.01, iterations: int = 10
+    train: DataFrame, preparation: Preparation, label: str, penalty: float, tolerance: float
 ) -> PipelineModel:
-    """A soft-margin linear support vector machine."""
-    return fit_model(LinearSVC(regParam=penalty, maxIter=iterations, tol=1e-4), preparation, train, label)
+    """A soft-margin linear support vector machine, fitted until its objective gains less than ``tolerance``."""
+    return fit_model(LinearSVC(regParam=penalty, maxIter=MAX_ITERATIONS, tol=tolerance), preparation, train, label)
 
 
 def fit_neural_network(
     train: DataFrame,
     preparation: Preparation,
     label: str,
-    hidden_layers: Sequence[int] = (8,),
-    iterations: int = 25,
+    hidden_layers: Sequence[int],
+    iterations: Sequence[int],
+    held_out: Column,
 ) -> PipelineModel:
     """A feed-forward network with sigmoid hidden layers.
 
-    MLlib's network has no weight decay, so the number of iterations is what keeps it from overfitting.
+    MLlib's network has no weight decay, so stopping in time is what keeps it from overfitting. Each number of
+    ``iterations`` is tried without the ``held_out`` training rows, and the one with the least log loss on them is
+    used on all rows. If either part is empty, the middle one is.
     """
-    layers = [len(preparation.inputs), *hidden_layers, 2]
-    estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=iterations, seed=SEED)
-    return fit_model(estimator, preparation, train, label)
+
+    def fit(rows: DataFrame, steps: int) -> PipelineModel:
+        layers = [len(preparation.inputs), *hidden_layers, 2]
+        estimator = MultilayerPerceptronClassifier(layers=layers, maxIter=steps, seed=SEED)
+        return fit_model(estimator, preparation, rows, label)
+
+    def held_out_loss(steps: int) -> float:
+        scored = fit(train.where(~held_out), steps).transform(train.where(held_out))
+        of_outcome = vector_to_array(F.col("probability"))[F.col(label).cast("int")]
+        return measure(scored, loss=-F.avg(F.log(of_outcome + 1e-15)))["loss"]
+
+    best = iterations[len(iterations) // 2]
+    if len(iterations) > 1 and has_both_outcomes(train.select(held_out.alias("held_out")), "held_out"):
+        _, best = min(zip(run_concurrently(train.sparkSession, held_out_loss, iterations), iterations, strict=True))
+    return fit(train, best)

@@ -7,7 +7,6 @@ from statistics import NormalDist
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorloom.functions.sql import finite_sql, literal, quote
 from factorloom.operators.columnwise import (
@@ -16,16 +15,18 @@ from factorloom.operators.columnwise import (
     collect_statistics,
     column_moments,
     for_cells,
-    to_cells,
     with_blank_row,
 )
 from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
 from factorloom.operators.quantiles import exact_quantiles
-from factorloom.runtime import keep_generated_code_compilable
-from factorloom.validation import require_columns, require_numeric
+from factorloom.validation import require_numeric
 
 FEATURES = "features"
 
+# Robust scaling clips at the outer two of these quantiles and centres on the middle one.
+ROBUST_PROBABILITIES = (0.02, 0.5, 0.98)
+_NORMAL_RANGE = -2 * NormalDist().inv_cdf(ROBUST_PROBABILITIES[0])
+
 
 @dataclass(frozen=True)
 class LinearForm:
@@ -51,7 +52,6 @@ class Preparation:
 
     def apply(self, df: DataFrame) -> DataFrame:
         """Add the input ``columns``."""
-        keep_generated_code_compilable(df.sparkSession)
         return df.selectExpr("*", *self._definitions())
 
     def stages(self) -> list[Transformer]:
@@ -106,21 +106,25 @@ def fit_scaling(train: DataFrame, columns: Sequence[str], rule: OutlierRule | No
     return Preparation(inputs)
 
 
-def fit_robust_scaling(train: DataFrame, columns: Sequence[str], tail: float = 0.02) -> Preparation:
-    """Clip ``tail`` of the finite values at each end, centre on the median and scale by the clipped range.
+def fit_robust_scaling(train: DataFrame, columns: Sequence[str]) -> Preparation:
+    """Clip 2% of the finite values at each end, centre on the median and scale by the clipped range.
 
     A normal variable comes out with a deviation near 1. Missing and infinite values become 0, the median.
     Unlike ``fit_scaling`` this needs nothing but quantiles.
     """
-    normal_range = -2 * NormalDist().inv_cdf(tail)
-    found = collect_statistics(exact_quantiles(train, columns, [tail, 0.5, 1 - tail]), columns, ["quantiles"])
-    inputs = dict.fromkeys(columns, "0D")
-    for name, row in zip(columns, found, strict=True):
-        lower, median, upper = row["quantiles"]
-        if lower != upper:
-            value = CLIPPED_IF_FINITE.format(x=quote(name), lower_bound=literal(lower), upper_bound=literal(upper))
-            inputs[name] = _scaled_sql(value, median, (upper - lower) / normal_range)
-    return Preparation(inputs)
+    found = collect_statistics(exact_quantiles(train, columns, ROBUST_PROBABILITIES), columns, ["quantiles"])
+    return robust_scaling({name: row["quantiles"] for name, row in zip(columns, found, strict=True)})
+
+
+def robust_scaling(quantiles: Mapping[str, Sequence[float | None]]) -> Preparation:
+    """``fit_robust_scaling`` from each column's quantiles at ``ROBUST_PROBABILITIES``."""
+    return Preparation({name: robust_sql(quote(name), *map(literal, found)) for name, found in quantiles.items()})
+
+
+def robust_sql(value: str, lower: str, median: str, upper: str) -> str:
+    """SQL for a robustly scaled value, given SQL for the three quantiles."""
+    clipped = CLIPPED_IF_FINITE.format(x=value, lower_bound=lower, upper_bound=upper)
+    return f"coalesce(try_divide({clipped} - {median}, ({upper} - {lower}) / {literal(_NORMAL_RANGE)}), 0D)"
 
 
 def filled(columns: Sequence[str], fill: float) -> Preparation:
@@ -133,34 +137,5 @@ def missing_flags(columns: Sequence[str]) -> Preparation:
     return Preparation({f"{name} missing": f"double(isnull({finite_sql(quote(name))}))" for name in columns})
 
 
-def fit_category_flags(train: DataFrame, columns: Sequence[str]) -> Preparation:
-    """One flag per common category and one for none. Rare and unseen categories set no flag."""
-    flags = {}
-    for name, categories in common_categories(train, columns).items():
-        for category in categories:
-            flags[f"{name}={category}"] = f"double({category_sql(name)} <=> {literal(category)})"
-        flags[f"{name} missing"] = f"double(isnull({category_sql(name)}))"
-    return Preparation(flags)
-
-
-def category_sql(name: str) -> str:
-    """SQL for a text feature without regard to case and outer spaces. Blank text is null."""
-    return f"nullif(lower(trim({quote(name)})), '')"
-
-
-def common_categories(
-    train: DataFrame, columns: Sequence[str], min_share: float = 0.01
-) -> dict[str, list[str]]:
-    """The categories that hold at least ``min_share`` of the rows, so at most 1 / ``min_share`` each."""
-    require_columns(train, columns)
-    common: dict[str, list[str]] = {name: [] for name in columns}
-    if columns:
-        cleaned = train.selectExpr(*(f"{category_sql(name)} AS {quote(name)}" for name in columns))
-        counts = to_cells(cleaned, [], columns).where("value IS NOT NULL").groupBy("position", "value").count()
-        for position, category, _ in sorted(counts.where(F.col("count") >= min_share * train.count()).collect()):
-            common[columns[position]].append(category)
-    return common
-
-
 def _scaled_sql(value: str, centre: float, unit: float) -> str:
     return f"coalesce(({value} - {literal(centre)}) / {literal(unit)}, 0D)"

@@ -1,6 +1,6 @@
 """A credit scorecard: features cut into bins, and a number of points for each bin.
 
-The card is a small table that an analyst can read, and it alone is enough to score an application.
+The card is a table that an analyst can read, and it alone is enough to score an application.
 """
 
 import math
@@ -12,11 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import finite_sql, literal, quote
+from factorloom.models.categories import category_bin, category_inputs, smoothed_evidence, with_categories
 from factorloom.models.classifiers import fit_logistic
-from factorloom.models.preparation import Preparation, category_sql, common_categories
+from factorloom.models.preparation import Preparation
 from factorloom.operators.columnwise import collect_statistics
-from factorloom.operators.credit import MISSING_BIN, weight_of_evidence
+from factorloom.operators.credit import MISSING_BIN
 from factorloom.operators.quantiles import cut_points
+from factorloom.runtime import checkpoint
 from factorloom.sources.storage import small_table
 
 # 600 points stand for odds of 50 repaid loans to one default, and every 20 points double the odds.
@@ -25,8 +27,7 @@ BASE_ODDS = 50
 POINTS_TO_DOUBLE_ODDS = 20
 
 CARD_SCHEMA = (
-    "feature string, kind string, bin string, upper double, category string, "
-    "n_good bigint, n_bad bigint, woe double, points double"
+    "feature string, kind string, bin string, upper double, n_good bigint, n_bad bigint, woe double, points double"
 )
 
 _NUMERIC, _CATEGORICAL, _CONSTANT = "numeric", "categorical", "constant"
@@ -36,13 +37,12 @@ _POINTS_AT_EVEN_ODDS = BASE_POINTS - _POINTS_PER_LOG_ODDS * math.log(BASE_ODDS)
 
 @dataclass(frozen=True)
 class _Bin:
-    """A row of the card. A bin that names neither an ``upper`` edge nor a ``category`` takes the rest."""
+    """A row of the card other than a category. The last interval of a feature has no ``upper`` edge."""
 
     feature: str
     kind: str
     bin: str
     upper: float | None = None
-    category: str | None = None
     n_good: int = 0
     n_bad: int = 0
     woe: float = 0.0
@@ -59,47 +59,52 @@ def fit_scorecard(
 ) -> DataFrame:
     """Learn a card from loans whose ``outcome`` is 1 for a default and 0 otherwise.
 
-    A logistic regression weighs the features' weights of evidence. Rare and unseen categories share
-    one bin, and a bin without training loans is neutral.
+    A logistic regression weighs the features' weights of evidence. Every category of the training loans
+    has a bin. An unseen category, like any bin without training loans, is neutral.
     """
-    card = list(_empty_bins(train, numeric, categorical, bins))
-    binned = train.select(outcome, *(F.expr(sql).alias(name) for name, sql in _lookups(card, "bin").items()))
-    evidence = weight_of_evidence(binned, [*numeric, *categorical], outcome).collect()
-    if not evidence or evidence[0].woe is None:
+    train = checkpoint(train.select(*map(quote, [outcome, *numeric, *categorical])))
+    card = list(_empty_bins(train, numeric, bins))
+    names = {name: F.expr(sql) for name, sql in _lookups(card, "bin").items()}
+    names |= {name: category_bin(name) for name in categorical}
+    evidence = smoothed_evidence(train.withColumns(names), list(names), outcome)
+    is_numeric = F.col("feature").isin(*numeric)
+    intervals = evidence.where(is_numeric).collect()
+    if not intervals or intervals[0].woe is None:
         raise ValueError("a scorecard needs both repaid and defaulted loans")
-    found = {(row.feature, row.bin): {x: row[x] for x in ("n_good", "n_bad", "woe")} for row in evidence}
+    found = {(row.feature, row.bin): {x: row[x] for x in ("n_good", "n_bad", "woe")} for row in intervals}
     card = [replace(row, **found.get((row.feature, row.bin), {})) for row in card]
 
-    preparation = Preparation(_lookups(card, "woe"))
-    log_odds, _ = fit_logistic(train, preparation, outcome, penalty)
-    weights = dict(zip(preparation.inputs, log_odds.weights, strict=True))
-    card = [replace(row, points=-_POINTS_PER_LOG_ODDS * weights[row.feature] * row.woe) for row in card]
+    preparation = Preparation(_lookups(card, "woe")) + category_inputs(categorical)
+    log_odds, _ = fit_logistic(with_categories(train, evidence, categorical), preparation, outcome, penalty)
+    rates = {name: -_POINTS_PER_LOG_ODDS * weight for name, weight in preparation.terms(log_odds)[:-1]}
+    card = [replace(row, points=rates[row.feature] * row.woe) for row in card]
     start = _POINTS_AT_EVEN_ODDS - _POINTS_PER_LOG_ODDS * log_odds.intercept
     card.append(_Bin("(base)", _CONSTANT, "all", points=start))
-    return small_table(train.sparkSession, map(astuple, card), CARD_SCHEMA)
+    rate = F.map_from_arrays(F.lit(list(rates)), F.lit(list(rates.values())))[F.col("feature")]
+    categories = evidence.where(~is_numeric).withColumns({"kind": F.lit(_CATEGORICAL), "points": rate * F.col("woe")})
+    others = small_table(train.sparkSession, map(astuple, card), CARD_SCHEMA)
+    return others.unionByName(categories, allowMissingColumns=True)
 
 
 def apply_scorecard(df: DataFrame, card: DataFrame) -> DataFrame:
     """Add ``points``, the sum over the card's features, and the ``p_default`` that they stand for."""
-    bins = [_Bin(**row.asDict()) for row in card.collect()]
-    points = F.expr(" + ".join(sql for _, sql in sorted(_lookups(bins, "points").items())))
+    is_category = F.col("kind") == _CATEGORICAL
+    bins = [_Bin(**row.asDict()) for row in card.where(~is_category).collect()]
+    categorical = sorted(name for (name,) in card.where(is_category).select("feature").distinct().collect())
+    added = category_inputs(categorical).inputs
+    points = F.expr(" + ".join(sql for _, sql in sorted({**_lookups(bins, "points"), **added}.items())))
+    scored = with_categories(df, card, categorical, "points").withColumn("points", points).drop(*added.values())
     odds_of_repayment = F.exp((F.col("points") - _POINTS_AT_EVEN_ODDS) / _POINTS_PER_LOG_ODDS)
-    return df.withColumn("points", points).withColumn("p_default", 1 / (1 + odds_of_repayment))
+    return scored.withColumn("p_default", 1 / (1 + odds_of_repayment))
 
 
-def _empty_bins(
-    train: DataFrame, numeric: Sequence[str], categorical: Sequence[str], bins: int
-) -> Iterator[_Bin]:
+def _empty_bins(train: DataFrame, numeric: Sequence[str], bins: int) -> Iterator[_Bin]:
     cuts = collect_statistics(cut_points(train, numeric, bins), numeric, ["quantiles"])
     for feature, row in zip(numeric, cuts, strict=True):
         edges = [-math.inf, *sorted(set(row["quantiles"]) - {None})]
         yield from (_Bin(feature, _NUMERIC, f"({low}, {high}]", upper=high) for low, high in pairwise(edges))
         yield _Bin(feature, _NUMERIC, f"({edges[-1]}, inf)")
         yield _Bin(feature, _NUMERIC, MISSING_BIN)
-    for feature, categories in common_categories(train, categorical).items():
-        yield from (_Bin(feature, _CATEGORICAL, f"={name}", category=name) for name in categories)
-        yield _Bin(feature, _CATEGORICAL, "other")
-        yield _Bin(feature, _CATEGORICAL, MISSING_BIN)
 
 
 def _lookups(card: Sequence[_Bin], field: str) -> dict[str, str]:
@@ -109,17 +114,13 @@ def _lookups(card: Sequence[_Bin], field: str) -> dict[str, str]:
 
 
 def _lookup_sql(bins: Sequence[_Bin], field: str) -> str:
-    feature, kind = bins[0].feature, bins[0].kind
-    usable = finite_sql(quote(feature)) if kind == _NUMERIC else category_sql(feature)
-    cases, rest = [], None
+    value, cases, rest = quote(bins[0].feature), [], None
     for row in sorted(bins, key=lambda row: math.inf if row.upper is None else row.upper):
         result = literal(getattr(row, field))
         if row.bin == MISSING_BIN:
-            cases.insert(0, f"WHEN isnull({usable}) THEN {result}")
+            cases.insert(0, f"WHEN isnull({finite_sql(value)}) THEN {result}")
         elif row.upper is not None:
-            cases.append(f"WHEN {quote(feature)} <= {literal(row.upper)} THEN {result}")
-        elif row.category is not None:
-            cases.append(f"WHEN {usable} = {literal(row.category)} THEN {result}")
+            cases.append(f"WHEN {value} <= {literal(row.upper)} THEN {result}")
         else:
             rest = result
     return f"CASE {' '.join(cases)} ELSE {rest} END" if cases else rest

@@ -1,10 +1,13 @@
-"""Saveable text classifiers over words and word pairs. They score row by row, so also on streams."""
+"""Saveable text classifiers over words and word pairs. They score row by row, so also on streams.
+
+Terms are hashed, so every one of them counts while a model's width stays the same for any vocabulary.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LinearSVC, LogisticRegression, NaiveBayes
-from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.feature import HashingTF, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,16 +16,17 @@ from factorloom.functions.sql import quote
 from factorloom.functions.text import terms_sql
 from factorloom.models.classifiers import positive_margin
 from factorloom.models.preparation import FEATURES
-from factorloom.models.training import LABEL, spread
-from factorloom.runtime import cached, checkpoint, run_concurrently
+from factorloom.models.training import LABEL, MAX_ITERATIONS, spread
+from factorloom.runtime import checkpoint, run_concurrently
 from factorloom.validation import require_choice
 
 KINDS = ("naive_bayes", "logistic", "linear_svm")
-# Every task holds a model's weights, so the vocabulary is limited to the most frequent terms.
-VOCABULARY_SIZE = 1 << 18
+TERM_BUCKETS = 1 << 16
+TOLERANCE = 1e-3
 
 _PENALTY = 0.001
-_ITERATIONS = 15
+# Naive Bayes adds this to every bucket, the empty ones too.
+_SMOOTHING = 0.1
 _ROWS_PER_TASK = 5_000
 # The tokeniser and the vectoriser.
 _SHARED_STAGES = 2
@@ -30,9 +34,14 @@ _SCORES, _MARGIN = "_scores", "_margin_"
 
 
 def fit_text_classifiers(
-    train: DataFrame, text: str, label: str, kinds: Sequence[str] = KINDS
+    train: DataFrame,
+    text: str,
+    label: str,
+    kinds: Sequence[str] = KINDS,
+    buckets: int = TERM_BUCKETS,
+    tolerance: float = TOLERANCE,
 ) -> dict[str, PipelineModel]:
-    """Fit one model per kind on a shared vocabulary. ``label`` is a non-null integer of a few values."""
+    """Fit one model per kind, each to ``tolerance``. ``label`` is a non-null integer of a few values."""
     for kind in kinds:
         require_choice("text classifier", kind, KINDS)
     class_sizes = dict(sorted(train.groupBy(label).count().collect()))
@@ -44,17 +53,15 @@ def fit_text_classifiers(
 
     rows = spread(train.select(text, label), sum(class_sizes.values()), _ROWS_PER_TASK)
     position = F.expr(f"array_position(_classes, {quote(label)}) - 1").alias("_position")
-    tokenised = checkpoint(tokeniser.transform(rows).select("_grams", position))
-    counter = CountVectorizer(inputCol="_grams", outputCol=FEATURES, vocabSize=VOCABULARY_SIZE, minDF=2)
-    vectoriser = counter.setBinary(True).fit(tokenised)
-    tasks = [(kind, *task) for kind in kinds for task in _estimators(kind, len(class_sizes))]
-    with cached(vectoriser.transform(tokenised).drop("_grams")) as examples:
+    vectoriser = HashingTF(inputCol="_grams", outputCol=FEATURES, numFeatures=buckets, binary=True)
+    examples = checkpoint(vectoriser.transform(tokeniser.transform(rows)).select(FEATURES, position))
 
-        def fit(task: tuple[str, Estimator, Column]) -> tuple[str, object]:
-            kind, estimator, target = task
-            return kind, estimator.fit(examples.withColumn(LABEL, target.cast("double")))
+    def fit(task: tuple[str, Estimator, Column]) -> tuple[str, object]:
+        kind, estimator, target = task
+        return kind, estimator.fit(examples.withColumn(LABEL, target.cast("double")))
 
-        fitted = run_concurrently(train.sparkSession, fit, tasks)
+    tasks = [(kind, *task) for kind in kinds for task in _estimators(kind, len(class_sizes), tolerance)]
+    fitted = run_concurrently(train.sparkSession, fit, tasks)
     return {
         kind: PipelineModel([tokeniser, vectoriser, *(stage for owner, stage in fitted if owner == kind)])
         for kind in kinds
@@ -67,7 +74,7 @@ def classify(model: PipelineModel, df: DataFrame, name: str = "prediction") -> D
 
 
 def classify_with_each(models: Mapping[str, PipelineModel], df: DataFrame) -> DataFrame:
-    """Add one column of classes per model. The models must come from one fit, whose vocabulary they share."""
+    """Add one column of classes per model. The models must come from one fit, whose hashing they share."""
     rows = PipelineModel(next(iter(models.values())).stages[:_SHARED_STAGES]).transform(df)
     for name, model in models.items():
         scored = PipelineModel(model.stages[_SHARED_STAGES:]).transform(rows)
@@ -84,21 +91,21 @@ def _class_scores(scored: DataFrame) -> Column:
 
 
 def _tokeniser_sql(text: str, classes: Sequence[int]) -> str:
-    """Words, adjacent pairs and a marker found in every text, which keeps the vocabulary from being empty."""
+    """Words and adjacent pairs, the first word being paired with a marker."""
     pairs = "transform(_words, (word, i) -> concat(coalesce(get(_words, i - 1), '^'), ' ', word))"
     return f"""
-        SELECT *, concat(array('^'), _words, {pairs}) AS _grams, array({", ".join(map(str, classes))}) AS _classes
+        SELECT *, concat(_words, {pairs}) AS _grams, array({", ".join(map(str, classes))}) AS _classes
         FROM (SELECT *, {terms_sql(text)} AS _words FROM __THIS__)
     """
 
 
-def _estimators(kind: str, n_classes: int) -> list[tuple[Estimator, Column]]:
+def _estimators(kind: str, n_classes: int, tolerance: float) -> list[tuple[Estimator, Column]]:
     """The estimators that make up one kind of model, each with the target that it learns."""
     position = F.col("_position")
     scores_only = {"rawPredictionCol": _SCORES, "probabilityCol": "", "predictionCol": ""}
-    linear = {"regParam": _PENALTY, "maxIter": _ITERATIONS, "standardization": False}
+    linear = {"regParam": _PENALTY, "maxIter": MAX_ITERATIONS, "tol": tolerance, "standardization": False}
     if kind == "naive_bayes":
-        return [(NaiveBayes(**scores_only), position)]
+        return [(NaiveBayes(smoothing=_SMOOTHING, **scores_only), position)]
     if kind == "logistic":
         return [(LogisticRegression(family="multinomial", **linear, **scores_only), position)]
     # One machine per class. PySpark's OneVsRest would combine them in a row-at-a-time Python function.

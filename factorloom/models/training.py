@@ -1,6 +1,7 @@
 """Fitting MLlib estimators on prepared rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.functions import array_to_vector
@@ -14,22 +15,28 @@ from factorloom.runtime import checkpoint, max_group_rows
 
 LABEL = "label"
 SEED = 7
+# Convex fits run until they meet their tolerance. This only ends one that never would.
+MAX_ITERATIONS = 1000
 
 # With fewer rows than this, scheduling a task costs more than a cheap iteration over them.
 _ROWS_PER_TASK = 25_000
+# Tasks stay that small until there are this many, and then grow.
+_MAX_SMALL_TASKS = 256
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-def spread(df: DataFrame, n_rows: int, rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
-    """Lay out training rows over the cluster's cores in an order that depends on their content alone.
+def spread(
+    df: DataFrame, n_rows: int, rows_per_task: int = _ROWS_PER_TASK, inputs: Sequence[str] | None = None
+) -> DataFrame:
+    """Lay out training rows over tasks in a way that depends on their number and content alone.
 
     MLlib draws random numbers by position in a partition, so this keeps a seeded fit from changing with
-    the layout of the input files. ``df`` should hold only what the model learns from.
+    the cluster or the input files. ``inputs``, by default all columns, are what the model learns from.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    kinds = df.select(*map(quote, inputs or df.columns)).dtypes
+    tasks = max(min(_MAX_SMALL_TASKS, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
     # The last digits of scaled inputs depend on the order of summation, so they are left out of the hash.
-    place = F.xxhash64(*(F.expr(f"float({quote(x)})" if kind == "double" else quote(x)) for x, kind in df.dtypes))
+    place = F.xxhash64(*(F.expr(f"float({quote(x)})" if kind == "double" else quote(x)) for x, kind in kinds))
     if n_rows > max_group_rows(df.sparkSession) and (copied := heavy_keys(df, place)):
         place = F.when(place.isin(copied), F.xxhash64(place, F.spark_partition_id())).otherwise(place)
     return df.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import exact_mean, finite, finite_columns, sample_deviation
 from factorloom.functions.sql import literal, quote
 from factorloom.operators.groups import Lookup, lookup_join
-from factorloom.runtime import keep_generated_code_compilable
 from factorloom.validation import require_numeric
 
 
@@ -106,7 +105,6 @@ def rewrite_columns(
     works on a stream. A group that ``statistics`` lacks sees nulls.
     """
     require_numeric(df, columns)
-    keep_generated_code_compilable(df.sparkSession)
     fields = _fields_of(template)
     if by:
         # Plain columns need half the generated code of array elements.

@@ -71,11 +71,14 @@ def table_moments(df: DataFrame, columns: Sequence[str]) -> Moments | None:
 def ridge_by_group(
     df: DataFrame, inputs: Sequence[str], target: str, by: Sequence[str], penalty: float
 ) -> DataFrame:
-    """One ridge regression per group, solved on the executors: ``factor``, ``n_rows``, ``coefficient``."""
+    """One ridge regression per group, solved on the executors: ``factor``, ``n_rows``, ``coefficient``.
+
+    ``varies`` is false for an input that is 0 throughout its group, whose coefficient of 0 is no estimate.
+    """
     products = summed_products(df, [*inputs, target], by)
-    schema = "position int, n_rows bigint, coefficient double"
+    schema = "position int, n_rows bigint, coefficient double, varies boolean"
     solved = _map_runs(products, by, partial(kernels.solve_ridge, penalty), schema)
-    return solved.select(*by, column_name(inputs), "n_rows", "coefficient")
+    return solved.select(*by, column_name(inputs), "n_rows", "coefficient", "varies")
 
 
 def pairwise_correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -27,11 +27,8 @@ def bin_features(df: DataFrame, numeric: Sequence[str], categorical: Sequence[st
     return numbered.withColumns({name: F.expr(f"coalesce({x}, '{MISSING_BIN}')") for name, x in names.items()})
 
 
-def weight_of_evidence(binned: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
-    """Per ``feature`` and ``bin``: good (outcome 0) and bad (1) counts, ``woe`` and ``information_value``.
-
-    A positive weight marks a bin that is safer than average. Both are null unless both outcomes occur.
-    """
+def outcome_counts(binned: DataFrame, features: Sequence[str], outcome: str) -> tuple[DataFrame, int, int]:
+    """``n_good`` (outcome 0) and ``n_bad`` (1) per ``feature`` and ``bin``, and both numbers over all rows."""
     counts = checkpoint(
         to_cells(binned, [outcome], features)
         .groupBy("position", F.col("value").alias("bin"))
@@ -39,7 +36,16 @@ def weight_of_evidence(binned: DataFrame, features: Sequence[str], outcome: str)
         .select(column_name(features, "feature"), "bin", "n_good", "n_bad")
     )
     sums = measure(counts, good=F.sum("n_good"), bad=F.sum("n_bad"))
-    goods, bads = (F.lit((sums[name] or 0) // len(features)) for name in ("good", "bad"))
+    return counts, *((sums[name] or 0) // len(features) for name in ("good", "bad"))
+
+
+def weight_of_evidence(binned: DataFrame, features: Sequence[str], outcome: str) -> DataFrame:
+    """Per ``feature`` and ``bin``: good (outcome 0) and bad (1) counts, ``woe`` and ``information_value``.
+
+    A positive weight marks a bin that is safer than average. Both are null unless both outcomes occur.
+    """
+    counts, *totals = outcome_counts(binned, features, outcome)
+    goods, bads = map(F.lit, totals)
     good, bad = F.col("n_good"), F.col("n_bad")
     woe = F.log(F.try_divide(good + _SMOOTHING, goods) / F.try_divide(bad + _SMOOTHING, bads))
     information = F.sum((F.try_divide(good, goods) - F.try_divide(bad, bads)) * F.col("woe"))

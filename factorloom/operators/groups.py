@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapType, StringType, StructType
 
-from factorloom.functions.sql import quote
+from factorloom.functions.sql import literal, quote
 from factorloom.runtime import checkpoint, max_broadcast_bytes, max_group_rows, measure, shuffle_partitions
 
 # A key outside the heaviest thousand holds at most a thousandth of the rows.
@@ -18,6 +18,7 @@ _MAX_SALTED_KEYS = 1000
 _PROBE_HITS = 100
 # Salts are hashed to partitions, so it takes several per partition to even out their collisions.
 _SALTS_PER_PARTITION = 8
+_MAX_LISTED_VALUES = 256
 
 
 class GroupSizes(NamedTuple):
@@ -56,6 +57,18 @@ def within_range_of(df: DataFrame, name: str) -> Column:
     return F.col(name).between(low, high)
 
 
+def among_values_of(df: DataFrame, name: str) -> Column:
+    """``within_range_of`` that names the values if they are few, so that the scan skips what lies between them too.
+
+    They are joined by OR because Parquet's page index treats an IN list as one range.
+    """
+    values = df.select(F.col(name).cast("string")).dropna().distinct().take(_MAX_LISTED_VALUES + 1)
+    if len(values) > _MAX_LISTED_VALUES:
+        return within_range_of(df, name)
+    kind = df.schema[name].dataType.simpleString()
+    return F.expr(" OR ".join(f"{quote(name)} = CAST({literal(value)} AS {kind})" for (value,) in values) or "false")
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A checkpointed table with what is known about it: its size in bytes and which columns hold nulls."""
@@ -94,11 +107,7 @@ def lookup_join(
     """
     if not isinstance(lookup, Lookup):
         lookup = Lookup.of(lookup)
-    aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(on)}
-    table = lookup.table.withColumnsRenamed(aliases)
-    # Null-safe equality doubles the width of the hash key, so it is used only where it can matter.
-    tests = (f"{quote(key)} {'<=>' if key in lookup.nullable else '='} {alias}" for key, alias in aliases.items())
-    matches = F.expr(" AND ".join(tests))
+    table, aliases, matches = _matching(lookup.table, on, lookup.nullable)
     if lookup.size <= max_broadcast_bytes(rows.sparkSession):
         joined = rows.join(F.broadcast(table), matches, how)
     else:
@@ -106,6 +115,12 @@ def lookup_join(
     return joined.drop(*aliases.values())
 
 
+def large_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """``lookup_join`` to a table with non-null keys that grows with the data, so it is neither stored nor measured."""
+    table, aliases, matches = _matching(lookup, on, frozenset())
+    return _salted_join(rows, table, aliases, matches, how).drop(*aliases.values())
+
+
 def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
     """Add aggregates of its group to every row, without sending a group to one task as a window would.
 
@@ -120,6 +135,16 @@ def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column
     )
 
 
+def _matching(
+    table: DataFrame, on: Sequence[str], nullable: frozenset[str]
+) -> tuple[DataFrame, dict[str, str], Column]:
+    """The table with its keys renamed, their new names, and the condition on which it joins."""
+    aliases = {key: f"_lookup_key_{index}" for index, key in enumerate(on)}
+    # Null-safe equality doubles the width of the hash key, so it is used only where it can matter.
+    tests = (f"{quote(key)} {'<=>' if key in nullable else '='} {alias}" for key, alias in aliases.items())
+    return table.withColumnsRenamed(aliases), aliases, F.expr(" AND ".join(tests))
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, aliases: dict[str, str], matches: Column, how: str
 ) -> DataFrame:

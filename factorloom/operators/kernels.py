@@ -68,9 +68,34 @@ def solve_ridge(penalty: float, batch: pa.RecordBatch) -> Columns:
         "position": np.arange(len(coefficients), dtype=np.int32),
         "n_rows": np.full(len(coefficients), count, dtype=np.int64),
         "coefficient": coefficients,
+        "varies": covariance.diagonal()[:-1] > 0,
     }
 
 
+def logistic_sums(
+    left_out: list[int], centres: np.ndarray, scales: np.ndarray, weights: np.ndarray, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """What Newton's method needs of rows of fold, outcome and features, for each fold left out and set of weights.
+
+    That is the loss of the rows left out, followed by the number, loss, gradient and Hessian of the others.
+    """
+    width = weights.shape[-1]
+    totals = np.zeros((*weights.shape[:2], 3 + width + width * width))
+    for batch in batches:
+        matrix = _as_matrix(batch)
+        folds, outcomes, features = matrix[:, 0], matrix[:, 1], matrix[:, 2:]
+        for fit, fold in enumerate(left_out):
+            inputs = np.c_[np.nan_to_num((features - centres[fit]) * scales[fit]), np.ones(len(folds))]
+            used = folds != fold
+            for total, log_odds in zip(totals[fit], weights[fit] @ inputs.T, strict=True):
+                normaliser = np.logaddexp(0, log_odds)
+                losses, chances = normaliser - outcomes * log_odds, np.exp(log_odds - normaliser)
+                gradient = (used * (chances - outcomes)) @ inputs
+                hessian = (inputs.T * (used * chances * (1 - chances))) @ inputs
+                total += np.r_[losses[~used].sum(), used.sum(), losses[used].sum(), gradient, hessian.ravel()]
+    yield pa.record_batch({"position": np.arange(totals.size), "total": totals.ravel()})
+
+
 def moments_of_columns(batch: pa.RecordBatch) -> Columns:
     """Pairwise moments of the batch's columns, labelled by position."""
     return _pair_moments(_as_matrix(batch), np.arange(batch.num_columns))
@@ -106,6 +131,15 @@ def rank_correlations(group: pa.Table) -> pa.Table:
     )
 
 
+def rank_exposures(columns: list[str], group: pa.Table) -> pa.Table:
+    """Replace the finite values of ``columns`` by their centred rank over their number, and the others by 0."""
+    for name, values in zip(columns, _as_matrix(group.select(columns)).T, strict=True):
+        usable, exposures = np.isfinite(values), np.zeros(len(values))
+        exposures[usable] = _centred_ranks(np.unique(values[usable], return_inverse=True)[1]) / usable.sum()
+        group = group.set_column(group.column_names.index(name), name, [exposures])
+    return group
+
+
 def _centred_ranks(levels: np.ndarray) -> np.ndarray:
     """The mean ranks of non-negative integers, less their average."""
     tied = np.bincount(levels)

@@ -11,15 +11,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.models.categories import category_inputs, fit_categories, with_categories
 from factorloom.models.classifiers import fit_logistic, fit_neural_network, has_both_outcomes, positive_probability
-from factorloom.models.preparation import (
-    Preparation,
-    filled,
-    fit_category_flags,
-    fit_robust_scaling,
-    fit_scaling,
-    missing_flags,
-)
+from factorloom.models.cross_validation import cross_validate_logistic
+from factorloom.models.preparation import Preparation, filled, fit_robust_scaling, fit_scaling, missing_flags
 from factorloom.models.scorecard import apply_scorecard, fit_scorecard
 from factorloom.models.trees import fit_boosted_trees, fit_decision_rules
 from factorloom.operators.classification import separation
@@ -27,8 +22,8 @@ from factorloom.operators.credit import bin_features, gains_table, population_st
 from factorloom.operators.spending import with_prior_spending
 from factorloom.operators.splits import YearSplit
 from factorloom.plans.defaults import TEST_START_YEAR
-from factorloom.runtime import output_folder
-from factorloom.sources.storage import publish_model, save_table, small_table
+from factorloom.runtime import checkpoint, output_folder
+from factorloom.sources.storage import publish_model, save_model, save_table, small_table
 from factorloom.sources.tables import read_table
 
 NUMERIC_FEATURES = ("amount", "annual_income", "debt_ratio", "utilization", "late_payments", "age", "bureau_score")
@@ -106,6 +101,28 @@ def default_logistic_fit(
     return small_table(spark, rows, "term string, coefficient double, objective double")
 
 
+def default_model_cross_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_start_year: int = TEST_START_YEAR,
+    penalties: Sequence[float] = (0.001, 0.01, 0.1),
+    folds: int = 5,
+) -> DataFrame:
+    """Choose the penalty of the logistic default model by cross-validation that keeps each user's loans together.
+
+    Gives every fold's log loss under every penalty. Stores the ``model`` refitted on all loans with the chosen one.
+    """
+    train = _training_loans(read_table(spark, data_dir, "loan_applications"), test_start_year)
+    found = cross_validate_logistic(train, NUMERIC_FEATURES, OUTCOME, "user_id", folds, penalties)
+    if found.model:
+        save_model(spark, found.model, output_folder(spark, output_dir), "model")
+    rows = [(*trial, found.losses[trial.penalty], trial.penalty == found.penalty) for trial in found.trials]
+    schema = "penalty double, fold int, n_loans bigint, log_loss double, cv_loss double, chosen boolean"
+    return small_table(spark, rows, schema)
+
+
 def default_decision_rules(
     spark: SparkSession, data_dir: str, *, test_start_year: int = TEST_START_YEAR, depth: int = 4
 ) -> DataFrame:
@@ -125,11 +142,14 @@ def boosted_trees_default_risk(
     *,
     output_dir: str | None = None,
     test_start_year: int = TEST_START_YEAR,
-    trees: int = 12,
+    trees: int = 20,
     depth: int = 3,
     learning_rate: float = 0.4,
 ) -> DataFrame:
-    """Predict the default probability of later applications with boosted trees. Stores the ``model``."""
+    """Predict the default probability of later applications with boosted trees.
+
+    Stores the ``model`` and the ``categories`` whose weights it takes as inputs.
+    """
     fit = partial(fit_boosted_trees, trees=trees, depth=depth, learning_rate=learning_rate)
     return _predict_defaults(spark, data_dir, output_dir, test_start_year, fit)
 
@@ -141,9 +161,15 @@ def neural_net_default_risk(
     output_dir: str | None = None,
     test_start_year: int = TEST_START_YEAR,
     hidden_layers: Sequence[int] = (8,),
+    iterations: Sequence[int] = (15, 30, 60),
 ) -> DataFrame:
-    """Predict the default probability of later applications with a neural network. Stores the ``model``."""
-    fit = partial(fit_neural_network, hidden_layers=hidden_layers)
+    """Predict the default probability of later applications with a neural network.
+
+    The last training year chooses among the numbers of ``iterations``. Stores the ``model`` and the ``categories``
+    whose weights it takes as inputs.
+    """
+    last_year = ~_is_history(test_start_year - 1)
+    fit = partial(fit_neural_network, hidden_layers=hidden_layers, iterations=iterations, held_out=last_year)
     return _predict_defaults(spark, data_dir, output_dir, test_start_year, fit)
 
 
@@ -155,14 +181,13 @@ def _predict_defaults(
     fit: Callable[[DataFrame, Preparation, str], PipelineModel],
 ) -> DataFrame:
     loans = read_table(spark, data_dir, "loan_applications")
-    train = _training_loans(loans, test_start_year)
-    preparation = (
-        fit_robust_scaling(train, NUMERIC_FEATURES)
-        + missing_flags(NUMERIC_FEATURES)
-        + fit_category_flags(train, TEXT_FEATURES)
-    )
-    model = publish_model(spark, fit(train, preparation, OUTCOME), output_folder(spark, output_dir), "model")
-    return model.transform(loans.where(~_is_history(test_start_year))).select(
+    train = checkpoint(_training_loans(loans, test_start_year).drop("loan_id", "user_id"))
+    folder = output_folder(spark, output_dir)
+    categories = save_table(fit_categories(train, TEXT_FEATURES, OUTCOME), folder, "categories")
+    numbers = fit_robust_scaling(train, NUMERIC_FEATURES) + missing_flags(NUMERIC_FEATURES)
+    model = fit(with_categories(train, categories, TEXT_FEATURES), numbers + category_inputs(TEXT_FEATURES), OUTCOME)
+    later = with_categories(loans.where(~_is_history(test_start_year)), categories, TEXT_FEATURES)
+    return publish_model(spark, model, folder, "model").transform(later).select(
         "loan_id", _split_label(test_start_year), OUTCOME, positive_probability().alias("p_default")
     )
 

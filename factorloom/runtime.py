@@ -1,20 +1,20 @@
 """What jobs need from the cluster: size limits, the shared folder and reliable checkpoints."""
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any, TypeVar
 
-from pyspark import StorageLevel, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 MAX_GROUP_ROWS = "spark.factorloom.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.factorloom.maxBroadcastBytes"
 SHARED_FOLDER = "spark.checkpoint.dir"
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
 _MAX_CONCURRENT_JOBS = 8
 
 Item = TypeVar("Item")
@@ -36,14 +36,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def keep_generated_code_compilable(spark: SparkSession) -> None:
-    """Have Spark split generated methods that are too long for the JVM's compiler, unless told otherwise.
-
-    Whole-stage code generation puts the expressions for all factors into one method. HotSpot only
-    interprets methods of over 8000 bytes, which makes such a projection about five times slower.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, "8000")
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those of ``settings`` that the session leaves open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -64,7 +67,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job writes: the requested folder, or else a new one inside the shared folder."""
-    return str(requested) if requested else f"{shared_folder(spark)}/factorloom-{uuid.uuid4().hex}"
+    if requested:
+        return str(requested)
+    folder = f"{shared_folder(spark)}/factorloom-{uuid.uuid4().hex}"
+    logging.getLogger(__name__).warning("No output folder was given; writing to %s", folder)
+    return folder
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -82,16 +89,6 @@ def measure(df: DataFrame, **aggregates: Column) -> dict[str, Any]:
     return df.agg(*(value.alias(name) for name, value in aggregates.items())).first().asDict()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors during an iterative fit. Lost blocks are recomputed from lineage."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -26,14 +26,25 @@ def spark():
     return session
 
 
+def scale_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=4)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return scale_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return scale_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return scale_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -137,3 +137,13 @@ def auc(outcomes, scores):
 
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def records_read(spark, action):
+    """How many records Spark's tasks read from files while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+    next_stage = context.dagScheduler().nextStageId
+    first = next_stage()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in range(first, next_stage()))

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from factorloom.plans.credit import jobs
-from factorloom.sources.storage import load_table
+from factorloom.sources.storage import load_model, load_table
+from factorloom.sources.tables import read_table
 from tests.helpers import add_file, auc, finite_only, load, standardised, to_pandas
 
 NUMERIC = list(jobs.NUMERIC_FEATURES)
@@ -37,17 +38,57 @@ def test_scorecard_scores_every_application(spark, data_dir, sample_dir, tmp_pat
     assert set((card.n_good + card.n_bad).groupby(card.feature).sum()) == {len(closed["train"])}
 
 
+def logistic_fit(train, penalty):
+    """The weights by Newton's method, and a function that gives their log loss on each of some loans."""
+
+    def inputs_of(loans):
+        return np.c_[standardised(loans[NUMERIC], train[NUMERIC]), np.ones(len(loans))]
+
+    inputs, outcome = inputs_of(train), train.defaulted.to_numpy()
+    stiffness, weights = np.diag([2 * penalty] * len(NUMERIC) + [0]), np.zeros(inputs.shape[1])
+    for _ in range(30):
+        p = 1 / (1 + np.exp(-inputs @ weights))
+        curvature = (inputs.T * p * (1 - p)) @ inputs / len(train) + stiffness
+        weights -= np.linalg.solve(curvature, inputs.T @ (p - outcome) / len(train) + stiffness @ weights)
+    return weights, lambda loans: np.logaddexp(0, (1 - 2 * loans.defaulted) * (inputs_of(loans) @ weights))
+
+
+def test_cross_validation_equals_separate_fits(spark, data_dir, tmp_path):
+    found = to_pandas(jobs.default_model_cross_validation(spark, data_dir, output_dir=tmp_path))
+    loans = training_loans(data_dir)
+    assert len(found) == 3 * (loans.user_id % 5).nunique()
+    for row in found.itertuples():
+        held_out = loans.user_id % 5 == row.fold
+        losses = logistic_fit(loans[~held_out], row.penalty)[1](loans[held_out])
+        assert (row.n_loans, row.log_loss) == pytest.approx((len(losses), losses.mean()), rel=1e-6)
+    means = (found.log_loss * found.n_loans).groupby(found.penalty).sum() / len(loans)
+    np.testing.assert_allclose(found.cv_loss, means[found.penalty])
+    np.testing.assert_array_equal(found.chosen, found.penalty == means.idxmin())
+
+    refitted = load_model(spark, tmp_path, "model").transform(read_table(spark, data_dir, "loan_applications"))
+    scored = loans[["loan_id"]].merge(to_pandas(refitted))
+    expected = np.exp(-logistic_fit(loans, means.idxmin())[1](loans))
+    np.testing.assert_allclose(np.abs(1 - scored.defaulted - scored.probability), expected, atol=1e-6)
+
+
+@pytest.mark.parametrize("job", [jobs.credit_scorecard, jobs.boosted_trees_default_risk, jobs.neural_net_default_risk])
+def test_each_of_many_small_categories_counts_and_unseen_ones_are_scored(spark, sample_dir, tmp_path, job):
+    loans = load(sample_dir, "loan_applications")
+    category = np.arange(len(loans)) % 200
+    loans = loans.assign(purpose=category.astype(str), defaulted=(category % 3 == 0).astype(int))
+    loans.loc[loans.applied_on >= "2022", "purpose"] = "unseen"
+    add_file(tmp_path, "loan_applications", loans)
+    scores = loans.merge(to_pandas(job(spark, tmp_path)))
+    test = scores.query("split == 'test'")
+    assert auc(test.defaulted, test.p_default) > 0.95
+    assert scores.query("purpose == 'unseen'").p_default.between(0, 1).all()
+
+
 def test_logistic_fit_equals_newtons_method(spark, data_dir):
     found = to_pandas(jobs.default_logistic_fit(spark, data_dir)).set_index("term").loc[[*NUMERIC, "intercept"]]
     train = training_loans(data_dir)
-    inputs, outcome = np.c_[standardised(train[NUMERIC]), np.ones(len(train))], train.defaulted.to_numpy()
-    penalty, weights = np.diag([0.01] * len(NUMERIC) + [0]), np.zeros(inputs.shape[1])
-    for _ in range(30):
-        p = 1 / (1 + np.exp(-inputs @ weights))
-        curvature = (inputs.T * p * (1 - p)) @ inputs / len(train) + penalty
-        weights -= np.linalg.solve(curvature, inputs.T @ (p - outcome) / len(train) + penalty @ weights)
-    log_odds = inputs @ weights
-    minimum = (np.logaddexp(0, log_odds) - outcome * log_odds).mean() + weights @ penalty @ weights / 2
+    weights, losses = logistic_fit(train, 0.005)
+    minimum = losses(train).mean() + 0.005 * weights[:-1] @ weights[:-1]
     np.testing.assert_allclose(found.coefficient, weights, atol=1e-3)
     np.testing.assert_allclose(found.objective, minimum, rtol=1e-9)
 
@@ -55,6 +96,7 @@ def test_logistic_fit_equals_newtons_method(spark, data_dir):
 def test_one_outcome_is_nothing_to_learn_from(spark, tiny_dir, tmp_path):
     add_file(tmp_path, "loan_applications", load(tiny_dir, "loan_applications").assign(defaulted=0))
     assert jobs.default_logistic_fit(spark, tmp_path).isEmpty()
+    assert jobs.default_model_cross_validation(spark, tmp_path).isEmpty()
     (root,) = jobs.default_decision_rules(spark, tmp_path).collect()
     assert (root.conditions, root.n_defaults) == ("", 0)
     with pytest.raises(ValueError, match="both repaid and defaulted"):

@@ -15,11 +15,11 @@ def session(master, configured_folder):
     return spark
 
 
-def test_outputs_default_to_new_folders_in_the_configured_one():
+def test_outputs_default_to_new_folders_in_the_configured_one(caplog):
     spark = session("yarn", "hdfs:///shared/")
     folders = {output_folder(spark, None) for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith("hdfs:///shared/factorloom-") for folder in folders)
+    assert all(folder.startswith("hdfs:///shared/factorloom-") and folder in caplog.text for folder in folders)
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
