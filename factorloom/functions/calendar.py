@@ -48,3 +48,8 @@ def stamp(moment: Column | None = None) -> Column:
     """
     wall_clock = F.localtimestamp() if moment is None else moment.cast("timestamp_ntz")
     return F.substring_index(wall_clock.cast("string"), ".", 1)
+
+
+def week_number(moment: Column | str) -> Column:
+    """Consecutive integers for consecutive weeks from Monday to Sunday. Day 0 of Spark's calendar is a Thursday."""
+    return F.floor((F.unix_date(F.to_date(moment)) + 3) / 7)

@@ -14,3 +14,8 @@ def terms_sql(name: str) -> str:
 def terms(name: str) -> Column:
     """The runs of Unicode letters and numbers in the lower-cased text, in order. Null text has none."""
     return F.expr(terms_sql(name))
+
+
+def words_sql(name: str) -> str:
+    """SQL for those ``terms`` that hold a letter."""
+    return rf"filter({terms_sql(name)}, term -> term RLIKE r'\p{{L}}')"

@@ -6,10 +6,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.models import text_features
 from factorloom.models.naive_bayes import NaiveBayes
-from factorloom.models.text_classifiers import classify_with_each, fit_text_classifiers
+from factorloom.models.text_classifiers import TERM_BUCKETS, TOLERANCE, classify_with_each, fit_text_classifiers
+from factorloom.models.topics import WORD_BUCKETS, fit_topics, topic_words, with_topic_mix
+from factorloom.models.word_vectors import fit_word_vectors, sentence_vectors
 from factorloom.operators.classification import classifier_scores, confusion_counts, flat_confusion
+from factorloom.operators.events import event_study, weekly_returns, weekly_tones
 from factorloom.operators.run_logs import TEST, TRAINING, format_score_line
 from factorloom.operators.splits import YearSplit
 from factorloom.operators.text import SENTIMENTS, on_all_cores, tfidf, with_news_tone
@@ -21,7 +23,13 @@ from factorloom.sources.tables import read_table
 
 
 def sentiment_model_comparison(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, test_start_year: int = TEST_START_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_start_year: int = TEST_START_YEAR,
+    buckets: int = TERM_BUCKETS,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """Train naive Bayes, logistic and linear SVM sentiment models, and score each in and out of sample.
 
@@ -35,7 +43,7 @@ def sentiment_model_comparison(
         .where(F.col("label").isin(*SENTIMENTS) & split.contains("published_at"))
         .withColumn("split", F.when(is_training, TRAINING).otherwise(TEST))
     )
-    fitted = fit_text_classifiers(labelled.where(is_training), "sentence", "label")
+    fitted = fit_text_classifiers(labelled.where(is_training), "sentence", "label", buckets=buckets, tolerance=tolerance)
     folder = output_folder(spark, output_dir)
 
     def publish(name: str) -> tuple[str, PipelineModel]:
@@ -81,19 +89,32 @@ def news_sentiment_factor(spark: SparkSession, data_dir: str, *, months: int = 1
     return toned.select("row_id", "n_sentences", "tone")
 
 
+def news_event_study(spark: SparkSession, data_dir: str, *, weeks: int = 4) -> DataFrame:
+    """Show how stocks move against the market in the weeks around positive, neutral and negative news."""
+    events = weekly_tones(read_table(spark, data_dir, "news_sentences"))
+    return event_study(events, weekly_returns(read_table(spark, data_dir, "price_quotes")), "tone", weeks)
+
+
 def news_topic_model(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, topics: int = 8, passes: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    topics: int = 8,
+    passes: int = 10,
+    buckets: int = WORD_BUCKETS,
 ) -> DataFrame:
     """Find recurring topics in the news and give every sentence its mix of them.
 
     Stores the ``model`` and each topic's leading words as ``topics``.
     """
     news = _sentences(spark, data_dir)
-    model = text_features.fit_topics(news, "sentence", topics, passes)
+    n_texts = news.count()
+    model = fit_topics(news, "sentence", n_texts, topics, passes, buckets)
     folder = output_folder(spark, output_dir)
     save_model(spark, model, folder, "model")
-    save_table(text_features.topic_words(spark, model), folder, "topics")
-    return text_features.with_topic_mix(model, news).drop("sentence")
+    save_table(topic_words(model, news), folder, "topics")
+    return with_topic_mix(model, on_all_cores(news, n_texts)).drop("sentence")
 
 
 def news_word_vectors(
@@ -101,16 +122,14 @@ def news_word_vectors(
 ) -> DataFrame:
     """Learn word vectors from the news and average them into one feature vector per sentence.
 
-    Stores the ``model`` and the table ``word_vectors``.
+    Stores the table ``word_vectors``, which has every word of the news.
     """
     news = _sentences(spark, data_dir)
-    model = text_features.fit_word_vectors(news, "sentence", dimensions, passes)
-    folder = output_folder(spark, output_dir)
-    save_model(spark, model, folder, "model")
-    save_table(text_features.word_vectors(model), folder, "word_vectors")
-    return text_features.with_sentence_vector(model, news).drop("sentence")
+    news = on_all_cores(news, news.count())
+    vectors = fit_word_vectors(news, "sentence", dimensions, passes)
+    stored = save_table(vectors, output_folder(spark, output_dir), "word_vectors")
+    return sentence_vectors(news, "sentence_id", "sentence", stored, dimensions)
 
 
 def _sentences(spark: SparkSession, data_dir: str) -> DataFrame:
-    news = read_table(spark, data_dir, "news_sentences").select("sentence_id", "sentence")
-    return on_all_cores(news, news.count())
+    return read_table(spark, data_dir, "news_sentences").select("sentence_id", "sentence")

@@ -7,7 +7,7 @@ continuously instead, build the same ``LiveTable`` and call ``follow``.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.models.text_classifiers import classify, fit_text_classifiers
+from factorloom.models.text_classifiers import TERM_BUCKETS, classify, fit_text_classifiers
 from factorloom.operators.outliers import DEFAULT_RULE, clip
 from factorloom.operators.splits import YearSplit
 from factorloom.operators.text import SENTIMENTS
@@ -94,6 +94,7 @@ def stream_sentiment_labels(
     batch_bytes: int = DEFAULT_BATCH_BYTES,
     test_start_year: int = TEST_START_YEAR,
     kind: str = "naive_bayes",
+    buckets: int = TERM_BUCKETS,
 ) -> DataFrame:
     """Label arriving news with a sentiment model learned from labelled history.
 
@@ -103,7 +104,7 @@ def stream_sentiment_labels(
     if not files.exists(spark, files.child(folder, _FITTED)):
         history = YearSplit(test_start_year, valid_years=None).contains("published_at", "train")
         train = read_table(spark, data_dir, "news_sentences").where(history & F.col("label").isin(*SENTIMENTS))
-        save_model(spark, fit_text_classifiers(train, "sentence", "label", [kind])[kind], folder, "model")
+        save_model(spark, fit_text_classifiers(train, "sentence", "label", [kind], buckets)[kind], folder, "model")
         files.create_marker(spark, files.child(folder, _FITTED))
     news = stream_table(spark, data_dir, "news_sentences", batch_bytes)
     # Scoring a sentence costs far more than moving it, and a batch is often a single file.

@@ -6,11 +6,14 @@ from datetime import datetime
 import numpy as np
 import pytest
 
-from factorloom.models import text_features
 from factorloom.models.text_classifiers import classify, fit_text_classifiers
+from factorloom.models.topics import with_topic_mix
+from factorloom.models.training import MAX_ITERATIONS
+from factorloom.models.word_vectors import fit_word_vectors, sentence_vectors
 from factorloom.operators.run_logs import compare_runs, score_lines
 from factorloom.plans.news import jobs
 from factorloom.sources.storage import load_model, load_table
+from factorloom.sources.tables import read_table
 from factorloom.sources.text_logs import read_log_lines
 from tests.helpers import add_file, column_of, frame, load, to_pandas
 
@@ -96,13 +99,39 @@ def test_sentence_vectors_average_word_vectors_and_separate_themes(spark, themed
     nearest = ((vectors[:300, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
     np.testing.assert_array_equal(nearest, [0, 1] * 150)
 
-    later = frame(spark, [("BANK",)], "sentence string")
-    (row,) = text_features.with_sentence_vector(load_model(spark, tmp_path, "model"), later).collect()
+    later = frame(spark, [(1, "BANK unseen")], "id int, text string")
+    (row,) = sentence_vectors(later, "id", "text", load_table(spark, tmp_path, "word_vectors"), 32).collect()
     np.testing.assert_allclose(row.sentence_vector, words["bank"])
 
 
-def test_word_vector_vocabulary_stays_within_its_bound(spark, monkeypatch):
-    monkeypatch.setattr(text_features, "VECTOR_VOCABULARY_SIZE", 2)
-    texts = frame(spark, [("a a a a b b b c c d d",)], "text string")
-    words = text_features.word_vectors(text_features.fit_word_vectors(texts, "text"))
-    assert column_of(words, "word", "word") == ["a", "b"]
+def test_a_word_seen_once_gets_a_vector_near_those_of_its_theme(spark, themed_dir, either_plan):
+    add_file(themed_dir, "news_sentences", [{"sentence": "wheat farm silo grain harvest"}, {"sentence": "alone"}])
+    found = fit_word_vectors(read_table(spark, themed_dir, "news_sentences"), "sentence", dimensions=4)
+    vectors = to_pandas(found).set_index("word").vector
+    assert set(vectors.index) == {*THEMES[0], *THEMES[1], "silo", "alone"}
+    np.testing.assert_allclose(np.linalg.norm(np.stack(vectors), axis=1), 1)
+    banking, farming = (np.stack(vectors[theme]) @ vectors["silo"] for theme in THEMES)
+    assert farming.mean() > banking.mean() + 0.2
+
+
+def test_a_word_seen_once_joins_the_topic_of_its_sentence(spark, themed_dir, tmp_path):
+    add_file(themed_dir, "news_sentences", [{"sentence_id": 999, "sentence": "wheat farm silo grain harvest"}])
+    jobs.news_topic_model(spark, themed_dir, output_dir=tmp_path, topics=2)
+    later = frame(spark, list(enumerate(["silo", "wheat", "bank"])), "id int, sentence string")
+    silo, wheat, bank = column_of(with_topic_mix(load_model(spark, tmp_path, "model"), later), "topic_mix", "id")
+    assert np.argmax(silo) == np.argmax(wheat) != np.argmax(bank) and max(silo) > 0.8
+    assert "silo" in column_of(load_table(spark, tmp_path, "topics"), "word", "word")
+
+
+def test_words_seen_once_decide_the_class(spark):
+    rows = frame(spark, [(f"the word{number}", number % 3) for number in range(30)], "text string, label int")
+    for model in fit_text_classifiers(rows, "text", "label").values():
+        assert classify(model, rows).where("prediction != label").isEmpty()
+
+
+def test_the_convex_text_fits_end_by_their_tolerance(spark, sample_dir):
+    train = read_table(spark, sample_dir, "news_sentences").where("label IN (0, 1, 2)")
+    models = fit_text_classifiers(train, "sentence", "label", ["logistic", "linear_svm"])
+    summaries = [models["logistic"].stages[-1].summary, *(svm.summary() for svm in models["linear_svm"].stages[2:])]
+    assert len(summaries) == 4
+    assert all(summary.totalIterations < MAX_ITERATIONS for summary in summaries)
