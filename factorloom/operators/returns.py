@@ -66,16 +66,21 @@ def performance_indicators(
 def relative_indicators(
     df: DataFrame, by: Sequence[str], returns: str, benchmark: str, periods_per_year: float = MONTHS_PER_YEAR
 ) -> DataFrame:
-    """Beta, and annualised excess return, alpha, tracking error and information ratio against a benchmark."""
+    """Beta, and annualised excess return, alpha, tracking error and information ratio against a benchmark.
+
+    They cover the ``n_periods`` that have both returns. ``n_unmatched`` counts those that lack the benchmark's.
+    """
     scale = _annual_scale(periods_per_year)
     excess, tracking_error = F.avg("_excess") * periods_per_year, sample_deviation("_excess") * scale
     beta = F.when(varies(benchmark), F.regr_slope(returns, benchmark))
     return (
-        df.where(all_finite(returns, benchmark))
+        df.where(all_finite(returns))
+        .withColumns({name: F.when(all_finite(benchmark), F.col(name)) for name in (returns, benchmark)})
         .withColumn("_excess", F.col(returns) - F.col(benchmark))
         .groupBy(*by)
         .agg(
-            F.count("*").alias("n_periods"),
+            F.count(benchmark).alias("n_periods"),
+            F.count_if(F.isnull(benchmark)).alias("n_unmatched"),
             excess.alias("excess_return"),
             beta.alias("beta"),
             ((F.avg(returns) - beta * F.avg(benchmark)) * periods_per_year).alias("alpha"),
@@ -85,17 +90,24 @@ def relative_indicators(
     )
 
 
-def current_drawdown(df: DataFrame, by: Sequence[str], date: str, returns: str) -> DataFrame:
-    """Where each series stands after its last period, and the deepest drawdown on the way there."""
+def continued_drawdown(df: DataFrame, by: Sequence[str], date: str, returns: str, before: str) -> DataFrame:
+    """Where each series stands after its last period, and the deepest drawdown on the way there.
+
+    The struct column ``before`` holds this result for all earlier periods of the series, or null if it has none.
+    """
+    so_far = Window.partitionBy(*by).orderBy(date).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier, one, r = F.col(before), F.lit(1.0), finite(returns)
     return (
-        with_wealth(df, by, date, returns)
+        df.withColumn("wealth", F.coalesce(earlier.wealth, one) * F.coalesce(F.product(1 + r).over(so_far), one))
+        .withColumn("peak", F.greatest(one, earlier.peak, F.max("wealth").over(so_far)))
+        .withColumn("drawdown", F.col("wealth") / F.col("peak") - 1)
         .groupBy(*by)
         .agg(
-            F.count(returns).alias("n_periods"),
-            F.max(F.when(F.col(returns).isNotNull(), F.col(date))).alias("last_period"),
-            F.max_by("wealth", date).alias("wealth"),
-            F.max_by("drawdown", date).alias("drawdown"),
-            F.min("drawdown").alias("max_drawdown"),
+            (F.count(r) + F.coalesce(F.max(earlier.n_periods), F.lit(0))).alias("n_periods"),
+            F.max(F.when(r.isNotNull(), F.col(date)).otherwise(earlier.last_period)).alias("last_period"),
+            *(F.max_by(name, date).alias(name) for name in ("wealth", "drawdown", "peak")),
+            F.min(F.least("drawdown", earlier.max_drawdown)).alias("max_drawdown"),
+            F.max(date).alias("last_seen"),
         )
     )
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorloom.operators.groups import Lookup, lookup_join, within_range_of
+from factorloom.operators.groups import Lookup, among_values_of, lookup_join
 from factorloom.operators.latest import latest_per_key
 from factorloom.sources import files
 from factorloom.sources.storage import small_table
@@ -22,6 +22,7 @@ from factorloom.sources.storage import small_table
 _MARKERS = "_committed"
 _DEFINITION = "_definition.json"
 _CHANGE = "_change"
+_SMALL_PAGES = {"parquet.page.row.count.limit": 512}
 
 
 @dataclass(frozen=True)
@@ -68,10 +69,10 @@ class KeyedTable:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match a row of ``wanted``, which has the first key column and any others.
 
-        Files are sorted by the first key, so its range lets the scan skip what is not wanted.
+        Files are sorted by the first key and have small pages, so the scan skips what lies around its wanted values.
         """
         keys, parts = Lookup.of(wanted.distinct()), _live_parts(self.spark, self.path)
-        in_range = self._scan(parts).where(within_range_of(keys.table, self.keys[0]))
+        in_range = self._scan(parts).where(among_values_of(keys.table, self.keys[0]))
         return self._newest(lookup_join(in_range, keys, wanted.columns, "inner"), len(parts)).drop(_CHANGE)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ class KeyedTable:
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
         part = _Part(first, last, f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}")
         folder = files.child(self.path, part.name)
-        rows.sortWithinPartitions(self.keys[0]).write.parquet(folder)
+        rows.sortWithinPartitions(self.keys[0]).write.options(**_SMALL_PAGES).parquet(folder)
         files.write_text(self.spark, files.child(folder, _DEFINITION), self._definition())
         files.create_marker(self.spark, files.child(files.child(self.path, _MARKERS), part.name))
         return part
@@ -138,7 +139,8 @@ class KeyedTable:
         start = len(parts) - 2
         while start > 0 and sizes[start - 1] <= sum(sizes[start:]):
             start -= 1
-        self._write(self._resolve(parts[start:]), parts[start].first, parts[-1].last)
+        merged = self._resolve(parts[start:]).repartitionByRange(*self.keys)
+        self._write(merged, parts[start].first, parts[-1].last)
 
 
 def _live_parts(spark: SparkSession, path: str) -> list[_Part]:

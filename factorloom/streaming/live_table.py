@@ -7,19 +7,30 @@ where it stopped. Spark may hand over the last batch a second time; every sink h
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from factorloom.runtime import session_defaults
 from factorloom.sources import files
 from factorloom.sources.keyed_table import KeyedTable
 
 Step = Callable[[DataFrame], DataFrame]
 
+# Rows are accepted however late, so state is never evicted and must not live on the heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
     """A streaming query that has not been started, and a way to ``read`` the table that it maintains."""
 
+    spark: SparkSession
     folder: str
     writer: DataStreamWriter
     read: Callable[[], DataFrame]
@@ -35,14 +46,16 @@ class LiveTable:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         progress = files.child(self.folder, "progress")
-        return self.writer.trigger(**trigger).option("checkpointLocation", progress).start()
+        # A query copies the session's settings as it starts.
+        with session_defaults(self.spark, _STATE_ON_DISK):
+            return self.writer.trigger(**trigger).option("checkpointLocation", progress).start()
 
 
 def appending(rows: DataFrame, folder: str, name: str) -> LiveTable:
     """Append every row exactly once to the Parquet folder ``name``."""
     spark, path = rows.sparkSession, files.child(folder, name)
     writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveTable(folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+    return LiveTable(spark, folder, writer, lambda: spark.read.schema(rows.schema).parquet(path))
 
 
 def upserting(rows: DataFrame, folder: str, table: KeyedTable, reduce: Step | None = None) -> LiveTable:
@@ -55,7 +68,7 @@ def upserting(rows: DataFrame, folder: str, table: KeyedTable, reduce: Step | No
         table.upsert(reduce(batch) if reduce else batch)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(merge)
-    return LiveTable(folder, writer, table.read)
+    return LiveTable(rows.sparkSession, folder, writer, table.read)
 
 
 def resummarising(
@@ -63,13 +76,12 @@ def resummarising(
 ) -> LiveTable:
     """Keep a summary current when later rows can replace earlier ones, which a running total cannot undo.
 
-    Each batch is reduced to one row per key and upserted into ``facts``. Only the groups that it touches
-    are then summarised again. ``summarise`` must give a row for every group, even one left without
-    usable facts, so that the group's earlier row is replaced.
+    Each batch is reduced to one row per key and upserted into ``facts``. ``summarise`` gets those rows and
+    gives the new summary of every group that they touch, even of one left without usable facts, so that
+    the group's earlier row is replaced.
     """
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        touched = facts.upsert(reduce(batch)).select(*summary.keys)
-        summary.upsert(summarise(facts.read_matching(touched)))
+        summary.upsert(summarise(facts.upsert(reduce(batch))))
 
-    return LiveTable(folder, rows.writeStream.foreachBatch(merge), summary.read)
+    return LiveTable(rows.sparkSession, folder, rows.writeStream.foreachBatch(merge), summary.read)

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorloom.operators.forecasts import CROSS_SECTION, latest_forecasts
+from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.operators.latest import latest_per_key
 from factorloom.operators.metrics import evaluate
 from factorloom.operators.prices import MONTH_KEY, QUOTE_ORDER, month_end_prices
-from factorloom.operators.returns import current_drawdown
+from factorloom.operators.returns import continued_drawdown
 from factorloom.operators.run_logs import score_lines
 from factorloom.operators.spending import user_activity
 from factorloom.sources import files
@@ -23,7 +24,10 @@ from factorloom.streaming.live_table import LiveTable, resummarising, upserting
 
 
 def live_forecast_scores(forecasts: DataFrame, folder: str) -> LiveTable:
-    """The three metrics per model and date, in which a correction replaces the earlier forecast."""
+    """The three metrics per model and date, in which a correction replaces the earlier forecast.
+
+    A batch reads back only the stored forecasts of the dates that it touches.
+    """
     spark = forecasts.sparkSession
     current = KeyedTable(
         spark,
@@ -39,13 +43,21 @@ def live_forecast_scores(forecasts: DataFrame, folder: str) -> LiveTable:
         keys=["trade_date", "model_id"],
     )
     reduce = partial(latest_forecasts, values=["y_true", "y_pred"])
-    score = partial(evaluate, metric="all", by=CROSS_SECTION, missing="drop")
+
+    def score(arrived: DataFrame) -> DataFrame:
+        touched = current.read_matching(arrived.select(*scores.keys))
+        return evaluate(touched, metric="all", by=CROSS_SECTION, missing="drop")
+
     live = resummarising(forecasts, folder, current, reduce, scores, score)
     return replace(live, read=lambda: scores.read().where("n_rows > 0"))
 
 
 def live_drawdowns(returns: DataFrame, folder: str) -> LiveTable:
-    """Every strategy's wealth and drawdown. A restated old period revises everything after it."""
+    """Every strategy's wealth and drawdown.
+
+    New periods extend the stored wealth and peak. A late or restated one revises everything after it, so
+    only then is the history of that strategy read back.
+    """
     spark = returns.sparkSession
     current = KeyedTable(
         spark,
@@ -58,13 +70,24 @@ def live_drawdowns(returns: DataFrame, folder: str) -> LiveTable:
         spark,
         files.child(folder, "strategies"),
         "strategy_id bigint, n_periods bigint, last_period date, wealth double, drawdown double, "
-        "max_drawdown double",
+        "max_drawdown double, peak double, last_seen date",
         keys=["strategy_id"],
     )
     reduce = partial(latest_per_key, keys=current.keys, version=current.version)
-    compound = partial(current_drawdown, by=strategies.keys, date="period_end", returns="ret")
+
+    def compound(arrived: DataFrame) -> DataFrame:
+        starts = arrived.groupBy("strategy_id").agg(F.min("period_end").alias("start"))
+        stored = strategies.read_matching(starts.select("strategy_id")).selectExpr("strategy_id", "struct(*) AS before")
+        is_revised = F.expr("coalesce(start <= before.last_seen, false)")
+        states = Lookup.of(starts.join(stored, "strategy_id", "left"), any_revised=F.bool_or(is_revised))
+        periods = lookup_join(arrived, states.where(~is_revised), strategies.keys, "inner")
+        if states.measured["any_revised"]:
+            histories = current.read_matching(states.table.where(is_revised).select("strategy_id"))
+            periods = periods.unionByName(histories, allowMissingColumns=True)
+        return continued_drawdown(periods, strategies.keys, "period_end", "ret", "before")
+
     live = resummarising(returns, folder, current, reduce, strategies, compound)
-    return replace(live, read=lambda: strategies.read().where("n_periods > 0"))
+    return replace(live, read=lambda: strategies.read().where("n_periods > 0").drop("peak", "last_seen"))
 
 
 def live_month_end_prices(quotes: DataFrame, folder: str) -> LiveTable:

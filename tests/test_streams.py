@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +15,7 @@ from factorloom.sources.keyed_table import KeyedTable
 from factorloom.sources.storage import load_model
 from factorloom.sources.tables import read_table, stream_table
 from factorloom.streaming.summaries import live_month_end_prices
-from tests.helpers import add_file, assert_same_table, load, run_sql, to_pandas
+from tests.helpers import add_file, assert_same_table, load, records_read, run_sql, to_pandas
 
 each_summary = pytest.mark.parametrize(
     ("job", "table"),
@@ -73,6 +74,30 @@ def test_corrections_can_empty_a_group(spark, awkward_dir, tmp_path, job, table,
     assert job(spark, tmp_path, output_dir=tmp_path / "out").isEmpty()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "version", "date", "value"),
+    [
+        (jobs.stream_forecast_scores, "forecasts", "forecast_id", "trade_date", "y_pred"),
+        (jobs.stream_strategy_drawdown, "strategy_returns", "entry_id", "period_end", "ret"),
+    ],
+)
+def test_a_small_batch_reads_little_of_what_is_stored(spark, large_dir, tmp_path, job, table, version, date, value):
+    history, output = load(large_dir, table).dropna(), tmp_path / "out"
+    add_file(tmp_path, table, history)
+    job(spark, tmp_path, output_dir=output)
+    new = history.sample(20, random_state=0).assign(**{date: pd.Timestamp("2023-01-31")})
+    batch = pd.concat([new, history.sort_values(date).iloc[[0, len(history) // 2]]])
+    add_file(tmp_path, table, batch.assign(**{version: batch[version] + 10**9, value: 0.5}))
+    assert len(batch) < records_read(spark, lambda: job(spark, tmp_path, output_dir=output)) < len(history) / 10
+    assert_current(job(spark, tmp_path, output_dir=output), job, tmp_path)
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tiny_dir, tmp_path):
+    jobs.stream_user_activity(spark, tiny_dir, output_dir=tmp_path)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "progress" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_clipping_keeps_its_bounds_across_restarts(spark, awkward_dir, tmp_path):
     job, panel = jobs.stream_clip_with_saved_bounds, load(awkward_dir, "factor_panel")
     add_file(tmp_path, "factor_panel", panel)
