@@ -4,20 +4,31 @@ Spark reduces the training rows to their means and covariances in one pass. Any
 targets is then solved from that small matrix, where an estimator would scan the rows again for each.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import all_finite, finite
 from factorloom.functions.sql import finite_sql, quote
-from factorloom.models.preparation import LinearForm, Preparation, fit_robust_scaling
+from factorloom.models.preparation import (
+    ROBUST_PROBABILITIES,
+    LinearForm,
+    Preparation,
+    fit_robust_scaling,
+    robust_scaling,
+    robust_sql,
+)
+from factorloom.operators.columnwise import rewrite_columns
 from factorloom.operators.covariance import Moments, summed_products, table_moments
 from factorloom.operators.kernels import ridge_coefficients
-from factorloom.operators.metrics import evaluate
+from factorloom.operators.quantiles import rolling_quantiles
+from factorloom.operators.splits import YearSplit, assign_folds
+from factorloom.runtime import checkpoint
 
 FORECAST = "y_pred"
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -94,24 +105,63 @@ def tune_forecaster(
 
     Without validation rows the middle penalty is kept. Without training rows the result is ``None``.
     """
-    train = train.where(all_finite(target))
+    train, valid = train.where(all_finite(target)), valid.where(all_finite(target) & F.col(date).isNotNull())
     preparation = fit_robust_scaling(train, factors)
-    moments = regression_moments(train, preparation, target)
-    if moments is None:
+    rows = valid.withColumn("_day", F.col(date)).unionByName(train, allowMissingColumns=True)
+    groups = summed_products(preparation.apply(rows), [*preparation.columns, target], ["_day"]).collect()
+    return _best_of(preparation, groups, penalties)
+
+
+def tune_rolling_forecasters(
+    panel: DataFrame,
+    fold: YearSplit,
+    test_years: Sequence[int],
+    factors: Sequence[str],
+    target: str,
+    date: str,
+    penalties: Sequence[float] = PENALTIES,
+) -> dict[int, TunedForecaster | None]:
+    """``tune_forecaster`` for a ``fold`` of limited training years, moved to each of the ``test_years``.
+
+    All folds share the passes for their quantiles, and one more for their training and validation moments.
+    """
+    folds = [replace(fold, test_start_year=year) for year in sorted(test_years)]
+    (earliest, train_end), years = folds[0].years("train"), range(min(test_years), max(test_years) + 1)
+    in_reach = F.expr(f"{quote(date)} >= DATE '{earliest:04d}-01-01' AND {quote(date)} < DATE '{years[-1]:04d}-01-01'")
+    rows = panel.where(in_reach & all_finite(target)).select(*map(quote, [date, target, *factors]))
+    entering = rows.withColumn("test_year", F.year(date) + years[0] - train_end + 1)
+    quantiles = rolling_quantiles(entering, factors, ROBUST_PROBABILITIES, "test_year", years, train_end - earliest)
+    quantiles = checkpoint(quantiles)
+
+    used = assign_folds(rows, date, folds).where("split != 'test'")
+    used = used.withColumn("_day", F.when(F.col("split") == "valid", F.col(date)))
+    scaled = robust_sql("{x}", *(f"{{quantiles}}[{index}]" for index in range(len(ROBUST_PROBABILITIES))))
+    inputs = rewrite_columns(used, quantiles, factors, scaled, ["test_year"])
+    found, groups = defaultdict(dict), defaultdict(list)
+    for row in quantiles.collect():
+        found[row.test_year][row.factor] = row.quantiles
+    for row in summed_products(inputs, [*factors, target], ["test_year", "_day"]).collect():
+        groups[row.test_year].append(row)
+    scalings = {year: robust_scaling({name: found[year][name] for name in factors}) for year in test_years}
+    return {year: _best_of(scalings[year], groups[year], penalties) for year in test_years}
+
+
+def _best_of(preparation: Preparation, groups: Sequence[Row], penalties: Sequence[float]) -> TunedForecaster | None:
+    """Fit and validate from the products of each validation ``_day`` and, without a day, of the training rows.
+
+    A date's msfe is the variance of its errors, which its covariances give for any weights.
+    """
+    days = {group["_day"]: Moments.from_products(group.products) for group in groups}
+    if (training := days.pop(None, None)) is None:
         return None
-    candidates = [ridge(moments, penalty) for penalty in penalties]
-    forecasts = ", ".join(map(preparation.linear_sql, candidates))
-    trials = preparation.apply(valid).selectExpr(
-        quote(date), quote(target), f"posexplode(array({forecasts})) AS (candidate, {FORECAST})"
-    )
-    scores = evaluate(trials, target, FORECAST, date=date, by=["candidate"], missing="drop")
-    errors = {row.candidate: row.msfe for row in scores.collect() if row.msfe is not None}
-    best = min(sorted(errors), key=errors.get, default=len(penalties) // 2)
-    return TunedForecaster(
-        preparation.linear_model({FORECAST: candidates[best]}),
-        penalties[best],
-        {penalty: errors.get(position) for position, penalty in enumerate(penalties)},
-    )
+    candidates = {penalty: ridge(training, penalty) for penalty in penalties}
+    errors, best = dict.fromkeys(penalties), penalties[len(penalties) // 2]
+    if days:
+        covariance = np.mean([days[day].covariance for day in sorted(days)], axis=0)
+        contrasts = {penalty: np.append(form.weights, -1) for penalty, form in candidates.items()}
+        errors = {penalty: float(contrast @ covariance @ contrast) for penalty, contrast in contrasts.items()}
+        best = min(errors, key=errors.get)
+    return TunedForecaster(preparation.linear_model({FORECAST: candidates[best]}), best, errors)
 
 
 def _through_the_means(moments: Moments, weights: np.ndarray) -> LinearForm:

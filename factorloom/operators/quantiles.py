@@ -23,8 +23,8 @@ from factorloom.operators.columnwise import (
     summarise_columns,
     with_blank_row,
 )
-from factorloom.operators.groups import group_sizes
-from factorloom.operators.selection import VALUE_AT, locate_ranks
+from factorloom.operators.groups import GroupSizes, group_sizes
+from factorloom.operators.selection import VALUE_AT, Steps, locate_ranks
 from factorloom.runtime import checkpoint, max_group_rows
 from factorloom.validation import require_numeric
 
@@ -74,16 +74,18 @@ def exact_quantiles(
     by: Sequence[str] = (),
     *,
     interpolate: bool = True,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """One row per group and ``factor``, with ``n_values`` and an array of ``quantiles``.
 
     Quantile p interpolates linearly at position p*(n-1), counted from 0. Without ``interpolate`` it is
-    the value at position ceil(p*n), counted from 1. A column without finite values gives nulls.
+    the value at position ceil(p*n), counted from 1. A column without finite values gives nulls. A caller
+    that has counted the groups can pass their ``sizes``.
     """
     require_numeric(df, columns)
     _require_probabilities(probabilities)
     wanted = [_Quantile.at(probability, interpolate) for probability in probabilities]
-    sorted_values = _sort_small_groups(df, columns, by)
+    sorted_values = _sort_small_groups(df, columns, by, sizes or group_sizes(df, by))
     if sorted_values is None:
         return _select(finite_cells(df, by, columns), columns, wanted, by)
     return sorted_values.select(*by, "factor", "n_values", _read_all(wanted, _IN_SORTED_VALUES))
@@ -93,12 +95,23 @@ def expanding_quantiles(
     df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], step: str, steps: range
 ) -> DataFrame:
     """``exact_quantiles`` for each of the consecutive ``steps``, over the rows whose ``step`` is no larger."""
+    require_numeric(df, [step])
+    entering = df.withColumn(step, F.when(F.col(step) < steps[0], steps[0]).otherwise(F.col(step)))
+    return rolling_quantiles(entering, columns, probabilities, step, steps, span=len(steps))
+
+
+def rolling_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], step: str, steps: range, span: int
+) -> DataFrame:
+    """``expanding_quantiles`` in which a row counts for only ``span`` steps, from its own on."""
     require_numeric(df, [*columns, step])
     _require_probabilities(probabilities)
     wanted = [_Quantile.at(probability, interpolate=True) for probability in probabilities]
     first, last = steps[0], steps[-1]
-    rows = df.where(F.col(step) <= last).select(F.greatest(step, F.lit(first)).alias(step), *map(quote, columns))
-    return _select(finite_cells(with_blank_row(rows, **{step: first}), [step], columns), columns, wanted, [step], last)
+    rows = df.where(F.col(step).between(first - span + 1, last)).select(step, *map(quote, columns))
+    for start in steps[::span]:
+        rows = with_blank_row(rows, **{step: start})
+    return _select(finite_cells(rows, [step], columns), columns, wanted, [step], Steps(first, last, span))
 
 
 def cut_points(df: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()) -> DataFrame:
@@ -128,7 +141,7 @@ def binned_cells(
 def exact_median_deviation(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """``n_values``, the median (``centre``) and the unscaled median absolute deviation (``mad``)."""
     require_numeric(df, columns)
-    sorted_values = _sort_small_groups(df, columns, by)
+    sorted_values = _sort_small_groups(df, columns, by, group_sizes(df, by))
     if sorted_values is None:
         medians = checkpoint(_select(finite_cells(df, by, columns), columns, [_MEDIAN], by))
         cells = cells_with_statistics(df, by, columns, medians, ["quantiles"], by)
@@ -186,9 +199,9 @@ def _require_probabilities(probabilities: Sequence[float]) -> None:
         raise ValueError(f"expected probabilities between 0 and 1, not {list(probabilities)}")
 
 
-def _sort_small_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame | None:
+def _sort_small_groups(df: DataFrame, columns: Sequence[str], by: Sequence[str], sizes: GroupSizes) -> DataFrame | None:
     """The ``sorted`` finite values per group and ``factor``, or ``None`` if a group is too large for that."""
-    largest, total = group_sizes(df, by)
+    largest, total = sizes
     if largest > max_group_rows(df.sparkSession):
         return None
     tasks = math.ceil(total * len(columns) / _VALUES_PER_TASK)
@@ -219,13 +232,13 @@ def _select(
     columns: Sequence[str],
     wanted: Sequence[_Quantile],
     by: Sequence[str],
-    last_step: int | None = None,
+    steps: Steps | None = None,
 ) -> DataFrame:
     aliases = {name: f"_group_{index}" for index, name in enumerate(by)}
     keys = [*aliases.values(), "position"]
     ranks = sorted({rank for quantile in wanted for rank in (quantile.lower, quantile.upper)})
     return (
-        locate_ranks(cells.withColumnsRenamed(aliases), keys, ranks, last_step)
+        locate_ranks(cells.withColumnsRenamed(aliases), keys, ranks, steps)
         .groupBy(*keys, "n_values")
         .agg(_read_all(wanted, VALUE_AT))
         .select(*aliases.values(), column_name(columns), "n_values", "quantiles")

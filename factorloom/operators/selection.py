@@ -9,6 +9,7 @@ before it in a group of ``n_values``.
 """
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,39 +25,47 @@ _MAGNITUDE = "IF(value = 0, 0, int(sign(value) * (ln(abs(value)) + 746) * 32))"
 _FEWEST_PARTS, _MOST_PARTS = 4096, 200_000
 
 
-def locate_ranks(
-    cells: DataFrame, keys: Sequence[str], ranks: Iterable[str], last_step: int | None = None
-) -> DataFrame:
+class Steps(NamedTuple):
+    """Groups numbered ``first`` to ``last``. A cell belongs to ``span`` consecutive ones, from its own step on."""
+
+    first: int
+    last: int
+    span: int
+
+
+def locate_ranks(cells: DataFrame, keys: Sequence[str], ranks: Iterable[str], steps: Steps | None = None) -> DataFrame:
     """For every group, buckets of one distinct value that cover the wanted ranks; read with ``VALUE_AT``.
 
     ``cells`` has the ``keys`` and a finite or null ``value``. It is read once per pass and must
     give the same rows each time. Each rank is SQL over ``n_values``, counted from 0.
 
-    With ``last_step``, the first key is an integer and a cell also belongs to the groups of all later
-    steps up to that one. Such nested groups share their passes, and cells are not copied for them.
+    With ``steps``, the first key is a cell's step. Such overlapping groups share their passes, and cells
+    are not copied for them.
     """
     cells = cells.withColumn("magnitude", F.expr(_MAGNITUDE))
     is_wanted = " OR ".join(f"{rank} BETWEEN below AND below + size - 1" for rank in ranks)
     largest_open = F.expr("coalesce(max(IF(lowest < highest, size, NULL)), 0)")
     limit = max_group_rows(cells.sparkSession)
 
-    buckets = _by_magnitude(cells, keys, last_step).where(f"n_values = 0 OR {is_wanted}")
+    buckets = _by_magnitude(cells, keys, steps).where(f"n_values = 0 OR {is_wanted}")
     while True:
         found = Lookup.of(buckets, largest=largest_open)
         buckets, largest = found.table, found.measured["largest"]
         if largest > 0:
-            inside = _cells_inside(cells, found.where("lowest < highest"), keys, nested=last_step is not None)
+            inside = _cells_inside(cells, found.where("lowest < highest"), keys, steps)
             finer = _subdivide(inside, keys, limit).where(is_wanted)
             buckets = buckets.where("lowest <=> highest").unionByName(finer)
         if largest <= limit:
             return buckets
 
 
-def _by_magnitude(cells: DataFrame, keys: Sequence[str], last_step: int | None) -> DataFrame:
+def _by_magnitude(cells: DataFrame, keys: Sequence[str], steps: Steps | None) -> DataFrame:
     buckets = _count(cells, [*keys, "magnitude"])
-    if last_step is not None:
+    if steps:
+        own = F.col(keys[0])
+        reached = F.sequence(F.greatest(own, F.lit(steps.first)), F.least(own + steps.span - 1, F.lit(steps.last)))
         buckets = (
-            buckets.withColumn(keys[0], F.explode(F.sequence(keys[0], F.lit(last_step))))
+            buckets.withColumn(keys[0], F.explode(reached))
             .groupBy(*keys, "magnitude")
             .agg(F.sum("size").alias("size"), F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
         )
@@ -64,11 +73,12 @@ def _by_magnitude(cells: DataFrame, keys: Sequence[str], last_step: int | None)
     return buckets.withColumns({"below": _values_before(keys, "magnitude"), "n_values": n_values})
 
 
-def _cells_inside(cells: DataFrame, buckets: Lookup, keys: Sequence[str], nested: bool) -> DataFrame:
-    if nested:
+def _cells_inside(cells: DataFrame, buckets: Lookup, keys: Sequence[str], steps: Steps | None) -> DataFrame:
+    if steps:
         step, *others = keys
         cells = cells.withColumnRenamed(step, "first_step")
-        candidates = lookup_join(cells, buckets, [*others, "magnitude"], "inner").where(f"first_step <= {step}")
+        candidates = lookup_join(cells, buckets, [*others, "magnitude"], "inner")
+        candidates = candidates.where(f"{step} - first_step BETWEEN 0 AND {steps.span - 1}")
     else:
         candidates = lookup_join(cells.drop("magnitude"), buckets, keys, "inner")
     return candidates.where("value BETWEEN lowest AND highest")

@@ -20,7 +20,7 @@ from factorloom.operators.quantiles import exact_quantiles
 from factorloom.operators.splits import MAX_TRAIN_YEARS, YearSplit, with_split
 from factorloom.plans.defaults import LAST_FOLD_YEAR, TEST_START_YEAR
 from factorloom.roles import DEFAULT_TARGET, FACTORS, TARGETS
-from factorloom.runtime import output_folder, run_concurrently
+from factorloom.runtime import checkpoint, output_folder, run_concurrently
 from factorloom.sources import files
 from factorloom.sources.storage import publish_model, save_model, save_table, small_table
 from factorloom.sources.tables import read_table
@@ -43,7 +43,8 @@ def factor_model_train_and_forecast(
     """
     split = YearSplit(test_start_year)
     panel = read_table(spark, data_dir, "factor_panel")
-    tuned = _tune(panel, split, target, penalties)
+    train, valid = _part(panel, split, "train"), _part(panel, split, "valid")
+    tuned = linear.tune_forecaster(train, valid, FACTORS, target, "trade_date", penalties)
     if tuned is None:
         raise ValueError("there are no rows to train on")
     folder = output_folder(spark, output_dir)
@@ -74,23 +75,10 @@ def walk_forward_refit(
     """
     panel = read_table(spark, data_dir, "factor_panel")
     folder = output_folder(spark, output_dir)
-    models, history, finished = (files.child(folder, name) for name in ("models", "forecasts", "finished"))
-
-    def refit(year: int) -> None:
-        fold = YearSplit(year, train_years=MAX_TRAIN_YEARS, test_years=1)
-        rows = panel.where(fold.contains("trade_date", "test"))
-        if tuned := _tune(panel, fold, DEFAULT_TARGET, linear.PENALTIES):
-            save_model(spark, tuned.model, models, str(year))
-            rows = tuned.model.transform(rows)
-        else:
-            rows = rows.withColumn("y_pred", F.lit(None).cast("double"))
-        forecasts = rows.select("row_id", "trade_date", finite(DEFAULT_TARGET).alias("y_true"), "y_pred")
-        save_table(forecasts, history, f"test_year={year}")
-        files.create_marker(spark, files.child(finished, str(year)))
-
-    done = set(files.list_names(spark, finished))
-    run_concurrently(spark, refit, [year for year in range(first_year, last_year + 1) if str(year) not in done])
-    stored = spark.read.schema(_HISTORY_SCHEMA).parquet(history)
+    done = set(files.list_names(spark, files.child(folder, "finished")))
+    if pending := [year for year in range(first_year, last_year + 1) if str(year) not in done]:
+        _refit_years(panel, pending, folder)
+    stored = spark.read.schema(_HISTORY_SCHEMA).parquet(files.child(folder, "forecasts"))
     requested = stored.where(F.col("test_year").between(first_year, last_year))
     return requested.select("row_id", "test_year", "trade_date", "y_true", "y_pred")
 
@@ -129,7 +117,13 @@ def elastic_net_factor_selection(
 
 
 def svm_outperformer_classifier(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, test_start_year: int = TEST_START_YEAR
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    test_start_year: int = TEST_START_YEAR,
+    penalty: float = 0.01,
+    tolerance: float = 1e-4,
 ) -> DataFrame:
     """Predict with a linear SVM which stocks of the test years beat their date's median return.
 
@@ -144,7 +138,7 @@ def svm_outperformer_classifier(
     medians = exact_quantiles(rows, ["outperformed"], [0.5], ["trade_date"])
     labelled = rewrite_columns(rows, medians, ["outperformed"], "int({x} > {quantiles}[0])", ["trade_date"])
     preparation = fit_robust_scaling(_part(rows, split, "train"), FACTORS)
-    model = fit_linear_svm(_part(labelled, split, "train"), preparation, "outperformed")
+    model = fit_linear_svm(_part(labelled, split, "train"), preparation, "outperformed", penalty, tolerance)
     model = publish_model(spark, model, output_folder(spark, output_dir), "model")
     return (
         model.transform(_part(labelled, split, "test"))
@@ -159,8 +153,8 @@ def forest_return_forecast(
     *,
     output_dir: str | None = None,
     test_start_year: int = TEST_START_YEAR,
-    trees: int = 30,
-    depth: int = 5,
+    trees: int = 40,
+    depth: int = 6,
 ) -> DataFrame:
     """Forecast the test years with a random forest, which can pick up thresholds and interactions.
 
@@ -179,12 +173,26 @@ def forest_return_forecast(
     )
 
 
-def _part(panel: DataFrame, split: YearSplit, part: str) -> DataFrame:
-    return panel.where(split.contains("trade_date", part))
+def _refit_years(panel: DataFrame, years: Sequence[int], folder: str) -> None:
+    """Fit the models of all ``years`` in shared passes, then store each with its forecasts and mark it finished."""
+    spark = panel.sparkSession
+    span = YearSplit(min(years), train_years=MAX_TRAIN_YEARS, test_years=max(years) - min(years) + 1)
+    tuned = linear.tune_rolling_forecasters(panel, span, years, FACTORS, DEFAULT_TARGET, "trade_date")
+    truth = finite(DEFAULT_TARGET).alias("y_true")
+    test = checkpoint(_part(panel, span, "test").select("row_id", "trade_date", truth, *FACTORS))
 
+    def publish(year: int) -> None:
+        rows = test.where(F.year("trade_date") == year)
+        if tuned[year]:
+            save_model(spark, tuned[year].model, files.child(folder, "models"), str(year))
+            rows = tuned[year].model.transform(rows)
+        else:
+            rows = rows.withColumn("y_pred", F.lit(None).cast("double"))
+        save_table(rows.drop(*FACTORS), files.child(folder, "forecasts"), f"test_year={year}")
+        files.create_marker(spark, files.child(files.child(folder, "finished"), str(year)))
 
-def _tune(
-    panel: DataFrame, split: YearSplit, target: str, penalties: Sequence[float]
-) -> linear.TunedForecaster | None:
-    train, valid = _part(panel, split, "train"), _part(panel, split, "valid")
-    return linear.tune_forecaster(train, valid, FACTORS, target, "trade_date", penalties)
+    run_concurrently(spark, publish, years)
+
+
+def _part(panel: DataFrame, split: YearSplit, part: str) -> DataFrame:
+    return panel.where(split.contains("trade_date", part))

@@ -127,7 +127,9 @@ def walk_forward_bounds(
 ) -> DataFrame:
     """Fit exact 10th and 90th percentile bounds on the expanding training period of every yearly fold."""
     first_fold_to_train_on_row = F.year("trade_date") + max(valid_years, 0) + 1
-    panel = read_table(spark, data_dir, "factor_panel").withColumn("test_year", first_fold_to_train_on_row)
+    in_any_fold = YearSplit(last_year, valid_years=valid_years).contains("trade_date", "train")
+    panel = read_table(spark, data_dir, "factor_panel").where(in_any_fold)
+    panel = panel.withColumn("test_year", first_fold_to_train_on_row)
     return expanding_percentile_bounds(panel, FACTORS, "test_year", range(first_year, last_year + 1))
 
 

@@ -3,10 +3,23 @@
 import numpy as np
 import pytest
 
+from factorloom.models import linear
+from factorloom.models.training import MAX_ITERATIONS
+from factorloom.operators.splits import YearSplit
 from factorloom.plans.forecasting import jobs
 from factorloom.roles import FACTORS, TARGETS
 from factorloom.sources.storage import load_table
-from tests.helpers import add_file, deciles, finite_only, load, ridge_by_least_squares, standardised, to_pandas
+from factorloom.sources.tables import read_table
+from tests.helpers import (
+    add_file,
+    deciles,
+    finite_only,
+    load,
+    records_read,
+    ridge_by_least_squares,
+    standardised,
+    to_pandas,
+)
 
 FACTORS = list(FACTORS)
 
@@ -80,15 +93,19 @@ def test_test_targets_and_other_horizons_do_not_reach_the_forecaster(spark, awkw
 
 
 def test_walk_forward_resumes_without_refitting_finished_years(spark, sample_dir, tmp_path, monkeypatch):
-    tune, attempted = jobs._tune, []
+    tune, save, attempted = linear.tune_rolling_forecasters, jobs.save_model, []
 
-    def stop_once_in_2021(panel, split, *rest):
-        attempted.append(split.test_start_year)
-        if split.test_start_year == 2021 and attempted.count(2021) == 1:
+    def record(panel, fold, years, *rest):
+        attempted.extend(years)
+        return tune(panel, fold, years, *rest)
+
+    def stop_once_in_2021(session, model, folder, name):
+        if name == "2021" and attempted.count(2021) == 1:
             raise InterruptedError
-        return tune(panel, split, *rest)
+        save(session, model, folder, name)
 
-    monkeypatch.setattr(jobs, "_tune", stop_once_in_2021)
+    monkeypatch.setattr(linear, "tune_rolling_forecasters", record)
+    monkeypatch.setattr(jobs, "save_model", stop_once_in_2021)
     with pytest.raises(InterruptedError):
         jobs.walk_forward_refit(spark, sample_dir, output_dir=tmp_path)
     history = to_pandas(jobs.walk_forward_refit(spark, sample_dir, output_dir=tmp_path))
@@ -98,6 +115,32 @@ def test_walk_forward_resumes_without_refitting_finished_years(spark, sample_dir
     assert history.y_pred.corr(history.y_true) >= 0.2
 
 
+def test_folds_tuned_together_equal_those_tuned_alone(spark, data_dir):
+    panel, folds = read_table(spark, data_dir, "factor_panel"), [YearSplit(year, 3) for year in (2016, 2020, 2021)]
+    together = linear.tune_rolling_forecasters(panel, folds[0], [2016, 2020, 2021], FACTORS, "ret_1m", "trade_date")
+    for fold in folds:
+        train, valid = (panel.where(fold.contains("trade_date", part)) for part in ("train", "valid"))
+        alone = linear.tune_forecaster(train, valid, FACTORS, "ret_1m", "trade_date")
+        if alone is None:
+            assert together[fold.test_start_year] is None
+            continue
+        assert together[fold.test_start_year].validation_msfe == pytest.approx(alone.validation_msfe)
+        shared, own = (to_pandas(x.model.transform(panel)).y_pred for x in (together[fold.test_start_year], alone))
+        np.testing.assert_allclose(shared, own, atol=1e-9)
+
+
+def test_walk_forward_folds_share_their_scans(spark, sample_dir, large_table_plans):
+    n_read = records_read(spark, lambda: jobs.walk_forward_refit(spark, sample_dir).collect())
+    assert 1 < n_read / len(load(sample_dir, "factor_panel")) < 10
+
+
+def test_the_svm_fit_ends_by_its_tolerance(spark, sample_dir, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(jobs, "publish_model", lambda _, model, *__: fitted.append(model) or model)
+    jobs.svm_outperformer_classifier(spark, sample_dir)
+    assert fitted[0].stages[-1].summary().totalIterations < MAX_ITERATIONS
+
+
 def test_a_fold_without_training_rows_forecasts_null(spark, awkward_dir, tmp_path):
     add_file(tmp_path, "factor_panel", load(awkward_dir, "factor_panel").query("trade_date >= '2018'"))
     history = to_pandas(jobs.walk_forward_refit(spark, tmp_path, first_year=2020, last_year=2021))
