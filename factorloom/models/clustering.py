@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,8 +46,10 @@ class Clustering:
 
     def with_distances(self) -> DataFrame:
         """Add ``sq_distance``, the squared Euclidean distance to the row's own centre."""
-        distances = {number: self._distance_sql(cluster) for number, cluster in self.clusters.items()}
-        return self.assigned.withColumn("sq_distance", F.expr(_by_cluster(distances)))
+        centres = {number: literal(cluster.centre) for number, cluster in self.clusters.items()} or {0: literal([0])}
+        point = f"array({', '.join(map(quote, self.columns))})"
+        squares = f"zip_with({point}, {_by_cluster(centres)}, (x, centre) -> (x - centre) * (x - centre))"
+        return self.assigned.withColumn("sq_distance", F.expr(f"aggregate({squares}, 0D, (total, x) -> total + x)"))
 
     def with_silhouettes(self) -> DataFrame:
         """Add the ``silhouette`` under squared Euclidean distance; 0 for a lone member or a lone cluster.
@@ -98,13 +101,13 @@ def kmeans(
     n_rows = points.count()
     if n_rows == 0:
         return dict.fromkeys(counts, Clustering(points.withColumn("cluster_id", F.lit(0)), columns, {}))
-    vector = F.array(*map(quote, columns)).alias(FEATURES)
-    training = checkpoint(spread(points.select(*map(quote, columns)), n_rows).select(vector))
+    vector = array_to_vector(F.array(*map(quote, columns))).alias(FEATURES)
+    points = checkpoint(spread(points, n_rows, inputs=columns))
 
     def fit(k: int, seed: int, seeding_passes: int = 2) -> Clustering:
         estimator = KMeans(k=k, seed=seed, initSteps=seeding_passes, maxIter=_MAX_ITERATIONS, tol=_SETTLED)
         # The default block solver fails when seeding finds fewer than k centres.
-        model = estimator.setSolver("row").fit(training).setPredictionCol("cluster_id")
+        model = estimator.setSolver("row").fit(points.select(vector)).setPredictionCol("cluster_id")
         return _describe(model.transform(points.select("*", vector)).drop(FEATURES), columns)
 
     def best_fit(k: int) -> tuple[int, Clustering]:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorloom.functions.numbers import all_finite, exact_mean, finite, finite_columns, varies
 from factorloom.functions.sql import finite_sql, quote
@@ -18,7 +19,7 @@ from factorloom.operators.columnwise import (
     to_cells,
 )
 from factorloom.operators.covariance import ridge_by_group
-from factorloom.operators.groups import Lookup, lookup_join
+from factorloom.operators.groups import Lookup, large_lookup_join, lookup_join
 from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
 from factorloom.operators.ranking import with_centred_ranks
 from factorloom.runtime import checkpoint, max_group_rows
@@ -69,20 +70,38 @@ def rank_correlations(df: DataFrame, columns: Sequence[str], target: str, date:
     require_numeric(df, [*columns, target])
     known = df.where(all_finite(target))
     rows = checkpoint(known.select(date, df[quote(target)].alias("_target"), *map(quote, columns)))
-    too_many = F.col("count") > max_group_rows(df.sparkSession)
-    large_dates = Lookup.of(rows.groupBy(date).count().where(too_many))
-    rows = lookup_join(rows, large_dates, [date])
-    schema = f"{quote(date)} {df.schema[date].dataType.simpleString()}, position int, ic double"
-    found = rows.where("count IS NULL").drop("count").groupBy(date).applyInArrow(kernels.rank_correlations, schema)
-    if large_dates.size:
-        found = found.unionByName(_rank_correlations_of_large_dates(rows.where("count IS NOT NULL"), columns, date))
+    small, large = _by_size_of_date(rows, date)
+    schema = StructType([small.schema[date]]).add("position", "integer").add("ic", "double")
+    found = small.groupBy(date).applyInArrow(kernels.rank_correlations, schema)
+    if large is not None:
+        found = found.unionByName(_rank_correlations_of_large_dates(large, columns, date))
     return found.select(date, column_name(columns), "ic")
 
 
+def rank_exposures(df: DataFrame, columns: Sequence[str], date: str) -> DataFrame:
+    """Replace each column by its rank among the date's finite values, scaled to lie between -0.5 and 0.5.
+
+    Equal values share their mean rank, and missing ones give 0. The other columns must tell the rows apart.
+    """
+    require_numeric(df, columns)
+    names, others = list(columns), [name for name in df.columns if name not in columns]
+    small, large = _by_size_of_date(df.withColumns(finite_columns(columns)), date)
+    exposures = small.groupBy(date).applyInArrow(lambda group: kernels.rank_exposures(names, group), small.schema)
+    if large is None:
+        return exposures
+    cells, level = to_cells(large, others, columns), [date, "position", "value"]
+    levels = cells.where("value IS NOT NULL").groupBy(*level).count()
+    counted = with_running_totals(levels, [date, "position"], ["value"], {"_up_to": F.col("count")})
+    ranks = counted.select(*level, F.expr("(_up_to - (count + _up_to_total) / 2) / _up_to_total AS _exposure"))
+    wide = (F.expr(f"coalesce(max(IF(position = {at}, _exposure, NULL)), 0D)").alias(x) for at, x in enumerate(names))
+    return exposures.unionByName(large_lookup_join(cells, ranks, level).groupBy(*others).agg(*wide))
+
+
 def factor_premia(df: DataFrame, columns: Sequence[str], target: str, date: str, penalty: float) -> DataFrame:
     """Each ``factor``'s ``premium``: its coefficient in that date's ridge regression of the target.
 
-    Factors are standardised within the date, and their missing values count as average.
+    Factors are standardised within the date, and their missing values count as average. Unless a factor
+    ``varies`` on the date, its premium is a placeholder of 0.
     """
     require_numeric(df, [*columns, target])
     known = df.where(all_finite(target)).withColumns(finite_columns(columns))
@@ -93,6 +112,16 @@ def factor_premia(df: DataFrame, columns: Sequence[str], target: str, date: str,
     return premia.withColumnRenamed("coefficient", "premium")
 
 
+def _by_size_of_date(rows: DataFrame, date: str) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the dates that fit in a task, and those of the others if there are any."""
+    too_many = F.col("count") > max_group_rows(rows.sparkSession)
+    large_dates = Lookup.of(rows.groupBy(date).count().where(too_many).withColumnRenamed("count", "_size"))
+    if not large_dates.size:
+        return rows, None
+    sized = lookup_join(rows, large_dates, [date])
+    return sized.where("_size IS NULL").drop("_size"), sized.where("_size IS NOT NULL").drop("_size")
+
+
 def _with_scale(moments: DataFrame) -> DataFrame:
     """Add the factor that turns deviations into z-scores, which are 0 in a column that does not vary."""
     return moments.withColumn("scale", F.expr("coalesce(try_divide(1D, sigma), 0D)"))

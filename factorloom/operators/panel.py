@@ -10,9 +10,10 @@ from factorloom.functions.calendar import month_number
 from factorloom.functions.numbers import nan_to_null
 from factorloom.functions.sql import quote
 from factorloom.operators.columnwise import column_name, to_cells
-from factorloom.operators.groups import lookup_join, within_range_of
+from factorloom.operators.groups import large_lookup_join, within_range_of
 from factorloom.operators.latest import latest_per_key
 from factorloom.roles import CHINESE_FACTORS, CHINESE_ROLES, FACTORS, STANDARD_ROLES, PanelRoles
+from factorloom.runtime import measure
 from factorloom.validation import require_columns, require_numeric
 
 UNKNOWN_INDUSTRY = "unknown"
@@ -61,7 +62,7 @@ def with_panel_columns(
 ) -> DataFrame:
     """Add ``columns`` from the current panel row of the same key. No row is added or lost."""
     in_reach = panel.where(within_range_of(rows, roles.date))
-    return lookup_join(rows, current_rows(in_reach, columns, roles), roles.key)
+    return large_lookup_join(rows, current_rows(in_reach, columns, roles), roles.key)
 
 
 def audit_keys(panel: DataFrame, roles: PanelRoles = STANDARD_ROLES) -> DataFrame:
@@ -108,6 +109,32 @@ def value_coverage(df: DataFrame, columns: Sequence[str], by: Sequence[str]) ->
     )
 
 
+def equal_periods(df: DataFrame, date: str, n_periods: int) -> Column:
+    """The number, from 0, of a row's period when the table's date range is cut into ``n_periods`` equal ones."""
+    day = F.unix_date(date)
+    ends = measure(df, first=F.min(day), n_days=F.max(day) - F.min(day) + 1)
+    return F.floor((day - (ends["first"] or 0)) * n_periods / (ends["n_days"] or 1))
+
+
+def history_profiles(
+    df: DataFrame, columns: Sequence[str], period: Column, n_periods: int, roles: PanelRoles = STANDARD_ROLES
+) -> DataFrame:
+    """One row per instrument with ``n_dates`` and, as ``<column>_<period>``, each column's mean in each period.
+
+    A period without values takes the instrument's mean over all periods, and a column without any takes 0.
+    """
+    means = (f"coalesce(avg(IF(_period = {number}, value, NULL)), avg(value), 0D)" for number in range(n_periods))
+    names = [f"{name}_{number}" for name in columns for number in range(n_periods)]
+    return (
+        to_cells(df.withColumn("_period", period), [roles.instrument, "_period"], columns)
+        .groupBy(roles.instrument, "position")
+        .agg(F.count("*").alias("n_dates"), F.array(*map(F.expr, means)).alias("means"))
+        .groupBy(roles.instrument, "n_dates")
+        .agg(F.expr("flatten(sort_array(collect_list(struct(position, means))).means) AS course"))
+        .selectExpr(roles.instrument, "n_dates", *(f"course[{at}] AS {quote(name)}" for at, name in enumerate(names)))
+    )
+
+
 def flatten_horizons(df: DataFrame, forecasts: str, targets: Mapping[str, str]) -> DataFrame:
     """Pair an array of forecasts with target columns by position: ``horizon``, ``y_true``, ``y_pred``.
 

@@ -8,34 +8,59 @@ from pyspark.sql import functions as F
 from factorloom.functions.numbers import all_finite, exact_mean
 from factorloom.functions.sql import quote
 from factorloom.operators.columnwise import column_name
-from factorloom.operators.groups import lookup_join
+from factorloom.operators.groups import GroupSizes, group_sizes, lookup_join
 from factorloom.operators.quantiles import binned_cells, cut_points, exact_quantiles
 from factorloom.operators.ranking import with_running_totals
-from factorloom.runtime import checkpoint
+from factorloom.runtime import checkpoint, max_group_rows
 
 
-def best_share_returns(
-    df: DataFrame, by: Sequence[str], instrument: str, score: str, returns: str, one_in: int = 5
-) -> DataFrame:
-    """``n_holdings`` and mean return ``ret`` of the ceil(n / ``one_in``) highest-scored of a group's n rows.
+def with_best_share(df: DataFrame, by: Sequence[str], instrument: str, score: str, one_in: int = 5) -> DataFrame:
+    """Mark as ``held`` the ceil(n / ``one_in``) highest-scored of a group's n rows. Ties go to the smaller instrument.
 
-    Ties go to the smaller instrument. Only the rows tied at the cut-off score are ever sorted: all
-    better ones are first summed into a single lot that goes ahead of them.
+    Groups are counted once. If all fit in a task they are sorted there, and otherwise rows are compared with a cut-off.
     """
-    rows = checkpoint(df.select(*by, instrument, returns, (-F.col(score)).alias("_order")))
-    cuts = exact_quantiles(rows, ["_order"], [1 / one_in], by, interpolate=False)
-    lots = (
-        lookup_join(rows, cuts.select(*by, "n_values", F.col("quantiles")[0].alias("_cut")), by)
-        .where("_order <= _cut")
-        .groupBy(*by, "n_values", F.when(F.col("_order") == F.col("_cut"), F.col(instrument)).alias("_tied"))
+    rows = checkpoint(df.withColumn("_order", -F.col(score)))
+    sizes = group_sizes(rows, by)
+    if sizes.largest <= max_group_rows(df.sparkSession):
+        group = Window.partitionBy(*by)
+        n_better = F.row_number().over(group.orderBy("_order", instrument)) - 1
+        return rows.withColumn("held", n_better * one_in < F.count("*").over(group)).drop("_order")
+    held = F.expr(f"_order < _cut OR _order = _cut AND {quote(instrument)} <= _last_tied")
+    marked = lookup_join(rows, _cut_offs(rows, by, instrument, one_in, sizes), by).withColumn("held", held)
+    return marked.drop("_order", "_cut", "_last_tied")
+
+
+def held_returns(marked: DataFrame, by: Sequence[str], returns: str) -> DataFrame:
+    """``n_holdings`` and mean return ``ret`` of each group's ``held`` rows that have a finite return."""
+    holdings = marked.where(F.col("held") & all_finite(returns))
+    return holdings.groupBy(*by).agg(F.count("*").alias("n_holdings"), exact_mean(returns).alias("ret"))
+
+
+def turnover(holdings: DataFrame, by: Sequence[str], date: str, instrument: str, returns: str) -> DataFrame:
+    """What an equally weighted portfolio bought and sold since its date before, and its ``gross_return``.
+
+    ``turnover`` adds up all increases in weight. Dates are not joined to each other: every holding notes when it was
+    last held, and those with the latest such date were kept if that is the portfolio's date before.
+    """
+    last_held = F.lag(date).over(Window.partitionBy(*by, instrument).orderBy(date))
+    dates = (
+        holdings.withColumn("_last_held", last_held)
+        .groupBy(*by, date, "_last_held")
         .agg(F.count("*").alias("_size"), exact_mean(returns).alias("_mean"))
+        .groupBy(*by, date)
+        .agg(
+            F.sum("_size").alias("n_holdings"),
+            exact_mean("_mean", weight="_size").alias("gross_return"),
+            F.max("_last_held").alias("_last_held"),
+            F.max_by("_size", "_last_held").alias("_size"),
+        )
     )
-    return (
-        with_running_totals(lots, by, [F.asc_nulls_first("_tied")], {"_held": F.col("_size")})
-        .where((F.col("_held") - 1) * one_in < F.col("n_values"))
-        .groupBy(*by)
-        .agg(F.sum("_size").alias("n_holdings"), exact_mean("_mean", weight="_size").alias("ret"))
-    )
+    in_order = Window.partitionBy(*by).orderBy(date)
+    now, before = F.col("n_holdings"), F.lag("n_holdings", default=0).over(in_order)
+    kept = F.when(F.col("_last_held") == F.lag(date).over(in_order), F.col("_size")).otherwise(0)
+    changes = (now - kept).alias("n_bought"), (before - kept).alias("n_sold")
+    unchanged_weight = kept / F.greatest(now, before)
+    return dates.select(*by, date, now, *changes, (1 - unchanged_weight).alias("turnover"), "gross_return")
 
 
 def top_picks(
@@ -108,5 +133,25 @@ def benchmark_returns(df: DataFrame, date: str, industry: str, returns: str, siz
     )
 
 
+def _cut_offs(rows: DataFrame, by: Sequence[str], instrument: str, one_in: int, sizes: GroupSizes) -> DataFrame:
+    """The ``_order`` of each group's last holding as ``_cut``, and its instrument as ``_last_tied``.
+
+    Only the rows tied at the cut-off are ever sorted: all better ones form a single lot that goes ahead of them.
+    """
+    cuts = exact_quantiles(rows, ["_order"], [1 / one_in], by, interpolate=False, sizes=sizes)
+    lots = (
+        lookup_join(rows, cuts.select(*by, "n_values", F.col("quantiles")[0].alias("_cut")), by)
+        .where("_order <= _cut")
+        .groupBy(*by, "n_values", "_cut", F.when(F.col("_order") == F.col("_cut"), F.col(instrument)).alias("_tied"))
+        .count()
+    )
+    return (
+        with_running_totals(lots, by, [F.asc_nulls_first("_tied")], {"_held": F.col("count")})
+        .where((F.col("_held") - 1) * one_in < F.col("n_values"))
+        .groupBy(*by, "_cut")
+        .agg(F.max("_tied").alias("_last_tied"))
+    )
+
+
 def _usable_size(size: str) -> Column:
     return all_finite(size) & (F.col(quote(size)) > 0)

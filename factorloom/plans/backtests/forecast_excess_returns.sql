@@ -19,8 +19,8 @@ market AS (
     SELECT trade_date, sum(market_value * ret_1m) / sum(market_value) AS m
     FROM current_panel WHERE isfinite(ret_1m) AND isfinite(market_value) AND market_value > 0 GROUP BY ALL
 )
-SELECT model_id, count(*) AS n_periods, 12 * avg(r - m) AS excess_return,
+SELECT model_id, count(m) AS n_periods, count(*) - count(m) AS n_unmatched, 12 * avg(r - m) AS excess_return,
     CASE WHEN min(m) < max(m) THEN covar_pop(r, m) / var_pop(m) END AS beta,
-    12 * (avg(r) - beta * avg(m)) AS alpha, sqrt(12) * stddev_samp(r - m) AS tracking_error,
+    12 * (avg(r) FILTER (m IS NOT NULL) - beta * avg(m)) AS alpha, sqrt(12) * stddev_samp(r - m) AS tracking_error,
     excess_return / nullif(tracking_error, 0) AS information_ratio
-FROM portfolio JOIN market USING (trade_date) GROUP BY model_id
+FROM portfolio LEFT JOIN market USING (trade_date) GROUP BY model_id

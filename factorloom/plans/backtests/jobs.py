@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import all_finite
+from factorloom.operators.blending import blended_score, trailing_factor_weights
 from factorloom.operators.forecasts import CROSS_SECTION, current_forecasts
 from factorloom.operators.latest import latest_per_key
 from factorloom.operators.panel import UNKNOWN_INDUSTRY, current_rows
-from factorloom.operators.portfolios import benchmark_returns, best_share_returns, layered_returns, top_picks
+from factorloom.operators.portfolios import (
+    benchmark_returns,
+    held_returns,
+    layered_returns,
+    top_picks,
+    turnover,
+    with_best_share,
+)
 from factorloom.operators.returns import (
     MONTHS_PER_YEAR,
     performance_indicators,
@@ -16,7 +24,7 @@ from factorloom.operators.returns import (
     with_wealth,
 )
 from factorloom.roles import DEFAULT_TARGET, FACTORS
-from factorloom.runtime import output_folder
+from factorloom.runtime import checkpoint, output_folder
 from factorloom.sources.storage import save_table
 from factorloom.sources.tables import read_table
 
@@ -34,12 +42,44 @@ def forecast_backtest_report(
 
 
 def forecast_excess_returns(spark: SparkSession, data_dir: str, *, one_in: int = 5) -> DataFrame:
-    """Tell skill from market exposure: set each model's best-rated fifth against the value-weighted market."""
+    """Tell skill from market exposure: set each model's best-rated fifth against the value-weighted market.
+
+    Every model with holdings has a row. ``n_unmatched`` counts its dates for which the panel has no market return.
+    """
     market = industry_benchmark_returns(spark, data_dir).select("trade_date", "market_return")
-    paired = _portfolio_returns(spark, data_dir, one_in).join(market.dropDuplicates(["trade_date"]), "trade_date")
+    returns = _portfolio_returns(spark, data_dir, one_in)
+    paired = returns.join(market.dropDuplicates(["trade_date"]), "trade_date", "left")
     return relative_indicators(paired, ["model_id"], "ret", "market_return")
 
 
+def portfolio_turnover_costs(spark: SparkSession, data_dir: str, *, one_in: int = 5, cost: float = 0.002) -> DataFrame:
+    """Give the share of each model's holdings replaced on every date, and its returns after a ``cost`` per unit."""
+    holdings = _rated_stocks(spark, data_dir, one_in).where("held")
+    trades = turnover(holdings, ["model_id"], "trade_date", "instrument", "y_true")
+    net = trades.withColumn("net_return", F.col("gross_return") - cost * F.col("turnover"))
+    wealth = with_wealth(net, ["model_id"], "trade_date", "net_return")
+    return wealth.withColumnRenamed("wealth", "net_wealth").drop("peak", "drawdown")
+
+
+def multi_factor_stock_selection(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, months: int = 12, one_in: int = 5
+) -> DataFrame:
+    """Blend all factors into one score, each by how well it ranked returns of late, and hold the best fifth.
+
+    Stores each date's ``factor_weights``, the ``portfolio_returns`` and their six indicators as ``backtest_report``.
+    """
+    panel = checkpoint(current_rows(read_table(spark, data_dir, "factor_panel"), [DEFAULT_TARGET, *FACTORS]))
+    folder = output_folder(spark, output_dir)
+    weights = trailing_factor_weights(panel, FACTORS, DEFAULT_TARGET, "trade_date", months)
+    scored = blended_score(panel, save_table(weights, folder, "factor_weights"), FACTORS, "trade_date")
+    # Rounding keeps the order of summation from deciding between stocks with equal scores.
+    rated = scored.withColumn("rounded", F.round("score", 10))
+    marked = checkpoint(with_best_share(rated, ["trade_date"], "instrument", "rounded", one_in))
+    returns = save_table(held_returns(marked, ["trade_date"], DEFAULT_TARGET), folder, "portfolio_returns")
+    save_table(performance_indicators(returns, [], "trade_date", "ret"), folder, "backtest_report")
+    return marked.select("trade_date", "instrument", "score", "held")
+
+
 def backtest_indicators(
     spark: SparkSession, data_dir: str, *, periods_per_year: float = MONTHS_PER_YEAR
 ) -> DataFrame:
@@ -92,8 +132,12 @@ def industry_benchmark_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _portfolio_returns(spark: SparkSession, data_dir: str, one_in: int) -> DataFrame:
+    return held_returns(_rated_stocks(spark, data_dir, one_in), CROSS_SECTION, "y_true")
+
+
+def _rated_stocks(spark: SparkSession, data_dir: str, one_in: int) -> DataFrame:
     forecasts = current_forecasts(read_table(spark, data_dir, "forecasts"), ["y_true", "y_pred"])
-    return best_share_returns(forecasts, CROSS_SECTION, "instrument", "y_pred", "y_true", one_in)
+    return with_best_share(forecasts, CROSS_SECTION, "instrument", "y_pred", one_in)
 
 
 def _current_returns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from factorloom.models.components import fit_projection, principal_components
 from factorloom.models.preparation import fit_scaling
 from factorloom.operators.covariance import pairwise_correlations
 from factorloom.operators.cross_section import factor_premia, neutralise, rank_correlations, standardise
+from factorloom.operators.gaps import fill_gaps
 from factorloom.operators.outliers import DEFAULT_RULE
-from factorloom.operators.panel import current_rows
+from factorloom.operators.panel import current_rows, equal_periods, history_profiles
 from factorloom.operators.splits import YearSplit
 from factorloom.plans.defaults import TEST_START_YEAR
-from factorloom.roles import DEFAULT_TARGET, FACTORS
+from factorloom.roles import DEFAULT_TARGET, FACTORS, HORIZON_TARGETS, TARGETS
 from factorloom.runtime import checkpoint, output_folder
 from factorloom.sources.storage import publish_model, save_table, small_table
 from factorloom.sources.tables import read_table
@@ -46,6 +47,26 @@ def factor_rank_ic(spark: SparkSession, data_dir: str, *, target: str = DEFAULT_
     )
 
 
+def factor_ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long each factor's signal lasts: its mean rank correlation with the return over every horizon."""
+    panel = current_rows(read_table(spark, data_dir, "factor_panel"), [*TARGETS, *FACTORS])
+    returns = panel.unpivot(["trade_date", *FACTORS], list(TARGETS), "target", "ret")
+    sections = returns.withColumn("section", F.struct("trade_date", "target"))
+    found = rank_correlations(sections, FACTORS, "ret", "section").select("factor", "section.target", "ic")
+    every_factor = small_table(spark, [(name,) for name in FACTORS], "factor string")
+    ics = {name.lower(): F.when(F.col("target") == target, F.col("ic")) for name, target in HORIZON_TARGETS.items()}
+    counts = [F.count(ic).alias(f"n_dates_{horizon}") for horizon, ic in ics.items()]
+    means = [F.avg(ic).alias(f"mean_ic_{horizon}") for horizon, ic in ics.items()]
+    return found.unionByName(every_factor, allowMissingColumns=True).groupBy("factor").agg(*counts, *means)
+
+
+def factor_gap_fill(spark: SparkSession, data_dir: str, *, months: int = 3) -> DataFrame:
+    """Fill missing factor values from the stock's own recent past, or else from its industry or the market."""
+    panel = current_rows(read_table(spark, data_dir, "factor_panel"), ["industry", *FACTORS])
+    counters = ["n_carried", "n_from_industry", "n_from_market"]
+    return fill_gaps(panel, FACTORS, months).select("trade_date", "instrument", *counters, *FACTORS)
+
+
 def factor_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find redundant factors from the correlation of every two, over the rows where both are finite."""
     return pairwise_correlations(read_table(spark, data_dir, "factor_panel"), FACTORS)
@@ -55,21 +76,24 @@ def cross_section_factor_premia(
     spark: SparkSession, data_dir: str, *, target: str = DEFAULT_TARGET, penalty: float = 0.1
 ) -> DataFrame:
     """Estimate what one standard deviation of each factor earned on each date, holding the others fixed."""
-    panel = current_rows(read_table(spark, data_dir, "factor_panel"), [target, *FACTORS])
-    return factor_premia(panel, FACTORS, target, "trade_date", penalty)
+    return _premia(spark, data_dir, target, penalty).drop("varies")
 
 
 def factor_premia_significance(
     spark: SparkSession, data_dir: str, *, target: str = DEFAULT_TARGET, penalty: float = 0.1
 ) -> DataFrame:
-    """Test whether each factor's premium differs from 0 on average over dates (Fama and MacBeth, 1973)."""
+    """Test whether each factor's premium differs from 0 on average over dates (Fama and MacBeth, 1973).
+
+    Only dates on which the factor has two different finite values count.
+    """
     return (
-        cross_section_factor_premia(spark, data_dir, target=target, penalty=penalty)
+        _premia(spark, data_dir, target, penalty)
+        .withColumn("premium", F.when(F.col("varies"), F.col("premium")))
         .groupBy("factor")
         .agg(
-            F.count("*").alias("n_dates"),
+            F.count("premium").alias("n_dates"),
             F.avg("premium").alias("mean_premium"),
-            (sample_deviation("premium") / F.sqrt(F.count("*"))).alias("std_error"),
+            (sample_deviation("premium") / F.sqrt(F.count("premium"))).alias("std_error"),
         )
         .withColumn("t_statistic", F.try_divide("mean_premium", "std_error"))
     )
@@ -108,23 +132,19 @@ def factor_pca_scores(
 
 
 def instrument_cluster_hierarchy(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, leaves: int = 16
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, leaves: int = 16, periods: int = 6
 ) -> DataFrame:
     """Arrange stocks in a binary tree by how alike their factor histories are.
 
-    A stock is described by the level and the variability of each of its per-date z-scores, so that when
-    it was listed matters little. K-means forms up to ``leaves`` groups and Ward's method joins them.
-    ``path`` spells the branches from the root: stocks that share a prefix share that group. Stores the
-    nodes as ``tree``.
+    A stock is described by the course of its per-date z-scores: their mean in each of ``periods`` equal parts of
+    the calendar, and its mean over all time in a period that it lacks. K-means forms up to ``leaves`` groups and
+    Ward's method joins them. ``path`` spells the branches from the root: stocks that share a prefix share that
+    group. Stores the nodes as ``tree``.
     """
     panel = checkpoint(current_rows(read_table(spark, data_dir, "factor_panel"), FACTORS))
-    traits = {f"{name}_{how}": f"coalesce({how}({name}), 0D)" for name in FACTORS for how in ("avg", "stddev_pop")}
-    profiles = (
-        standardise(panel, FACTORS, "trade_date")
-        .groupBy("instrument")
-        .agg(F.count("*").alias("n_dates"), *(F.expr(f"{sql} AS {name}") for name, sql in traits.items()))
-    )
-    clustering = kmeans(checkpoint(profiles), list(traits), [leaves])[leaves]
+    period = equal_periods(panel, "trade_date", periods)
+    profiles = history_profiles(standardise(panel, FACTORS, "trade_date"), FACTORS, period, periods)
+    clustering = kmeans(profiles, profiles.drop("instrument", "n_dates").columns, [leaves])[leaves]
     tree = ward_hierarchy(clustering.clusters)
     nodes = [(node.path, node.size, node.merge_cost, node.cluster_id) for node in tree]
     schema = "path string, n_instruments bigint, merge_cost double, cluster_id int"
@@ -134,3 +154,8 @@ def instrument_cluster_hierarchy(
     return clustering.with_distances().select(
         "instrument", "n_dates", "cluster_id", path.alias("path"), F.length(path).alias("depth"), "sq_distance"
     )
+
+
+def _premia(spark: SparkSession, data_dir: str, target: str, penalty: float) -> DataFrame:
+    panel = current_rows(read_table(spark, data_dir, "factor_panel"), [target, *FACTORS])
+    return factor_premia(panel, FACTORS, target, "trade_date", penalty)

@@ -7,7 +7,7 @@ import pytest
 from factorloom.plans.factors import jobs
 from factorloom.roles import FACTORS
 from factorloom.sources.storage import load_model, load_table
-from tests.helpers import add_file, deciles, load, ridge_by_least_squares, standardised, to_pandas
+from tests.helpers import add_file, deciles, finite_only, load, ridge_by_least_squares, standardised, to_pandas
 
 FACTORS = list(FACTORS)
 
@@ -18,12 +18,16 @@ def eigenpairs(inputs, count):
     return singular**2 / (len(inputs) - 1), (vectors * signs[:, None])[:count]
 
 
-def premia_by_date(data_dir):
+def cross_sections(data_dir):
     panel = load(data_dir, "factor_panel").sort_values("row_id")
     panel = panel.drop_duplicates(["trade_date", "instrument"], keep="last")
+    return panel[np.isfinite(panel.ret_1m)].groupby("trade_date")
+
+
+def premia_by_date(data_dir):
     return {
         day: (len(rows), ridge_by_least_squares(standardised(rows[FACTORS]), rows.ret_1m, 0.1)[:-1])
-        for day, rows in panel[np.isfinite(panel.ret_1m)].groupby("trade_date")
+        for day, rows in cross_sections(data_dir)
     }
 
 
@@ -40,6 +44,8 @@ def test_premia_equal_one_ridge_fit_per_date(spark, data_dir, either_plan):
 def test_significance_of_the_mean_premia(spark, data_dir):
     found = to_pandas(jobs.factor_premia_significance(spark, data_dir)).set_index("factor").loc[FACTORS]
     premia = pd.DataFrame([coefficients for _, coefficients in premia_by_date(data_dir).values()])
+    premia = premia.where(np.array([finite_only(rows[FACTORS]).nunique() > 1 for _, rows in cross_sections(data_dir)]))
+    np.testing.assert_array_equal(found.n_dates, premia.count())
     np.testing.assert_allclose(found.mean_premium, premia.mean(), atol=1e-12)
     np.testing.assert_allclose(found.t_statistic, premia.mean() / premia.sem().where(premia.sem() > 1e-12))
 
@@ -98,6 +104,20 @@ def test_hierarchy_recovers_planted_families_and_their_branches(spark, tiny_dir,
         assert len(pairs) == len({path for _, path in pairs}) == 2**depth
 
 
+def test_rising_and_falling_stocks_with_equal_mean_and_spread_part_at_the_root(spark, tmp_path):
+    noise, days = np.random.default_rng(0).normal, pd.date_range("2018-01-31", periods=36, freq="ME").date
+    rows = [
+        {"row_id": 36 * stock + month, "trade_date": day, "instrument": f"{stock % 2}-{stock}"}
+        | {name: (-1) ** stock * (month - 17.5) + noise() for name in FACTORS}
+        for stock in range(40)
+        for month, day in enumerate(days)
+        if stock > 3 or month > 6
+    ]
+    add_file(tmp_path, "factor_panel", rows)
+    stocks = to_pandas(jobs.instrument_cluster_hierarchy(spark, tmp_path))
+    assert len(set(zip(stocks.instrument.str[0], stocks.path.str[0], strict=True))) == stocks.path.str[0].nunique() == 2
+
+
 def test_too_many_components_are_rejected(spark, tiny_dir):
     with pytest.raises(ValueError, match="19 components of 18"):
         jobs.factor_pca_components(spark, tiny_dir, components=19)
