@@ -13,17 +13,32 @@ from factorloom.operators.prices import HORIZON_MONTHS, month_end_prices, with_f
 from factorloom.roles import FACTORS
 from factorloom.runtime import checkpoint, output_folder
 from factorloom.sources import files
+from factorloom.sources.deliveries import from_delivery
 from factorloom.sources.keyed_table import KeyedTable
-from factorloom.sources.tables import read_table
+from factorloom.sources.storage import save_table
+from factorloom.sources.tables import conform, read_table
 
+_PANEL_FILE = "factor_panel.parquet"
 _ACCEPTED = (
     "feed_id bigint, sent_at timestamp_ntz, trade_date date, instrument string, factor string, "
     "factor_value double, status string"
 )
-_QUARANTINED = (
-    f"{_ACCEPTED}, date_text string, month_text string, instrument_text string, factor_text string, "
-    "value_text string, remark string"
-)
+_RAW_FIELDS = ("date_text", "month_text", "instrument_text", "factor_text", "value_text", "remark")
+_QUARANTINED = ", ".join([_ACCEPTED, *(f"{name} string" for name in _RAW_FIELDS)])
+
+
+def import_panel(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Import a panel that was delivered with Chinese headers and no row id.
+
+    Here ``data_dir`` is the delivery itself, a Parquet file or a folder of them. Stores ``factor_panel.parquet``, so
+    that the output folder can serve as the data folder of the other jobs.
+    """
+    panel = conform(from_delivery(spark.read.parquet(str(data_dir))), "factor_panel")
+    folder = output_folder(spark, output_dir)
+    source, target = (f"{files.qualified(spark, str(x))}/" for x in (data_dir, files.child(folder, _PANEL_FILE)))
+    if source.startswith(target):
+        raise ValueError("the imported panel would replace the delivery; choose another output folder")
+    return save_table(panel, folder, _PANEL_FILE)
 
 
 def panel_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -32,7 +47,9 @@ def panel_feed_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | N
     Good rows go to the keyed table ``accepted`` and the others, with their raw text, to ``quarantine``.
     Deliveries that are already stored are skipped. Returns every stored delivery with its status.
     """
-    deliveries = checkpoint(parse_feed(read_table(spark, data_dir, "panel_feed").distinct()))
+    # Only the quarantine keeps raw text, so good rows shed theirs before they are shuffled.
+    if_unusable = {name: F.when(F.col("status") != OK, F.col(name)) for name in _RAW_FIELDS}
+    deliveries = checkpoint(parse_feed(read_table(spark, data_dir, "panel_feed")).withColumns(if_unusable).distinct())
     folder = output_folder(spark, output_dir)
     accepted = KeyedTable(spark, files.child(folder, "accepted"), _ACCEPTED, ["feed_id"])
     quarantine = KeyedTable(spark, files.child(folder, "quarantine"), _QUARANTINED, ["feed_id"])

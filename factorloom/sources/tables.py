@@ -9,6 +9,7 @@ from pyspark.sql.types import DataType, DateType, NumericType, StructType, Times
 from factorloom.functions.sql import quote
 from factorloom.roles import FACTORS, TARGETS
 from factorloom.sources import files
+from factorloom.sources.deliveries import from_delivery, is_delivery
 
 SCHEMAS = {
     "factor_panel": "row_id bigint, trade_date date, instrument string, industry string, "
@@ -41,8 +42,9 @@ _CONVERTIBLE = (NumericType, (DateType, TimestampType, TimestampNTZType))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table and check it against its declared schema."""
-    return conform(spark.read.parquet(files.child(data_dir, f"{name}.parquet")), name)
+    """Read an input table and check it against its declared schema. The panel may be in the supplier's layout."""
+    scan = spark.read.parquet(files.child(data_dir, f"{name}.parquet"))
+    return conform(from_delivery(scan) if name == "factor_panel" and is_delivery(scan) else scan, name)
 
 
 def stream_table(
