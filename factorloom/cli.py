@@ -3,22 +3,23 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
-from factorloom.plans.catalog import Job, all_jobs, jobs_by_topic
+from factorloom.plans.catalog import Job, jobs_by_topic
 from factorloom.session import build_session
 from factorloom.sources.storage import save_table
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments``, by default those of the process, ask for."""
+def main(arguments: Sequence[str] | None = None, topics: Mapping[str, Mapping[str, Job]] | None = None) -> None:
+    """Run the command that ``arguments``, by default those of the process, ask for, on the jobs of ``topics``."""
+    topics = topics or jobs_by_topic()
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        _print_jobs()
+        _print_jobs(topics)
         return
-    job = all_jobs().get(options.job)
+    job = next((jobs[options.job] for jobs in topics.values() if options.job in jobs), None)
     if job is None:
         parser.error(f"unknown job {options.job!r}; 'list' shows them all")
     if options.command == "describe":
@@ -65,8 +66,8 @@ def _setting(text: str) -> tuple[str, Any]:
         return name, value
 
 
-def _print_jobs() -> None:
-    for topic, jobs in jobs_by_topic().items():
+def _print_jobs(topics: Mapping[str, Mapping[str, Job]]) -> None:
+    for topic, jobs in topics.items():
         print(topic)
         for name, job in jobs.items():
             print(f"  {name:34}{inspect.getdoc(job).splitlines()[0]}")

@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module, resources
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,18 +13,19 @@ from factorloom import plans
 Job = Callable[..., DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions that a module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
+
+
 def jobs_by_topic() -> dict[str, dict[str, Job]]:
     """Every job by topic and name."""
-    topics = {}
-    for topic in pkgutil.iter_modules(plans.__path__):
-        if topic.ispkg:
-            module = import_module(f"{plans.__name__}.{topic.name}.jobs")
-            topics[topic.name] = {
-                name: member
-                for name, member in vars(module).items()
-                if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
-            }
-    return topics
+    topics = [topic.name for topic in pkgutil.iter_modules(plans.__path__) if topic.ispkg]
+    return {topic: jobs_of(import_module(f"{plans.__name__}.{topic}.jobs")) for topic in topics}
 
 
 def all_jobs() -> dict[str, Job]:
