@@ -21,7 +21,7 @@ from factorloom.operators.columnwise import (
 from factorloom.operators.covariance import ridge_by_group
 from factorloom.operators.groups import Lookup, large_lookup_join, lookup_join
 from factorloom.operators.outliers import BOUNDS, CLIPPED_IF_FINITE, OutlierRule
-from factorloom.operators.ranking import with_centred_ranks
+from factorloom.operators.ranking import with_centred_ranks, with_running_totals
 from factorloom.runtime import checkpoint, max_group_rows
 from factorloom.validation import require_numeric
 

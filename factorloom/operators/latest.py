@@ -2,20 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorloom.functions.sql import quote
 from factorloom.operators import kernels
 
+_MOST_AGGREGATED_COLUMNS = 4
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Keep each key's row with the largest ``version``. Rows equal in both must be copies.
 
-    This is an aggregate rather than a window, so any number of copies collapses before the shuffle.
+    Any number of copies collapses before the shuffle. A few columns are aggregated, which needs no sort. Many would
+    each carry their own copy of the version, so wide rows go through Spark's partial limit per group instead.
     """
-    order = quote(version[0]) if len(version) == 1 else f"struct({', '.join(map(quote, version))})"
     others = [quote(name) for name in df.columns if name not in keys]
+    if len(others) > _MOST_AGGREGATED_COLUMNS:
+        newest_first = Window.partitionBy(*keys).orderBy(*(F.desc(quote(name)) for name in version))
+        return df.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    order = quote(version[0]) if len(version) == 1 else f"struct({', '.join(map(quote, version))})"
     newest = [F.expr(f"max_by({name}, {order}) AS {name}") for name in others]
     return df.groupBy(*keys).agg(*newest).select(*map(quote, df.columns))
 

@@ -43,7 +43,8 @@ def sentiment_model_comparison(
         .where(F.col("label").isin(*SENTIMENTS) & split.contains("published_at"))
         .withColumn("split", F.when(is_training, TRAINING).otherwise(TEST))
     )
-    fitted = fit_text_classifiers(labelled.where(is_training), "sentence", "label", buckets=buckets, tolerance=tolerance)
+    train = labelled.where(is_training)
+    fitted = fit_text_classifiers(train, "sentence", "label", buckets=buckets, tolerance=tolerance)
     folder = output_folder(spark, output_dir)
 
     def publish(name: str) -> tuple[str, PipelineModel]:

@@ -142,6 +142,9 @@ def _quotes(rng):
         }
         for quote_id in range(300)
     ]
+    for row in rows[::3]:
+        around_new_year = date(2019, 12, 12) + timedelta(days=row["quote_id"] % 41)
+        rows.append(row | {"quote_id": row["quote_id"] + 1000, "quote_date": around_new_year})
     return _resent(rng, rows)
 
 

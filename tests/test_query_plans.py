@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from factorloom.operators.panel import current_rows
 from factorloom.operators.splits import YearSplit
 from factorloom.plans.catalog import all_jobs
+from factorloom.roles import FACTORS
 from factorloom.sources.tables import read_table
 from tests.helpers import physical_plan
 
@@ -45,6 +47,11 @@ def test_top_picks_are_limited_before_the_shuffle(spark, tiny_dir):
     assert re.search(r"WindowGroupLimit .*Partial", physical_plan(JOBS["top_stock_picks"](spark, tiny_dir)))
 
 
+def test_copies_of_wide_rows_collapse_before_the_shuffle(spark, tiny_dir):
+    plan = physical_plan(current_rows(read_table(spark, tiny_dir, "factor_panel"), FACTORS))
+    assert re.search(r"WindowGroupLimit .*Partial", plan) and "max_by" not in plan
+
+
 def test_large_tables_never_gather_a_column_for_its_quantiles(spark, tiny_dir, large_table_plans):
     assert not re.search("collect_list|percentile", physical_plan(JOBS["bounds_mad"](spark, tiny_dir)))
 
