@@ -29,10 +29,9 @@ Columns = Mapping[str, np.ndarray]
 _ENTRIES_PER_PACK = 1 << 20
 _ENTRIES_PER_BUCKET = 1 << 19
 
-# A leader knows its key to be shared if a follower is in another document.
-_LEADS, _LEADS_SHARED, _FOLLOWS = range(3)
-
-_ENTRIES = "pack bigint, key array<bigint>, doc_id array<bigint>, place array<bigint>, role array<tinyint>"
+# A leader with followers has a positive ``tie``, which is odd if one of them is in another document.
+# Its followers have the negative of that number, and all other entries have 0.
+_ENTRIES = "pack bigint, doc_id array<bigint>, place array<bigint>, tie array<int>"
 
 
 class Entries(NamedTuple):
@@ -61,16 +60,20 @@ def summarise_shared_keys(
     expected: float,
     summarise: Callable[[Shared], Columns],
     schema: str,
+    short_keys: bool = False,
 ) -> DataFrame:
     """The rows that ``summarise`` makes of the shared entries. One call sees all those of a document.
 
-    ``fingerprint`` runs on slabs of texts. ``expected``, a rough number of its entries, sizes the buckets.
+    ``fingerprint`` runs on slabs of texts. ``expected``, a rough number of its entries, sizes the buckets. With
+    ``short_keys`` only half of each key travels to its bucket. No shared key is missed, but about one in ten
+    thousand is taken for another.
     """
     n_buckets = max(math.ceil(expected / _ENTRIES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
     # A task that is run again must form the same packs, in whatever order its rows arrive.
     ordered = texts.sortWithinPartitions("doc_id")
+    packed = f"bucket bigint, {_ENTRIES}, key array<{'int' if short_keys else 'bigint'}>"
     return (
-        ordered.mapInArrow(partial(_pack_all, fingerprint, n_buckets), f"bucket bigint, {_ENTRIES}")
+        ordered.mapInArrow(partial(_pack_all, fingerprint, partial(_pack, n_buckets, short_keys)), packed)
         .groupBy("bucket")
         .applyInArrow(_resolve, f"{_ENTRIES}, first_id array<bigint>, first_place array<bigint>")
         .groupBy("pack")
@@ -79,7 +82,7 @@ def summarise_shared_keys(
 
 
 def _pack_all(
-    fingerprint: Callable[[pa.Array], Entries], n_buckets: int, batches: Iterable[pa.RecordBatch]
+    fingerprint: Callable[[pa.Array], Entries], pack: Callable[..., pa.RecordBatch], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     waiting, n_waiting = [], 0
     for slab in slabs(batches):
@@ -87,40 +90,41 @@ def _pack_all(
         waiting.append((keys.view(np.int64), slab["doc_id"].to_numpy()[rows], places))
         n_waiting += len(keys)
         if n_waiting >= _ENTRIES_PER_PACK:
-            yield _pack(n_buckets, *map(np.concatenate, zip(*waiting, strict=True)))
+            yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
             waiting, n_waiting = [], 0
     if n_waiting:
-        yield _pack(n_buckets, *map(np.concatenate, zip(*waiting, strict=True)))
+        yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
 
 
-def _pack(n_buckets: int, keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def _pack(n_buckets: int, short_keys: bool, keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
     repeats, firsts = _repeats(keys, ids, places)
-    followers = repeats[repeats != firsts]
-    roles = np.full(len(keys), _LEADS, np.int8)
-    roles[firsts[ids[repeats] != ids[firsts]]] = _LEADS_SHARED
-    roles[followers] = _FOLLOWS
+    followers, leaders = repeats[repeats != firsts], firsts[repeats != firsts]
+    ties = np.zeros(len(keys), np.int32)
+    ties[leaders] = 2 * (leaders + 1)
+    ties[leaders[ids[followers] != ids[leaders]]] |= 1
+    ties[followers] = -ties[leaders]
 
     buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
     buckets[followers] = scramble(ids[followers]) % n_buckets
+    keys = np.where(ties < 0, 0, (keys >> 32).astype(np.int32) if short_keys else keys)
     # A stable order keeps a document's entries together, which lets the shuffle compress their ids.
     order = np.argsort(buckets, kind="stable")
     starts, sizes = runs(buckets[order])
     labels = {"bucket": buckets[order[starts]].astype(np.int64), "pack": np.full(len(starts), ids[0])}
-    columns = {"key": keys, "doc_id": ids, "place": places, "role": roles}
+    columns = {"doc_id": ids, "place": places, "tie": ties, "key": keys}
     return pa.record_batch(labels | {name: lists_of(values[order], sizes) for name, values in columns.items()})
 
 
 def _resolve(bucket: pa.Table) -> pa.Table:
     """Per pack: its leaders of shared keys with their first holders, and the followers that passed through."""
-    columns = _flattened(bucket)
-    keys, ids, places, roles = columns.values()
-    leaders = np.flatnonzero(roles != _FOLLOWS)
+    ids, places, ties, keys = _flattened(bucket)
+    leaders = np.flatnonzero(ties >= 0)
     repeats, firsts = _repeats(keys[leaders], ids[leaders], places[leaders])
-    first = np.where(roles == _LEADS, -1, np.arange(len(keys)))
+    first = np.where((ties < 0) | (ties & 1), np.arange(len(keys)), -1)
     first[leaders[repeats]] = leaders[firsts]
 
     kept = np.flatnonzero(first >= 0)
-    answers = {name: values[kept] for name, values in columns.items()}
+    answers = {"doc_id": ids[kept], "place": places[kept], "tie": ties[kept]}
     answers |= {"first_id": ids[first[kept]], "first_place": places[first[kept]]}
     packs = np.repeat(bucket["pack"].to_numpy(), pc.list_value_length(bucket["key"]).to_numpy())[kept]
     starts, sizes = runs(packs)
@@ -129,15 +133,15 @@ def _resolve(bucket: pa.Table) -> pa.Table:
 
 def _unpack(pack: pa.Table) -> Shared:
     """Give every entry its leader's answer. A leader that did not come back had a key that is not shared."""
-    keys, ids, places, roles, first_ids, first_places = _flattened(pack).values()
-    leaders = np.flatnonzero(roles != _FOLLOWS)
-    found = pc.index_in(keys, pa.array(keys[leaders]))
-    answered, answers = found.is_valid().to_numpy(zero_copy_only=False), leaders[found.drop_null().to_numpy()]
-    return Shared(ids[answered], places[answered], first_ids[answers], first_places[answers])
+    ids, places, ties, first_ids, first_places = _flattened(pack)
+    leaders = np.full(np.abs(ties).max() + 1, -1)
+    leaders[ties[ties > 0]] = np.flatnonzero(ties > 0)
+    answers = np.where(ties < 0, leaders[np.abs(ties)], np.arange(len(ties)))
+    return Shared(ids, places, first_ids[answers], first_places[answers]).take(answers >= 0)
 
 
-def _flattened(rows: pa.Table) -> dict[str, np.ndarray]:
-    return {x.name: pc.list_flatten(rows[x.name]).to_numpy() for x in rows.schema if pa.types.is_list(x.type)}
+def _flattened(rows: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(column).to_numpy() for column in rows.columns if pa.types.is_list(column.type)]
 
 
 def _repeats(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

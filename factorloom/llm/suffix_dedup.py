@@ -113,7 +113,7 @@ def _prefixes(data: np.ndarray, depth: int) -> np.ndarray:
 
 def _anchor_bytes(window: int) -> int:
     """Longer anchors agree less often by chance, but give more minimisers."""
-    return max(8, window * 9 // 16)
+    return max(8, window // 2)
 
 
 def _minimisers(window: int, texts: pa.Array) -> Entries:
@@ -149,7 +149,8 @@ def _candidate_pieces(texts: DataFrame, n_bytes: int, window: int) -> DataFrame:
 
     expected = 2 * n_bytes / (window - _anchor_bytes(window) + 2)
     schema = "doc_id bigint, home bigint, start bigint, stop bigint"
-    return checkpoint(summarise_shared_keys(texts, partial(_minimisers, window), expected, pieces, schema))
+    minimisers = partial(_minimisers, window)
+    return checkpoint(summarise_shared_keys(texts, minimisers, expected, pieces, schema, short_keys=True))
 
 
 def _shards(texts: DataFrame, pieces: DataFrame, shard_bytes: int) -> DataFrame:
@@ -166,7 +167,8 @@ def _shards(texts: DataFrame, pieces: DataFrame, shard_bytes: int) -> DataFrame:
     def cut(data: Column) -> Column:
         return F.transform("orders", lambda piece: piece.withField("data", excerpt(data, piece.start, piece.stop)))
 
-    wanted = lookup_join(texts, orders, ["doc_id"], "inner")
+    # Most documents have a piece, so this grows with the corpus. Both sides have one row per id.
+    wanted = texts.join(orders.hint("merge"), "doc_id")
     return wanted.select("doc_id", F.inline(let(F.col("text").cast("binary"), cut))).drop("stop")
 
 
