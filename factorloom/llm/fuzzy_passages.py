@@ -25,7 +25,8 @@ from factorloom.llm.alignment import Match, align_chain, collinear_chains, simil
 from factorloom.llm.arrays import expand, merged_ranges, opens_run, runs, scramble, window_minima
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.expressions import covered_length, excerpt, let, replace_spans, text_or_empty
-from factorloom.llm.shared_keys import Columns, Entries, Shared, summarise_shared_keys
+from factorloom.llm.parcels import Columns
+from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import ALPHANUMERIC, Words, slabs, window_hashes
 from factorloom.operators.groups import Lookup, lookup_join
 

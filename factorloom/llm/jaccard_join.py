@@ -28,7 +28,8 @@ from factorloom.llm.arrays import bounds_of, expand, opens_run, runs, scramble
 from factorloom.llm.components import connected_components
 from factorloom.llm.corpus import Corpus, one_row_per_id, packed
 from factorloom.llm.expressions import WORD
-from factorloom.llm.shared_keys import Columns, Entries, Shared, summarise_shared_keys
+from factorloom.llm.parcels import Columns
+from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import NON_SPACE, ROW_BITS, Words, sequence_hashes, slabs
 from factorloom.operators.groups import Lookup, lookup_join
 from factorloom.runtime import checkpoint

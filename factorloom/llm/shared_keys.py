@@ -1,6 +1,6 @@
 """Finding the fingerprints that occur in more than one document.
 
-A corpus yields a fingerprint every few words, far too many to be rows. They travel as packed arrays instead:
+A corpus yields a fingerprint every few words, far too many to be rows. They travel in parcels instead:
 
 1. A task cuts its documents into packs, and sends each pack's entries to the buckets of their keys.
 2. A bucket finds the first holder of every key, and sends the shared entries back to their packs.
@@ -11,27 +11,25 @@ bucket. The others, its followers, pass through any bucket and learn the answer
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from factorloom.llm.arrays import lists_of, opens_run, runs, scramble
+from factorloom.llm.arrays import opens_run, runs, scramble
+from factorloom.llm.parcels import Columns, Route
 from factorloom.llm.words import slabs
 from factorloom.runtime import shuffle_partitions
 
-Columns = Mapping[str, np.ndarray]
-
 _ENTRIES_PER_PACK = 1 << 20
 _ENTRIES_PER_BUCKET = 1 << 19
 
 # A leader with followers has a positive ``tie``, which is odd if one of them is in another document.
 # Its followers have the negative of that number, and all other entries have 0.
-_ENTRIES = "pack bigint, doc_id array<bigint>, place array<bigint>, tie array<int>"
+_ENTRY = {"doc_id": "bigint", "place": "bigint", "tie": "int"}
 
 
 class Entries(NamedTuple):
@@ -69,20 +67,18 @@ def summarise_shared_keys(
     thousand is taken for another.
     """
     n_buckets = max(math.ceil(expected / _ENTRIES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
+    route = Route.to(n_buckets)
+    questions = route.schema({**_ENTRY, "key": "int" if short_keys else "bigint", "pack": "bigint"})
+    answers = route.schema({**_ENTRY, "first_id": "bigint", "first_place": "bigint"})
     # A task that is run again must form the same packs, in whatever order its rows arrive.
     ordered = texts.sortWithinPartitions("doc_id")
-    packed = f"bucket bigint, {_ENTRIES}, key array<{'int' if short_keys else 'bigint'}>"
-    return (
-        ordered.mapInArrow(partial(_pack_all, fingerprint, partial(_pack, n_buckets, short_keys)), packed)
-        .groupBy("bucket")
-        .applyInArrow(_resolve, f"{_ENTRIES}, first_id array<bigint>, first_place array<bigint>")
-        .groupBy("pack")
-        .applyInArrow(lambda pack: pa.table(summarise(_unpack(pack))), schema)
-    )
+    asked = ordered.mapInArrow(partial(_pack_all, fingerprint, partial(_pack, route, n_buckets, short_keys)), questions)
+    answered = route.deliver(asked, partial(_resolve, route), answers)
+    return route.deliver(answered, lambda _, entries: pa.table(summarise(_unpack(entries))), schema)
 
 
 def _pack_all(
-    fingerprint: Callable[[pa.Array], Entries], pack: Callable[..., pa.RecordBatch], batches: Iterable[pa.RecordBatch]
+    fingerprint: Callable[[pa.Array], Entries], pack: Callable[..., pa.Table], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     waiting, n_waiting = [], 0
     for slab in slabs(batches):
@@ -90,13 +86,15 @@ def _pack_all(
         waiting.append((keys.view(np.int64), slab["doc_id"].to_numpy()[rows], places))
         n_waiting += len(keys)
         if n_waiting >= _ENTRIES_PER_PACK:
-            yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
+            yield from pack(*map(np.concatenate, zip(*waiting, strict=True))).to_batches()
             waiting, n_waiting = [], 0
     if n_waiting:
-        yield pack(*map(np.concatenate, zip(*waiting, strict=True)))
+        yield from pack(*map(np.concatenate, zip(*waiting, strict=True))).to_batches()
 
 
-def _pack(n_buckets: int, short_keys: bool, keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+def _pack(
+    route: Route, n_buckets: int, short_keys: bool, keys: np.ndarray, ids: np.ndarray, places: np.ndarray
+) -> pa.Table:
     repeats, firsts = _repeats(keys, ids, places)
     followers, leaders = repeats[repeats != firsts], firsts[repeats != firsts]
     ties = np.zeros(len(keys), np.int32)
@@ -107,17 +105,13 @@ def _pack(n_buckets: int, short_keys: bool, keys: np.ndarray, ids: np.ndarray, p
     buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
     buckets[followers] = scramble(ids[followers]) % n_buckets
     keys = np.where(ties < 0, 0, (keys >> 32).astype(np.int32) if short_keys else keys)
-    # A stable order keeps a document's entries together, which lets the shuffle compress their ids.
-    order = np.argsort(buckets, kind="stable")
-    starts, sizes = runs(buckets[order])
-    labels = {"bucket": buckets[order[starts]].astype(np.int64), "pack": np.full(len(starts), ids[0])}
-    columns = {"doc_id": ids, "place": places, "tie": ties, "key": keys}
-    return pa.record_batch(labels | {name: lists_of(values[order], sizes) for name, values in columns.items()})
+    entries = {"doc_id": ids, "place": places, "tie": ties, "key": keys, "pack": np.full_like(ids, ids[0])}
+    return route.send(ids[0], buckets, entries)
 
 
-def _resolve(bucket: pa.Table) -> pa.Table:
-    """Per pack: its leaders of shared keys with their first holders, and the followers that passed through."""
-    ids, places, ties, keys = _flattened(bucket)
+def _resolve(route: Route, bucket: int, entries: Columns) -> pa.Table:
+    """Send back the leaders of shared keys with their first holders, and the followers that passed through."""
+    ids, places, ties, keys, packs = entries.values()
     leaders = np.flatnonzero(ties >= 0)
     repeats, firsts = _repeats(keys[leaders], ids[leaders], places[leaders])
     first = np.where((ties < 0) | (ties & 1), np.arange(len(keys)), -1)
@@ -126,24 +120,18 @@ def _resolve(bucket: pa.Table) -> pa.Table:
     kept = np.flatnonzero(first >= 0)
     answers = {"doc_id": ids[kept], "place": places[kept], "tie": ties[kept]}
     answers |= {"first_id": ids[first[kept]], "first_place": places[first[kept]]}
-    packs = np.repeat(bucket["pack"].to_numpy(), pc.list_value_length(bucket["key"]).to_numpy())[kept]
-    starts, sizes = runs(packs)
-    return pa.table({"pack": packs[starts]} | {name: lists_of(values, sizes) for name, values in answers.items()})
+    return route.send(bucket, packs[kept], answers)
 
 
-def _unpack(pack: pa.Table) -> Shared:
+def _unpack(entries: Columns) -> Shared:
     """Give every entry its leader's answer. A leader that did not come back had a key that is not shared."""
-    ids, places, ties, first_ids, first_places = _flattened(pack)
+    ids, places, ties, first_ids, first_places = entries.values()
     leaders = np.full(np.abs(ties).max() + 1, -1)
     leaders[ties[ties > 0]] = np.flatnonzero(ties > 0)
     answers = np.where(ties < 0, leaders[np.abs(ties)], np.arange(len(ties)))
     return Shared(ids, places, first_ids[answers], first_places[answers]).take(answers >= 0)
 
 
-def _flattened(rows: pa.Table) -> list[np.ndarray]:
-    return [pc.list_flatten(column).to_numpy() for column in rows.columns if pa.types.is_list(column.type)]
-
-
 def _repeats(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries whose key occurs more than once, and for each the earliest entry with that key."""
     order = np.argsort(keys)

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from factorloom.llm.arrays import expand, merged_ranges, opens_run, runs, scramble, window_minima
 from factorloom.llm.corpus import Corpus, merge_spans
 from factorloom.llm.expressions import covered_length, excerpt, let, replace_spans, text_or_empty
-from factorloom.llm.shared_keys import Columns, Entries, Shared, summarise_shared_keys
+from factorloom.llm.parcels import Columns
+from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import joined_bytes, octets, sequence_hashes
 from factorloom.operators.groups import lookup_join
 from factorloom.runtime import checkpoint, measure, shuffle_partitions

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -43,7 +44,9 @@ def test_slabs_keep_every_row_and_few_enough_in_each():
     assert max(slab.num_rows for slab in cut) <= 1 << ROW_BITS
 
 
-def test_shared_keys_name_the_first_holder_of_every_shared_word(spark):
+@pytest.mark.parametrize("direct_addresses", [1, 1000])
+def test_shared_keys_name_the_first_holder_with_and_without_relays(spark, monkeypatch, direct_addresses):
+    monkeypatch.setattr("factorloom.llm.parcels.MAX_DIRECT_ADDRESSES", direct_addresses)
     texts = numbered([" ".join(["hot", *words(seed, 12, 400), "own" * seed, "own" * seed]) for seed in range(1, 40)])
 
     def each_word(slab):
