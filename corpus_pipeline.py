@@ -10,9 +10,10 @@ a redacted text and the last stage sets ``epoch`` and ``position``. An empty tab
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorloom.llm.corpus import read_texts
 from factorloom.llm.decontamination import decontaminate
 from factorloom.llm.jaccard_join import Similarity, drop_near_duplicates
-from factorloom.llm.jobs import TILTING_CURRICULUM, read_texts
+from factorloom.llm.jobs import TILTING_CURRICULUM
 from factorloom.llm.mixing import mix_sources
 from factorloom.llm.quality import filter_by_quality
 from factorloom.llm.secret_scan import redact_secrets

@@ -2,13 +2,28 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from factorloom.operators.groups import Lookup, group_sizes, lookup_join
 from factorloom.runtime import checkpoint, measure
+from factorloom.sources import files
 from factorloom.validation import require_columns
 
+_FEWEST_BYTES_PER_TASK = 1 << 20
+_MODEST_FILE_BYTES = 128 << 20
+
+
+def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """Read a table of texts. A single modest file, which one task would get, is dealt out to the idle cores."""
+    path = files.child(data_dir, f"{name}.parquet")
+    table = spark.read.parquet(path)
+    if files.is_file(spark, path) and (size := files.size_in_bytes(spark, path)) < _MODEST_FILE_BYTES:
+        tasks = min(spark.sparkContext.defaultParallelism, size // _FEWEST_BYTES_PER_TASK)
+        if tasks > 1:
+            return table.repartition(tasks)
+    return table
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without an id and, of rows that share one, all but that with the greatest ``content``.

@@ -13,7 +13,7 @@ threshold links. Rows without an id are ignored, and rows that share an id are o
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -41,6 +41,7 @@ _HASH_BITS = 64 - ROW_BITS
 # A tile holds a matrix of all its documents, so each of them counts as this many shingles more.
 _DOCUMENT_LOAD = 400
 _MATRIX_CELLS = 1 << 21
+_LINK = "doc_id bigint, other_id bigint"
 
 
 @dataclass(frozen=True)
@@ -72,6 +73,19 @@ def jaccard_components(docs: DataFrame, similarity: Similarity = Similarity()) -
     return joined.select("doc_id", "n_shingles", F.coalesce("other_id", "doc_id").alias("component_id"))
 
 
+def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The join itself: links from ``doc_id`` to a smaller ``other_id``, with their ``jaccard`` index.
+
+    Different texts link through their smallest ids, and an exact copy has a single link, to its original. A family of
+    n near copies has up to n squared links, so prefer ``jaccard_components`` where the groups are all that matters.
+    """
+    texts, copies, members = _candidates(Corpus.of(docs), similarity)
+    layouts = members.groupBy("pivot").agg(_n_blocks(similarity).alias("n_stray"), F.lit(0).alias("n_core"))
+    tiles = _pair_blocks(lookup_join(members, layouts, ["pivot"]).withColumn("in_core", F.lit(False)))
+    links = _compare(texts, tiles, partial(_all_links, similarity), f"{_LINK}, jaccard double")
+    return links.distinct().union(copies.table.withColumn("jaccard", F.lit(1.0)))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of every component."""
     docs = one_row_per_id(docs)
@@ -148,20 +162,26 @@ def _set_sizes(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Ite
         yield pa.record_batch({"doc_id": slab["doc_id"], "n_shingles": np.bincount(rows, minlength=slab.num_rows)})
 
 
-def _component_links(corpus: Corpus, similarity: Similarity) -> DataFrame:
-    """A link from every document that has a smaller one in its component to the smallest."""
+def _candidates(corpus: Corpus, similarity: Similarity) -> tuple[DataFrame, Lookup, DataFrame]:
+    """The distinct texts that have words, their exact copies, and the ``pivot`` and ``load`` of each member."""
     corpus = Corpus(corpus.texts.where(F.col("text").rlike(WORD)), corpus.n_bytes)
     copies = corpus.exact_copies()
     texts = corpus.originals(copies)
     expected = corpus.n_bytes * (1 - similarity.threshold) / similarity.threshold / 3
     schema = "pivot bigint, doc_id bigint, load bigint"
-    members = checkpoint(summarise_shared_keys(texts, partial(signatures, similarity), expected, _pivots, schema))
-    crowded = Lookup.of(members.groupBy("pivot").agg(_n_blocks(similarity).alias("n_blocks")).where("n_blocks > 1"))
+    members = summarise_shared_keys(texts, partial(signatures, similarity), expected, _pivots, schema)
+    return texts, copies, checkpoint(members)
 
-    links = connected_components(_compare(texts, _block_tiles(members, crowded), similarity))
+
+def _component_links(corpus: Corpus, similarity: Similarity) -> DataFrame:
+    """A link from every document that has a smaller one in its component to the smallest."""
+    texts, copies, members = _candidates(corpus, similarity)
+    crowded = Lookup.of(members.groupBy("pivot").agg(_n_blocks(similarity).alias("n_blocks")).where("n_blocks > 1"))
+    spanning = partial(_spanning_links, similarity)
+    links = connected_components(_compare(texts, _block_tiles(members, crowded), spanning, _LINK))
     if crowded.size:
         crowds = lookup_join(members, crowded.select("pivot"), ["pivot"], "inner")
-        across = _compare(texts, _cross_tiles(texts, crowds, links, similarity), similarity)
+        across = _compare(texts, _cross_tiles(texts, crowds, links, similarity), spanning, _LINK)
         links = connected_components(links.union(across))
 
     originals = links.withColumnRenamed("doc_id", "original_id")
@@ -208,11 +228,17 @@ def _cross_tiles(texts: DataFrame, crowds: DataFrame, links: DataFrame, similari
         )
         .where("n_stray > 0")
     )
-    blocks = lookup_join(labelled, layouts, ["pivot"], "inner").selectExpr(
+    placed = lookup_join(labelled, layouts, ["pivot"], "inner")
+    return _pair_blocks(placed.withColumn("in_core", F.col("component") == F.col("core")))
+
+
+def _pair_blocks(members: DataFrame) -> DataFrame:
+    """Deal members into ``n_stray`` and ``n_core`` blocks, with a ``tile`` for every two that are not both core."""
+    blocks = members.selectExpr(
         "doc_id",
         "pivot",
-        "IF(component = core, n_stray + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_stray)) AS block",
-        "explode(sequence(0L, n_stray + IF(component = core, 0, n_core) - 1)) AS partner",
+        "IF(in_core, n_stray + pmod(xxhash64(doc_id), n_core), pmod(xxhash64(doc_id), n_stray)) AS block",
+        "explode(sequence(0L, n_stray + IF(in_core, 0, n_core) - 1)) AS partner",
     )
     tile = F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)")
     return blocks.select("doc_id", "pivot", tile.alias("tile"))
@@ -235,21 +261,26 @@ def _linkable(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     return summarise_shared_keys(own_texts, every_shingle, documents.measured["load"], sharing_enough, "doc_id bigint")
 
 
-def _compare(texts: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links that connect, within each tile, just the documents that its similar pairs connect."""
+def _compare(texts: DataFrame, tiles: DataFrame, link: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    filled = lookup_join(texts, tiles, ["doc_id"], "inner")
+    return filled.groupBy("pivot", "tile").applyInArrow(lambda tile: link(tile.sort_by("doc_id")), schema)
 
-    def spanning_links(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("doc_id")
-        ids, roots = tile["doc_id"].to_numpy(), _roots(_similar(similarity, tile["text"]))
-        linked = ids != ids[roots]
-        return pa.table({"doc_id": ids[linked], "other_id": ids[roots[linked]]})
 
-    filled = lookup_join(texts, tiles, ["doc_id"], "inner")
-    return filled.groupBy("pivot", "tile").applyInArrow(spanning_links, "doc_id bigint, other_id bigint")
+def _all_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    ids, indices = tile["doc_id"].to_numpy(), _jaccard_indices(similarity, tile["text"])
+    later, earlier = np.nonzero(np.tril(indices, -1))
+    return pa.table({"doc_id": ids[later], "other_id": ids[earlier], "jaccard": indices[later, earlier]})
+
+
+def _spanning_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    """At most one link per document, which together connect just what ``_all_links`` would."""
+    ids, roots = tile["doc_id"].to_numpy(), _roots(_jaccard_indices(similarity, tile["text"]) > 0)
+    linked = ids != ids[roots]
+    return pa.table({"doc_id": ids[linked], "other_id": ids[roots[linked]]})
 
 
-def _similar(similarity: Similarity, texts: pa.ChunkedArray) -> np.ndarray:
-    """Which texts of a tile are similar, judged on the shingles themselves and not on their hashes."""
+def _jaccard_indices(similarity: Similarity, texts: pa.ChunkedArray) -> np.ndarray:
+    """The index of every two texts of a tile, or 0 below the threshold, from the shingles and not their hashes."""
     words, n_texts = Words(texts, NON_SPACE), len(texts)
     columns = words.shingles(similarity.shingle_words)
     spelled = pc.binary_join_element_wise(*map(words.spelled, columns), pa.scalar(b" ", pa.large_binary()))
@@ -267,7 +298,8 @@ def _similar(similarity: Similarity, texts: pa.ChunkedArray) -> np.ndarray:
         incidence[expand(holders[start:stop])[0], rows[bounds[start] : bounds[stop]]] = 1
         overlaps += incidence.T @ incidence
     common, union = similarity.ratio
-    return overlaps * (union + common) >= np.add.outer(sizes, sizes) * common
+    unions = np.add.outer(sizes, sizes) - overlaps
+    return np.where(overlaps * union >= unions * common, overlaps / unions, 0)
 
 
 def _roots(similar: np.ndarray) -> np.ndarray:

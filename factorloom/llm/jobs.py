@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorloom.llm.corpus import read_texts
 from factorloom.llm.decontamination import find_contamination
 from factorloom.llm.fuzzy_passages import PassageSearch, remove_passages
 from factorloom.llm.jaccard_join import Similarity, jaccard_components
@@ -19,20 +20,6 @@ from factorloom.sources import files
 # Training starts on an even mix and tilts steadily, so that over its whole length the sources weigh 1, 2 and 3.
 TILTING_CURRICULUM = Curriculum([(2, 0), (2, 2), (2, 4)])
 
-_FEWEST_BYTES_PER_TASK = 1 << 20
-_MODEST_FILE_BYTES = 128 << 20
-
-
-def read_texts(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a table of texts. A single modest file, which one task would get, is dealt out to the idle cores."""
-    path = files.child(data_dir, f"{name}.parquet")
-    table = spark.read.parquet(path)
-    if files.is_file(spark, path) and (size := files.size_in_bytes(spark, path)) < _MODEST_FILE_BYTES:
-        tasks = min(spark.sparkContext.defaultParallelism, size // _FEWEST_BYTES_PER_TASK)
-        if tasks > 1:
-            return table.repartition(tasks)
-    return table
-
 
 def near_duplicate_components(
     spark: SparkSession, data_dir: str, *, shingle_words: int = 3, threshold: float = 0.9

@@ -4,7 +4,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
-from factorloom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, signatures
+from factorloom.llm.jaccard_join import Similarity, drop_near_duplicates, jaccard_components, jaccard_links, signatures
 from factorloom.llm.jobs import near_duplicate_components
 from factorloom.plans.catalog import sql_definition
 from tests.helpers import assert_same_table, rows_of
@@ -74,6 +74,15 @@ def test_tiles_and_salted_joins_lose_no_link(spark, large_table_plans):
     assert by_id(found, "n_shingles", "component_id") == components_by_all_pairs(texts, similarity)
 
 
+def test_links_between_different_texts_are_all_listed_and_copies_point_to_their_original(spark):
+    sets = dict(enumerate(map(set, sorted({tuple(sorted(set(words(seed, 9, vocabulary=10)))) for seed in range(40)}))))
+    texts = {doc_id: " ".join(elements) for doc_id, elements in sets.items()}
+    indices = {(b, a): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sets, 2)}
+    expected = sorted((*pair, index) for pair, index in indices.items() if index >= 0.75)
+    docs = documents(spark, texts | {100: texts[3], 101: texts[3], 102: "", 103: ""})
+    assert rows_of(jaccard_links(docs, Similarity(1, 0.75, block_load=1500))) == [*expected, (100, 3, 1), (101, 3, 1)]
+
+
 def test_dropping_handles_long_texts_repeated_rows_and_any_column_names(spark):
     long = words(1, 150_000)
     other_end = " ".join(long[:100_000] + words(2, 50_000))

@@ -46,8 +46,8 @@ def test_scores_are_sums_over_whole_texts_and_ignore_neighbouring_rows(spark, mo
     found = by_id(score_documents(documents(spark, texts), model), "n_words", "log_likelihood", "pseudo_perplexity")
     for doc_id, text in texts.items():
         alone = word_log_probabilities(model, Words(pa.array([text], pa.string()), NON_SPACE))
-        perplexity = np.exp(-alone.mean()) if len(alone) else None
-        assert found[doc_id] == pytest.approx((len((text or "").encode().split()), alone.sum(), perplexity), rel=1e-4)
+        perplexity = pytest.approx(np.exp(-alone.mean()), rel=1e-4) if len(alone) else None
+        assert found[doc_id] == (len((text or "").encode().split()), pytest.approx(alone.sum(), rel=1e-4), perplexity)
 
 
 def test_the_layout_of_the_table_does_not_change_the_model(training_docs, model):
@@ -83,8 +83,10 @@ def test_empty_table(spark):
     assert score_documents(docs, fit_window_model(docs, SMALL)).collect() == []
 
 
-def test_job_finds_labelled_junk_more_surprising(spark, sample_dir):
+def test_job_puts_labelled_junk_at_the_two_ends(spark, sample_dir):
+    """Garbled text is far harder to predict than prose, and repetitive text far easier."""
     perplexity = by_id(pseudo_likelihood_scores(spark, sample_dir), "pseudo_perplexity")
     labels = stored(sample_dir, "labels")
     assert len(perplexity) == len(stored(sample_dir))
-    assert auc([1 - row["quality"] for row in labels], [perplexity[row["doc_id"]] for row in labels]) > 0.7
+    surprise = np.log([perplexity[row["doc_id"]] for row in labels])
+    assert auc([1 - row["quality"] for row in labels], np.abs(surprise - np.median(surprise))) > 0.85

@@ -5,7 +5,15 @@ from collections import Counter
 import pytest
 
 from factorloom.llm.jobs import quality_verdicts
-from factorloom.llm.quality import AGAINST, RULES, Rule, filter_by_quality, fit_label_model, measure_texts, score_quality
+from factorloom.llm.quality import (
+    AGAINST,
+    RULES,
+    Rule,
+    filter_by_quality,
+    fit_label_model,
+    measure_texts,
+    score_quality,
+)
 from tests.helpers import physical_plan, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, stored, stored_texts, with_clashing_columns, words
 

@@ -53,7 +53,8 @@ def test_a_file_compressed_as_a_whole_is_read_by_its_first_range():
 
 def test_round_trip_of_odd_pages(spark, tmp_path, either_plan):
     framing = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n"
-    htmls = {9: None, 3: "", 5: "<p>é😀\x00</p>", 6: framing, 7: prose(1, 200_000), **dict.fromkeys(range(10, 30), "same")}
+    htmls = {9: None, 3: "", 5: "<p>é😀\x00</p>", 6: framing, 7: prose(1, 200_000)}
+    htmls |= dict.fromkeys(range(10, 30), "same")
     rows = [(key, [None, "http://example.com/a b\r\nX: é"][key % 2], html) for key, html in htmls.items()]
     pages = with_clashing_columns(frame(spark, [*rows, rows[2], (None, None, "lost")], PAGES))
     folder = tmp_path / "with space"
