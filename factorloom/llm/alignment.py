@@ -1,6 +1,7 @@
 """Chaining and aligning the matches between two documents, inside a task."""
 
 import math
+import operator
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -85,7 +86,10 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float, overlap: int = 0
 
 
 def align_chain(words: Sequence[int], source: Sequence[int], chain: Sequence[Match]) -> list[Stretch]:
-    """Adjoining stretches for a chain: its extension to the left, its matches and gaps, and that to the right."""
+    """Adjoining stretches for a chain: its extension to the left, its matches and gaps, and that to the right.
+
+    Matches come from fingerprints, so their words are compared too.
+    """
     at, source_at, _ = chain[0]
     grown, source_grown, edits = _extension(words[:at][::-1], source[:source_at][::-1])
     stretches = [Stretch(at - grown, at, source_at - source_grown, source_at, edits)]
@@ -97,7 +101,8 @@ def align_chain(words: Sequence[int], source: Sequence[int], chain: Sequence[Mat
             edits = edit_distance(words[at:opens], source[source_at:source_opens])
             stretches.append(Stretch(at, opens, source_at, source_opens, edits))
             at, source_at = start + length, source_start + length
-            stretches.append(Stretch(opens, at, source_opens, source_at, 0))
+            mismatches = sum(map(operator.ne, words[opens:at], source[source_opens:source_at]))
+            stretches.append(Stretch(opens, at, source_opens, source_at, mismatches))
     grown, source_grown, edits = _extension(words[at:], source[source_at:])
     return [*stretches, Stretch(at, at + grown, source_at, source_at + source_grown, edits)]
 

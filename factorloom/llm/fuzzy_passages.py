@@ -17,18 +17,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.llm.alignment import Match, align_chain, collinear_chains, similar_passages
 from factorloom.llm.arrays import expand, merged_ranges, opens_run, runs, scramble, window_minima
 from factorloom.llm.corpus import Corpus
-from factorloom.llm.expressions import covered_length, excerpt, let, replace_spans, text_or_empty
+from factorloom.llm.expressions import covered_length, excerpt, replace_spans, text_or_empty
 from factorloom.llm.parcels import Columns
 from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import ALPHANUMERIC, Words, slabs, window_hashes
-from factorloom.operators.groups import Lookup, lookup_join
+from factorloom.operators.groups import large_lookup_join, lookup_join
+from factorloom.runtime import checkpoint
 
 # A seed's place holds its word number above its byte offset.
 _OFFSET_BITS = 32
@@ -130,9 +131,10 @@ def _matches(corpus: Corpus, search: PassageSearch) -> DataFrame:
     width = search.seed_words
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", "source_id", *_MATCH))
     expected = corpus.n_bytes / 3 / (width + 1)
+    seeds, join = partial(_seeds, width), partial(_join_seeds, width)
     listed = F.sort_array(F.collect_list(F.struct(*_MATCH)))
     return (
-        summarise_shared_keys(corpus.texts, partial(_seeds, width), expected, partial(_join_seeds, width), schema)
+        summarise_shared_keys(corpus.texts, seeds, expected, join, schema, short_keys=True)
         .groupBy("doc_id", "source_id")
         .agg(listed.alias("matches"), F.expr("max(start + length) - min(start)").alias("span"))
         .where(F.col("span") >= search.min_chain_words)
@@ -181,18 +183,19 @@ def _chains_of_pair(search: PassageSearch, pair: dict) -> Iterator[dict]:
 
 
 def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """Add the bytes around each chain as ``text`` and ``source_text``. A much-copied source is a hot key here."""
-
-    def cut(data: Column) -> Column:
-        return F.transform("chains", lambda x: x.withField("text", excerpt(data, x.own.start, x.own.stop)))
-
-    listed = Lookup.of(chains.groupBy("doc_id").agg(F.collect_list(F.struct(*_CHAINS.names[1:])).alias("chains")))
-    texts = texts.select("doc_id", F.col("text").cast("binary").alias("whole"))
-    own = lookup_join(texts, listed, ["doc_id"], "inner").select("doc_id", F.inline(let(F.col("whole"), cut)))
-    source_ids = listed.table.select(F.explode("chains.source_id").alias("doc_id")).distinct()
-    sources = lookup_join(texts, source_ids, ["doc_id"], "inner").withColumnRenamed("doc_id", "source_id")
-    source_text = excerpt(F.col("whole"), F.col("source.start"), F.col("source.stop"))
-    return lookup_join(own, sources, ["source_id"], "inner").withColumn("source_text", source_text).drop("whole")
+    """Add the bytes around each chain as ``source_text`` and ``text``. Only texts that have a chain are shuffled."""
+    chains = checkpoint(chains)
+
+    def texts_by(key: str) -> DataFrame:
+        whole = texts.selectExpr(f"doc_id AS {key}", "binary(text) AS whole")
+        return lookup_join(whole, chains.select(key).distinct(), [key], "inner")
+
+    def cut(rows: DataFrame, side: str, name: str) -> DataFrame:
+        return rows.withColumn(name, excerpt(F.col("whole"), F.col(side).start, F.col(side).stop)).drop("whole")
+
+    # A much-copied source is a heavy key. A document's own chains are bounded by its length.
+    sourced = cut(large_lookup_join(chains, texts_by("source_id"), ["source_id"], "inner"), "source", "source_text")
+    return cut(sourced.join(texts_by("doc_id"), "doc_id"), "own", "text")
 
 
 class _Excerpt:
