@@ -2,6 +2,7 @@
 
 Operators take a table with ``doc_id`` and ``text``. Those that measure return ``doc_id`` and their own columns
 only, and those that filter or rewrite return the columns they were given, so further columns may have any name.
+Texts are processed whole however long they are, and an empty table gives an empty result.
 """
 
 import sys

@@ -6,8 +6,11 @@
 3. The text around each chain is fetched from both documents, its gaps are aligned and its ends extended.
 
 Words are runs of letters and digits, compared without regard to ASCII case. Two texts share a seed wherever they
-share ``2 * seed_words - 1`` words. Null and empty texts have no passages, and repeats within one document stay.
-Rows without an id are ignored, and rows that share an id are one document.
+share ``2 * seed_words - 1`` words. The search is a heuristic all the same: it misses a passage whose seeds nearly
+all occur first in documents that have only shorter pieces of it.
+
+Null and empty texts have no passages, and repeats within one document stay. Of equal sources the smallest id is
+named. Rows without an id are ignored, and rows that share an id are one document.
 """
 
 from collections.abc import Iterable, Iterator

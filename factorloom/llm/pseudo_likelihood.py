@@ -5,8 +5,8 @@ classes of their own, and the others share classes by frequency, within which co
 (Goodman, 2001). Words are hashed into a fixed number of buckets, so every word counts and the model's size does not
 depend on the corpus.
 
-Training reads every word of every document once. The corpus is dealt into rounds and each round into shards; a
-task trains a copy of the network on one shard, and the copies are averaged after each round (McDonald, Hall and
+Training reads every word of every document once. The corpus is dealt into phases and each phase into shards; a
+task trains a copy of the network on one shard, and the copies are averaged after each phase (McDonald, Hall and
 Mann, 2010). Shards depend on the documents alone, so neither the cluster nor the files' layout changes the model.
 """
 
@@ -77,7 +77,7 @@ class WindowModel(NamedTuple):
 def fit_window_model(
     docs: DataFrame,
     architecture: Architecture = Architecture(),
-    rounds: int = 3,
+    phases: int = 3,
     shard_bytes: int = 1 << 21,
     learning_rate: float = 0.02,
     seed: int = 7,
@@ -98,10 +98,10 @@ def fit_window_model(
         n_words = _train(model, shard.sort_by("doc_id")["text"], learning_rate, seed)
         return pa.table(as_blocks(n_words * np.append(model.weights, 1.0)))
 
-    n_shards = rounds * max(math.ceil(corpus.n_bytes / rounds / shard_bytes), 1)
+    n_shards = phases * max(math.ceil(corpus.n_bytes / phases / shard_bytes), 1)
     dealt = corpus.texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_shards)))
-    for turn in range(rounds):
-        shards = dealt.where(F.col("shard") % rounds == turn).groupBy("shard")
+    for phase in range(phases):
+        shards = dealt.where(F.col("shard") % phases == phase).groupBy("shard")
         total = sum_blocks(shards.applyInArrow(train, BLOCKS), len(weights) + 1)
         if total[-1]:
             weights = (total[:-1] / total[-1]).astype(np.float32)
