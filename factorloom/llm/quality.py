@@ -11,6 +11,7 @@ Every row is judged and counted, whatever its id. A null or blank text has no wo
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +51,7 @@ RULES = {
     "few_symbols": Rule("try_divide(n_symbols, n_words)", "<= 0.02", "> 0.1"),
     "mostly_letters": Rule("try_divide(n_letters, word_chars)", ">= 0.9", "< 0.8"),
     "few_capitals": Rule("try_divide(n_capitals, n_letters)", "<= 0.1", "> 0.3"),
-    "plain_words": Rule("try_divide(n_plain_words, n_words)", ">= 0.8", "< 0.65"),
+    "few_stray_marks": Rule("try_divide(n_stray_marks, n_words)", "<= 0.1", "> 0.3"),
     "word_length": Rule("try_divide(word_chars, n_words)", "BETWEEN 3.5 AND 7", "NOT BETWEEN 3 AND 10"),
     "function_words": Rule("try_divide(n_short_words, n_words)", ">= 0.12", "< 0.05"),
     "sentence_length": Rule("try_divide(n_sentences, n_words)", "BETWEEN 0.025 AND 0.25", "NOT BETWEEN 0.01 AND 0.4"),
@@ -121,28 +122,31 @@ def measure_texts(docs: DataFrame) -> DataFrame:
     """Count what the rules look at, row by row. ``text_hash`` tells apart rows that share an id.
 
     Words are separated by whitespace, and lines count only if they have a word. ``n_dup_lines`` equal an earlier
-    line, and ``n_repeat_words`` lie in a run of eight words that the text has more than once.
+    line, and ``n_repeat_words`` lie in a run of eight words that the text has more than once. Stray marks are runs
+    of punctuation, and marks that stand alone.
     """
     require_columns(docs, ["doc_id", "text"])
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, lines, rest = map(F.col, ("text", "words", "lines", "rest"))
     parts = F.struct(
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Without spaces and small letters little is left of a text, and the other characters are cheap to count.
+        F.regexp_replace(text, r"[a-z \p{Ll}]+", "").alias("rest"),
     )
     word_chars = F.length(F.concat_ws("", words))
     counts = {
         "n_words": F.size(words),
         "word_chars": word_chars,
-        "n_symbols": count_matches(text, "[#*$%&|<>]"),
+        "n_symbols": count_matches(rest, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
         "n_lines": F.size(lines),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_letters": word_chars - count_matches(text, r"[^\p{L}\s\p{M}]"),
-        "n_capitals": count_matches(text, r"\p{Lu}"),
-        "n_sentences": count_matches(text, r"[.!?](?!\S)"),
-        "n_short_words": count_matches(text, r"\s\p{Ll}{1,3}+(?!\S)"),
-        "n_plain_words": count_matches(text, r"""(?<!\S)["(]?+\p{L}[\p{L}\p{M}'’-]*+[")]?+[.,;:!?]?+[")]?+(?!\S)"""),
+        "n_letters": word_chars - count_matches(rest, r"[^\p{L}\s\p{M}]"),
+        "n_capitals": count_matches(rest, r"\p{Lu}"),
+        "n_sentences": count_matches(rest, "[.!?]"),
+        "n_short_words": F.size(F.filter(words, lambda word: (F.octet_length(word) <= 3) & word.between("a", "zzz"))),
+        "n_stray_marks": count_matches(text, r"\p{Punct}(?:\p{Punct}+|(?<!\S.)(?!\S))"),
     }
     split = docs.select("doc_id", text_or_empty().alias("text")).select("*", F.inline(F.array(parts)))
     measures = (count.cast("bigint").alias(name) for name, count in counts.items())
@@ -184,7 +188,9 @@ def _repeated_words(words: Column) -> Column:
     """The number of words in windows that occur twice. Their hashes rule out most texts before any is sorted."""
     n_windows = F.size(words) - _REPEAT_WORDS + 1
     starts = F.sequence(F.lit(1), n_windows)
-    hashes = F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, _REPEAT_WORDS)))
+    hashes = F.transform(words, lambda word: F.xxhash64(word))
+    for width in (1, 2, 4):
+        hashes = let(hashes, partial(_twice_as_wide, width))
 
     def spelled(start: Column) -> Column:
         return F.struct(F.concat_ws(" ", F.slice(words, start, _REPEAT_WORDS)).alias("words"), start.alias("start"))
@@ -201,3 +207,9 @@ def _repeated_words(words: Column) -> Column:
 
     exact = let(let(F.sort_array(F.transform(starts, spelled)), repeated_starts), covered)
     return F.when(n_windows < 2, 0).when(F.size(F.array_distinct(hashes)) == n_windows, 0).otherwise(exact)
+
+
+def _twice_as_wide(width: int, hashes: Column) -> Column:
+    """From the hashes of all windows of ``width`` words, those of all windows twice as wide."""
+    firsts, seconds = (F.slice(hashes, start, F.size(hashes) - width) for start in (1, width + 1))
+    return F.zip_with(firsts, seconds, lambda first, second: first.bitwiseXOR(F.shiftleft(second, width)))
