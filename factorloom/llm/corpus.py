@@ -65,7 +65,12 @@ class Corpus:
     def of(cls, docs: DataFrame) -> "Corpus":
         """Measure the documents that ``one_row_per_id`` leaves."""
         require_columns(docs, ["doc_id", "text"])
-        texts = one_row_per_id(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")))
+        return cls.of_unique(one_row_per_id(docs.select("doc_id", "text")))
+
+    @classmethod
+    def of_unique(cls, docs: DataFrame) -> "Corpus":
+        """Measure documents that are known to have one row per id."""
+        texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
         return cls(texts, measure(texts, n_bytes=F.sum(F.octet_length("text")))["n_bytes"] or 0)
 
     def exact_copies(self) -> Lookup:

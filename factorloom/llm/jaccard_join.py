@@ -89,7 +89,7 @@ def jaccard_links(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep the document with the smallest id of every component."""
     docs = one_row_per_id(docs)
-    duplicates = _component_links(Corpus.of(docs), similarity)
+    duplicates = _component_links(Corpus.of_unique(docs), similarity)
     return lookup_join(packed(docs, "doc_id"), duplicates, ["doc_id"]).where("other_id IS NULL").select("row.*")
 
 
