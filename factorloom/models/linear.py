@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import all_finite, finite
-from factorloom.functions.sql import finite_sql, quote
+from factorloom.functions.sql import finite_sql, literal, quote
 from factorloom.models.preparation import (
     ROBUST_PROBABILITIES,
     LinearForm,
@@ -23,12 +23,10 @@ from factorloom.models.preparation import (
     robust_scaling,
     robust_sql,
 )
-from factorloom.operators.columnwise import rewrite_columns
 from factorloom.operators.covariance import Moments, summed_products, table_moments
 from factorloom.operators.kernels import ridge_coefficients
 from factorloom.operators.quantiles import rolling_quantiles
 from factorloom.operators.splits import YearSplit, assign_folds
-from factorloom.runtime import checkpoint
 
 FORECAST = "y_pred"
 PENALTIES = (0.001, 0.01, 0.1, 1.0, 10.0)
@@ -131,19 +129,24 @@ def tune_rolling_forecasters(
     rows = panel.where(in_reach & all_finite(target)).select(*map(quote, [date, target, *factors]))
     entering = rows.withColumn("test_year", F.year(date) + years[0] - train_end + 1)
     quantiles = rolling_quantiles(entering, factors, ROBUST_PROBABILITIES, "test_year", years, train_end - earliest)
-    quantiles = checkpoint(quantiles)
-
-    used = assign_folds(rows, date, folds).where("split != 'test'")
-    used = used.withColumn("_day", F.when(F.col("split") == "valid", F.col(date)))
-    scaled = robust_sql("{x}", *(f"{{quantiles}}[{index}]" for index in range(len(ROBUST_PROBABILITIES))))
-    inputs = rewrite_columns(used, quantiles, factors, scaled, ["test_year"])
-    found, groups = defaultdict(dict), defaultdict(list)
-    for row in quantiles.collect():
-        found[row.test_year][row.factor] = row.quantiles
+    found = {(row.test_year, row.factor): row.quantiles for row in quantiles.collect()}
+    by_year = {year: {name: found[year, name] for name in factors} for year in years}
+
+    # Scaling an array keeps the generated code small enough for the sums after it to be compiled.
+    of_fold = f"{literal([list(own.values()) for own in by_year.values()])}[test_year - {years[0]}]"
+    scaled = robust_sql("x", "q[0]", "q[1]", "q[2]")
+    inputs = (
+        assign_folds(rows, date, folds)
+        .where("split != 'test'")
+        .withColumn("_day", F.when(F.col("split") == "valid", F.col(date)))
+        .withColumn("_raw", F.array(*map(quote, factors)))
+        .withColumn("_scaled", F.expr(f"zip_with(_raw, {of_fold}, (x, q) -> {scaled})"))
+        .withColumns({name: F.col("_scaled")[position] for position, name in enumerate(factors)})
+    )
+    groups = defaultdict(list)
     for row in summed_products(inputs, [*factors, target], ["test_year", "_day"]).collect():
         groups[row.test_year].append(row)
-    scalings = {year: robust_scaling({name: found[year][name] for name in factors}) for year in test_years}
-    return {year: _best_of(scalings[year], groups[year], penalties) for year in test_years}
+    return {year: _best_of(robust_scaling(by_year[year]), groups[year], penalties) for year in test_years}
 
 
 def _best_of(preparation: Preparation, groups: Sequence[Row], penalties: Sequence[float]) -> TunedForecaster | None:

@@ -51,7 +51,7 @@ def sentiment_model_comparison(
         return name, publish_model(spark, fitted[name], files.child(folder, "models"), name)
 
     models = dict(run_concurrently(spark, publish, fitted))
-    classified = classify_with_each(models, labelled)
+    classified = classify_with_each(models, on_all_cores(labelled, labelled.count()))
     predictions = classified.unpivot(["split", "label"], list(models), "model_name", "prediction")
     keys = ["model_name", "split"]
     confusion = checkpoint(confusion_counts(predictions, keys))
