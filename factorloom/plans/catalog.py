@@ -35,6 +35,5 @@ def all_jobs() -> dict[str, Job]:
 
 def sql_definition(job: Job) -> str | None:
     """DuckDB SQL for what the job returns with its default options, if SQL can state it."""
-    package, _, _ = job.__module__.rpartition(".")
-    file = resources.files(package) / f"{job.__name__}.sql"
+    file = resources.files(job.__module__) / f"{job.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
