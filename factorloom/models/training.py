@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.sql import quote
 from factorloom.models.preparation import FEATURES, Preparation
-from factorloom.operators.groups import heavy_keys
+from factorloom.operators.groups import heavy_keys, with_salt_count
 from factorloom.runtime import checkpoint, max_group_rows
 
 LABEL = "label"
@@ -37,9 +37,11 @@ def spread(
     tasks = max(min(_MAX_SMALL_TASKS, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
     # The last digits of scaled inputs depend on the order of summation, so they are left out of the hash.
     place = F.xxhash64(*(F.expr(f"float({quote(x)})" if kind == "double" else quote(x)) for x, kind in kinds))
-    if n_rows > max_group_rows(df.sparkSession) and (copied := heavy_keys(df, place)):
-        place = F.when(place.isin(copied), F.xxhash64(place, F.spark_partition_id())).otherwise(place)
-    return df.withColumn("_place", place).repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place")
+    if n_rows > max_group_rows(df.sparkSession) and (copied := heavy_keys(df, place)) is not None:
+        df = with_salt_count(df, place, copied)
+        place = F.when(F.col("_n_salts") > 1, F.xxhash64(place, F.spark_partition_id())).otherwise(place)
+    placed = df.withColumn("_place", place).drop("_n_salts")
+    return placed.repartition(tasks, "_place").sortWithinPartitions("_place").drop("_place")
 
 
 def fit_model(

@@ -12,8 +12,6 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, MapTy
 from factorloom.functions.sql import literal, quote
 from factorloom.runtime import checkpoint, max_broadcast_bytes, max_group_rows, measure, shuffle_partitions
 
-# A key outside the heaviest thousand holds at most a thousandth of the rows.
-_MAX_SALTED_KEYS = 1000
 # How often a key of just the size limit shows up in the probe that looks for heavy keys.
 _PROBE_HITS = 100
 # Salts are hashed to partitions, so it takes several per partition to even out their collisions.
@@ -42,12 +40,28 @@ def has_large_group(df: DataFrame, by: Sequence[str]) -> bool:
     return group_sizes(df, by).largest > max_group_rows(df.sparkSession)
 
 
-def heavy_keys(df: DataFrame, key: Column) -> list[int]:
-    """Estimate which values of a hash ``key`` exceed the group limit. This shapes plans, never results."""
+def heavy_keys(df: DataFrame, key: Column) -> DataFrame | None:
+    """Estimate which values of a hash ``key`` need salts, and how many. This shapes plans, never results.
+
+    A key needs them if it exceeds both the group limit and one salt's share of all rows, and it gets one per such
+    share. However large ``df`` is, the result so has a few rows per shuffle partition at most.
+    """
     limit = max_group_rows(df.sparkSession)
     fraction = min(1.0, _PROBE_HITS / limit)
-    counts = df.sample(fraction, seed=0).groupBy(key.alias("key")).count().where(F.col("count") > limit * fraction)
-    return [row.key for row in counts.orderBy(F.desc("count")).take(_MAX_SALTED_KEYS)]
+    counts = df.sample(fraction, seed=0).groupBy(key.alias("_heavy_key")).count()
+    probed = measure(counts, total=F.sum("count"), largest=F.max("count"))
+    share = (probed["total"] or 0) / (_SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession))
+    most = max(limit * fraction, share)
+    if (probed["largest"] or 0) <= most:
+        return None
+    hits = F.col("count")
+    return checkpoint(counts.where(hits > most).select("_heavy_key", F.ceil(hits / share).alias("_n_salts")))
+
+
+def with_salt_count(df: DataFrame, key: Column, heavy: DataFrame) -> DataFrame:
+    """Add ``_n_salts`` from the result of ``heavy_keys``. It is 1 for all other keys."""
+    counted = df.join(F.broadcast(heavy), key == F.col("_heavy_key"), "left")
+    return counted.drop("_heavy_key").fillna(1, ["_n_salts"])
 
 
 def within_range_of(df: DataFrame, name: str) -> Column:
@@ -111,14 +125,14 @@ def lookup_join(
     if lookup.size <= max_broadcast_bytes(rows.sparkSession):
         joined = rows.join(F.broadcast(table), matches, how)
     else:
-        joined = _salted_join(rows, table.hint("merge"), aliases, matches, how)
+        joined = _salted_join(rows, table, aliases, matches, how, by_merge=True)
     return joined.drop(*aliases.values())
 
 
 def large_lookup_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """``lookup_join`` to a table with non-null keys that grows with the data, so it is neither stored nor measured."""
     table, aliases, matches = _matching(lookup, on, frozenset())
-    return _salted_join(rows, table, aliases, matches, how).drop(*aliases.values())
+    return _salted_join(rows, table, aliases, matches, how, by_merge=False).drop(*aliases.values())
 
 
 def with_group_aggregates(df: DataFrame, by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -146,24 +160,20 @@ def _matching(
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, aliases: dict[str, str], matches: Column, how: str
+    rows: DataFrame, lookup: DataFrame, aliases: dict[str, str], matches: Column, how: str, by_merge: bool
 ) -> DataFrame:
     row_key = F.xxhash64(*aliases)
-    heavy = heavy_keys(rows, row_key)
-    if not heavy:
-        return rows.join(lookup, matches, how)
-    lookup_key = F.xxhash64(
-        *(F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items())
-    )
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    # The partition number separates even exact copies. Unlike a random salt, this one survives a task retry.
-    content = (quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
-    salt = F.when(row_key.isin(heavy), F.pmod(F.hash(F.spark_partition_id(), *content), salts)).otherwise(0)
-    last_salt = F.when(lookup_key.isin(heavy), salts - 1).otherwise(0)
-    replicated = lookup.withColumn("_lookup_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    same_salt = F.col("_salt") == F.col("_lookup_salt")
-    joined = rows.withColumn("_salt", salt).join(replicated, matches & same_salt, how)
-    return joined.drop("_salt", "_lookup_salt")
+    if (heavy := heavy_keys(rows, row_key)) is not None:
+        lookup_key = F.xxhash64(*(F.col(alias).try_cast(rows.schema[key].dataType) for key, alias in aliases.items()))
+        # The partition number separates even exact copies. Unlike a random salt, this one survives a task retry.
+        content = (quote(field.name) for field in rows.schema if isinstance(field.dataType, AtomicType))
+        n_salts = F.col("_n_salts")
+        salt = F.when(n_salts > 1, F.pmod(F.hash(F.spark_partition_id(), *content), n_salts)).otherwise(0)
+        every_salt = F.explode(F.sequence(F.lit(0), (n_salts - 1).cast("int")))
+        rows = with_salt_count(rows, row_key, heavy).withColumn("_salt", salt.cast("int")).drop("_n_salts")
+        lookup = with_salt_count(lookup, lookup_key, heavy).withColumn("_lookup_salt", every_salt).drop("_n_salts")
+        matches &= F.col("_salt") == F.col("_lookup_salt")
+    return rows.join(lookup.hint("merge") if by_merge else lookup, matches, how).drop("_salt", "_lookup_salt")
 
 
 def _size_sql(value: str, kind: DataType) -> str:

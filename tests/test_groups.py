@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from factorloom.models.training import spread
-from factorloom.operators.groups import Lookup, lookup_join
+from factorloom.operators.groups import Lookup, heavy_keys, lookup_join
 from factorloom.operators.latest import latest_per_key
 from factorloom.runtime import MAX_BROADCAST_BYTES
 from tests.helpers import configured, frame, physical_plan, rows_of
@@ -39,6 +39,25 @@ def test_a_heavy_key_in_one_source_partition_is_spread_too(spark, large_table_pl
     assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) <= 2500
 
 
+def test_every_heavy_key_gets_salts_in_proportion_to_its_rows(spark, large_table_plans):
+    # Key 0 has a third of the rows, 2,000 keys have 19 each, and 2,000 more have one.
+    key = F.expr("CASE WHEN id < 20000 THEN 0 WHEN id < 58000 THEN 1 + id % 2000 ELSE id END")
+    many_partitions = {"spark.sql.shuffle.partitions": "750", "spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with configured(spark, many_partitions):
+        salts = dict(heavy_keys(spark.range(60_000), key).collect())
+    assert salts == {0: 2000} | dict.fromkeys(range(1, 2001), 2)
+
+
+def test_keys_that_are_small_against_a_partition_get_no_salts(spark, large_table_plans):
+    assert heavy_keys(spark.range(60_000), F.col("id") % 1000) is None
+    assert heavy_keys(spark.range(0), F.col("id")) is None
+
+
+def test_a_salted_lookup_is_not_broadcast(spark, large_table_plans):
+    rows, lookup = spark.range(100).selectExpr("id % 2 AS k"), spark.range(2).selectExpr("id AS k", "id AS v")
+    assert "SortMergeJoin" in physical_plan(lookup_join(rows, lookup, ["k"]))
+
+
 def test_copies_of_a_training_row_do_not_share_one_task(spark, large_table_plans):
     copies = Lookup.of(spark.range(0, 6400, 1, 64).select(F.lit(1.0).alias("x"))).table
     per_task = spread(copies, 6400, rows_per_task=3200).rdd.glom().map(len).collect()
