@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from factorloom.functions.numbers import all_finite
 from factorloom.operators.blending import blended_score, trailing_factor_weights
+from factorloom.operators.cross_section import rank_exposures
+from factorloom.operators.exposures import portfolio_tilts
 from factorloom.operators.forecasts import CROSS_SECTION, current_forecasts
 from factorloom.operators.latest import latest_per_key
 from factorloom.operators.panel import UNKNOWN_INDUSTRY, current_rows
@@ -61,6 +63,17 @@ def portfolio_turnover_costs(spark: SparkSession, data_dir: str, *, one_in: int
     return wealth.withColumnRenamed("wealth", "net_wealth").drop("peak", "drawdown")
 
 
+def holdings_factor_exposure(spark: SparkSession, data_dir: str, *, one_in: int = 5) -> DataFrame:
+    """Show which factors each model bets on: the mean rank of its best-rated fifth, from -0.5 to 0.5.
+
+    The equally weighted market has 0, and so has a missing value. ``n_unmatched`` counts holdings that the panel lacks.
+    """
+    panel = current_rows(read_table(spark, data_dir, "factor_panel"), FACTORS)
+    exposures = rank_exposures(panel, FACTORS, "trade_date")
+    holdings = _rated_stocks(spark, data_dir, one_in).where("held")
+    return portfolio_tilts(holdings, exposures, FACTORS, ["model_id"], "trade_date", "instrument")
+
+
 def multi_factor_stock_selection(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, months: int = 12, one_in: int = 5
 ) -> DataFrame:

@@ -9,7 +9,8 @@ from factorloom.models.clustering import kmeans, ward_hierarchy
 from factorloom.models.components import fit_projection, principal_components
 from factorloom.models.preparation import fit_scaling
 from factorloom.operators.covariance import pairwise_correlations
-from factorloom.operators.cross_section import factor_premia, neutralise, rank_correlations, standardise
+from factorloom.operators.cross_section import factor_premia, neutralise, rank_correlations, rank_exposures, standardise
+from factorloom.operators.exposures import exposure_autocorrelations
 from factorloom.operators.gaps import fill_gaps
 from factorloom.operators.outliers import DEFAULT_RULE
 from factorloom.operators.panel import current_rows, equal_periods, history_profiles
@@ -60,6 +61,25 @@ def factor_ic_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.unionByName(every_factor, allowMissingColumns=True).groupBy("factor").agg(*counts, *means)
 
 
+def factor_rank_autocorrelation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how steadily each factor ranks stocks from month to month, which decides the trading that it causes.
+
+    Ranks are scaled to a range of 1, and a missing value ranks in the middle.
+    """
+    panel = current_rows(read_table(spark, data_dir, "factor_panel"), FACTORS)
+    exposures = rank_exposures(panel, FACTORS, "trade_date")
+    return (
+        exposure_autocorrelations(exposures, FACTORS, "trade_date", "instrument")
+        .groupBy("factor")
+        .agg(
+            F.count("autocorrelation").alias("n_dates"),
+            F.avg("autocorrelation").alias("mean_autocorrelation"),
+            F.min("autocorrelation").alias("min_autocorrelation"),
+            F.avg("change").alias("mean_rank_change"),
+        )
+    )
+
+
 def factor_gap_fill(spark: SparkSession, data_dir: str, *, months: int = 3) -> DataFrame:
     """Fill missing factor values from the stock's own recent past, or else from its industry or the market."""
     panel = current_rows(read_table(spark, data_dir, "factor_panel"), ["industry", *FACTORS])

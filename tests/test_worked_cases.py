@@ -282,3 +282,22 @@ def test_split_sizes_cap_a_requested_span_only(given, run):
     first = [(1, "test", 3, 2, 2, JAN), (1, "train", 1, 1, 1, PAST), (1, "valid", 0, 0, 0, None)]
     second = [(2, "test", 3, 2, 2, JAN), (2, "train", 1, 1, 1, early), (2, "valid", 1, 1, 1, PAST)]
     assert_rows(run("split_sizes_per_model"), "model_id split n_rows n_dates n_instruments first_date", *first, *second)
+
+
+def test_rank_autocorrelation_pairs_adjoining_months_only(given, run):
+    months = {JAN: (1, 2, 3), FEB: (10, 20, 90), MAR: (3, 2, 1), MAY: (3, 2, 1)}
+    rows = [(day, stock, x) for day, values in months.items() for stock, x in zip("ABC", values, strict=True)]
+    given("factor_panel", "trade_date instrument roe", (FEB, "A", 99), *rows)
+    found = run("factor_rank_autocorrelation").where("factor IN ('roe', 'volume')")
+    columns = "factor n_dates mean_autocorrelation min_autocorrelation mean_rank_change"
+    assert_rows(found, columns, ("roe", 2, 0, -1, 2 / 9), ("volume", 0, None, None, 0))
+
+
+def test_holdings_exposure_counts_the_holdings_that_the_panel_lacks(given, run):
+    january = [(JAN, stock, x) for stock, x in zip("ABCD", (4, 3, 2, 1), strict=True)]
+    given("factor_panel", "trade_date instrument roe", *january, (FEB, "A", NAN), (FEB, "B", 1))
+    ratings = [(1, day, stock, 0, y) for day in (JAN, FEB, MAR) for stock, y in [("A", 2), ("B", 1)]]
+    given("forecasts", FORECAST, *ratings, (2, JAN, "Z", 0, 1))
+    found = run("holdings_factor_exposure").where("factor = 'roe'")
+    expected = [(1, 2, 1, 0.1875, 0.375 / sqrt(2)), (2, 0, 1, None, None)]
+    assert_rows(found, "model_id n_dates n_unmatched mean_exposure std_exposure", *expected)
