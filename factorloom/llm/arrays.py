@@ -44,11 +44,13 @@ def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def merged_ranges(starts: np.ndarray, stops: np.ndarray, *by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and the last of each run of ranges that are equal in ``by`` and overlap or touch. None may nest."""
+    """The first to start and the last to stop of each run of ranges that are equal in ``by`` and overlap or touch."""
     order = np.lexsort((starts, *by))
     opens = opens_run(*(column[order] for column in by))
-    opens[1:] |= starts[order[1:]] > stops[order[:-1]]
-    return order[opens], order[np.roll(opens, -1)]
+    reach = np.cumsum(opens) * (stops.max(initial=0) + 1) + stops[order]
+    furthest = order[np.maximum.accumulate(np.arange(len(order)) * (reach == np.maximum.accumulate(reach)))]
+    opens[1:] |= starts[order[1:]] > stops[furthest[:-1]]
+    return order[opens], furthest[np.roll(opens, -1)]
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:

@@ -6,8 +6,10 @@
 3. The text around each chain is fetched from both documents, its gaps are aligned and its ends extended.
 
 Words are runs of letters and digits, compared without regard to ASCII case. Two texts share a seed wherever they
-share ``2 * seed_words - 1`` words. The search is a heuristic all the same: it misses a passage whose seeds nearly
-all occur first in documents that have only shorter pieces of it.
+share ``2 * seed_words - 1`` words. The larger the corpus, the more of these short seeds occur first in some unrelated
+document. So there are also a few long seeds, the anchors, of which two texts share one wherever they share
+``min_words`` words. The search is a heuristic all the same: it misses a passage if all its anchors and nearly all its
+short seeds occur first in documents that have only shorter pieces of it.
 
 Null and empty texts have no passages, and repeats within one document stay. Of equal sources the smallest id is
 named. Rows without an id are ignored, and rows that share an id are one document.
@@ -30,12 +32,14 @@ from factorloom.llm.corpus import Corpus
 from factorloom.llm.expressions import covered_length, excerpt, replace_spans, text_or_empty
 from factorloom.llm.parcels import Columns
 from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
-from factorloom.llm.words import ALPHANUMERIC, Words, slabs, window_hashes
+from factorloom.llm.words import ALPHANUMERIC, Words, sequence_hashes, slabs, window_hashes
 from factorloom.operators.groups import large_lookup_join, lookup_join
 from factorloom.runtime import checkpoint
 
-# A seed's place holds its word number above its byte offset.
+# A seed's place holds its word number above its byte offset, whose highest bit marks an anchor.
 _OFFSET_BITS = 32
+_ANCHOR = 1 << (_OFFSET_BITS - 1)
+_BYTES_PER_WORD = 6
 # A match in words, and the byte offsets of its first and last seed in both documents.
 _MATCH = (*Match._fields, "own_first", "own_last", "source_first", "source_last")
 
@@ -81,6 +85,16 @@ class PassageSearch:
         if not 0 < self.seed_words <= self.min_chain_words <= self.min_words or not 0 < self.min_identity <= 1:
             raise ValueError("expected 0 < seed_words <= min_chain_words <= min_words and an identity in (0, 1]")
 
+    @property
+    def anchor_words(self) -> int:
+        """As many whole seeds as fill three fifths of the shortest passage. The rest is the room for winnowing."""
+        return self.seed_words * max(3 * self.min_words // (5 * self.seed_words), 1)
+
+    @property
+    def seeds_per_word(self) -> float:
+        """Winnowing keeps about 2 / (n + 1) of the runs when it takes the least of every n."""
+        return 2 / (self.seed_words + 1) + 2 / (self.min_words - self.anchor_words + 2)
+
 
 def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage of ``doc_id`` that repeats one of a smaller ``source_id``.
@@ -110,12 +124,21 @@ def _passages(corpus: Corpus, search: PassageSearch) -> DataFrame:
     return _with_excerpts(corpus.texts, chained).mapInArrow(partial(_align_all, search), from_arrow_schema(_PASSAGES))
 
 
-def _seeds(width: int, texts: pa.Array) -> Entries:
-    """The least of every ``width`` consecutive runs of ``width`` words, so that seeds of equal text adjoin."""
-    words = Words(texts, ALPHANUMERIC)
-    hashes = window_hashes(words.hashes(), width)
+def _seeds(search: PassageSearch, texts: pa.Array) -> Entries:
+    """Short seeds, so dense that those of equal text adjoin, and an anchor within every ``min_words`` words."""
+    words, width = Words(texts, ALPHANUMERIC), search.seed_words
+    short = window_hashes(words.hashes(), width)
+    n_long = max(len(words) - search.anchor_words + 1, 0)
+    long = sequence_hashes(short[step : step + n_long] for step in range(0, search.anchor_words, width))
+    seeds = _winnowed(words, short, width, 2 * width - 1)
+    anchors = _winnowed(words, long, search.anchor_words, search.min_words)
+    return Entries(*map(np.append, seeds, anchors._replace(places=anchors.places | _ANCHOR)))
+
+
+def _winnowed(words: Words, hashes: np.ndarray, width: int, within: int) -> Entries:
+    """Of the ``hashes`` of all runs of ``width`` words, the least inside every ``within`` consecutive words."""
     numbered = hashes >> _OFFSET_BITS << _OFFSET_BITS | np.arange(len(hashes), dtype=np.uint64)
-    least = window_minima(numbered, width)[words.window_starts(2 * width - 1)]
+    least = window_minima(numbered, within - width + 1)[words.window_starts(within)]
     chosen = (least[opens_run(least)] % (1 << _OFFSET_BITS)).view(np.int64)
     keys, rows = hashes[chosen], words.rows[chosen]
     places = (chosen - words.bounds[rows]) << _OFFSET_BITS | words.starts[chosen] - words.byte_bounds[rows]
@@ -131,10 +154,9 @@ def _seeds(width: int, texts: pa.Array) -> Entries:
 
 def _matches(corpus: Corpus, search: PassageSearch) -> DataFrame:
     """The ``matches`` of every pair of documents that could have a chain worth aligning."""
-    width = search.seed_words
     schema = ", ".join(f"{name} bigint" for name in ("doc_id", "source_id", *_MATCH))
-    expected = corpus.n_bytes / 3 / (width + 1)
-    seeds, join = partial(_seeds, width), partial(_join_seeds, width)
+    expected = corpus.n_bytes / _BYTES_PER_WORD * search.seeds_per_word
+    seeds, join = partial(_seeds, search), partial(_join_seeds, search)
     listed = F.sort_array(F.collect_list(F.struct(*_MATCH)))
     return (
         summarise_shared_keys(corpus.texts, seeds, expected, join, schema, short_keys=True)
@@ -144,18 +166,36 @@ def _matches(corpus: Corpus, search: PassageSearch) -> DataFrame:
     )
 
 
-def _join_seeds(width: int, shared: Shared) -> Columns:
+def _join_seeds(search: PassageSearch, shared: Shared) -> Columns:
     """Unite the seeds that continue each other in both documents."""
-    doc_ids, places, source_ids, source_places = shared.take(shared.doc_ids != shared.first_ids)
-    starts, offsets = np.divmod(places, 1 << _OFFSET_BITS)
-    source_starts, source_offsets = np.divmod(source_places, 1 << _OFFSET_BITS)
-    first, last = merged_ranges(starts, starts + width, source_starts - starts, source_ids, doc_ids)
-    in_words = starts[first], source_starts[first], starts[last] + width - starts[first]
+    repeats = shared.take(shared.doc_ids != shared.first_ids)
+    doc_ids, places, source_ids, source_places = _without_idle_anchors(search, repeats)
+    starts, offsets = np.divmod(places & ~_ANCHOR, 1 << _OFFSET_BITS)
+    source_starts, source_offsets = np.divmod(source_places & ~_ANCHOR, 1 << _OFFSET_BITS)
+    stops = starts + np.where(places & _ANCHOR, search.anchor_words, search.seed_words)
+    first, last = merged_ranges(starts, stops, source_starts - starts, source_ids, doc_ids)
+    in_words = starts[first], source_starts[first], stops[last] - starts[first]
     in_bytes = offsets[first], offsets[last], source_offsets[first], source_offsets[last]
     pairs = {"doc_id": doc_ids[first], "source_id": source_ids[first]}
     return pairs | dict(zip(_MATCH, in_words + in_bytes, strict=True))
 
 
+def _without_idle_anchors(search: PassageSearch, seeds: Shared) -> Shared:
+    """Leave out the anchors that touch ``min_words`` words whose short seeds lead to one source, single edits aside.
+
+    At the edges of a popular passage, such anchors would only name more of its holders.
+    """
+    starts = np.unique(seeds.doc_ids, return_inverse=True)[1] << _OFFSET_BITS | seeds.places >> _OFFSET_BITS
+    is_short, width = seeds.places & _ANCHOR == 0, search.seed_words
+    short = starts[is_short]
+    first, last = merged_ranges(short, short + 3 * width - 1, seeds.first_ids[is_short])
+    opens, closes = short[first], short[last] + width
+    long_enough = closes - opens >= search.min_words
+    opens, closes = np.sort(opens[long_enough]), np.sort(closes[long_enough])
+    touching = opens.searchsorted(starts + search.anchor_words) > closes.searchsorted(starts, "right")
+    return seeds.take(is_short | ~touching)
+
+
 def _chain_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pairs in pa.table(batch).to_batches(max_chunksize=256):

@@ -73,6 +73,14 @@ def test_edited_passages_are_found_and_short_or_reordered_ones_are_not(spark, ei
             assert row.n_words == pytest.approx(len(planted[row.doc_id]), abs=8)
 
 
+def test_a_passage_is_found_although_all_its_phrases_occur_first_in_other_documents(spark):
+    passage = words(1, 60)
+    phrases = {at: " ".join(passage[at : at + 9]) for at in range(len(passage) - 8)}
+    quoting = {doc_id: " ".join(words(doc_id, 30) + passage + words(doc_id + 50, 30)) for doc_id in (100, 101)}
+    found = find_passages(documents(spark, phrases | quoting)).collect()
+    assert [(row.doc_id, row.source_id, row.n_words, row.n_edits) for row in found] == [(101, 100, 60, 0)]
+
+
 def test_removal_handles_long_and_odd_texts_repeated_rows_and_any_column_names(spark):
     long, refrain = " ".join(words(1, 150_000)), " ".join(words(2, 7) * 30)
     texts = dict(enumerate([*ODD_TEXTS, long, f"é {long}!", refrain, f"{refrain}."]))
