@@ -61,6 +61,8 @@ def collinear_chains(matches: Sequence[Match], gap_cost: float, overlap: int = 0
     a term for each of two neighbours, so a match's best predecessor is one prefix maximum over source positions
     (Abouelhoda and Ohlebusch, 2005). The last ``overlap`` words of a match may belong to the next one too.
     """
+    if len(matches) == 1:
+        return [[0]]
     ends = [(m.start + m.length - overlap, m.source_start + m.length - overlap, i) for i, m in enumerate(matches)]
     slots = sorted({source_end for _, source_end, _ in ends})
     pending, ended = sorted(ends, reverse=True), _PrefixMaxima(len(slots))

@@ -161,19 +161,20 @@ def _matches(corpus: Corpus, search: PassageSearch) -> DataFrame:
     return (
         summarise_shared_keys(corpus.texts, seeds, expected, join, schema, short_keys=True)
         .groupBy("doc_id", "source_id")
-        .agg(listed.alias("matches"), F.expr("max(start + length) - min(start)").alias("span"))
-        .where(F.col("span") >= search.min_chain_words)
+        .agg(listed.alias("matches"))
     )
 
 
 def _join_seeds(search: PassageSearch, shared: Shared) -> Columns:
-    """Unite the seeds that continue each other in both documents."""
+    """Unite the seeds that continue each other in both documents, and keep the matches that a chain could use."""
     repeats = shared.take(shared.doc_ids != shared.first_ids)
     doc_ids, places, source_ids, source_places = _without_idle_anchors(search, repeats)
     starts, offsets = np.divmod(places & ~_ANCHOR, 1 << _OFFSET_BITS)
     source_starts, source_offsets = np.divmod(source_places & ~_ANCHOR, 1 << _OFFSET_BITS)
     stops = starts + np.where(places & _ANCHOR, search.anchor_words, search.seed_words)
     first, last = merged_ranges(starts, stops, source_starts - starts, source_ids, doc_ids)
+    usable = _chainable(search, starts[first], stops[last], source_ids[first], doc_ids[first])
+    first, last = first[usable], last[usable]
     in_words = starts[first], source_starts[first], stops[last] - starts[first]
     in_bytes = offsets[first], offsets[last], source_offsets[first], source_offsets[last]
     pairs = {"doc_id": doc_ids[first], "source_id": source_ids[first]}
@@ -196,6 +197,17 @@ def _without_idle_anchors(search: PassageSearch, seeds: Shared) -> Shared:
     return seeds.take(is_short | ~touching)
 
 
+def _chainable(search: PassageSearch, starts: np.ndarray, stops: np.ndarray, *pair: np.ndarray) -> np.ndarray:
+    """Whether each match spans ``min_chain_words`` with those that no breaking gap parts it from.
+
+    The matches of a ``pair`` of documents must lie together. Most are lone phrases, which so are never shuffled.
+    """
+    origins = np.cumsum(opens_run(*pair)) << _OFFSET_BITS
+    first, last = merged_ranges(starts, stops + search.max_gap_words, origins)
+    clusters = (origins + starts)[first].searchsorted(origins + starts, "right") - 1
+    return (stops[last] - starts[first] >= search.min_chain_words)[clusters]
+
+
 def _chain_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for pairs in pa.table(batch).to_batches(max_chunksize=256):

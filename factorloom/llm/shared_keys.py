@@ -137,6 +137,10 @@ def _repeats(keys: np.ndarray, ids: np.ndarray, places: np.ndarray) -> tuple[np.
     order = np.argsort(keys)
     opens = opens_run(keys[order])
     repeats = order[~(opens & np.roll(opens, -1))]
-    repeats = repeats[np.lexsort((places[repeats], ids[repeats], keys[repeats]))]
     starts, sizes = runs(keys[repeats])
-    return repeats, np.repeat(repeats[starts], sizes)
+    earliest = np.ones(len(repeats), bool)
+    for values in (ids[repeats], places[repeats], repeats):
+        contenders = np.where(earliest, values, np.iinfo(values.dtype).max)
+        least = np.repeat(np.minimum.reduceat(contenders, starts), sizes)
+        earliest &= values == least
+    return repeats, least
