@@ -41,16 +41,19 @@ class _PrefixMaxima:
         self._nodes = [(-math.inf, -1)] * (n_slots + 1)
 
     def offer(self, slot: int, entry: tuple[float, int]) -> None:
-        node = slot + 1
-        while node < len(self._nodes):
-            self._nodes[node] = max(self._nodes[node], entry)
+        # A node that holds a better entry ends the climb, as those above it cover its slots too.
+        nodes, node = self._nodes, slot + 1
+        while node < len(nodes) and nodes[node] < entry:
+            nodes[node] = entry
             node += node & -node
 
     def best(self, n_slots: int) -> tuple[float, int]:
-        best = self._nodes[0]
+        nodes = self._nodes
+        best = nodes[0]
         while n_slots:
-            best = max(best, self._nodes[n_slots])
-            n_slots -= n_slots & -n_slots
+            if nodes[n_slots] > best:
+                best = nodes[n_slots]
+            n_slots &= n_slots - 1
         return best
 
 

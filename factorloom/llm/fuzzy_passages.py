@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from factorloom.llm.alignment import Match, align_chain, collinear_chains, similar_passages
-from factorloom.llm.arrays import expand, merged_ranges, opens_run, runs, scramble, window_minima
+from factorloom.llm.arrays import bounds_of, expand, lists_of, merged_ranges, opens_run, runs, scramble, window_minima
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.expressions import covered_length, excerpt, replace_spans, text_or_empty
 from factorloom.llm.parcels import Columns
@@ -40,6 +40,7 @@ from factorloom.runtime import checkpoint
 _OFFSET_BITS = 32
 _ANCHOR = 1 << (_OFFSET_BITS - 1)
 _BYTES_PER_WORD = 6
+_PAIRS_AT_ONCE = 256
 # A match in words, and the byte offsets of its first and last seed in both documents.
 _MATCH = (*Match._fields, "own_first", "own_last", "source_first", "source_last")
 
@@ -208,33 +209,44 @@ def _chainable(search: PassageSearch, starts: np.ndarray, stops: np.ndarray, *pa
     return (stops[last] - starts[first] >= search.min_chain_words)[clusters]
 
 
+def _match_lists(listed: pa.ListArray) -> Iterator[list[Match]]:
+    """The matches of each row, converted by column."""
+    flat = listed.flatten()
+    matches = list(map(Match, *(flat.field(name).to_numpy().tolist() for name in Match._fields)))
+    for start, stop in pairwise(bounds_of(listed.value_lengths().to_numpy()).tolist()):
+        yield matches[start:stop]
+
+
 def _chain_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for pairs in pa.table(batch).to_batches(max_chunksize=256):
-            chains = [chain for pair in pairs.to_pylist() for chain in _chains_of_pair(search, pair)]
-            yield pa.RecordBatch.from_pylist(chains, _CHAINS)
+        for start in range(0, batch.num_rows, _PAIRS_AT_ONCE):
+            yield _chains(search, batch.slice(start, _PAIRS_AT_ONCE))
 
 
-def _chains_of_pair(search: PassageSearch, pair: dict) -> Iterator[dict]:
-    found = pair["matches"]
-    matches = [Match(match["start"], match["source_start"], match["length"]) for match in found]
+def _chains(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch:
+    """Chain the matches of each pair, break the chains at wide gaps, and keep the pieces that are long enough."""
+    listed, overlap = pairs["matches"], search.seed_words - 1
+    chains = [chain for own in _match_lists(listed) for chain in collinear_chains(own, search.gap_cost, overlap)]
+    n_matches = listed.value_lengths().to_numpy()
+    rows, _ = expand(n_matches)
+    chained = listed.flatten().take(bounds_of(n_matches)[rows] + np.concatenate(chains))
+    starts, source_starts, lengths = (chained.field(name).to_numpy() for name in Match._fields)
 
-    def gap(before: Match, after: Match) -> int:
-        return max(after.start - before.start, after.source_start - before.source_start) - before.length
+    opens = expand(np.array([len(chain) for chain in chains]))[1] == 0
+    opens[1:] |= np.maximum(np.diff(starts), np.diff(source_starts)) - lengths[:-1] > search.max_gap_words
+    first, last = np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
+    long_enough = starts[last] + lengths[last] - starts[first] >= search.min_chain_words
+    first, last = first[long_enough], last[long_enough]
+    kept = pa.RecordBatch.from_struct_array(chained).select(Match._fields).filter(long_enough[np.cumsum(opens) - 1])
 
-    def around(piece: list[int], side: str) -> tuple[int, int, int]:
-        first, last = found[piece[0]][f"{side}_first"], found[piece[-1]][f"{side}_last"]
-        return max(first - search.flank_bytes, 0), last + search.flank_bytes, first
+    def around(side: str) -> pa.StructArray:
+        low, high = chained.field(f"{side}_first").to_numpy()[first], chained.field(f"{side}_last").to_numpy()[last]
+        ends = np.maximum(low - search.flank_bytes, 0), high + search.flank_bytes
+        return pa.StructArray.from_arrays([*ends, low], fields=list(_EXCERPT))
 
-    for chain in collinear_chains(matches, search.gap_cost, overlap=search.seed_words - 1):
-        gaps = [gap(matches[before], matches[after]) for before, after in pairwise(chain)]
-        breaks = [position for position, words in enumerate(gaps, 1) if words > search.max_gap_words]
-        for start, stop in pairwise([0, *breaks, len(chain)]):
-            piece = chain[start:stop]
-            first, last = matches[piece[0]], matches[piece[-1]]
-            if last.start + last.length - first.start >= search.min_chain_words:
-                own, source = around(piece, "own"), around(piece, "source")
-                yield pair | {"matches": [tuple(matches[index]) for index in piece], "own": own, "source": source}
+    ids = [pairs[name].take(rows[first]) for name in ("doc_id", "source_id")]
+    matches = lists_of(kept.to_struct_array(), last + 1 - first)
+    return pa.record_batch([*ids, matches, around("own"), around("source")], schema=_CHAINS)
 
 
 def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
@@ -274,17 +286,17 @@ def _align_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iter
     for slab in slabs(batches):
         words = Words(pa.concat_arrays([slab["text"], slab["source_text"]]), ALPHANUMERIC)
         hashes, passages = words.hashes(), []
-        for row, chain in enumerate(slab.select(_CHAINS.names).to_pylist()):
+        chains = slab.select(["doc_id", "source_id", "own", "source"]).to_pylist()
+        for row, (chain, matches) in enumerate(zip(chains, _match_lists(slab["matches"]), strict=True)):
             own = _Excerpt(words, hashes, row, **chain["own"])
             source = _Excerpt(words, hashes, row + slab.num_rows, **chain["source"])
-            passages += _align(search, chain, own, source)
+            passages += _align(search, chain, matches, own, source)
         yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
 
-def _align(search: PassageSearch, chain: dict, own: _Excerpt, source: _Excerpt) -> Iterator[dict]:
-    first = chain["matches"][0]
-    shift, source_shift = own.first_match - first["start"], source.first_match - first["source_start"]
-    matches = [Match(m["start"] + shift, m["source_start"] + source_shift, m["length"]) for m in chain["matches"]]
+def _align(search: PassageSearch, chain: dict, matches: list[Match], own: _Excerpt, source: _Excerpt) -> Iterator[dict]:
+    shift, source_shift = own.first_match - matches[0].start, source.first_match - matches[0].source_start
+    matches = [Match(start + shift, source_start + source_shift, length) for start, source_start, length in matches]
     stretches = align_chain(own.hashes, source.hashes, matches)
     for found in similar_passages(stretches, search.min_words, search.min_identity):
         here = (chain["doc_id"], *own.byte_range(found.start, found.stop))
