@@ -34,13 +34,15 @@ from factorloom.llm.parcels import Columns
 from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import ALPHANUMERIC, Words, sequence_hashes, slabs, window_hashes
 from factorloom.operators.groups import large_lookup_join, lookup_join
-from factorloom.runtime import checkpoint
+from factorloom.runtime import checkpoint, session_defaults
 
 # A seed's place holds its word number above its byte offset, whose highest bit marks an anchor.
 _OFFSET_BITS = 32
 _ANCHOR = 1 << (_OFFSET_BITS - 1)
 _BYTES_PER_WORD = 6
 _PAIRS_AT_ONCE = 256
+# An executor holds several copies of each Arrow batch outside its heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 # A match in words, and the byte offsets of its first and last seed in both documents.
 _MATCH = (*Match._fields, "own_first", "own_last", "source_first", "source_last")
 
@@ -102,14 +104,16 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
 
     It has the UTF-8 byte ranges in both documents, ``n_words``, ``n_edits`` and ``identity``.
     """
-    return _passages(Corpus.of(docs), search)
+    with session_defaults(docs.sparkSession, _SMALL_BATCHES):
+        return _passages(Corpus.of(docs), search)
 
 
 def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """Per document: its ``passages``, its ``text`` without them, and ``n_bytes`` before and ``n_removed``."""
     corpus = Corpus.of(docs)
     listed = F.sort_array(F.collect_list(F.struct(*_PASSAGES.names[1:]))).alias("passages")
-    rows = lookup_join(corpus.texts, _passages(corpus, search).groupBy("doc_id").agg(listed), ["doc_id"])
+    with session_defaults(docs.sparkSession, _SMALL_BATCHES):
+        rows = lookup_join(corpus.texts, _passages(corpus, search).groupBy("doc_id").agg(listed), ["doc_id"])
     n_bytes, passages = F.octet_length(text_or_empty()).cast("bigint"), F.col("passages")
     return rows.withColumn("passages", F.coalesce(passages, F.array())).select(
         "doc_id",
