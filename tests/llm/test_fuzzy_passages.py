@@ -81,6 +81,15 @@ def test_a_passage_is_found_although_all_its_phrases_occur_first_in_other_docume
     assert [(row.doc_id, row.source_id, row.n_words, row.n_edits) for row in found] == [(101, 100, 60, 0)]
 
 
+def test_a_copy_is_found_although_an_earlier_document_has_its_halves_in_another_order(spark):
+    texts = {}
+    for base in range(0, 100, 10):
+        a, b = words(base, 35), words(base + 1, 35)
+        texts |= {base: " ".join(a + words(base + 2, 200) + b), base + 1: " ".join(b + a), base + 2: " ".join(b + a)}
+    found = by_id(find_passages(documents(spark, texts)), "source_id", "n_words", "n_edits")
+    assert found == {base + 2: (base + 1, 70, 0) for base in range(0, 100, 10)}
+
+
 def test_removal_handles_long_and_odd_texts_repeated_rows_and_any_column_names(spark):
     long, refrain = " ".join(words(1, 150_000)), " ".join(words(2, 7) * 30)
     texts = dict(enumerate([*ODD_TEXTS, long, f"é {long}!", refrain, f"{refrain}."]))
