@@ -4,12 +4,13 @@
    first occurrence only, so a passage in n documents gives n - 1 pairs of documents.
 2. Seeds that continue each other become matches, and the matches of a pair are chained with gap costs.
 3. The text around each chain is fetched from both documents, its gaps are aligned and its ends extended.
+4. Every seed outside the passages so found, winnowed or not, meets all its earlier holders (``seed_contexts``).
 
 Words are runs of letters and digits, compared without regard to ASCII case. Two texts share a seed wherever they
 share ``2 * seed_words - 1`` words. The larger the corpus, the more of these short seeds occur first in some unrelated
 document. So there are also a few long seeds, the anchors, of which two texts share one wherever they share
-``min_words`` words. The search is a heuristic all the same: it misses a passage if all its anchors and nearly all its
-short seeds occur first in documents that have only shorter pieces of it.
+``min_words`` words. These settle most repeats cheaply. The last step finds the others, whichever documents have their
+phrases first, if the words around one unedited seed are a passage by themselves.
 
 Null and empty texts have no passages, and repeats within one document stay. Of equal sources the smallest id is
 named. Rows without an id are ignored, and rows that share an id are one document.
@@ -22,7 +23,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -31,6 +32,7 @@ from factorloom.llm.arrays import bounds_of, expand, lists_of, merged_ranges, op
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.expressions import covered_length, excerpt, replace_spans, text_or_empty
 from factorloom.llm.parcels import Columns
+from factorloom.llm.seed_contexts import Windows, similar_windows
 from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
 from factorloom.llm.words import ALPHANUMERIC, Words, sequence_hashes, slabs, window_hashes
 from factorloom.operators.groups import large_lookup_join, lookup_join
@@ -51,7 +53,8 @@ def _integers(*names: str) -> list[tuple[str, pa.DataType]]:
     return [(name, pa.int64()) for name in names]
 
 
-_EXCERPT = pa.struct(_integers("start", "stop", "first_match"))
+# A byte range, and the offset and number of a word in it from which the matches are counted.
+_EXCERPT = pa.struct(_integers("start", "stop", "offset", "word"))
 _CHAINS = pa.schema(
     [
         *_integers("doc_id", "source_id"),
@@ -126,7 +129,37 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 
 def _passages(corpus: Corpus, search: PassageSearch) -> DataFrame:
     chained = _matches(corpus, search).mapInArrow(partial(_chain_all, search), from_arrow_schema(_CHAINS))
-    return _with_excerpts(corpus.texts, chained).mapInArrow(partial(_align_all, search), from_arrow_schema(_PASSAGES))
+    known = checkpoint(_aligned(corpus, search, chained))
+    windows = Windows(search.min_words, search.min_identity, search.seed_words)
+    similar = similar_windows(corpus.texts, corpus.n_bytes / _BYTES_PER_WORD, known, windows)
+    others = _aligned(corpus, search, _as_chains(search, _outermost(similar, "own_id", "own_first", "own_last")))
+    return known.unionByName(checkpoint(_outermost(others, "doc_id", "start", "stop")))
+
+
+def _aligned(corpus: Corpus, search: PassageSearch, chains: DataFrame) -> DataFrame:
+    return _with_excerpts(corpus.texts, chains).mapInArrow(partial(_align_all, search), from_arrow_schema(_PASSAGES))
+
+
+def _outermost(ranges: DataFrame, owner: str, start: str, stop: str) -> DataFrame:
+    """Leave out the ranges that lie within another of their owner. Of equal ones that of the earliest source stays."""
+    order = Window.partitionBy(owner).orderBy(start, F.desc(stop), "source_id", F.struct(*ranges.columns))
+    reach = F.max(stop).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return ranges.withColumn("reach", reach).where(f"reach IS NULL OR reach < {stop}").drop("reach")
+
+
+def _as_chains(search: PassageSearch, windows: DataFrame) -> DataFrame:
+    """Each window as a chain of its first and its last word."""
+
+    def match(end: str) -> Column:
+        return F.expr(f"struct(own_{end} AS start, source_{end} AS source_start, 1L AS length)")
+
+    def around(side: str) -> Column:
+        flank = search.flank_bytes
+        ends = f"greatest({side}_low - {flank}, 0) AS start, {side}_high + {flank + 1} AS stop"
+        return F.expr(f"struct({ends}, {side}_low AS offset, {side}_origin AS word)").alias(side)
+
+    matches = F.array(match("first"), match("last")).alias("matches")
+    return windows.select(F.col("own_id").alias("doc_id"), "source_id", matches, around("own"), around("source"))
 
 
 def _seeds(search: PassageSearch, texts: pa.Array) -> Entries:
@@ -226,14 +259,14 @@ def _chains(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch:
     first, last = first[long_enough], last[long_enough]
     kept = pa.RecordBatch.from_struct_array(chained).select(Match._fields).filter(long_enough[np.cumsum(opens) - 1])
 
-    def around(side: str) -> pa.StructArray:
+    def around(side: str, numbers: np.ndarray) -> pa.StructArray:
         low, high = chained.field(f"{side}_first").to_numpy()[first], chained.field(f"{side}_last").to_numpy()[last]
         ends = np.maximum(low - search.flank_bytes, 0), high + search.flank_bytes
-        return pa.StructArray.from_arrays([*ends, low], fields=list(_EXCERPT))
+        return pa.StructArray.from_arrays([*ends, low, numbers[first]], fields=list(_EXCERPT))
 
     ids = [pairs[name].take(rows[first]) for name in ("doc_id", "source_id")]
     matches = lists_of(kept.to_struct_array(), last + 1 - first)
-    return pa.record_batch([*ids, matches, around("own"), around("source")], schema=_CHAINS)
+    return pa.record_batch([*ids, matches, around("own", starts), around("source", source_starts)], schema=_CHAINS)
 
 
 def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
@@ -255,14 +288,14 @@ def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
 class _Excerpt:
     """The whole words in the bytes around a chain. One that touches an edge may have been cut, and is left out."""
 
-    def __init__(self, words: Words, hashes: np.ndarray, row: int, start: int, stop: int, first_match: int):
+    def __init__(self, words: Words, hashes: np.ndarray, row: int, start: int, stop: int, offset: int, word: int):
         first, last = words.bounds[row : row + 2].tolist()
         self._origin = int(words.byte_bounds[row]) - start
-        first += bool(0 < start < first_match and words.starts[first] == self._origin + start)
+        first += bool(0 < start < offset and words.starts[first] == self._origin + start)
         last -= bool(words.stops[last - 1] == self._origin + stop)
         self._starts, self._stops = words.starts[first:last], words.stops[first:last]
         self.hashes = hashes[first:last].tolist()
-        self.first_match = int(self._starts.searchsorted(self._origin + first_match))
+        self.shift = int(self._starts.searchsorted(self._origin + offset)) - word
 
     def byte_range(self, start: int, stop: int) -> tuple[int, int]:
         """Where words ``start:stop`` of the excerpt lie in the whole document."""
@@ -282,10 +315,14 @@ def _align_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iter
 
 
 def _align(search: PassageSearch, chain: dict, matches: list[Match], own: _Excerpt, source: _Excerpt) -> Iterator[dict]:
-    shift, source_shift = own.first_match - matches[0].start, source.first_match - matches[0].source_start
-    matches = [Match(start + shift, source_start + source_shift, length) for start, source_start, length in matches]
-    stretches = align_chain(own.hashes, source.hashes, matches)
-    for found in similar_passages(stretches, search.min_words, search.min_identity):
+    matches = [Match(start + own.shift, source_start + source.shift, length) for start, source_start, length in matches]
+    stretches, limits = align_chain(own.hashes, source.hashes, matches), (search.min_words, search.min_identity)
+    passages = list(similar_passages(stretches, *limits))
+    # A loose extension must not cost a passage that is similar enough without it.
+    for bare in similar_passages(stretches[1:-1], *limits):
+        if not any(found.start <= bare.start and bare.stop <= found.stop for found in passages):
+            passages.append(bare)
+    for found in passages:
         here = (chain["doc_id"], *own.byte_range(found.start, found.stop))
         there = (chain["source_id"], *source.byte_range(found.source_start, found.source_stop))
         values = (*here, *there, found.stop - found.start, found.edits, found.identity)

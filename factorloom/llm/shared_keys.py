@@ -11,7 +11,7 @@ bucket. The others, its followers, pass through any bucket and learn the answer
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,7 +27,7 @@ from factorloom.runtime import shuffle_partitions
 _ENTRIES_PER_PACK = 1 << 20
 _ENTRIES_PER_BUCKET = 1 << 19
 
-# A leader with followers has a positive ``tie``, which is odd if one of them is in another document.
+# A leader with followers has a positive ``tie``, which is odd if one of them asks from another document.
 # Its followers have the negative of that number, and all other entries have 0.
 _ENTRY = {"doc_id": "bigint", "place": "bigint", "tie": "int"}
 
@@ -54,17 +54,22 @@ class Shared(NamedTuple):
 
 def summarise_shared_keys(
     texts: DataFrame,
-    fingerprint: Callable[[pa.Array], Entries],
+    fingerprint: Callable[..., Entries],
     expected: float,
     summarise: Callable[[Shared], Columns],
     schema: str,
     short_keys: bool = False,
+    columns: Sequence[str] = ("text",),
+    asking: int = 0,
 ) -> DataFrame:
     """The rows that ``summarise`` makes of the shared entries. One call sees all those of a document.
 
     ``fingerprint`` runs on slabs of texts. ``expected``, a rough number of its entries, sizes the buckets. With
     ``short_keys`` only half of each key travels to its bucket. No shared key is missed, but about one in ten
     thousand is taken for another.
+
+    ``columns`` are the arguments of ``fingerprint``. A key may be left out unless, outside its first holder, it has
+    an entry whose place has all the bits of ``asking``.
     """
     n_buckets = max(math.ceil(expected / _ENTRIES_PER_BUCKET), shuffle_partitions(texts.sparkSession))
     route = Route.to(n_buckets)
@@ -72,17 +77,21 @@ def summarise_shared_keys(
     answers = route.schema({**_ENTRY, "first_id": "bigint", "first_place": "bigint"})
     # A task that is run again must form the same packs, in whatever order its rows arrive.
     ordered = texts.sortWithinPartitions("doc_id")
-    asked = ordered.mapInArrow(partial(_pack_all, fingerprint, partial(_pack, route, n_buckets, short_keys)), questions)
-    answered = route.deliver(asked, partial(_resolve, route), answers)
+    pack = partial(_pack, route, n_buckets, short_keys, asking)
+    asked = ordered.mapInArrow(partial(_pack_all, fingerprint, columns, pack), questions)
+    answered = route.deliver(asked, partial(_resolve, route, asking), answers)
     return route.deliver(answered, lambda _, entries: pa.table(summarise(_unpack(entries))), schema)
 
 
 def _pack_all(
-    fingerprint: Callable[[pa.Array], Entries], pack: Callable[..., pa.Table], batches: Iterable[pa.RecordBatch]
+    fingerprint: Callable[..., Entries],
+    columns: Sequence[str],
+    pack: Callable[..., pa.Table],
+    batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     waiting, n_waiting = [], 0
     for slab in slabs(batches):
-        keys, rows, places = fingerprint(slab["text"])
+        keys, rows, places = fingerprint(*(slab[name] for name in columns))
         waiting.append((keys.view(np.int64), slab["doc_id"].to_numpy()[rows], places))
         n_waiting += len(keys)
         if n_waiting >= _ENTRIES_PER_PACK:
@@ -93,13 +102,14 @@ def _pack_all(
 
 
 def _pack(
-    route: Route, n_buckets: int, short_keys: bool, keys: np.ndarray, ids: np.ndarray, places: np.ndarray
+    route: Route, n_buckets: int, short_keys: bool, asking: int, keys: np.ndarray, ids: np.ndarray, places: np.ndarray
 ) -> pa.Table:
     repeats, firsts = _repeats(keys, ids, places)
     followers, leaders = repeats[repeats != firsts], firsts[repeats != firsts]
     ties = np.zeros(len(keys), np.int32)
     ties[leaders] = 2 * (leaders + 1)
-    ties[leaders[ids[followers] != ids[leaders]]] |= 1
+    unheard = (ids[followers] != ids[leaders]) | (places[leaders] & asking != asking)
+    ties[leaders[unheard & (places[followers] & asking == asking)]] |= 1
     ties[followers] = -ties[leaders]
 
     buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))
@@ -109,13 +119,15 @@ def _pack(
     return route.send(ids[0], buckets, entries)
 
 
-def _resolve(route: Route, bucket: int, entries: Columns) -> pa.Table:
+def _resolve(route: Route, asking: int, bucket: int, entries: Columns) -> pa.Table:
     """Send back the leaders of shared keys with their first holders, and the followers that passed through."""
     ids, places, ties, keys, packs = entries.values()
     leaders = np.flatnonzero(ties >= 0)
     repeats, firsts = _repeats(keys[leaders], ids[leaders], places[leaders])
     first = np.where((ties < 0) | (ties & 1), np.arange(len(keys)), -1)
-    first[leaders[repeats]] = leaders[firsts]
+    repeats, firsts, wanted = leaders[repeats], leaders[firsts], np.zeros(len(keys), bool)
+    wanted[firsts[(ties[repeats] & 1 == 1) | ((repeats != firsts) & (places[repeats] & asking == asking))]] = True
+    first[repeats[wanted[firsts]]] = firsts[wanted[firsts]]
 
     kept = np.flatnonzero(first >= 0)
     answers = {"doc_id": ids[kept], "place": places[kept], "tie": ties[kept]}

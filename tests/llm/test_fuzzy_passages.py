@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from factorloom.llm import seed_contexts
 from factorloom.llm.alignment import Match, collinear_chains, edit_distance
 from factorloom.llm.fuzzy_passages import find_passages, remove_passages
 from factorloom.llm.jobs import repeated_passages
@@ -81,6 +82,16 @@ def test_a_passage_is_found_although_all_its_phrases_occur_first_in_other_docume
     assert [(row.doc_id, row.source_id, row.n_words, row.n_edits) for row in found] == [(101, 100, 60, 0)]
 
 
+@pytest.mark.parametrize(("n_decoys", "block_rows"), [(1, 8192), (12, 30)])
+def test_an_edited_passage_meets_its_source_behind_any_number_of_decoys(spark, monkeypatch, n_decoys, block_rows):
+    monkeypatch.setattr(seed_contexts, "_BLOCK_ROWS", block_rows)
+    passage = words(1, 60)
+    changed = [f"new{at}" if at in (20, 40) else word for at, word in enumerate(passage)]
+    inner = dict(enumerate([passage[at : at + 9] for at in range(52)] * n_decoys)) | {1000: passage, 1001: changed}
+    texts = {key: " ".join([f"a{key}"] * 30 + middle + [f"z{key}"] * 30) for key, middle in inner.items()}
+    assert by_id(find_passages(documents(spark, texts)), "source_id", "n_words", "n_edits") == {1001: (1000, 60, 2)}
+
+
 def test_a_copy_is_found_although_an_earlier_document_has_its_halves_in_another_order(spark):
     texts = {}
     for base in range(0, 100, 10):
