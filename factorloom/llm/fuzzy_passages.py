@@ -4,7 +4,8 @@
    first occurrence only, so a passage in n documents gives n - 1 pairs of documents.
 2. Seeds that continue each other become matches, and the matches of a pair are chained with gap costs.
 3. The text around each chain is fetched from both documents, its gaps are aligned and its ends extended.
-4. Every seed outside the passages so found, winnowed or not, meets all its earlier holders (``seed_contexts``).
+4. Outside the passages so found, every run of words as short as ``min_identity`` demands meets all its earlier
+   holders, without winnowing or chaining (``seed_contexts``).
 
 Words are runs of letters and digits, compared without regard to ASCII case. Two texts share a seed wherever they
 share ``2 * seed_words - 1`` words. The larger the corpus, the more of these short seeds occur first in some unrelated
@@ -16,6 +17,7 @@ Null and empty texts have no passages, and repeats within one document stay. Of
 named. Rows without an id are ignored, and rows that share an id are one document.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -96,6 +98,12 @@ class PassageSearch:
         """As many whole seeds as fill three fifths of the shortest passage. The rest is the room for winnowing."""
         return self.seed_words * max(3 * self.min_words // (5 * self.seed_words), 1)
 
+    @property
+    def unedited_words(self) -> int:
+        """A run of words, no longer than a seed, that every passage has unedited however its edits are spread."""
+        kept = self.min_words * self.min_identity
+        return min(math.ceil(kept / (self.min_words - kept + 1) - 1e-9), self.seed_words)
+
     @property
     def seeds_per_word(self) -> float:
         """Winnowing keeps about 2 / (n + 1) of the runs when it takes the least of every n."""
@@ -130,7 +138,7 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
 def _passages(corpus: Corpus, search: PassageSearch) -> DataFrame:
     chained = _matches(corpus, search).mapInArrow(partial(_chain_all, search), from_arrow_schema(_CHAINS))
     known = checkpoint(_aligned(corpus, search, chained))
-    windows = Windows(search.min_words, search.min_identity, search.seed_words)
+    windows = Windows(search.min_words, search.min_identity, search.unedited_words)
     similar = similar_windows(corpus.texts, corpus.n_bytes / _BYTES_PER_WORD, known, windows)
     others = _aligned(corpus, search, _as_chains(search, _outermost(similar, "own_id", "own_first", "own_last")))
     return known.unionByName(checkpoint(_outermost(others, "doc_id", "start", "stop")))

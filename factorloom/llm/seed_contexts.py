@@ -241,7 +241,8 @@ def _verified(windows: Windows, contexts: np.ndarray, askers: np.ndarray, holder
     """Columns of asker, holder and words on either side, for the windows that reach furthest left and right."""
     lengths = np.arange(windows.reach + 1)
     sides = ([edits.min(axis=0) for edits in _extensions(windows, contexts, askers, holders, side)] for side in (0, 1))
-    spare = [windows.edit_rate * lengths[:, None] - np.array(edits) for edits in sides]
+    allowed = windows.edit_rate * (lengths[:, None] + windows.width / 2)
+    spare = [allowed - _at_firm_ends(windows, np.array(edits)) for edits in sides]
     missing, found = np.maximum(windows.min_words - windows.width - lengths, 0), []
     for step in (1, -1):
         near, far = spare[::step]
@@ -256,6 +257,21 @@ def _verified(windows: Windows, contexts: np.ndarray, askers: np.ndarray, holder
     return np.hstack(found)
 
 
+def _at_firm_ends(windows: Windows, edits: np.ndarray) -> np.ndarray:
+    """The ``edits`` by length and pair, but only where a window may end, so that a chance word cannot pad it out.
+
+    It may end in a seed, or after at least as many equal words as edits since the last such end.
+    """
+    firm, last_score = edits.copy(), np.zeros_like(edits[0])
+    for length in range(1, len(edits)):
+        score = length - 2 * edits[length]
+        in_seed = (edits[length] == edits[max(length - windows.width + 1, 0)]) & (edits[length] < _UNREACHABLE)
+        may_end = in_seed | (score >= last_score)
+        last_score = np.where(may_end, score, last_score)
+        firm[length, ~may_end] = _UNREACHABLE
+    return firm
+
+
 def _widest(found: np.ndarray) -> np.ndarray:
     askers, holders, left, right = found
     orders = np.lexsort((holders, -right, -left, askers)), np.lexsort((holders, -left, -right, askers))

@@ -92,6 +92,19 @@ def test_an_edited_passage_meets_its_source_behind_any_number_of_decoys(spark, m
     assert by_id(find_passages(documents(spark, texts)), "source_id", "n_words", "n_edits") == {1001: (1000, 60, 2)}
 
 
+def test_evenly_spread_edits_are_found_down_to_the_least_identity(spark):
+    texts, expected = {}, {}
+    for seed, (n_words, step) in enumerate([(59, 6), (54, 5), (59, 4)] * 10):
+        passage = words(seed, n_words)
+        changed = [f"new{at}" if at % step == step - 1 else word for at, word in enumerate(passage)]
+        texts |= {seed: " ".join(passage), 100 + seed: " ".join(changed)}
+        expected |= {100 + seed: (seed, n_words, n_words // step)} if step > 4 else {}
+    at_the_limit = [f"new{at}" if at % 5 == 2 else word for at, word in enumerate(words(99, 50))]
+    texts |= {99: " ".join(words(99, 50)), 199: " ".join(at_the_limit)}
+    expected[199] = (99, 50, 10)
+    assert by_id(find_passages(documents(spark, texts)), "source_id", "n_words", "n_edits") == expected
+
+
 def test_a_copy_is_found_although_an_earlier_document_has_its_halves_in_another_order(spark):
     texts = {}
     for base in range(0, 100, 10):
