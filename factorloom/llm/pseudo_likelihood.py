@@ -1,9 +1,9 @@
 """Scoring documents by masked pseudo-likelihood (Salazar et al., 2020) under a small window network.
 
-The network embeds the words on both sides of a masked word and predicts that word's class. Common words are
-classes of their own, and the others share classes by frequency, within which corpus counts give their probability
-(Goodman, 2001). Words are hashed into a fixed number of buckets, so every word counts and the model's size does not
-depend on the corpus.
+The network embeds the words on both sides of a masked word and predicts that word by a hierarchical softmax (Morin and
+Bengio, 2005): first its class, then each turn on the way to it through the binary tree of that class. Every word of
+the corpus has its own embedding and its own leaf, so the model grows with the vocabulary. Words are told apart by
+their hash bucket, and the number of buckets bounds the model's size.
 
 Training reads every word of every document once. The corpus is dealt into phases and each phase into shards; a
 task trains a copy of the network on one shard, and the copies are averaged after each phase (McDonald, Hall and
@@ -12,18 +12,20 @@ Mann, 2010). Shards depend on the documents alone, so neither the cluster nor th
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import bounds_of
+from factorloom.llm.arrays import bounds_of, runs
 from factorloom.llm.corpus import Corpus
-from factorloom.llm.vector_sums import BLOCKS, as_blocks, sum_blocks
+from factorloom.llm.vector_sums import BLOCKS, as_block_batches, as_blocks, squeezed, sum_blocks, unsqueezed
 from factorloom.llm.words import NON_SPACE, Words, slabs
 from factorloom.validation import require_columns
 
@@ -31,16 +33,25 @@ _SMOOTHING = 0.01
 _BATCH_WORDS = 2048
 # Adam's decay rates (Kingma and Ba, 2015).
 _MOMENTUM, _ENERGY = 0.9, 0.99
+# A word's or a fork's vector is seldom updated, by AdaGrad (Duchi, Hazan and Singer, 2011) with steps so much longer.
+_SPARSE_RATE = 15
+# Changes are added up as integers in these units, so the order of adding cannot matter.
+_UNIT = 2.0**-23
+# The many vectors of words and forks have a larger unit, which resolves one shard's change to so many binary places.
+_SPARSE_PLACES = 4
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The sizes of the model. ``radius`` is the number of words that it sees on either side."""
+    """The sizes of the model. ``radius`` is the number of words that it sees on either side.
+
+    Unless ``n_embeddings`` is given, there is one for every word. ``n_classes`` is the top level of the softmax.
+    """
 
     radius: int = 2
     embedding_width: int = 12
     hidden_width: int = 32
-    n_embeddings: int = 4096
+    n_embeddings: int | None = None
     n_classes: int = 64
     n_buckets: int = 1 << 20
 
@@ -59,19 +70,42 @@ class Architecture:
 
 
 class Lexicon(NamedTuple):
-    """Per bucket of words: its embedding, its class and the logarithm of its share of that class."""
+    """The ``ranks`` of the buckets by frequency and, per rank, its embedding and class.
 
+    The ``n_unseen`` buckets without a word share the last rank. Each class has a tree with one of the ``roots``. Its
+    fork ``r`` sends the ranks from ``r`` on to the second of its ``branches``, which the counts favour by ``log_odds``.
+    Fork 0 stands for a leaf.
+    """
+
+    ranks: np.ndarray
     embeddings: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
+    n_unseen: int
+    roots: np.ndarray
+    branches: np.ndarray
+    log_odds: np.ndarray
 
 
 class WindowModel(NamedTuple):
-    """A fitted model, with the weights of its network in one flat vector."""
+    """A fitted model, with the weights of its network in one flat vector.
+
+    A turn is predicted from the product of the fork's row in ``forks`` and the ``projection`` of the hidden layer.
+    """
 
     architecture: Architecture
     lexicon: Lexicon
     weights: np.ndarray
+    projection: np.ndarray
+    forks: np.ndarray
+
+
+class _Turns(NamedTuple):
+    """The turns on the ways to several words: whose each is, its fork, its side as -1 or 1, and the fork's odds."""
+
+    owners: np.ndarray
+    forks: np.ndarray
+    sides: np.ndarray
+    log_odds: np.ndarray
 
 
 def fit_window_model(
@@ -88,24 +122,19 @@ def fit_window_model(
     """
     corpus = Corpus.of(docs)
     count = partial(_count_words, architecture.n_buckets)
-    counts = sum_blocks(corpus.texts.mapInArrow(count, BLOCKS), architecture.n_buckets) + _SMOOTHING
-    lexicon = _lexicon(architecture, counts)
-    weights = _initial_weights(architecture, np.bincount(lexicon.classes, counts, architecture.n_classes), seed)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
-
-    def train(shard: pa.Table) -> pa.Table:
-        model = WindowModel(architecture, Lexicon(*shared.value), weights.copy())
-        n_words = _train(model, shard.sort_by("doc_id")["text"], learning_rate, seed)
-        return pa.table(as_blocks(n_words * np.append(model.weights, 1.0)))
+    counts = sum_blocks(corpus.texts.mapInArrow(count, BLOCKS), architecture.n_buckets)
+    model, n_words = _initial_model(architecture, counts, seed), max(counts.sum(), 1)
 
     n_shards = phases * max(math.ceil(corpus.n_bytes / phases / shard_bytes), 1)
     dealt = corpus.texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(n_shards)))
+    unit = 2.0 ** -(_SPARSE_PLACES + n_shards.bit_length())
     for phase in range(phases):
-        shards = dealt.where(F.col("shard") % phases == phase).groupBy("shard")
-        total = sum_blocks(shards.applyInArrow(train, BLOCKS), len(weights) + 1)
-        if total[-1]:
-            weights = (total[:-1] / total[-1]).astype(np.float32)
-    return WindowModel(architecture, lexicon, weights)
+        shards = dealt.where(F.col("shard") % phases == phase).repartition("shard")
+        shared = _broadcast(docs.sparkSession, model)
+        train = partial(_train_all, shared, n_words, unit, learning_rate, seed)
+        _apply_changes(model, shards.sortWithinPartitions("shard", "doc_id").mapInArrow(train, BLOCKS), unit)
+        shared.destroy()
+    return model
 
 
 def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
@@ -115,11 +144,10 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
     perplexity. Every row is scored, whatever its id.
     """
     require_columns(docs, ["doc_id", "text"])
-    architecture, weights = model.architecture, model.weights
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model.lexicon))
+    shared = _broadcast(docs.sparkSession, model)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fitted = WindowModel(architecture, Lexicon(*shared.value), weights)
+        fitted = _received(shared)
         for slab in slabs(batches):
             words = Words(slab["text"], NON_SPACE)
             sums = np.bincount(words.rows, word_log_probabilities(fitted, words), slab.num_rows).astype(float)
@@ -132,46 +160,102 @@ def score_documents(docs: DataFrame, model: WindowModel) -> DataFrame:
 
 def word_log_probabilities(model: WindowModel, words: Words) -> np.ndarray:
     """The log-probability of every word given its neighbours on both sides."""
-    examples, layers = _Examples(model, words), model.architecture.layers(model.weights)
-    scores = model.lexicon.log_shares[examples.buckets].astype(float)
+    lexicon, layers = model.lexicon, model.architecture.layers(model.weights)
+    examples = _Examples(model, words)
+    scores = np.where(examples.ranks == len(lexicon.classes) - 1, -math.log(lexicon.n_unseen), 0.0)
     for start in range(0, len(words), _BATCH_WORDS):
         batch = slice(start, start + _BATCH_WORDS)
-        contexts, classes = examples[batch]
-        *_, logits = _forward(layers, contexts)
-        scores[batch] += logits[classes, np.arange(len(classes))] - np.log(np.exp(logits).sum(axis=0))
+        contexts, ranks = examples[batch]
+        _, hidden, logits = _forward(layers, contexts)
+        scores[batch] += logits[lexicon.classes[ranks], np.arange(len(ranks))] - np.log(np.exp(logits).sum(axis=0))
+        turns = _turns(lexicon, ranks)
+        *_, margins = _forward_turns(model, hidden, turns)
+        log_chances = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        scores[batch] += np.bincount(turns.owners, log_chances, len(ranks))
     return scores
 
 
 def loss_gradient(model: WindowModel, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The gradient of the mean cross-entropy of ``classes``, given the embedding numbers of their contexts."""
+    dense, by_input, _ = _gradients(model, contexts, classes, _turns(model.lexicon, classes[:0]))
+    by_embedding = _sum_rows(contexts.ravel(), by_input, model.architecture.n_embeddings)
+    return np.append(by_embedding, dense[: -model.projection.size]) / len(classes)
+
+
+def _gradients(model: WindowModel, contexts: np.ndarray, classes: np.ndarray, turns: _Turns) -> tuple[np.ndarray, ...]:
+    """The summed loss's gradients: for both layers and the projection, per word of the contexts, and per turn."""
     layers = model.architecture.layers(model.weights)
-    embeddings, hidden_weights, _, output_weights, _ = layers
+    _, hidden_weights, _, output_weights, _ = layers
     inputs, hidden, logits = _forward(layers, contexts)
     errors = np.exp(logits, out=logits)
     errors /= errors.sum(axis=0)
     errors[classes, np.arange(len(classes))] -= 1
-    hidden_errors = errors.T @ output_weights
+    projected, forks, margins = _forward_turns(model, hidden, turns)
+    turn_errors = (turns.sides * (np.tanh(margins / 2) - 1) / 2)[:, None]
+    projected_errors = _sum_rows(turns.owners, turn_errors * forks, len(classes))
+    hidden_errors = errors.T @ output_weights + projected_errors @ model.projection.T
     hidden_errors *= hidden > 0
     input_errors = (hidden_errors @ hidden_weights.T).reshape(contexts.size, -1)
-    by_embedding = np.stack([np.bincount(contexts.ravel(), column, len(embeddings)) for column in input_errors.T], 1)
-    parts = by_embedding, inputs.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(axis=1)
-    return np.concatenate([part.ravel() for part in parts], dtype=model.weights.dtype) / len(classes)
+    parts = inputs.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(axis=1)
+    dense = np.concatenate([part.ravel() for part in (*parts, hidden.T @ projected_errors)])
+    return dense, input_errors, turn_errors * projected
+
+
+def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.array([np.bincount(groups, column, n_groups) for column in rows.T], rows.dtype).T
 
 
 class _Examples:
-    """Every word with its context. Embedding 0 stands for what lies beyond the ends of a text."""
+    """Every word's rank with its context. Embedding 0 stands for what lies beyond the ends of a text."""
 
     def __init__(self, model: WindowModel, words: Words):
         radius = model.architecture.radius
-        self.buckets = _buckets(words, model.architecture.n_buckets)
-        self._classes = model.lexicon.classes[self.buckets]
+        self.ranks = model.lexicon.ranks[_buckets(words, model.architecture.n_buckets)]
         self._places = np.arange(len(words)) + radius * (words.rows + 1)
         self._padded = np.zeros(len(words) + radius * (len(words.counts) + 1), np.intp)
-        self._padded[self._places] = model.lexicon.embeddings[self.buckets]
+        self._padded[self._places] = model.lexicon.embeddings[self.ranks]
         self._steps = np.r_[-radius:0, 1 : radius + 1]
 
     def __getitem__(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._padded[self._places[chosen, None] + self._steps], self._classes[chosen]
+        return self._padded[self._places[chosen, None] + self._steps], self.ranks[chosen]
+
+
+class _Rows:
+    """A copy of those rows of a table that a shard uses. ``slots`` says where each row of the table lies in it."""
+
+    def __init__(self, table: np.ndarray, used: np.ndarray):
+        self.slots = np.zeros(len(table), np.int32)
+        self.slots[used] = 1
+        self._table, self._numbers = table, np.flatnonzero(self.slots)
+        self.slots[self._numbers] = np.arange(len(self._numbers))
+        self.values, self._energy = table.take(self._numbers, axis=0), np.full(len(self._numbers), 1e-3, np.float32)
+
+    def descend(self, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:
+        slots, groups = np.unique(slots, return_inverse=True)
+        gradients = _sum_rows(groups, gradients, len(slots))
+        self._energy[slots] = energy = self._energy[slots] + np.square(gradients).mean(axis=1)
+        self.values[slots] = self.values.take(slots, axis=0) - (rate / np.sqrt(energy))[:, None] * gradients
+
+    def add_changes(self, total: np.ndarray, share: float, unit: float) -> None:
+        total[self._numbers] += _in_units(self.values - self._table.take(self._numbers, axis=0), share, unit)
+
+
+def _turns(lexicon: Lexicon, ranks: np.ndarray) -> _Turns:
+    owners, forks, levels = np.arange(len(ranks)), lexicon.roots[lexicon.classes[ranks]], []
+    while not levels or len(owners):
+        inner = np.flatnonzero(forks)
+        owners, forks = owners[inner], forks[inner]
+        second = ranks[owners] >= forks
+        levels.append((owners, forks, second))
+        forks = lexicon.branches.take(2 * forks + second)
+    owners, forks, second = map(np.concatenate, zip(*levels, strict=True))
+    return _Turns(owners, forks, 2 * second.astype(np.float32) - 1, lexicon.log_odds.take(forks))
+
+
+def _forward_turns(model: WindowModel, hidden: np.ndarray, turns: _Turns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per turn: the projected hidden values, the fork's vector, and the log-odds of the side taken."""
+    projected, forks = (hidden @ model.projection).take(turns.owners, axis=0), model.forks.take(turns.forks, axis=0)
+    return projected, forks, turns.sides * (np.einsum("ij,ij->i", projected, forks) + turns.log_odds)
 
 
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -187,18 +271,92 @@ def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray
     return inputs, hidden, logits
 
 
-def _train(model: WindowModel, texts: pa.ChunkedArray, learning_rate: float, seed: int) -> int:
-    """Update the model's weights by one pass over the words in random order, and return their number."""
-    words = Words(texts, NON_SPACE)
+def _broadcast(spark: SparkSession, model: WindowModel) -> Broadcast:
+    parts = [(squeezed(part), part.dtype, part.shape) for part in map(np.asarray, (*model.lexicon, *model[2:]))]
+    return spark.sparkContext.broadcast((model.architecture, parts))
+
+
+def _received(shared: Broadcast) -> WindowModel:
+    architecture, parts = shared.value
+    *lexicon, weights, projection, forks = (unsqueezed(data, kind).reshape(shape) for data, kind, shape in parts)
+    return WindowModel(architecture, Lexicon(*lexicon), weights, projection, forks)
+
+
+def _train_all(
+    shared: Broadcast, n_words: float, unit: float, learning_rate: float, seed: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The changes that a task's shards make, each times its share of all words, followed by the sum of the shares."""
+    model = _received(shared)
+    total = np.zeros(_n_weights(model) + 1, np.int32)
+    pieces = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy()), strict=True))
+    for _, shard in groupby(pieces, lambda piece: piece["shard"][0].as_py()):
+        words = Words(pa.chunked_array([piece["text"] for piece in shard]), NON_SPACE)
+        _train(model, words, learning_rate, seed, _laid_over(model, total), len(words) / n_words, unit)
+        total[-1] += _in_units(1, len(words) / n_words)
+    yield from as_block_batches(total)
+
+
+def _train(
+    model: WindowModel, words: Words, learning_rate: float, seed: int, total: WindowModel, share: float, unit: float
+) -> None:
+    """Train a copy of the model by one pass over the words in random order, and add a ``share`` of its changes."""
+    lexicon, table = model.lexicon, model.architecture.layers(model.weights)[0]
     examples, order = _Examples(model, words), np.random.default_rng(seed).permutation(len(words))
-    weights, momentum, energy = model.weights, np.zeros_like(model.weights), np.zeros_like(model.weights)
+    used = np.flatnonzero(np.bincount(examples.ranks))
+    embeddings = _Rows(table, np.append(lexicon.embeddings[used], 0))
+    forks = _Rows(model.forks, _turns(lexicon, used).forks)
+    before = np.append(model.weights[table.size :], model.projection)
+    weights, split = np.append(embeddings.values, before), -model.projection.size
+    sizes = replace(model.architecture, n_embeddings=len(embeddings.values))
+    copy = WindowModel(sizes, lexicon, weights[:split], weights[split:].reshape(model.projection.shape), forks.values)
+    embeddings.values = sizes.layers(copy.weights)[0]
+
+    dense, momentum, energy = weights[-len(before) :], np.zeros_like(before), np.zeros_like(before)
     for step, start in enumerate(range(0, len(words), _BATCH_WORDS), 1):
-        gradient = loss_gradient(model, *examples[order[start : start + _BATCH_WORDS]])
+        contexts, ranks = examples[order[start : start + _BATCH_WORDS]]
+        contexts, turns = embeddings.slots[contexts], _turns(lexicon, ranks)
+        turns = turns._replace(forks=forks.slots.take(turns.forks))
+        gradient, by_input, by_turn = _gradients(copy, contexts, lexicon.classes[ranks], turns)
+        rate = learning_rate * (1 - start / len(words))
+        embeddings.descend(contexts.ravel(), by_input, _SPARSE_RATE * rate)
+        forks.descend(turns.forks, by_turn, _SPARSE_RATE * rate)
+        gradient /= len(ranks)
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
         energy += (1 - _ENERGY) * (gradient * gradient - energy)
-        unbiased_rate = learning_rate * math.sqrt(1 - _ENERGY**step) / (1 - _MOMENTUM**step)
-        weights -= unbiased_rate * (1 - start / len(words)) * momentum / (np.sqrt(energy) + 1e-6)
-    return len(words)
+        dense -= rate * math.sqrt(1 - _ENERGY**step) / (1 - _MOMENTUM**step) * momentum / (np.sqrt(energy) + 1e-6)
+
+    embeddings.add_changes(total.architecture.layers(total.weights)[0], share, unit)
+    forks.add_changes(total.forks, share, unit)
+    changes = _in_units(dense - before, share)
+    total.weights[table.size :] += changes[:split]
+    total.projection[:] += changes[split:].reshape(model.projection.shape)
+
+
+def _in_units(changes: np.ndarray | int, share: float, unit: float = _UNIT) -> np.ndarray:
+    return np.rint(changes * float(share / unit)).astype(np.int32)
+
+
+def _n_weights(model: WindowModel) -> int:
+    return model.weights.size + model.projection.size + model.forks.size
+
+
+def _laid_over(model: WindowModel, vector: np.ndarray) -> WindowModel:
+    """The model with views of a flat vector in place of all its weights."""
+    weights, projection, forks, _ = np.split(vector, np.cumsum([part.size for part in model[2:]]))
+    width = model.architecture.embedding_width
+    return model._replace(weights=weights, projection=projection.reshape(-1, width), forks=forks.reshape(-1, width))
+
+
+def _apply_changes(model: WindowModel, blocks: DataFrame, unit: float) -> None:
+    """Move the model to the mean of its trained copies. Words and forks move by whole units, which compress well."""
+    total = sum_blocks(blocks, _n_weights(model) + 1, np.int32)
+    if total[-1]:
+        sums, n_sparse = _laid_over(model, total), math.prod(model.architecture.shapes[0])
+        model.weights[n_sparse:] += sums.weights[n_sparse:] / total[-1]
+        model.projection[:] += sums.projection / total[-1]
+        for weights, changes in (model.weights[:n_sparse], sums.weights[:n_sparse]), (model.forks, sums.forks):
+            steps = np.divide(changes, total[-1] * _UNIT, dtype=np.float32)
+            weights += np.multiply(np.rint(steps, out=steps), unit, out=steps)
 
 
 def _buckets(words: Words, n_buckets: int) -> np.ndarray:
@@ -212,20 +370,43 @@ def _count_words(n_buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
     yield as_blocks(counts)
 
 
-def _lexicon(architecture: Architecture, counts: np.ndarray) -> Lexicon:
-    """Give three quarters of the classes and embeddings to the commonest buckets, and let the others share the rest."""
-    order = np.argsort(-counts, kind="stable")
-    ranks = np.empty_like(order)
-    ranks[order] = np.arange(len(order))
+def _initial_model(architecture: Architecture, bucket_counts: np.ndarray, seed: int) -> WindowModel:
+    """Size the model from the counts. The commonest words are three quarters of the classes; the rest are bands."""
+    n_seen = np.count_nonzero(bucket_counts)
+    order, n_unseen = np.argsort(-bucket_counts, kind="stable")[:n_seen], max(len(bucket_counts) - n_seen, 1)
+    ranks = np.full(len(bucket_counts), n_seen, np.int32)
+    ranks[order] = np.arange(n_seen)
+    counts, numbers = np.append(bucket_counts[order] + _SMOOTHING, n_unseen * _SMOOTHING), np.arange(n_seen + 1)
 
-    own = architecture.n_embeddings * 3 // 4
-    embeddings = 1 + np.where(ranks < own, ranks, own + ranks % (architecture.n_embeddings - own - 1))
+    architecture = replace(architecture, n_embeddings=architecture.n_embeddings or n_seen + 2)
+    own = (architecture.n_embeddings - 1) * 3 // 4
+    embeddings = 1 + np.where(numbers < own, numbers, own + (numbers - own) % (architecture.n_embeddings - own - 1))
     own = architecture.n_classes * 3 // 4
-    tail = counts[order[own:]]
+    tail = counts[own:]
     by_mass = ((np.cumsum(tail) - tail) / tail.sum() * (architecture.n_classes - own)).astype(int)
-    classes = np.concatenate([np.arange(own), np.minimum(own + by_mass, architecture.n_classes - 1)])[ranks]
-    log_shares = np.log(counts / np.bincount(classes, counts)[classes])
-    return Lexicon(embeddings.astype(np.int32), classes.astype(np.int16), log_shares.astype(np.float32))
+    classes = np.append(numbers[:own], np.minimum(own + by_mass, architecture.n_classes - 1))
+    trees = _trees(counts, bounds_of(np.bincount(classes, minlength=architecture.n_classes)))
+    lexicon = Lexicon(ranks, embeddings.astype(np.int32), classes.astype(np.int16), n_unseen, *trees)
+
+    weights = _initial_weights(architecture, np.bincount(classes, counts, architecture.n_classes), seed)
+    shape = architecture.hidden_width, architecture.embedding_width
+    projection = np.random.default_rng(seed + 1).normal(0, shape[0] ** -0.5, shape).astype(np.float32)
+    return WindowModel(architecture, lexicon, weights, projection, np.zeros((len(counts), shape[1]), np.float32))
+
+
+def _trees(counts: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The roots, branches and log-odds of trees that halve the counts between ``bounds`` down to single words."""
+    mass, n_roots = np.append(0, np.cumsum(counts)), len(bounds) - 1
+    links, log_odds = np.zeros(n_roots + 2 * len(counts), np.int32), np.zeros(len(counts), np.float32)
+    lows, highs, slots = bounds[:-1], bounds[1:], np.arange(n_roots)
+    while (several := highs - lows > 1).any():
+        lows, highs = lows[several], highs[several]
+        forks = np.clip(mass.searchsorted((mass[lows] + mass[highs]) / 2), lows + 1, highs - 1)
+        links[slots[several]] = forks
+        log_odds[forks] = np.log((mass[highs] - mass[forks]) / (mass[forks] - mass[lows]))
+        lows, highs = np.append(lows, forks), np.append(forks, highs)
+        slots = n_roots + np.append(2 * forks, 2 * forks + 1)
+    return links[:n_roots], links[n_roots:].reshape(-1, 2), log_odds
 
 
 def _initial_weights(architecture: Architecture, class_counts: np.ndarray, seed: int) -> np.ndarray:
@@ -233,7 +414,7 @@ def _initial_weights(architecture: Architecture, class_counts: np.ndarray, seed:
     weights = np.zeros(sum(map(math.prod, architecture.shapes)), np.float32)
     embeddings, hidden_weights, _, _, output_bias = architecture.layers(weights)
     random = np.random.default_rng(seed)
-    embeddings[:] = random.normal(0, 0.1, embeddings.shape)
+    embeddings[:] = random.integers(-1, 2, embeddings.shape, np.int8) * np.float32(0.125)
     hidden_weights[:] = random.normal(0, math.sqrt(2 / len(hidden_weights)), hidden_weights.shape)
     output_bias[:, 0] = np.log((class_counts + _SMOOTHING) / class_counts.sum())
     return weights

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -13,35 +14,65 @@ from factorloom.runtime import shuffle_partitions
 BLOCKS = "start bigint, numbers binary"
 
 _BLOCK_LENGTH = 1 << 12
+_BATCH_LENGTH = 1 << 20
 _FAN_IN = 256
 
 
-def as_blocks(vector: np.ndarray) -> pa.RecordBatch:
-    """The rows in which a task hands over its vector. Blocks of zeros are left out."""
-    blocks = {start: vector[start : start + _BLOCK_LENGTH] for start in range(0, len(vector), _BLOCK_LENGTH)}
-    return _batch({start: block for start, block in blocks.items() if block.any()})
+def squeezed(array: np.ndarray) -> bytes:
+    """An array's numbers without loss, compressed by byte position. Integers get their sign as the lowest bit."""
+    flat = array.ravel()
+    if flat.dtype.kind == "i":
+        flat = flat << 1 ^ flat >> 8 * flat.itemsize - 1
+    planes = flat.view(np.uint8).reshape(-1, flat.itemsize).T.ravel()
+    return flat.nbytes.to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
 
 
-def sum_blocks(blocks: DataFrame, length: int) -> np.ndarray:
+def unsqueezed(data: bytes, kind: type | np.dtype) -> np.ndarray:
+    """The flat array that was ``squeezed``."""
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True), np.uint8)
+    flat = np.stack(list(planes.reshape(size, -1)), axis=1).ravel().view(f"u{size}")
+    return (flat >> 1 ^ -(flat & 1) if np.dtype(kind).kind == "i" else flat).view(kind)
+
+
+def as_blocks(vector: np.ndarray, kind: type = np.float64, offset: int = 0) -> pa.RecordBatch:
+    """The rows in which a task hands over its vector, or the part from ``offset`` on. Blocks of zeros are left out."""
+    blocks = {offset + start: vector[start : start + _BLOCK_LENGTH] for start in range(0, len(vector), _BLOCK_LENGTH)}
+    return _batch({start: block for start, block in blocks.items() if block.any()}, kind)
+
+
+def as_block_batches(vector: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``as_blocks`` for a long vector, in its own type and in small batches."""
+    for start in range(0, len(vector), _BATCH_LENGTH):
+        yield as_blocks(vector[start : start + _BATCH_LENGTH], vector.dtype.type, start)
+
+
+def sum_blocks(blocks: DataFrame, length: int, kind: type = np.float64) -> np.ndarray:
     """The sum of all vectors. Tasks add up a block each, in two steps on a large cluster."""
     salts = math.ceil(shuffle_partitions(blocks.sparkSession) / _FAN_IN)
+    add = partial(_add, kind)
     if salts > 1:
         salted = blocks.withColumn("salt", F.spark_partition_id() % salts)
-        blocks = salted.repartition("start", "salt").mapInArrow(_add, BLOCKS)
-    total = np.zeros(length)
-    for start, numbers in blocks.repartition("start").mapInArrow(_add, BLOCKS).collect():
-        total[start : start + _BLOCK_LENGTH] = np.frombuffer(numbers)
+        blocks = salted.repartition("start", "salt").mapInArrow(add, BLOCKS)
+    total = np.zeros(length, kind)
+    for start, numbers in blocks.repartition("start").mapInArrow(add, BLOCKS).collect():
+        total[start : start + _BLOCK_LENGTH] = _block(numbers, kind)
     return total
 
 
-def _add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add(kind: type, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for start, numbers in zip(batch["start"].to_pylist(), batch["numbers"], strict=True):
-            sums[start] = sums.get(start, 0) + np.frombuffer(numbers.as_buffer())
-    yield _batch(sums)
+            sums[start] = sums.get(start, 0) + _block(numbers.as_py(), kind)
+    yield _batch(sums, kind)
+
+
+def _block(numbers: bytes, kind: type) -> np.ndarray:
+    return unsqueezed(numbers, kind) if issubclass(kind, np.integer) else np.frombuffer(numbers, kind)
 
 
-def _batch(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-    numbers = [block.astype(np.float64).tobytes() for block in blocks.values()]
+def _batch(blocks: dict[int, np.ndarray], kind: type) -> pa.RecordBatch:
+    encode = squeezed if issubclass(kind, np.integer) else np.ndarray.tobytes
+    numbers = [encode(block.astype(kind)) for block in blocks.values()]
     return pa.record_batch({"start": pa.array(blocks.keys(), pa.int64()), "numbers": pa.array(numbers, pa.binary())})

@@ -19,9 +19,9 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashing
 SMALL = Architecture(n_embeddings=128, n_buckets=1 << 14)
 
 
-def brackets(seed, n_pairs):
+def brackets(seed, n_pairs, n_kinds=12):
     """Pairs of words in which only the right neighbour foretells the first, and only the left one the second."""
-    return " ".join(f"open{n} close{n}" for n in random.Random(seed).choices(range(12), k=n_pairs))
+    return " ".join(f"open{n} close{n}" for n in random.Random(seed).choices(range(n_kinds), k=n_pairs))
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +40,27 @@ def test_held_out_words_are_predicted_from_both_sides(model):
     assert min(scores[::2].mean(), scores[1::2].mean()) > by_frequency_alone / 10
 
 
+def test_thousands_of_equally_common_words_are_told_apart_by_their_context(spark):
+    fitted = fit_window_model(documents(spark, {seed: brackets(seed, 1000, 3000) for seed in range(330)}))
+
+    def closing_scores(shift):
+        texts = [f"{brackets(n, 1, 3000)} open{n} close{(n + shift) % 3000} {brackets(n + 1, 1, 3000)}" for n in kinds]
+        return word_log_probabilities(fitted, Words(pa.array(texts), NON_SPACE))[3::6]
+
+    kinds = range(3000)
+    right, wrong = closing_scores(0), closing_scores(1)
+    by_band_alone = -np.log(6000 / 16)
+    assert right.mean() > by_band_alone + 1 and (right > wrong).mean() > 0.95
+    assert len(set(fitted.lexicon.embeddings)) == len(fitted.lexicon.embeddings) > 5900
+
+
+def test_the_probabilities_of_all_words_in_one_context_add_up_to_one(spark):
+    fitted = fit_window_model(documents(spark, {0: brackets(0, 20_000, 100)}), phases=1)
+    texts = [f"open1 {word} open2" for word in ["unseen", *set(brackets(0, 20_000, 100).split())]]
+    unseen, *seen = np.exp(word_log_probabilities(fitted, Words(pa.array(texts), NON_SPACE))[1::3])
+    assert sum(seen) + unseen * fitted.lexicon.n_unseen == pytest.approx(1, abs=1e-4)
+
+
 def test_scores_are_sums_over_whole_texts_and_ignore_neighbouring_rows(spark, model):
     long = brackets(1, 100_000)
     texts = dict(enumerate([*ODD_TEXTS, long, long + " close1 close2"]))
