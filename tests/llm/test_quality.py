@@ -7,6 +7,7 @@ import pytest
 from factorloom.llm.jobs import quality_verdicts
 from factorloom.llm.quality import (
     AGAINST,
+    FOR,
     RULES,
     Rule,
     filter_by_quality,
@@ -41,6 +42,21 @@ def test_measures_equal_plain_counts(spark):
     assert found == {doc_id: measures_by_counting(text) for doc_id, text in texts.items()}
 
 
+def test_rules_see_short_words_of_any_script_true_sentence_ends_and_words_with_digits(spark):
+    # All four texts are made up for the test; the last is deliberately corrupted.
+    texts = {
+        0: "Кот спит на окне и не видит нас.",
+        1: "Γάτα και σκύλος με το παιδί.",
+        2: "Version 3.14.1 lies on www.example.org today. Really?",
+        3: "th3 qu1ck br0wn f0x jumps",
+    }
+    scores = score_quality(documents(spark, texts))
+    counts = by_id(scores, "n_short_words", "n_sentences", "n_plain_words")
+    assert counts == {0: (3, 1, 8), 1: (3, 1, 6), 2: (1, 2, 5), 3: (0, 0, 1)}
+    votes = {doc_id: dict(zip(RULES, own, strict=True)) for doc_id, own in by_id(scores, "votes").items()}
+    assert (votes[0]["function_words"], votes[1]["function_words"], votes[3]["plain_words"]) == (FOR, FOR, AGAINST)
+
+
 def test_expectation_maximisation_recovers_planted_accuracies():
     draw, on_good, on_bad = random.Random(0), [0.95, 0.9, 0.8, 0.7, 0.5], [0.9, 0.6, 0.85, 0.75, 0.5]
 
