@@ -145,9 +145,17 @@ def _extension(words: Sequence[int], source: Sequence[int]) -> tuple[int, int, i
         attainable = min(len(words), len(source)) - _EDIT_COST * (edits + 1)
         if edits - best[2] >= _FRUITLESS_EDITS or attainable <= best_score:
             break
+        if edits == 0 and _runs_ahead(words, frontier[0]).isdisjoint(_runs_ahead(source, frontier[0])):
+            break
     return best
 
 
+def _runs_ahead(words: Sequence[int], start: int) -> set[tuple[int, ...]]:
+    """The runs of words that are long enough to pay for an edit, as far as an extension searches for one."""
+    ahead = words[start : start + _EDIT_COST * (_FRUITLESS_EDITS + 1)]
+    return set(zip(*(ahead[step:] for step in range(_EDIT_COST)), strict=False))
+
+
 def _frontiers(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how far into ``words`` each diagonal gets (Ukkonen, 1985)."""
     frontier = {0: 0}

@@ -22,6 +22,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +46,13 @@ _OFFSET_BITS = 32
 _ANCHOR = 1 << (_OFFSET_BITS - 1)
 _BYTES_PER_WORD = 6
 _PAIRS_AT_ONCE = 256
-# An executor holds several copies of each Arrow batch outside its heap.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+_NEARBY_BYTES = 1 << 13
+_FRUGAL = {
+    # An executor holds several copies of each Arrow batch outside its heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    # Every step ends in a checkpoint, after which Spark need not keep its shuffles.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 # A match in words, and the byte offsets of its first and last seed in both documents.
 _MATCH = (*Match._fields, "own_first", "own_last", "source_first", "source_last")
 
@@ -115,7 +121,7 @@ def find_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> D
 
     It has the UTF-8 byte ranges in both documents, ``n_words``, ``n_edits`` and ``identity``.
     """
-    with session_defaults(docs.sparkSession, _SMALL_BATCHES):
+    with session_defaults(docs.sparkSession, _FRUGAL):
         return _passages(Corpus.of(docs), search)
 
 
@@ -123,7 +129,7 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     """Per document: its ``passages``, its ``text`` without them, and ``n_bytes`` before and ``n_removed``."""
     corpus = Corpus.of(docs)
     listed = F.sort_array(F.collect_list(F.struct(*_PASSAGES.names[1:]))).alias("passages")
-    with session_defaults(docs.sparkSession, _SMALL_BATCHES):
+    with session_defaults(docs.sparkSession, _FRUGAL):
         rows = lookup_join(corpus.texts, _passages(corpus, search).groupBy("doc_id").agg(listed), ["doc_id"])
     n_bytes, passages = F.octet_length(text_or_empty()).cast("bigint"), F.col("passages")
     return rows.withColumn("passages", F.coalesce(passages, F.array())).select(
@@ -278,8 +284,17 @@ def _chains(search: PassageSearch, pairs: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
-    """Add the bytes around each chain as ``source_text`` and ``text``. Only texts that have a chain are shuffled."""
-    chains = checkpoint(chains)
+    """Lists of nearby ``chains`` with the bytes around them as ``source_text`` and ``text``.
+
+    Repetitive texts have thousands of chains side by side, which so share their excerpts. Only texts that have a
+    chain are shuffled.
+    """
+    sides = ("own", "source")
+    cells = (F.expr(f"{side}.start DIV {_NEARBY_BYTES}").alias(f"{side}_cell") for side in sides)
+    ranges = (F.expr(f"struct(min({side}.start) AS start, max({side}.stop) AS stop)").alias(side) for side in sides)
+    listed = F.collect_list(F.struct("matches", *sides)).alias("chains")
+    nearby = chains.groupBy("doc_id", "source_id", *cells).agg(listed, *ranges)
+    chains = checkpoint(nearby.drop("own_cell", "source_cell"))
 
     def texts_by(key: str) -> DataFrame:
         whole = texts.selectExpr(f"doc_id AS {key}", "binary(text) AS whole")
@@ -293,36 +308,48 @@ def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     return cut(sourced.join(texts_by("doc_id"), "doc_id"), "own", "text")
 
 
+class _Text(NamedTuple):
+    """A piece of a document whose byte 0 would lie at ``origin`` of the ``words``. It stops before word ``end``."""
+
+    words: Words
+    hashes: list[int]
+    origin: int
+    end: int
+
+
 class _Excerpt:
     """The whole words in the bytes around a chain. One that touches an edge may have been cut, and is left out."""
 
-    def __init__(self, words: Words, hashes: np.ndarray, row: int, start: int, stop: int, offset: int, word: int):
-        first, last = words.bounds[row : row + 2].tolist()
-        self._origin = int(words.byte_bounds[row]) - start
-        first += bool(0 < start < offset and words.starts[first] == self._origin + start)
-        last -= bool(words.stops[last - 1] == self._origin + stop)
-        self._starts, self._stops = words.starts[first:last], words.stops[first:last]
-        self.hashes = hashes[first:last].tolist()
-        self.shift = int(self._starts.searchsorted(self._origin + offset)) - word
+    def __init__(self, text: _Text, start: int, stop: int, offset: int, word: int):
+        words, hashes, origin, end = text
+        self._words, self._origin = words, origin
+        self._first = int(words.starts.searchsorted(origin + start + (0 < start < offset)))
+        self.hashes = hashes[self._first : min(words.stops.searchsorted(origin + stop), end)]
+        self.shift = int(words.starts.searchsorted(origin + offset)) - self._first - word
 
     def byte_range(self, start: int, stop: int) -> tuple[int, int]:
         """Where words ``start:stop`` of the excerpt lie in the whole document."""
-        return int(self._starts[start]) - self._origin, int(self._stops[stop - 1]) - self._origin
+        low, high = self._words.starts[self._first + start], self._words.stops[self._first + stop - 1]
+        return int(low) - self._origin, int(high) - self._origin
 
 
 def _align_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         words = Words(pa.concat_arrays([slab["text"], slab["source_text"]]), ALPHANUMERIC)
-        hashes, passages = words.hashes(), []
-        chains = slab.select(["doc_id", "source_id", "own", "source"]).to_pylist()
-        for row, (chain, matches) in enumerate(zip(chains, _match_lists(slab["matches"]), strict=True)):
-            own = _Excerpt(words, hashes, row, **chain["own"])
-            source = _Excerpt(words, hashes, row + slab.num_rows, **chain["source"])
-            passages += _align(search, chain, matches, own, source)
+        hashes, passages, chains = words.hashes().tolist(), [], slab["chains"].flatten()
+        starts = np.append(slab["own"].field("start"), slab["source"].field("start"))
+        places = np.column_stack([words.byte_bounds[:-1] - starts, words.bounds[1:]]).tolist()
+        texts = [_Text(words, hashes, origin, end) for origin, end in places]
+        pairs = slab.select(["doc_id", "source_id"]).to_pylist()
+        rows = expand(slab["chains"].value_lengths().to_numpy())[0].tolist()
+        ranges = (np.column_stack(chains.field(side).flatten()).tolist() for side in ("own", "source"))
+        for row, matches, here, there in zip(rows, _match_lists(chains.field("matches")), *ranges, strict=True):
+            own, source = _Excerpt(texts[row], *here), _Excerpt(texts[row + slab.num_rows], *there)
+            passages += _align(search, pairs[row], matches, own, source)
         yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
 
 
-def _align(search: PassageSearch, chain: dict, matches: list[Match], own: _Excerpt, source: _Excerpt) -> Iterator[dict]:
+def _align(search: PassageSearch, pair: dict, matches: list[Match], own: _Excerpt, source: _Excerpt) -> Iterator[dict]:
     matches = [Match(start + own.shift, source_start + source.shift, length) for start, source_start, length in matches]
     stretches, limits = align_chain(own.hashes, source.hashes, matches), (search.min_words, search.min_identity)
     passages = list(similar_passages(stretches, *limits))
@@ -331,7 +358,7 @@ def _align(search: PassageSearch, chain: dict, matches: list[Match], own: _Excer
         if not any(found.start <= bare.start and bare.stop <= found.stop for found in passages):
             passages.append(bare)
     for found in passages:
-        here = (chain["doc_id"], *own.byte_range(found.start, found.stop))
-        there = (chain["source_id"], *source.byte_range(found.source_start, found.source_stop))
+        here = (pair["doc_id"], *own.byte_range(found.start, found.stop))
+        there = (pair["source_id"], *source.byte_range(found.source_start, found.source_stop))
         values = (*here, *there, found.stop - found.start, found.edits, found.identity)
         yield dict(zip(_PASSAGES.names, values, strict=True))

@@ -4,12 +4,15 @@ Here every run of a few words is a seed, and one that lies in no known passage a
 asked seed send the words around it, their context, to one place. There an exact prefix filter on word pairs (Chaudhuri,
 Ganti and Kaushik, 2006) rules out most pairs of contexts, and the others are aligned outwards from the seed. The
 holders of a very common seed are dealt into blocks, and every two blocks meet in a tile of their own.
+
+Together the contexts can be many times the size of the corpus. So they are cut from a compact copy of the texts and
+compared in instalments of whole tiles, and a session that drops finished shuffles stores one instalment at a time.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, pairwise
 
 import numpy as np
@@ -18,12 +21,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import bounds_of, expand, lists_of, opens_run, runs, scramble
+from factorloom.llm.arrays import GOLDEN, bounds_of, expand, lists_of, opens_run, runs, scramble
 from factorloom.llm.parcels import Columns
 from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
-from factorloom.llm.words import ALPHANUMERIC, Words, slabs, window_hashes
+from factorloom.llm.words import ALPHANUMERIC, Words, joined_bytes, sequence_hashes, slabs, window_hashes
 from factorloom.operators.groups import Lookup, lookup_join
-from factorloom.runtime import shuffle_partitions
+from factorloom.runtime import checkpoint, shuffle_partitions
 
 # A seed's place holds its word number above two flags. One that asks but does not lead leaves to the seed before
 # it the holders that have that one too.
@@ -36,8 +39,16 @@ _PAIRS_AT_ONCE = 1 << 13
 # A posting holds the hash of a word pair, the code of the word before the seed, and a row.
 _GRAM_SHIFT, _ROW_BITS = 36, 20
 _UNREACHABLE = np.int16(1 << 13)
-
-_SEEDS = "key bigint, doc_id bigint, place int, low int, high int"
+_SKETCH_BITS = 12
+_SKETCHES_AT_ONCE = 1 << 9
+# An instalment of contexts has about as many bytes as the texts. A small corpus needs only one.
+_WORDS_PER_CONTEXT = 48
+_SMALLEST_INSTALMENT = 1 << 19
+# The seeds of more words than this are shuffled in two halves.
+_FEW_WORDS = 1 << 23
+
+_HOLDERS = "doc_id bigint, place array<int>, low array<int>, high array<int>, codes binary"
+_CONTEXTS = "key bigint, doc_id bigint, place int, low int, high int, context binary"
 # The first and last word of a window, and the byte range and first word of the context that it lies in.
 _SIDE = ("id", "first", "last", "low", "high", "origin")
 _WINDOW = [f"{side}_{name}" for side in ("own", "source") for name in _SIDE]
@@ -67,6 +78,11 @@ class Windows:
         """The words that a context has on either side of the seed."""
         return self.min_words + self.band
 
+    @property
+    def min_shared_words(self) -> int:
+        """How many of a window's words its source must have."""
+        return math.ceil(self.min_words * (1 - self.edit_rate))
+
     @property
     def min_shared_pairs(self) -> int:
         """How many of a window's pairs of adjoining words its source must have. An edit breaks two at most."""
@@ -78,32 +94,57 @@ def similar_windows(texts: DataFrame, n_words: float, known: DataFrame, windows:
 
     Each seed gives the two that reach furthest to the left and to the right. ``n_words`` sizes the shuffle.
     """
-    spark = texts.sparkSession
-    covered = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
-    marked, seeds = lookup_join(texts, covered, ["doc_id"]), partial(_seeds, windows)
-    schema = "doc_id bigint, places array<int>"
-    asked = summarise_shared_keys(marked, seeds, n_words, _by_document, schema, True, ("text", "covered"), _ASKS)
-    places = Lookup.of(asked, n_seeds=F.sum(F.size("places")))
+    places = _asked_places(texts, n_words, known, windows)
     holders = lookup_join(texts, places, ["doc_id"], "inner")
-
-    sizes = holders.mapInArrow(partial(_cut_all, windows, False), _SEEDS).groupBy("key").count()
-    common = sizes.select("key", F.ceil(F.col("count") / _BLOCK_ROWS).alias("n_blocks")).where("n_blocks > 1")
-    contexts = holders.mapInArrow(partial(_cut_all, windows, True), f"{_SEEDS}, context binary")
-    n_buckets = max(math.ceil((places.measured["n_seeds"] or 0) / _BLOCK_ROWS), shuffle_partitions(spark))
+    holders = checkpoint(holders.mapInArrow(partial(_encode_all, windows), _HOLDERS))
+    sizes = holders.mapInArrow(partial(_list_keys, windows), "key bigint").groupBy("key").count()
+    blocks = sizes.withColumn("n_blocks", F.ceil(F.col("count") / _BLOCK_ROWS)).where("n_blocks > 1")
+    n_resent = F.expr("sum(count * (n_blocks - 1))")
+    common = Lookup.of(blocks, n_resent=n_resent)
+
+    # Keys are dealt into shares. A share that a very common seed makes too large is dealt again, by tile.
+    n_seeds, most = places.measured["n_seeds"] or 0, max(n_words / _WORDS_PER_CONTEXT, _SMALLEST_INSTALMENT)
+    n_shares = max(math.ceil((n_seeds + (common.measured["n_resent"] or 0)) / most), 1)
+    resent = dict(common.table.groupBy(F.pmod("key", F.lit(n_shares))).agg(n_resent).collect())
+    schema, found = ", ".join(f"{name} bigint" for name in _WINDOW), []
+    for share in range(n_shares):
+        tiled = _tiled(holders.mapInArrow(partial(_cut_all, windows, share, n_shares), _CONTEXTS), common)
+        n_contexts = n_seeds / n_shares + resent.get(share, 0)
+        n_parts = max(round(n_contexts / most), 1)
+        n_buckets = max(math.ceil(n_contexts / _BLOCK_ROWS), n_parts * shuffle_partitions(texts.sparkSession))
+        dealt = tiled.withColumn("bucket", F.pmod("tile", F.lit(n_buckets)))
+        for part in range(n_parts):
+            buckets = dealt.where(F.col("bucket") % n_parts == part).groupBy("bucket")
+            found.append(checkpoint(buckets.applyInArrow(lambda bucket: _compare_all(windows, bucket), schema)))
+    return reduce(DataFrame.union, found)
+
+
+def _asked_places(texts: DataFrame, n_words: float, known: DataFrame, windows: Windows) -> Lookup:
+    """Per document, the ``places`` of the seeds for which it or another one asks, and ``n_seeds`` in all."""
+    covered = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
+    marked, n_shares = lookup_join(texts, covered, ["doc_id"]), 1 if n_words <= _FEW_WORDS else 2
+    schema, columns, shares = "doc_id bigint, places array<int>", ("text", "covered"), []
+    for share in range(n_shares):
+        seeds, expected = partial(_seeds, windows, share, n_shares), n_words / n_shares
+        shares.append(summarise_shared_keys(marked, seeds, expected, _by_document, schema, True, columns, _ASKS))
+    asked = reduce(DataFrame.union, map(checkpoint, shares[1:]), shares[0])
+    united = asked.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return Lookup.of(united, n_seeds=F.sum(F.size("places")))
+
+
+def _tiled(contexts: DataFrame, common: Lookup) -> DataFrame:
+    """Each context once for every ``tile`` in which its ``block`` meets a ``partner``."""
     return (
-        lookup_join(contexts, common, ["key"])
+        lookup_join(contexts, common.select("key", "n_blocks"), ["key"])
         .withColumn("block", F.expr("int(pmod(xxhash64(doc_id, place), coalesce(n_blocks, 1)))"))
         .withColumn("partner", F.expr("explode(sequence(0, int(coalesce(n_blocks, 1)) - 1))"))
         .withColumn("tile", F.expr("xxhash64(key, least(block, partner), greatest(block, partner))"))
-        .withColumn("bucket", F.pmod("tile", F.lit(n_buckets)))
         .drop("key", "n_blocks")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _compare(windows, bucket), ", ".join(f"{name} bigint" for name in _WINDOW))
     )
 
 
-def _seeds(windows: Windows, texts: pa.Array, covered: pa.ListArray) -> Entries:
-    """All seeds of the texts that are long enough to be a source."""
+def _seeds(windows: Windows, share: int, n_shares: int, texts: pa.Array, covered: pa.ListArray) -> Entries:
+    """One share, by key, of all seeds of the texts that are long enough to be a source."""
     words, width = Words(texts, ALPHANUMERIC), windows.width
     at = words.window_starts(width)
     at = at[words.counts[words.rows[at]] >= windows.min_words - windows.band]
@@ -117,7 +158,10 @@ def _seeds(windows: Windows, texts: pa.Array, covered: pa.ListArray) -> Entries:
     asks = (np.maximum.accumulate(covered_to)[at] < at + width) & (words.counts[rows] >= windows.min_words)
     leads = asks & (~np.roll(asks, 1) | (numbers % windows.min_words == 0))
     places = numbers << _FLAG_BITS | asks * _ASKS | leads * _LEADS
-    return Entries(window_hashes(words.hashes(), width)[at], rows, places)
+    keys = window_hashes(words.hashes(), width)[at]
+    # These bits of a key neither choose its bucket nor travel there.
+    chosen = np.flatnonzero((keys >> 24).astype(np.uint8) % n_shares == share)
+    return Entries(keys[chosen], rows[chosen], places[chosen])
 
 
 def _by_document(shared: Shared) -> Columns:
@@ -126,34 +170,66 @@ def _by_document(shared: Shared) -> Columns:
     return {"doc_id": shared.doc_ids[order[starts]], "places": lists_of(shared.places[order].astype(np.int32), sizes)}
 
 
-def _cut_all(windows: Windows, with_context: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per listed seed. Its context is a 16-bit code per word, with 0 beyond the ends of the text."""
+def _encode_all(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per text: its listed seeds with their contexts' byte ranges, and a 16-bit code per word between runs of 0."""
     width, reach = windows.width, windows.reach
     for slab in slabs(batches):
-        words = Words(slab["text"], ALPHANUMERIC)
-        hashes, places = words.hashes(), slab["places"].flatten().to_numpy()
-        rows, _ = expand(slab["places"].value_lengths().to_numpy())
+        words, n_seeds = Words(slab["text"], ALPHANUMERIC), slab["places"].value_lengths().to_numpy()
+        places, rows = slab["places"].flatten().to_numpy(), expand(n_seeds)[0]
         at = words.bounds[rows] + (places >> _FLAG_BITS)
         low = words.starts[np.maximum(at - reach, words.bounds[rows])] - words.byte_bounds[rows]
         high = words.stops[np.minimum(at + width + reach, words.bounds[rows + 1]) - 1] - words.byte_bounds[rows]
-        seeds = {"key": window_hashes(hashes, width)[at].view(np.int64), "doc_id": slab["doc_id"].take(rows)}
-        seeds |= {"place": places, "low": low.astype(np.int32), "high": high.astype(np.int32)}
-        if with_context:
-            codes = np.zeros(len(words) + reach * (slab.num_rows + 1), np.uint16)
-            codes[np.arange(len(words)) + reach * (words.rows + 1)] = hashes % 0xFFFE + 2
-            cut = sliding_window_view(codes, width + 2 * reach)[at + reach * rows]
+        seeds = [lists_of(values.astype(np.int32), n_seeds) for values in (places, low, high)]
+        codes, beyond = (words.hashes() % 0xFFFE + 2).astype(np.uint16), bytes(2 * reach)
+        padded = pa.array([beyond + codes[start:stop].tobytes() + beyond for start, stop in pairwise(words.bounds)])
+        yield pa.record_batch([slab["doc_id"], *seeds, padded], names=["doc_id", "place", "low", "high", "codes"])
+
+
+def _decoded(windows: Windows, holders: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The joined codes of some holders and, per seed, its row, where its context starts in them, and its key."""
+    joined, bounds = joined_bytes(holders["codes"])
+    codes, rows = np.frombuffer(joined, np.uint16), expand(holders["place"].value_lengths().to_numpy())[0]
+    starts = (bounds // codes.itemsize)[rows] + (holders["place"].flatten().to_numpy() >> _FLAG_BITS)
+    keys = sequence_hashes(codes[starts + windows.reach + step].astype(np.uint64) for step in range(windows.width))
+    return codes, rows, starts, keys.view(np.int64)
+
+
+def _list_keys(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for holders in batches:
+        yield pa.record_batch({"key": _decoded(windows, holders)[-1]})
+
+
+def _cut_all(
+    windows: Windows, share: int, n_shares: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A row per listed seed of one share of the keys, with the codes around it as its context."""
+    length = windows.width + 2 * windows.reach
+    for holders in batches:
+        codes, rows, starts, keys = _decoded(windows, holders)
+        listed = {name: holders[name].flatten() for name in ("place", "low", "high")}
+        seeds = pa.record_batch({"key": keys, "doc_id": holders["doc_id"].take(rows), **listed})
+        chosen = np.flatnonzero(keys % n_shares == share)
+        for first in range(0, len(chosen), _BLOCK_ROWS):
+            some = chosen[first : first + _BLOCK_ROWS]
+            cut = sliding_window_view(codes, length)[starts[some]]
             fixed = pa.Array.from_buffers(pa.binary(cut[0].nbytes), len(cut), [None, pa.py_buffer(cut.ravel())])
-            seeds["context"] = fixed.cast(pa.binary())
-        yield pa.record_batch(seeds)
+            yield seeds.take(some).append_column("context", fixed.cast(pa.binary()))
 
 
-def _compare(windows: Windows, bucket: pa.Table) -> pa.Table:
-    """The widest windows of the asking seeds in a bucket of whole tiles. Of equal sources the earliest is taken."""
+def _compare_all(windows: Windows, bucket: pa.Table) -> pa.Table:
+    """Work through a bucket a few tiles at a time, since several full ones may have fallen into it."""
     bucket = bucket.sort_by([(name, "ascending") for name in ("tile", "doc_id", "place")])
+    starts, _ = runs(bucket["tile"].to_numpy())
+    cuts = pairwise([*starts[opens_run(starts // _BLOCK_ROWS)], bucket.num_rows])
+    return pa.concat_tables(_compare(windows, bucket.slice(start, stop - start)) for start, stop in cuts)
+
+
+def _compare(windows: Windows, bucket: pa.Table) -> pa.Table:
+    """The widest windows of the asking seeds in some sorted, whole tiles. Of equal sources the earliest is taken."""
     seeds = {name: bucket[name].to_numpy().astype(np.int64) for name in bucket.column_names if name != "context"}
     contexts = np.frombuffer(b"".join(bucket["context"].to_numpy()), np.uint16).reshape(bucket.num_rows, -1)
     found = [np.zeros((4, 0), np.int64)]
-    for askers, holders in _candidates(windows, seeds, contexts):
+    for askers, holders in _with_enough_words(windows, contexts, _candidates(windows, seeds, contexts)):
         for start in range(0, len(askers), _PAIRS_AT_ONCE):
             pairs = slice(start, start + _PAIRS_AT_ONCE)
             found.append(_widest(_verified(windows, contexts, askers[pairs], holders[pairs])))
@@ -228,6 +304,44 @@ def _prefix_filter(windows: Windows, seeds: Columns, contexts: np.ndarray, rows:
         yield rows[own], rows[other]
 
 
+def _with_enough_words(windows: Windows, contexts: np.ndarray, candidates: Pairs) -> Pairs:
+    """Leave out the candidates whose contexts cannot have ``min_shared_words`` in common, counting repeats.
+
+    Each word sets a bit of its context's sketch. One whose bit was set already counts as shared, so the count is
+    never too low.
+    """
+    sketches = np.zeros((len(contexts), (1 << _SKETCH_BITS) // 64), np.uint64)
+    n_hidden = np.full(len(contexts), -1)
+    for askers, holders in candidates:
+        needed = np.zeros(len(contexts), bool)
+        needed[askers] = needed[holders] = True
+        for rows in _in_portions(np.flatnonzero(needed & (n_hidden < 0))):
+            sketches[rows] = _sketches(contexts[rows])
+            n_hidden[rows] = np.count_nonzero(contexts[rows], axis=1) - _n_bits(sketches[rows])
+        pairs = zip(_in_portions(askers), _in_portions(holders), strict=True)
+        n_shared = [_n_bits(sketches.take(own, axis=0) & sketches.take(other, axis=0)) for own, other in pairs]
+        kept = np.concatenate(n_shared) + n_hidden[askers] >= windows.min_shared_words
+        yield askers[kept], holders[kept]
+
+
+def _sketches(contexts: np.ndarray) -> np.ndarray:
+    """A set of bits per context, in which every repeat of a word chooses its own."""
+    codes, numbers = np.sort(contexts.astype(np.uint32)), np.arange(contexts.shape[1], dtype=np.uint32)
+    repeats = numbers - np.maximum.accumulate(numbers * opens_run(codes.ravel()).reshape(codes.shape), axis=1)
+    bits = (codes << 16 | repeats) * np.uint32(GOLDEN >> 32) >> 32 - _SKETCH_BITS
+    marks = np.zeros(len(codes) << _SKETCH_BITS, bool)
+    marks[(np.arange(len(codes))[:, None] << _SKETCH_BITS | bits)[codes > 0]] = True
+    return np.packbits(marks).view(np.uint64).reshape(len(codes), (1 << _SKETCH_BITS) // 64)
+
+
+def _n_bits(sketches: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches).sum(axis=1, dtype=np.uint16)
+
+
+def _in_portions(rows: np.ndarray) -> list[np.ndarray]:
+    return np.split(rows, range(_SKETCHES_AT_ONCE, len(rows), _SKETCHES_AT_ONCE))
+
+
 def _members(owners: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> Pairs:
     """Every number in the ranges ``lows:highs`` with its range, in portions that keep each owner's together."""
     sizes, firsts = highs - lows, runs(owners)[0]

@@ -1,6 +1,9 @@
 import re
+import time
 from functools import cache
+from pathlib import Path
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -92,6 +95,49 @@ def test_an_edited_passage_meets_its_source_behind_any_number_of_decoys(spark, m
     assert by_id(find_passages(documents(spark, texts)), "source_id", "n_words", "n_edits") == {1001: (1000, 60, 2)}
 
 
+def test_contexts_compared_in_instalments_give_every_passage(spark, monkeypatch):
+    texts = {key: " ".join(words(key, 50) + ["again"] * 30) for key in range(200, 208)}
+    for seed in range(6):
+        changed = [f"new{at}" if at % 5 == 4 else word for at, word in enumerate(words(seed, 54))]
+        texts |= {seed: " ".join(words(seed, 54)), 100 + seed: " ".join(changed)}
+    for name, value in {"_FEW_WORDS": 0, "_SMALLEST_INSTALMENT": 350, "_BLOCK_ROWS": 60}.items():
+        monkeypatch.setattr(seed_contexts, name, value)
+    store, stored = seed_contexts.checkpoint, []
+    monkeypatch.setattr(seed_contexts, "checkpoint", lambda df: stored.append(df.columns[0]) or store(df))
+    found = by_id(find_passages(documents(spark, texts)), "source_id", "n_words", "n_edits")
+    assert found == {100 + seed: (seed, 54, 10) for seed in range(6)}
+    assert stored.count("own_id") > 3
+
+
+def test_the_search_leaves_no_shuffle_files_behind(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files():
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    before = shuffle_files()
+    passages = find_passages(documents(spark, dict.fromkeys([1, 2], " ".join(words(1, 60)))))
+    deadline = time.monotonic() + 5
+    while shuffle_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - before
+    assert by_id(passages, "source_id", "n_words") == {2: (1, 60)}
+
+
+def test_a_passage_ends_with_its_document_among_many_copies(spark):
+    text = " ".join(words(1, 60))
+    found = by_id(find_passages(documents(spark, dict.fromkeys(range(30), text))), "stop", "source_stop", "n_words")
+    assert found == dict.fromkeys(range(1, 30), (len(text.encode()), len(text.encode()), 60))
+
+
+def test_the_word_filter_counts_repeats_and_keeps_pairs_at_its_limit():
+    contexts = np.arange(10, 10 + 3 * 124, dtype=np.uint16).reshape(3, 124)
+    contexts[0, :60], contexts[1, :40], contexts[2, :20] = 5, 5, 5
+    candidates = [(np.array([0, 0]), np.array([1, 2]))]
+    ((_, holders),) = seed_contexts._with_enough_words(seed_contexts.Windows(50, 0.8, 4), contexts, candidates)
+    assert holders.tolist() == [1]
+
+
 def test_evenly_spread_edits_are_found_down_to_the_least_identity(spark):
     texts, expected = {}, {}
     for seed, (n_words, step) in enumerate([(59, 6), (54, 5), (59, 4)] * 10):
