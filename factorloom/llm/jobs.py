@@ -69,7 +69,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, *, window: int = 10) -
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each document's secrets as ``kind:start:end``, with counts and a digest of those of known forms."""
+    """List each document's secrets as ``kind:start:end``, with counts and a digest of those of known forms.
+
+    A known form spans its whole match, so an assignment starts at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret.kind.isin(*kinds))
@@ -77,7 +80,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(secrets: Column) -> Column:
         return F.array_join(F.transform(secrets, lambda x: F.concat_ws(":", x.kind, x.start, x.stop)), ",")
 
-    return find_secrets(read_texts(spark, data_dir)).select(
+    return find_secrets(read_texts(spark, data_dir), whole_assignments=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KNOWN_KINDS),
         F.sha2(listed(of_kinds(*KNOWN_KINDS)), 256).alias("base_sha256"),

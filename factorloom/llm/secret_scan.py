@@ -56,14 +56,19 @@ ALLOW_LIST = (
 
 
 def find_secrets(
-    docs: DataFrame, classes: Sequence[CharacterClass] = CHARACTER_CLASSES, allow_list: Sequence[str] = ALLOW_LIST
+    docs: DataFrame,
+    classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
+    allow_list: Sequence[str] = ALLOW_LIST,
+    whole_assignments: bool = False,
 ) -> DataFrame:
     """Per row: ``secrets``, an array of ``kind``, ``start`` and ``stop`` in code points, by start and then kind.
 
-    The span of an assignment is its value. ``allow_list`` holds Java patterns, and never excuses a known form.
+    The span of an assignment is its value or, with ``whole_assignments``, runs from its name to the value's end.
+    ``allow_list`` holds Java patterns, and never excuses a known form.
     """
     require_columns(docs, ["doc_id", "text"])
-    return docs.select("doc_id", F.explode(F.array(_secrets(classes, allow_list))).alias("secrets"))
+    secrets = _secrets(classes, allow_list, whole_assignments)
+    return docs.select("doc_id", F.explode(F.array(secrets)).alias("secrets"))
 
 
 def redact_secrets(
@@ -107,9 +112,9 @@ def peak_entropy(candidate: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - let(numbers, slide) / window
 
 
-def _secrets(classes: Sequence[CharacterClass], allow_list: Sequence[str]) -> Column:
+def _secrets(classes: Sequence[CharacterClass], allow_list: Sequence[str], whole_assignments: bool = False) -> Column:
     text = text_or_empty()
-    found = [_assigned_values(text), find_all(text, _ACCESS_KEY), find_all(text, _HEX)]
+    found = [_assignments(text, whole_assignments), find_all(text, _ACCESS_KEY), find_all(text, _HEX)]
     ranked = [_ranked(spans, rank) for rank, spans in enumerate(found)]
     ranked += [_ranked(_random_runs(text, kind, allow_list), len(found)) for kind in classes]
     names = F.lit([*KNOWN_KINDS, ENTROPY_KIND])
@@ -130,15 +135,17 @@ def _without_repeats(ordered: Column) -> Column:
     return F.filter(ordered, lambda span, index: ~span.eqNullSafe(F.get(ordered, index - 1)))
 
 
-def _assigned_values(text: Column) -> Column:
+def _assignments(text: Column, whole: bool) -> Column:
     """Short values are dropped only after matching, since such a match still uses up its text."""
 
+    def value_length(match: Column) -> Column:
+        return F.length(F.regexp_extract(match.found, _ASSIGNMENT, 2))
+
     def value_of(match: Column) -> Column:
-        length = F.length(F.regexp_extract(match.found, _ASSIGNMENT, 2))
-        return F.struct((match.stop - length).alias("start"), match.stop.alias("stop"))
+        return F.struct((match.stop - value_length(match)).alias("start"), match.stop.alias("stop"))
 
-    values = F.transform(find_all(text, _ASSIGNMENT), value_of)
-    return F.filter(values, lambda value: value.stop - value.start >= _SHORTEST_ASSIGNED)
+    matches = F.filter(find_all(text, _ASSIGNMENT), lambda match: value_length(match) >= _SHORTEST_ASSIGNED)
+    return matches if whole else F.transform(matches, value_of)
 
 
 def _random_runs(text: Column, kind: CharacterClass, allow_list: Sequence[str]) -> Column:

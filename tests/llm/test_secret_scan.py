@@ -25,11 +25,11 @@ KNOWN_FORMS = [
 ]
 
 
-def known_spans(text):
+def known_spans(text, whole=False):
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     forms = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, shortest in forms
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -88,7 +88,15 @@ def test_job_digests_the_known_forms_without_python_or_a_shuffle(spark, sample_d
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))
     found = by_id(result, "n_assign", "n_access", "n_hex", "base_sha256", "spans")
     for doc_id, text in stored_texts(sample_dir).items():
-        listed = ["{}:{}:{}".format(*span) for span in known_spans(text)]
+        listed = ["{}:{}:{}".format(*span) for span in known_spans(text, whole=True)]
         counts = [sum(span.startswith(kind) for span in listed) for kind in ("assign", "access", "hex")]
         assert found[doc_id][:4] == (*counts, hashlib.sha256(",".join(listed).encode()).hexdigest())
         assert set(listed) <= set(found[doc_id][4].split(","))
+
+
+def test_job_spans_an_assignment_from_its_name_and_measures_only_its_value(spark, tmp_path):
+    texts = {1: '😀 my_Token = "' + "0a" * 16 + '"', 2: "password = 1234567", 3: None}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    listed = {1: "assign:5:46,hex:14:46", 2: "", 3: ""}
+    expected = {doc_id: (spans, hashlib.sha256(spans.encode()).hexdigest()) for doc_id, spans in listed.items()}
+    assert by_id(secret_spans(spark, str(tmp_path)), "spans", "base_sha256") == expected
