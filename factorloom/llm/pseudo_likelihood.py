@@ -14,7 +14,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import bounds_of, runs
+from factorloom.llm.arrays import bounds_of, expand, runs
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.vector_sums import BLOCKS, as_block_batches, as_blocks, squeezed, sum_blocks, unsqueezed
 from factorloom.llm.words import NON_SPACE, Words, slabs
@@ -177,12 +177,14 @@ def word_log_probabilities(model: WindowModel, words: Words) -> np.ndarray:
 
 def loss_gradient(model: WindowModel, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The gradient of the mean cross-entropy of ``classes``, given the embedding numbers of their contexts."""
-    dense, by_input, _ = _gradients(model, contexts, classes, _turns(model.lexicon, classes[:0]))
+    dense, by_input, _ = _gradients(model, contexts, classes, _turns(model.lexicon, classes[:0]), levels=[0, 0])
     by_embedding = _sum_rows(contexts.ravel(), by_input, model.architecture.n_embeddings)
     return np.append(by_embedding, dense[: -model.projection.size]) / len(classes)
 
 
-def _gradients(model: WindowModel, contexts: np.ndarray, classes: np.ndarray, turns: _Turns) -> tuple[np.ndarray, ...]:
+def _gradients(
+    model: WindowModel, contexts: np.ndarray, classes: np.ndarray, turns: _Turns, levels: list[int]
+) -> tuple[np.ndarray, ...]:
     """The summed loss's gradients: for both layers and the projection, per word of the contexts, and per turn."""
     layers = model.architecture.layers(model.weights)
     _, hidden_weights, _, output_weights, _ = layers
@@ -191,14 +193,26 @@ def _gradients(model: WindowModel, contexts: np.ndarray, classes: np.ndarray, tu
     errors /= errors.sum(axis=0)
     errors[classes, np.arange(len(classes))] -= 1
     projected, forks, margins = _forward_turns(model, hidden, turns)
-    turn_errors = (turns.sides * (np.tanh(margins / 2) - 1) / 2)[:, None]
-    projected_errors = _sum_rows(turns.owners, turn_errors * forks, len(classes))
-    hidden_errors = errors.T @ output_weights + projected_errors @ model.projection.T
+    turn_errors = (turns.sides * (np.tanh(margins / 2) - 1) / 2).repeat(forks.shape[1]).reshape(forks.shape)
+    forks *= turn_errors
+    projected *= turn_errors
+    projected_errors = _sum_levels(turns.owners, levels, forks, len(classes))
+    hidden_errors = errors.T @ output_weights
+    hidden_errors += projected_errors @ model.projection.T
     hidden_errors *= hidden > 0
     input_errors = (hidden_errors @ hidden_weights.T).reshape(contexts.size, -1)
     parts = inputs.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(axis=1)
     dense = np.concatenate([part.ravel() for part in (*parts, hidden.T @ projected_errors)])
-    return dense, input_errors, turn_errors * projected
+    return dense, input_errors, projected
+
+
+def _sum_levels(owners: np.ndarray, levels: list[int], rows: np.ndarray, n_owners: int) -> np.ndarray:
+    """``_sum_rows`` where the owners of each level are the first ones of the level before."""
+    sums, by_owner = np.zeros((levels[1], rows.shape[1])), np.zeros((n_owners, rows.shape[1]), rows.dtype)
+    for start, stop in pairwise(levels):
+        sums[: stop - start] += rows[start:stop]
+    by_owner[owners[: levels[1]]] = sums
+    return by_owner
 
 
 def _sum_rows(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
@@ -212,12 +226,12 @@ class _Examples:
         radius = model.architecture.radius
         self.ranks = model.lexicon.ranks[_buckets(words, model.architecture.n_buckets)]
         self._places = np.arange(len(words)) + radius * (words.rows + 1)
-        self._padded = np.zeros(len(words) + radius * (len(words.counts) + 1), np.intp)
+        self._padded = np.zeros(len(words) + radius * (len(words.counts) + 1), np.int32)
         self._padded[self._places] = model.lexicon.embeddings[self.ranks]
         self._steps = np.r_[-radius:0, 1 : radius + 1]
 
     def __getitem__(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._padded[self._places[chosen, None] + self._steps], self.ranks[chosen]
+        return self._padded.take(self._places[chosen, None] + self._steps), self.ranks[chosen]
 
 
 class _Rows:
@@ -229,23 +243,68 @@ class _Rows:
         self._table, self._numbers = table, np.flatnonzero(self.slots)
         self.slots[self._numbers] = np.arange(len(self._numbers))
         self.values, self._energy = table.take(self._numbers, axis=0), np.full(len(self._numbers), 1e-3, np.float32)
+        self._scratch = np.empty(len(self._numbers), np.int32)
 
     def descend(self, slots: np.ndarray, gradients: np.ndarray, rate: float) -> None:
-        slots, groups = np.unique(slots, return_inverse=True)
+        slots, groups = self._distinct(slots.astype(np.intp))
         gradients = _sum_rows(groups, gradients, len(slots))
-        self._energy[slots] = energy = self._energy[slots] + np.square(gradients).mean(axis=1)
-        self.values[slots] = self.values.take(slots, axis=0) - (rate / np.sqrt(energy))[:, None] * gradients
+        self._energy[slots] = energy = self._energy.take(slots) + np.square(gradients).mean(axis=1)
+        gradients *= (rate / np.sqrt(energy))[:, None]
+        values = self.values.take(slots, axis=0)
+        values -= gradients
+        _put_rows(self.values, slots, values)
 
     def add_changes(self, total: np.ndarray, share: float, unit: float) -> None:
-        total[self._numbers] += _in_units(self.values - self._table.take(self._numbers, axis=0), share, unit)
+        for start in range(0, len(self._numbers), _BATCH_WORDS):
+            numbers, values = self._numbers[start : start + _BATCH_WORDS], self.values[start : start + _BATCH_WORDS]
+            changes = _in_units(values - self._table.take(numbers, axis=0), share, unit)
+            _put_rows(total, numbers, total.take(numbers, axis=0) + changes)
+
+    def _distinct(self, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct slots in any order, and which of them each is, without a sort."""
+        numbers = np.arange(len(slots), dtype=np.int32)
+        self._scratch[slots] = numbers
+        distinct = slots.compress(self._scratch.take(slots) == numbers)
+        self._scratch[distinct] = numbers[: len(distinct)]
+        return distinct, self._scratch.take(slots).astype(np.intp)
+
+
+class _Ways:
+    """The turns to each word that a shard uses, walked once, and a copy of their ``forks``."""
+
+    def __init__(self, model: WindowModel, used: np.ndarray):
+        turns = _turns(model.lexicon, used)
+        self.forks = _Rows(model.forks, turns.forks)
+        self._depths = np.bincount(turns.owners, minlength=len(used)).astype(np.int16)
+        self._starts, order = bounds_of(self._depths), np.argsort(turns.owners, kind="stable")
+        self._slots_and_sides = (self.forks.slots.take(turns.forks) << 1 | (turns.sides > 0)).take(order)
+        self._log_odds = turns.log_odds.take(order)
+
+    def to(self, words: np.ndarray) -> tuple[_Turns, list[int]]:
+        """The turns to some of the used words level by level, the deepest word's first, and the levels' bounds."""
+        depths = self._depths.take(words)
+        deepest_first = np.argsort(-depths, kind="stable")
+        sizes = len(words) - np.cumsum(np.bincount(depths))
+        levels, places = expand(sizes)
+        at = self._starts.take(words.take(deepest_first)).take(places) + levels
+        steps = self._slots_and_sides.take(at)
+        sides = 2 * (steps & 1).astype(np.float32) - 1
+        return _Turns(deepest_first.take(places), steps >> 1, sides, self._log_odds.take(at)), bounds_of(sizes).tolist()
+
+
+def _put_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
+    """``table[numbers] = rows``, copying each row in one piece."""
+    whole_row = f"V{table.shape[1] * table.itemsize}"
+    table.view(whole_row).put(numbers, rows.view(whole_row))
 
 
 def _turns(lexicon: Lexicon, ranks: np.ndarray) -> _Turns:
     owners, forks, levels = np.arange(len(ranks)), lexicon.roots[lexicon.classes[ranks]], []
     while not levels or len(owners):
-        inner = np.flatnonzero(forks)
-        owners, forks = owners[inner], forks[inner]
-        second = ranks[owners] >= forks
+        if not forks.all():
+            (inner,) = (forks > 0).nonzero()
+            owners, forks, ranks = owners.take(inner), forks.take(inner), ranks.take(inner)
+        second = ranks >= forks
         levels.append((owners, forks, second))
         forks = lexicon.branches.take(2 * forks + second)
     owners, forks, second = map(np.concatenate, zip(*levels, strict=True))
@@ -277,9 +336,12 @@ def _broadcast(spark: SparkSession, model: WindowModel) -> Broadcast:
 
 
 def _received(shared: Broadcast) -> WindowModel:
-    architecture, parts = shared.value
-    *lexicon, weights, projection, forks = (unsqueezed(data, kind).reshape(shape) for data, kind, shape in parts)
-    return WindowModel(architecture, Lexicon(*lexicon), weights, projection, forks)
+    """The model, which a worker unpacks for its first task and keeps for as long as it keeps the broadcast."""
+    if not hasattr(shared, "unpacked"):
+        architecture, parts = shared.value
+        *lexicon, weights, projection, forks = (unsqueezed(data, kind).reshape(shape) for data, kind, shape in parts)
+        shared.unpacked = WindowModel(architecture, Lexicon(*lexicon), weights, projection, forks)
+    return shared.unpacked
 
 
 def _train_all(
@@ -301,10 +363,11 @@ def _train(
 ) -> None:
     """Train a copy of the model by one pass over the words in random order, and add a ``share`` of its changes."""
     lexicon, table = model.lexicon, model.architecture.layers(model.weights)[0]
-    examples, order = _Examples(model, words), np.random.default_rng(seed).permutation(len(words))
-    used = np.flatnonzero(np.bincount(examples.ranks))
-    embeddings = _Rows(table, np.append(lexicon.embeddings[used], 0))
-    forks = _Rows(model.forks, _turns(lexicon, used).forks)
+    contexts, ranks = _Examples(model, words)[np.random.default_rng(seed).permutation(len(words))]
+    occurs = np.bincount(ranks) > 0
+    used, among_used = np.flatnonzero(occurs), np.cumsum(occurs, dtype=np.int32).take(ranks) - 1
+    embeddings, ways = _Rows(table, np.append(lexicon.embeddings[used], 0)), _Ways(model, used)
+    contexts, classes, forks = embeddings.slots.take(contexts), lexicon.classes.take(ranks), ways.forks
     before = np.append(model.weights[table.size :], model.projection)
     weights, split = np.append(embeddings.values, before), -model.projection.size
     sizes = replace(model.architecture, n_embeddings=len(embeddings.values))
@@ -313,14 +376,13 @@ def _train(
 
     dense, momentum, energy = weights[-len(before) :], np.zeros_like(before), np.zeros_like(before)
     for step, start in enumerate(range(0, len(words), _BATCH_WORDS), 1):
-        contexts, ranks = examples[order[start : start + _BATCH_WORDS]]
-        contexts, turns = embeddings.slots[contexts], _turns(lexicon, ranks)
-        turns = turns._replace(forks=forks.slots.take(turns.forks))
-        gradient, by_input, by_turn = _gradients(copy, contexts, lexicon.classes[ranks], turns)
+        batch = slice(start, start + _BATCH_WORDS)
+        turns, levels = ways.to(among_used[batch])
+        gradient, by_input, by_turn = _gradients(copy, contexts[batch], classes[batch], turns, levels)
         rate = learning_rate * (1 - start / len(words))
-        embeddings.descend(contexts.ravel(), by_input, _SPARSE_RATE * rate)
+        embeddings.descend(contexts[batch].ravel(), by_input, _SPARSE_RATE * rate)
         forks.descend(turns.forks, by_turn, _SPARSE_RATE * rate)
-        gradient /= len(ranks)
+        gradient /= len(classes[batch])
         momentum += (1 - _MOMENTUM) * (gradient - momentum)
         energy += (1 - _ENERGY) * (gradient * gradient - energy)
         dense -= rate * math.sqrt(1 - _ENERGY**step) / (1 - _MOMENTUM**step) * momentum / (np.sqrt(energy) + 1e-6)

@@ -14,6 +14,8 @@ from factorloom.runtime import shuffle_partitions
 BLOCKS = "start bigint, numbers binary"
 
 _BLOCK_LENGTH = 1 << 12
+# Blocks of integers are compressed, which has a cost per block.
+_INTEGER_BLOCK_LENGTH = 1 << 15
 _BATCH_LENGTH = 1 << 20
 _FAN_IN = 256
 
@@ -37,7 +39,8 @@ def unsqueezed(data: bytes, kind: type | np.dtype) -> np.ndarray:
 
 def as_blocks(vector: np.ndarray, kind: type = np.float64, offset: int = 0) -> pa.RecordBatch:
     """The rows in which a task hands over its vector, or the part from ``offset`` on. Blocks of zeros are left out."""
-    blocks = {offset + start: vector[start : start + _BLOCK_LENGTH] for start in range(0, len(vector), _BLOCK_LENGTH)}
+    length = _INTEGER_BLOCK_LENGTH if issubclass(kind, np.integer) else _BLOCK_LENGTH
+    blocks = {offset + start: vector[start : start + length] for start in range(0, len(vector), length)}
     return _batch({start: block for start, block in blocks.items() if block.any()}, kind)
 
 
@@ -56,7 +59,8 @@ def sum_blocks(blocks: DataFrame, length: int, kind: type = np.float64) -> np.nd
         blocks = salted.repartition("start", "salt").mapInArrow(add, BLOCKS)
     total = np.zeros(length, kind)
     for start, numbers in blocks.repartition("start").mapInArrow(add, BLOCKS).collect():
-        total[start : start + _BLOCK_LENGTH] = _block(numbers, kind)
+        block = _block(numbers, kind)
+        total[start : start + len(block)] = block
     return total
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from factorloom.llm import pseudo_likelihood
 from factorloom.llm.jobs import pseudo_likelihood_scores
 from factorloom.llm.pseudo_likelihood import (
     Architecture,
@@ -76,6 +77,30 @@ def test_the_layout_of_the_table_does_not_change_the_model(training_docs, model)
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-5)
 
 
+def test_a_shard_walks_the_trees_once_however_many_batches_it_has(model, monkeypatch):
+    walk, walks = pseudo_likelihood._turns, []
+    monkeypatch.setattr(pseudo_likelihood, "_turns", lambda *given: walks.append(given) or walk(*given))
+    total = pseudo_likelihood._laid_over(model, np.zeros(pseudo_likelihood._n_weights(model), np.int32))
+    pseudo_likelihood._train(model, Words(pa.array([brackets(0, 5000)]), NON_SPACE), 0.02, 7, total, 1, 2**-8)
+    assert len(walks) == 1 and total.weights.any()
+
+
+def test_stored_ways_have_the_turns_of_a_fresh_walk():
+    fresh = pseudo_likelihood._initial_model(SMALL, 2000.0 // np.arange(1, SMALL.n_buckets + 1), seed=7)
+    used, ranks = np.arange(2000), np.random.default_rng(0).integers(0, 2000, 500)
+    ways, walked = pseudo_likelihood._Ways(fresh, used), pseudo_likelihood._turns(fresh.lexicon, ranks)
+    turns, levels = ways.to(ranks)
+    walked = walked._replace(forks=ways.forks.slots[walked.forks])
+    assert sorted(zip(*turns, strict=True)) == sorted(zip(*walked, strict=True))
+    sums = pseudo_likelihood._sum_levels(turns.owners, levels, turns.forks[:, None].astype(float), len(ranks))
+    np.testing.assert_array_equal(sums[:, 0], np.bincount(walked.owners, walked.forks, len(ranks)))
+
+
+def test_a_broadcast_model_is_unpacked_once(spark, model):
+    shared = pseudo_likelihood._broadcast(spark, model)
+    assert pseudo_likelihood._received(shared) is pseudo_likelihood._received(shared)
+
+
 def test_gradient_agrees_with_finite_differences(model):
     draw = np.random.default_rng(0)
     weights = draw.normal(0, 0.3, len(model.weights))
