@@ -28,6 +28,8 @@ _PENALTY = 0.001
 # Naive Bayes adds this to every bucket, the empty ones too.
 _SMOOTHING = 0.1
 _ROWS_PER_TASK = 5_000
+# In every iteration each task shuffles a gradient as wide as the model, however few rows it has.
+_MAX_SMALL_TASKS = 12
 # The tokeniser and the vectoriser.
 _SHARED_STAGES = 2
 _SCORES, _MARGIN = "_scores", "_margin_"
@@ -51,7 +53,8 @@ def fit_text_classifiers(
     if len(class_sizes) == 1:
         return {kind: PipelineModel([tokeniser]) for kind in kinds}
 
-    rows = spread(train.select(text, label), sum(class_sizes.values()), _ROWS_PER_TASK)
+    n_rows = sum(class_sizes.values())
+    rows = spread(train.select(text, label), n_rows, _ROWS_PER_TASK, max_small_tasks=_MAX_SMALL_TASKS)
     position = F.expr(f"array_position(_classes, {quote(label)}) - 1").alias("_position")
     vectoriser = HashingTF(inputCol="_grams", outputCol=FEATURES, numFeatures=buckets, binary=True)
     examples = checkpoint(vectoriser.transform(tokeniser.transform(rows)).select(FEATURES, position))

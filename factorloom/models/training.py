@@ -26,7 +26,11 @@ _MAX_ROWS_PER_TASK = 1_000_000
 
 
 def spread(
-    df: DataFrame, n_rows: int, rows_per_task: int = _ROWS_PER_TASK, inputs: Sequence[str] | None = None
+    df: DataFrame,
+    n_rows: int,
+    rows_per_task: int = _ROWS_PER_TASK,
+    inputs: Sequence[str] | None = None,
+    max_small_tasks: int = _MAX_SMALL_TASKS,
 ) -> DataFrame:
     """Lay out training rows over tasks in a way that depends on their number and content alone.
 
@@ -34,7 +38,7 @@ def spread(
     the cluster or the input files. ``inputs``, by default all columns, are what the model learns from.
     """
     kinds = df.select(*map(quote, inputs or df.columns)).dtypes
-    tasks = max(min(_MAX_SMALL_TASKS, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
+    tasks = max(min(max_small_tasks, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / _MAX_ROWS_PER_TASK), 1)
     # The last digits of scaled inputs depend on the order of summation, so they are left out of the hash.
     place = F.xxhash64(*(F.expr(f"float({quote(x)})" if kind == "double" else quote(x)) for x, kind in kinds))
     if n_rows > max_group_rows(df.sparkSession) and (copied := heavy_keys(df, place)) is not None:

@@ -6,6 +6,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from factorloom.models import text_classifiers
 from factorloom.models.text_classifiers import classify, fit_text_classifiers
 from factorloom.models.topics import with_topic_mix
 from factorloom.models.training import MAX_ITERATIONS
@@ -135,3 +136,15 @@ def test_the_convex_text_fits_end_by_their_tolerance(spark, sample_dir):
     summaries = [models["logistic"].stages[-1].summary, *(svm.summary() for svm in models["linear_svm"].stages[2:])]
     assert len(summaries) == 4
     assert all(summary.totalIterations < MAX_ITERATIONS for summary in summaries)
+
+
+def test_ten_times_the_sentences_send_no_more_gradients(spark, monkeypatch):
+    store, examples = text_classifiers.checkpoint, []
+    monkeypatch.setattr(text_classifiers, "_ROWS_PER_TASK", 1)
+    monkeypatch.setattr(text_classifiers, "checkpoint", lambda df: examples.append(store(df)) or examples[-1])
+    for n_rows in (20, 200):
+        rows = frame(spark, [(f"word{number}", number % 2) for number in range(n_rows)], "text string, label int")
+        fit_text_classifiers(rows, "text", "label", ["naive_bayes"])
+    few, many = examples
+    assert many.rdd.getNumPartitions() == few.rdd.getNumPartitions() > 1
+    assert (few.count(), many.count()) == (20, 200)
