@@ -8,7 +8,7 @@ from factorloom.functions.sql import quote
 
 def terms_sql(name: str) -> str:
     """``terms`` as SQL text, for use inside saved models."""
-    return rf"regexp_extract_all(lower(coalesce({quote(name)}, '')), r'[\p{{L}}\p{{N}}]+', 0)"
+    return _matches_sql(name, r"[\p{L}\p{N}]+")
 
 
 def terms(name: str) -> Column:
@@ -18,4 +18,8 @@ def terms(name: str) -> Column:
 
 def words_sql(name: str) -> str:
     """SQL for those ``terms`` that hold a letter."""
-    return rf"filter({terms_sql(name)}, term -> term RLIKE r'\p{{L}}')"
+    return _matches_sql(name, r"(?<!\p{N})\p{N}*+\p{L}[\p{L}\p{N}]*")
+
+
+def _matches_sql(name: str, pattern: str) -> str:
+    return f"regexp_extract_all(lower(coalesce({quote(name)}, '')), r'{pattern}', 0)"

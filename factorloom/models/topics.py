@@ -31,7 +31,8 @@ def fit_topics(df: DataFrame, text: str, n_texts: int, n_topics: int, passes: in
         raise ValueError("there are no texts to find topics in")
     splitter = SQLTransformer(statement=f"SELECT *, {words_sql(text)} AS _words FROM __THIS__")
     hasher = HashingTF(inputCol="_words", outputCol="_counts", numFeatures=buckets)
-    counts = hasher.transform(splitter.transform(df.select(text))).select("_counts")
+    # Laying out a large table scans it up to three times.
+    counts = checkpoint(hasher.transform(splitter.transform(df.select(text))).select("_counts"))
     counts = checkpoint(spread(counts, n_texts, _ROWS_PER_TASK))
     weighting = IDF(inputCol="_counts", outputCol=FEATURES).fit(counts)
     estimator = LDA(
