@@ -21,7 +21,9 @@ settings.load_profile("spark")
 @pytest.fixture(scope="session")
 def spark():
     """A local session that, like a cluster, gives a failed task another attempt."""
-    session = build_session("local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    sizes = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+    # ``records_read`` looks up every stage of an action, so Spark must not forget any during a long run.
+    session = build_session("local[*,2]", {**sizes, "spark.ui.retainedStages": "100000"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
