@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import bounds_of, expand, runs
+from factorloom.llm.arrays import bounds_of, runs
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.vector_sums import BLOCKS, as_block_batches, as_blocks, squeezed, sum_blocks, unsqueezed
 from factorloom.llm.words import NON_SPACE, Words, slabs
@@ -31,6 +31,9 @@ from factorloom.validation import require_columns
 
 _SMOOTHING = 0.01
 _BATCH_WORDS = 2048
+_LEVELS_AT_ONCE = 3
+# Scoring sorts so many words by rank, and then walks the trees with a few neighbours in that order at a time.
+_SORTED_WORDS, _WALKING_WORDS = 64 * _BATCH_WORDS, 4096
 # Adam's decay rates (Kingma and Ba, 2015).
 _MOMENTUM, _ENERGY = 0.9, 0.99
 # A word's or a fork's vector is seldom updated, by AdaGrad (Duchi, Hazan and Singer, 2011) with steps so much longer.
@@ -163,18 +166,36 @@ def word_log_probabilities(model: WindowModel, words: Words) -> np.ndarray:
     lexicon, layers = model.lexicon, model.architecture.layers(model.weights)
     examples = _Examples(model, words)
     scores = np.where(examples.ranks == len(lexicon.classes) - 1, -math.log(lexicon.n_unseen), 0.0)
-    for start in range(0, len(words), _BATCH_WORDS):
-        batch = slice(start, start + _BATCH_WORDS)
-        contexts, ranks = examples[batch]
-        _, hidden, logits = _forward(layers, contexts)
-        scores[batch] += logits[lexicon.classes[ranks], np.arange(len(ranks))] - np.log(np.exp(logits).sum(axis=0))
-        turns = _turns(lexicon, ranks)
-        *_, margins = _forward_turns(model, hidden, turns)
-        log_chances = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
-        scores[batch] += np.bincount(turns.owners, log_chances, len(ranks))
+    for first in range(0, len(words), _SORTED_WORDS):
+        part, projected = slice(first, first + _SORTED_WORDS), []
+        for start in range(len(words))[part][::_BATCH_WORDS]:
+            batch = slice(start, start + _BATCH_WORDS)
+            contexts, ranks = examples[batch]
+            _, hidden, logits = _forward(layers, contexts)
+            own = logits[lexicon.classes[ranks], np.arange(len(ranks))]
+            scores[batch] += own - np.log(np.exp(logits, out=logits).sum(axis=0))
+            projected.append(hidden @ model.projection)
+        ranks, projected = examples.ranks[part].astype(np.int64), np.concatenate(projected)
+        by_rank = np.sort(ranks << 32 | np.arange(len(ranks)))
+        for some in np.split(by_rank, range(_WALKING_WORDS, len(ranks), _WALKING_WORDS)):
+            at = some & 0xFFFFFFFF
+            scores[first + at] += _log_chances_within_class(model, some >> 32, projected.take(at, axis=0))
     return scores
 
 
+def _log_chances_within_class(model: WindowModel, ranks: np.ndarray, projected: np.ndarray) -> np.ndarray:
+    """Walk down the trees level by level. Words of nearby ranks share most forks and arrive at about the same time."""
+    lexicon, sums = model.lexicon, np.zeros(len(ranks))
+    forks = lexicon.roots.take(lexicon.classes.take(ranks)).astype(np.intp)
+    while (under_way := forks > 0).any():
+        second = ranks >= forks
+        margins = np.einsum("ij,ij->i", projected, model.forks.take(forks, axis=0)) + lexicon.log_odds.take(forks)
+        margins *= 2 * second.astype(np.float32) - 1
+        sums += (np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))) * under_way
+        forks = lexicon.branches.take(2 * forks + second).astype(np.intp)
+    return sums
+
+
 def loss_gradient(model: WindowModel, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """The gradient of the mean cross-entropy of ``classes``, given the embedding numbers of their contexts."""
     dense, by_input, _ = _gradients(model, contexts, classes, _turns(model.lexicon, classes[:0]), levels=[0, 0])
@@ -192,18 +213,32 @@ def _gradients(
     errors = np.exp(logits, out=logits)
     errors /= errors.sum(axis=0)
     errors[classes, np.arange(len(classes))] -= 1
-    projected, forks, margins = _forward_turns(model, hidden, turns)
-    turn_errors = (turns.sides * (np.tanh(margins / 2) - 1) / 2).repeat(forks.shape[1]).reshape(forks.shape)
-    forks *= turn_errors
-    projected *= turn_errors
-    projected_errors = _sum_levels(turns.owners, levels, forks, len(classes))
+    projected_errors, by_turn = _turn_gradients(model.forks, hidden @ model.projection, turns, levels)
     hidden_errors = errors.T @ output_weights
     hidden_errors += projected_errors @ model.projection.T
     hidden_errors *= hidden > 0
     input_errors = (hidden_errors @ hidden_weights.T).reshape(contexts.size, -1)
-    parts = inputs.T @ hidden_errors, hidden_errors.sum(axis=0), errors @ hidden, errors.sum(axis=1)
+    parts = inputs.T @ hidden_errors, np.einsum("ij->j", hidden_errors), errors @ hidden, errors.sum(axis=1)
     dense = np.concatenate([part.ravel() for part in (*parts, hidden.T @ projected_errors)])
-    return dense, input_errors, projected
+    return dense, input_errors, by_turn
+
+
+def _turn_gradients(
+    table: np.ndarray, projected: np.ndarray, turns: _Turns, levels: list[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients per row of ``projected`` and per turn, a few levels at a time so that they stay in cache."""
+    at_roots = projected.take(turns.owners[: levels[1]], axis=0)
+    by_owner, by_turn = np.empty((2, levels[-1], table.shape[1]), table.dtype)
+    for first in range(0, len(levels) - 1, _LEVELS_AT_ONCE):
+        bounds = levels[first : first + _LEVELS_AT_ONCE + 1]
+        some = slice(bounds[0], bounds[-1])
+        own = np.concatenate([at_roots[: stop - start] for start, stop in pairwise(bounds)], out=by_turn[some])
+        forks, sides = table.take(turns.forks[some], axis=0, out=by_owner[some], mode="clip"), turns.sides[some]
+        margins = sides * (np.einsum("ij,ij->i", own, forks) + turns.log_odds[some])
+        errors = (sides * (np.tanh(margins / 2) - 1) / 2).repeat(forks.shape[1]).reshape(forks.shape)
+        forks *= errors
+        own *= errors
+    return _sum_levels(turns.owners, levels, by_owner, len(projected)), by_turn
 
 
 def _sum_levels(owners: np.ndarray, levels: list[int], rows: np.ndarray, n_owners: int) -> np.ndarray:
@@ -211,7 +246,7 @@ def _sum_levels(owners: np.ndarray, levels: list[int], rows: np.ndarray, n_owner
     sums, by_owner = np.zeros((levels[1], rows.shape[1])), np.zeros((n_owners, rows.shape[1]), rows.dtype)
     for start, stop in pairwise(levels):
         sums[: stop - start] += rows[start:stop]
-    by_owner[owners[: levels[1]]] = sums
+    _put_rows(by_owner, owners[: levels[1]], sums.astype(rows.dtype))
     return by_owner
 
 
@@ -231,7 +266,8 @@ class _Examples:
         self._steps = np.r_[-radius:0, 1 : radius + 1]
 
     def __getitem__(self, chosen: slice | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return self._padded.take(self._places[chosen, None] + self._steps), self.ranks[chosen]
+        places = self._places[chosen]
+        return np.column_stack([self._padded.take(places + step) for step in self._steps]), self.ranks[chosen]
 
 
 class _Rows:
@@ -264,9 +300,10 @@ class _Rows:
         """The distinct slots in any order, and which of them each is, without a sort."""
         numbers = np.arange(len(slots), dtype=np.int32)
         self._scratch[slots] = numbers
-        distinct = slots.compress(self._scratch.take(slots) == numbers)
-        self._scratch[distinct] = numbers[: len(distinct)]
-        return distinct, self._scratch.take(slots).astype(np.intp)
+        leaders, groups = self._scratch[slots], np.empty(len(slots), np.intp)
+        leading = np.flatnonzero(leaders == numbers)
+        groups[leading] = np.arange(len(leading))
+        return slots[leading], groups.take(leaders)
 
 
 class _Ways:
@@ -277,19 +314,21 @@ class _Ways:
         self.forks = _Rows(model.forks, turns.forks)
         self._depths = np.bincount(turns.owners, minlength=len(used)).astype(np.int16)
         self._starts, order = bounds_of(self._depths), np.argsort(turns.owners, kind="stable")
-        self._slots_and_sides = (self.forks.slots.take(turns.forks) << 1 | (turns.sides > 0)).take(order)
-        self._log_odds = turns.log_odds.take(order)
+        steps = np.empty(len(order), [("slot_and_side", np.int32), ("log_odds", np.float32)])
+        steps["slot_and_side"] = self.forks.slots.take(turns.forks) << 1 | (turns.sides > 0)
+        steps["log_odds"] = turns.log_odds
+        self._steps = steps.take(order)
 
     def to(self, words: np.ndarray) -> tuple[_Turns, list[int]]:
         """The turns to some of the used words level by level, the deepest word's first, and the levels' bounds."""
         depths = self._depths.take(words)
         deepest_first = np.argsort(-depths, kind="stable")
         sizes = len(words) - np.cumsum(np.bincount(depths))
-        levels, places = expand(sizes)
-        at = self._starts.take(words.take(deepest_first)).take(places) + levels
-        steps = self._slots_and_sides.take(at)
-        sides = 2 * (steps & 1).astype(np.float32) - 1
-        return _Turns(deepest_first.take(places), steps >> 1, sides, self._log_odds.take(at)), bounds_of(sizes).tolist()
+        starts = self._starts.take(words.take(deepest_first))
+        steps = self._steps.take(np.concatenate([starts[:size] + level for level, size in enumerate(sizes)]))
+        owners = np.concatenate([deepest_first[:size] for size in sizes])
+        slots, sides = steps["slot_and_side"] >> 1, 2 * (steps["slot_and_side"] & 1).astype(np.float32) - 1
+        return _Turns(owners, slots, sides, steps["log_odds"]), bounds_of(sizes).tolist()
 
 
 def _put_rows(table: np.ndarray, numbers: np.ndarray, rows: np.ndarray) -> None:
@@ -311,19 +350,13 @@ def _turns(lexicon: Lexicon, ranks: np.ndarray) -> _Turns:
     return _Turns(owners, forks, 2 * second.astype(np.float32) - 1, lexicon.log_odds.take(forks))
 
 
-def _forward_turns(model: WindowModel, hidden: np.ndarray, turns: _Turns) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per turn: the projected hidden values, the fork's vector, and the log-odds of the side taken."""
-    projected, forks = (hidden @ model.projection).take(turns.owners, axis=0), model.forks.take(turns.forks, axis=0)
-    return projected, forks, turns.sides * (np.einsum("ij,ij->i", projected, forks) + turns.log_odds)
-
-
 def _forward(layers: list[np.ndarray], contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Inputs and hidden values with a row per example, and logits of at most 0 with a column per example."""
     embeddings, hidden_weights, hidden_bias, output_weights, output_bias = layers
     inputs = embeddings.take(contexts, axis=0).reshape(len(contexts), -1)
     hidden = inputs @ hidden_weights
     hidden += hidden_bias
-    np.maximum(hidden, 0, out=hidden)
+    np.maximum(hidden, np.zeros_like(hidden), out=hidden)
     logits = output_weights @ hidden.T
     logits += output_bias
     logits -= logits.max(axis=0)

@@ -21,20 +21,26 @@ _FAN_IN = 256
 
 
 def squeezed(array: np.ndarray) -> bytes:
-    """An array's numbers without loss, compressed by byte position. Integers get their sign as the lowest bit."""
+    """An array's numbers without loss, compressed by byte position.
+
+    Integers get their sign as the lowest bit, and only as many bytes as the largest needs.
+    """
     flat = array.ravel()
     if flat.dtype.kind == "i":
+        flat = flat.astype(np.min_scalar_type(min(flat.min(initial=0), ~flat.max(initial=0))))
         flat = flat << 1 ^ flat >> 8 * flat.itemsize - 1
     planes = flat.view(np.uint8).reshape(-1, flat.itemsize).T.ravel()
-    return flat.nbytes.to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    return flat.itemsize.to_bytes(1) + flat.nbytes.to_bytes(7) + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unsqueezed(data: bytes, kind: type | np.dtype) -> np.ndarray:
     """The flat array that was ``squeezed``."""
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd", asbytes=True), np.uint8)
+    size = data[0]
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[1:8]), "zstd", asbytes=True), np.uint8)
     flat = np.stack(list(planes.reshape(size, -1)), axis=1).ravel().view(f"u{size}")
-    return (flat >> 1 ^ -(flat & 1) if np.dtype(kind).kind == "i" else flat).view(kind)
+    if np.dtype(kind).kind != "i":
+        return flat.view(kind)
+    return (flat >> 1 ^ -(flat & 1)).view(f"i{size}").astype(kind, copy=False)
 
 
 def as_blocks(vector: np.ndarray, kind: type = np.float64, offset: int = 0) -> pa.RecordBatch:
@@ -78,5 +84,5 @@ def _block(numbers: bytes, kind: type) -> np.ndarray:
 
 def _batch(blocks: dict[int, np.ndarray], kind: type) -> pa.RecordBatch:
     encode = squeezed if issubclass(kind, np.integer) else np.ndarray.tobytes
-    numbers = [encode(block.astype(kind)) for block in blocks.values()]
+    numbers = [encode(block.astype(kind, copy=False)) for block in blocks.values()]
     return pa.record_batch({"start": pa.array(blocks.keys(), pa.int64()), "numbers": pa.array(numbers, pa.binary())})

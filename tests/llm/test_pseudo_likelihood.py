@@ -13,6 +13,7 @@ from factorloom.llm.pseudo_likelihood import (
     score_documents,
     word_log_probabilities,
 )
+from factorloom.llm.vector_sums import squeezed, unsqueezed
 from factorloom.llm.words import NON_SPACE, Words
 from tests.helpers import auc, rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, stored, with_clashing_columns
@@ -96,6 +97,30 @@ def test_stored_ways_have_the_turns_of_a_fresh_walk():
     np.testing.assert_array_equal(sums[:, 0], np.bincount(walked.owners, walked.forks, len(ranks)))
 
 
+def test_scoring_gives_the_sums_of_all_turns_without_listing_them(monkeypatch):
+    fresh = pseudo_likelihood._initial_model(SMALL, 20_000.0 // np.arange(1, SMALL.n_buckets + 1), seed=7)
+    draw = np.random.default_rng(0)
+    fresh.forks[:] = draw.normal(0, 0.3, fresh.forks.shape)
+    ranks, projected = np.arange(0, 16_000, 20), draw.normal(0, 1, (800, SMALL.embedding_width)).astype(np.float32)
+    owners, forks, sides, log_odds = pseudo_likelihood._turns(fresh.lexicon, ranks)
+    margins = sides * ((projected[owners] * fresh.forks[forks]).sum(axis=1) + log_odds)
+    expected = np.bincount(owners, -np.logaddexp(0, -margins), len(ranks))
+
+    monkeypatch.delattr(pseudo_likelihood, "_turns")
+    text = Words(pa.array([brackets(0, 3000, 3000)]), NON_SPACE)
+    at_once = word_log_probabilities(fresh, text)
+    monkeypatch.setattr(pseudo_likelihood, "_SORTED_WORDS", pseudo_likelihood._BATCH_WORDS)
+    np.testing.assert_array_equal(word_log_probabilities(fresh, text), at_once)
+    np.testing.assert_allclose(pseudo_likelihood._log_chances_within_class(fresh, ranks, projected), expected, 1e-5)
+
+
+@pytest.mark.parametrize(("largest", "n_bytes"), [(0, 1), (127, 1), (128, 2), (1 << 15, 4), ((1 << 31) - 1, 4)])
+def test_changes_travel_in_as_few_bytes_as_the_largest_needs(largest, n_bytes):
+    for changes in np.int32([[0, largest], [-largest - 1, 0]]):
+        assert squeezed(changes)[0] == n_bytes
+        np.testing.assert_array_equal(unsqueezed(squeezed(changes), np.int32), changes, strict=True)
+
+
 def test_a_broadcast_model_is_unpacked_once(spark, model):
     shared = pseudo_likelihood._broadcast(spark, model)
     assert pseudo_likelihood._received(shared) is pseudo_likelihood._received(shared)
