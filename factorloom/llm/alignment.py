@@ -4,11 +4,18 @@ import math
 import operator
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
+from itertools import compress, count
 from typing import NamedTuple
 
+import numpy as np
+
+from factorloom.llm.words import window_hashes
+
 # An extension gains a point per word, pays this much per edit, and ends after so many edits without a new best.
 _EDIT_COST = 3
 _FRUITLESS_EDITS = 6
+_SEARCHED_WORDS = _EDIT_COST * (_FRUITLESS_EDITS + 1)
+_WORDS_AT_ONCE = 1 << 15
 
 
 class Match(NamedTuple):
@@ -106,12 +113,32 @@ def align_chain(words: Sequence[int], source: Sequence[int], chain: Sequence[Mat
             edits = edit_distance(words[at:opens], source[source_at:source_opens])
             stretches.append(Stretch(at, opens, source_at, source_opens, edits))
             at, source_at = start + length, source_start + length
-            mismatches = sum(map(operator.ne, words[opens:at], source[source_opens:source_at]))
+            matched, other = words[opens:at], source[source_opens:source_at]
+            mismatches = 0 if matched == other else sum(map(operator.ne, matched, other))
             stretches.append(Stretch(opens, at, source_opens, source_at, mismatches))
     grown, source_grown, edits = _extension(words[at:], source[source_at:])
     return [*stretches, Stretch(at, at + grown, source_at, source_at + source_grown, edits)]
 
 
+def equal_extensions(
+    hashes: np.ndarray, starts: np.ndarray, source_starts: np.ndarray, limits: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """For many pairs of places: how many words are equal, up to a limit, and whether an extension surely ends there."""
+    lengths, under_way = np.zeros_like(limits), np.flatnonzero(limits > 0)
+    while len(under_way):
+        steps = lengths[under_way, None] + np.arange(max(_WORDS_AT_ONCE // len(under_way), _EDIT_COST))
+        own, other = (hashes.take(at[under_way, None] + steps, mode="clip") for at in (starts, source_starts))
+        stops = (own != other) | (steps >= limits[under_way, None])
+        stopped = stops.any(axis=1)
+        lengths[under_way] += np.where(stopped, stops.argmax(axis=1), steps.shape[1])
+        under_way = under_way[~stopped]
+
+    steps = lengths + np.arange(_SEARCHED_WORDS)[:, None]
+    own, other = (window_hashes(hashes.take(at + steps, mode="clip"), _EDIT_COST) for at in (starts, source_starts))
+    resumes = np.any([(own == run).any(axis=0) for run in other], axis=0)
+    return lengths, ~resumes | (limits - lengths <= _EDIT_COST)
+
+
 def similar_passages(stretches: list[Stretch], min_words: int, min_identity: float) -> Iterator[Stretch]:
     """Unite adjoining stretches. A union that is not similar enough is cut at its costliest one and tried again."""
     pending = [stretches]
@@ -120,7 +147,7 @@ def similar_passages(stretches: list[Stretch], min_words: int, min_identity: flo
         if not parts or parts[-1].stop - parts[0].start < min_words:
             continue
         edits = [part.edits for part in parts]
-        whole = parts[0]._replace(stop=parts[-1].stop, source_stop=parts[-1].source_stop, edits=sum(edits))
+        whole = Stretch(parts[0].start, parts[-1].stop, parts[0].source_start, parts[-1].source_stop, sum(edits))
         if whole.identity >= min_identity:
             yield whole
         else:
@@ -129,31 +156,50 @@ def similar_passages(stretches: list[Stretch], min_words: int, min_identity: flo
 
 
 def edit_distance(words: Sequence[int], source: Sequence[int]) -> int:
-    """The fewest insertions, deletions and substitutions that turn one sequence into the other."""
-    last = len(source) - len(words)
-    return next(edits for edits, reach in enumerate(_frontiers(words, source)) if reach.get(last) == len(words))
+    """The fewest insertions, deletions and substitutions that turn one sequence into the other.
+
+    Two sets of bits say where a column of the table of distances rises and where it falls (Myers, 1999).
+    """
+    places: dict[int, int] = {}
+    for at, word in enumerate(words):
+        places[word] = places.get(word, 0) | 1 << at
+    rises = whole = (1 << len(words)) - 1
+    falls = 0
+    for word in source:
+        equal = places.get(word, 0)
+        level = ((equal & rises) + rises ^ rises) | equal | falls
+        gains, losses = (falls | ~(level | rises)) << 1 | 1, (rises & level) << 1
+        rises, falls = (losses | ~(level | gains)) & whole, gains & level & whole
+    return len(source) + rises.bit_count() - falls.bit_count()
 
 
 def _extension(words: Sequence[int], source: Sequence[int]) -> tuple[int, int, int]:
     """The lengths of the best-aligned prefixes of two sequences, and their edit distance."""
-    best_score, best = 0, (0, 0, 0)
+    shorter = min(len(words), len(source))
+    equal = next(compress(count(), map(operator.ne, words, source)), shorter)
+    if shorter - equal <= _EDIT_COST or not _may_resume(words, source, equal):
+        return equal, equal, 0
+    words, source, best_score, best = words[equal:], source[equal:], 0, (equal, equal, 0)
     for edits, frontier in enumerate(_frontiers(words, source)):
         for shift, reach in frontier.items():
             score = min(reach, reach + shift) - _EDIT_COST * edits
             if score > best_score:
-                best_score, best = score, (reach, reach + shift, edits)
-        attainable = min(len(words), len(source)) - _EDIT_COST * (edits + 1)
+                best_score, best = score, (equal + reach, equal + reach + shift, edits)
+        attainable = shorter - equal - _EDIT_COST * (edits + 1)
         if edits - best[2] >= _FRUITLESS_EDITS or attainable <= best_score:
             break
-        if edits == 0 and _runs_ahead(words, frontier[0]).isdisjoint(_runs_ahead(source, frontier[0])):
-            break
     return best
 
 
-def _runs_ahead(words: Sequence[int], start: int) -> set[tuple[int, ...]]:
-    """The runs of words that are long enough to pay for an edit, as far as an extension searches for one."""
-    ahead = words[start : start + _EDIT_COST * (_FRUITLESS_EDITS + 1)]
-    return set(zip(*(ahead[step:] for step in range(_EDIT_COST)), strict=False))
+def _may_resume(words: Sequence[int], source: Sequence[int], start: int) -> bool:
+    """Whether both have a run of words that is long enough to pay for an edit, as far as an extension searches."""
+    stop = start + _SEARCHED_WORDS
+    words, source = words[start:stop], source[start:stop]
+    return not set(words).isdisjoint(source) and not set(_runs(words)).isdisjoint(_runs(source))
+
+
+def _runs(words: Sequence[int]) -> Iterator[tuple[int, ...]]:
+    return zip(*[words[step:] for step in range(_EDIT_COST)], strict=False)
 
 
 def _frontiers(words: Sequence[int], source: Sequence[int]) -> Iterator[dict[int, int]]:

@@ -22,7 +22,6 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from factorloom.llm.alignment import Match, align_chain, collinear_chains, similar_passages
+from factorloom.llm.alignment import Match, Stretch, align_chain, collinear_chains, equal_extensions, similar_passages
 from factorloom.llm.arrays import bounds_of, expand, lists_of, merged_ranges, opens_run, runs, scramble, window_minima
 from factorloom.llm.corpus import Corpus
 from factorloom.llm.expressions import covered_length, excerpt, replace_spans, text_or_empty
@@ -46,6 +45,7 @@ _OFFSET_BITS = 32
 _ANCHOR = 1 << (_OFFSET_BITS - 1)
 _BYTES_PER_WORD = 6
 _PAIRS_AT_ONCE = 256
+_CHAINS_AT_ONCE = 2048
 _NEARBY_BYTES = 1 << 13
 _FRUGAL = {
     # An executor holds several copies of each Arrow batch outside its heap.
@@ -130,7 +130,9 @@ def remove_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) ->
     corpus = Corpus.of(docs)
     listed = F.sort_array(F.collect_list(F.struct(*_PASSAGES.names[1:]))).alias("passages")
     with session_defaults(docs.sparkSession, _FRUGAL):
-        rows = lookup_join(corpus.texts, _passages(corpus, search).groupBy("doc_id").agg(listed), ["doc_id"])
+        found = _passages(corpus, search).groupBy("doc_id").agg(listed)
+    # Both sides have one row per id and grow with the corpus, so there is nothing to measure, salt or broadcast.
+    rows = corpus.texts.join(found.hint("merge"), "doc_id", "left")
     n_bytes, passages = F.octet_length(text_or_empty()).cast("bigint"), F.col("passages")
     return rows.withColumn("passages", F.coalesce(passages, F.array())).select(
         "doc_id",
@@ -308,57 +310,77 @@ def _with_excerpts(texts: DataFrame, chains: DataFrame) -> DataFrame:
     return cut(sourced.join(texts_by("doc_id"), "doc_id"), "own", "text")
 
 
-class _Text(NamedTuple):
-    """A piece of a document whose byte 0 would lie at ``origin`` of the ``words``. It stops before word ``end``."""
+def _excerpts(words: Words, rows: np.ndarray, origins: np.ndarray, ranges: pa.StructArray) -> np.ndarray:
+    """Per chain: the bounds of the whole words around it, and what makes its matches count from the first of them.
 
-    words: Words
-    hashes: list[int]
-    origin: int
-    end: int
-
-
-class _Excerpt:
-    """The whole words in the bytes around a chain. One that touches an edge may have been cut, and is left out."""
-
-    def __init__(self, text: _Text, start: int, stop: int, offset: int, word: int):
-        words, hashes, origin, end = text
-        self._words, self._origin = words, origin
-        self._first = int(words.starts.searchsorted(origin + start + (0 < start < offset)))
-        self.hashes = hashes[self._first : min(words.stops.searchsorted(origin + stop), end)]
-        self.shift = int(words.starts.searchsorted(origin + offset)) - self._first - word
-
-    def byte_range(self, start: int, stop: int) -> tuple[int, int]:
-        """Where words ``start:stop`` of the excerpt lie in the whole document."""
-        low, high = self._words.starts[self._first + start], self._words.stops[self._first + stop - 1]
-        return int(low) - self._origin, int(high) - self._origin
+    A word that touches an edge may have been cut, and is left out. ``origins`` says where byte 0 of each chain's
+    document would lie in the ``words``.
+    """
+    start, stop, offset, word = (field.to_numpy() for field in ranges.flatten())
+    first = words.starts.searchsorted(origins + start + ((0 < start) & (start < offset)))
+    end = np.minimum(words.stops.searchsorted(origins + stop), words.bounds[rows + 1])
+    return np.column_stack([first, end, words.starts.searchsorted(origins + offset) - first - word])
 
 
 def _align_all(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for slab in slabs(batches):
         words = Words(pa.concat_arrays([slab["text"], slab["source_text"]]), ALPHANUMERIC)
-        hashes, passages, chains = words.hashes().tolist(), [], slab["chains"].flatten()
-        starts = np.append(slab["own"].field("start"), slab["source"].field("start"))
-        places = np.column_stack([words.byte_bounds[:-1] - starts, words.bounds[1:]]).tolist()
-        texts = [_Text(words, hashes, origin, end) for origin, end in places]
-        pairs = slab.select(["doc_id", "source_id"]).to_pylist()
-        rows = expand(slab["chains"].value_lengths().to_numpy())[0].tolist()
-        ranges = (np.column_stack(chains.field(side).flatten()).tolist() for side in ("own", "source"))
-        for row, matches, here, there in zip(rows, _match_lists(chains.field("matches")), *ranges, strict=True):
-            own, source = _Excerpt(texts[row], *here), _Excerpt(texts[row + slab.num_rows], *there)
-            passages += _align(search, pairs[row], matches, own, source)
-        yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
-
-
-def _align(search: PassageSearch, pair: dict, matches: list[Match], own: _Excerpt, source: _Excerpt) -> Iterator[dict]:
-    matches = [Match(start + own.shift, source_start + source.shift, length) for start, source_start, length in matches]
-    stretches, limits = align_chain(own.hashes, source.hashes, matches), (search.min_words, search.min_identity)
+        hashes, chains = words.hashes(), slab["chains"].flatten()
+        origins = words.byte_bounds[:-1] - np.append(slab["own"].field("start"), slab["source"].field("start"))
+        rows = expand(slab["chains"].value_lengths().to_numpy())[0]
+        sides = {"own": rows, "source": rows + slab.num_rows}
+        own, source = (_excerpts(words, texts, origins[texts], chains.field(side)) for side, texts in sides.items())
+        numbers, start, stop, source_start, source_stop, edits = _stretches(search, hashes, chains, own, source).T
+        pairs, here, there = rows[numbers], own[numbers, 0], source[numbers, 0]
+        columns = [slab["doc_id"].take(pairs), *_byte_ranges(words, here + start, here + stop, origins[pairs])]
+        columns.append(slab["source_id"].take(pairs))
+        columns += _byte_ranges(words, there + source_start, there + source_stop, origins[pairs + slab.num_rows])
+        longer = np.maximum(stop - start, source_stop - source_start)
+        yield pa.record_batch([*columns, stop - start, edits, (longer - edits) / longer], schema=_PASSAGES)
+
+
+def _stretches(
+    search: PassageSearch, hashes: np.ndarray, chains: pa.StructArray, own: np.ndarray, source: np.ndarray
+) -> np.ndarray:
+    """A row per passage, with its chain's number and its ``Stretch``.
+
+    Most chains are one match whose equal words end where no edit leads further. Those are settled together.
+    """
+    listed, found = chains.field("matches"), []
+    n_matches, settled = listed.value_lengths().to_numpy(), np.zeros(len(chains), bool)
+    lone, matches = np.flatnonzero(n_matches == 1), np.column_stack(listed.flatten().flatten())
+    matches = matches[bounds_of(n_matches)[:-1]]
+    for some in np.split(lone, range(_CHAINS_AT_ONCE, len(lone), _CHAINS_AT_ONCE)):
+        (firsts, ends, shifts), lengths = np.stack([own[some].T, source[some].T], axis=1), matches[some, 2]
+        at = matches[some, :2].T + shifts
+        right, ends_right = equal_extensions(hashes, *(firsts + at), (ends - firsts - at).min(axis=0))
+        left, ends_left = equal_extensions(hashes[::-1].copy(), *(len(hashes) - firsts - at), at.min(axis=0))
+        settled[some] = ends_left & ends_right & (right >= lengths)
+        rows = [some, at[0] - left, at[0] + right, at[1] - left, at[1] + right, np.zeros_like(some)]
+        found.append(np.column_stack(rows)[settled[some] & (left + right >= search.min_words)])
+
+    others = np.flatnonzero(~settled)
+    chosen = zip(others, _match_lists(listed.take(others)), own[others].tolist(), source[others].tolist(), strict=True)
+    aligned = [(number, *each) for number, *chain in chosen for each in _align(search, hashes, *chain)]
+    return np.vstack([*found, np.array(aligned, np.int64).reshape(-1, 1 + len(Stretch._fields))])
+
+
+def _byte_ranges(words: Words, starts: np.ndarray, stops: np.ndarray, origins: np.ndarray) -> list[np.ndarray]:
+    """Where the words ``starts:stops`` lie in their whole documents."""
+    return [words.starts[starts] - origins, words.stops[stops - 1] - origins]
+
+
+def _align(
+    search: PassageSearch, hashes: np.ndarray, matches: list[Match], own: list[int], source: list[int]
+) -> list[Stretch]:
+    """The passages of a chain, in words from the start of its two ``_excerpts``."""
+    (first, end, shift), (source_first, source_end, source_shift) = own, source
+    matches = [Match(start + shift, source_start + source_shift, length) for start, source_start, length in matches]
+    stretches = align_chain(hashes[first:end].tolist(), hashes[source_first:source_end].tolist(), matches)
+    limits = search.min_words, search.min_identity
     passages = list(similar_passages(stretches, *limits))
     # A loose extension must not cost a passage that is similar enough without it.
     for bare in similar_passages(stretches[1:-1], *limits):
         if not any(found.start <= bare.start and bare.stop <= found.stop for found in passages):
             passages.append(bare)
-    for found in passages:
-        here = (pair["doc_id"], *own.byte_range(found.start, found.stop))
-        there = (pair["source_id"], *source.byte_range(found.source_start, found.source_stop))
-        values = (*here, *there, found.stop - found.start, found.edits, found.identity)
-        yield dict(zip(_PASSAGES.names, values, strict=True))
+    return passages

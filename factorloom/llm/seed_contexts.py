@@ -1,9 +1,13 @@
 """Comparing the text that no passage covers yet with every earlier document that shares a seed with it.
 
-Here every run of a few words is a seed, and one that lies in no known passage asks for a source. All holders of an
-asked seed send the words around it, their context, to one place. There an exact prefix filter on word pairs (Chaudhuri,
-Ganti and Kaushik, 2006) rules out most pairs of contexts, and the others are aligned outwards from the seed. The
-holders of a very common seed are dealt into blocks, and every two blocks meet in a tile of their own.
+Here every run of a few words is a seed, and one that lies in no known passage asks for a source. A window has several
+seeds unedited, so one with too few shared ones around it is settled within its own document. The other holders send
+the words around their seeds, a context, to one place. That place is chosen by where a seed first occurs in the corpus,
+so the seeds of a common line travel together, in one context per occurrence of the line.
+
+There an exact prefix filter on word pairs (Chaudhuri, Ganti and Kaushik, 2006) rules out most pairs of contexts, and
+the others are aligned outwards from their common seeds. The holders of a very common line are dealt into blocks, and
+each block that asks meets every other in a tile of their own.
 
 Together the contexts can be many times the size of the corpus. So they are cut from a compact copy of the texts and
 compared in instalments of whole tiles, and a session that drops finished shuffles stores one instalment at a time.
@@ -21,23 +25,27 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorloom.llm.arrays import GOLDEN, bounds_of, expand, lists_of, opens_run, runs, scramble
+from factorloom.llm.arrays import GOLDEN, bounds_of, expand, lists_of, merged_ranges, opens_run, runs, scramble
 from factorloom.llm.parcels import Columns
 from factorloom.llm.shared_keys import Entries, Shared, summarise_shared_keys
-from factorloom.llm.words import ALPHANUMERIC, Words, joined_bytes, sequence_hashes, slabs, window_hashes
+from factorloom.llm.words import ALPHANUMERIC, Words, joined_bytes, slabs, window_hashes
 from factorloom.operators.groups import Lookup, lookup_join
-from factorloom.runtime import checkpoint, shuffle_partitions
+from factorloom.runtime import checkpoint, measure, shuffle_partitions
 
-# A seed's place holds its word number above two flags. One that asks but does not lead leaves to the seed before
-# it the holders that have that one too.
-_ASKS, _LEADS, _FLAG_BITS = 1, 2, 2
+# A seed's place holds its word number above three flags. One that asks but does not lead leaves to the seed before
+# it the holders that have that one too. A seed is near if it lies in the context of one that asks.
+_ASKS, _LEADS, _NEAR, _FLAG_BITS = 1, 2, 4, 3
+# A seed's home numbers its first occurrence in the corpus. So many consecutive homes are the slots of one key.
+_SLOTS = 16
 _BLOCK_ROWS = 1 << 13
 _FEW_HOLDERS = 12
+# From so many contexts on it pays to look up that nobody asks for their key, instead of sending them.
+_MANY_HOLDERS = 64
 _FILTER_HITS = 3
 _HITS_AT_ONCE = 1 << 19
-_PAIRS_AT_ONCE = 1 << 13
-# A posting holds the hash of a word pair, the code of the word before the seed, and a row.
-_GRAM_SHIFT, _ROW_BITS = 36, 20
+_PAIRS_AT_ONCE = 1 << 12
+# A posting holds the hash of a word pair, the lead-in of its context, and a row.
+_GRAM_SHIFT, _ROW_BITS = 36, 18
 _UNREACHABLE = np.int16(1 << 13)
 _SKETCH_BITS = 12
 _SKETCHES_AT_ONCE = 1 << 9
@@ -47,8 +55,9 @@ _SMALLEST_INSTALMENT = 1 << 19
 # The seeds of more words than this are shuffled in two halves.
 _FEW_WORDS = 1 << 23
 
-_HOLDERS = "doc_id bigint, place array<int>, low array<int>, high array<int>, codes binary"
-_CONTEXTS = "key bigint, doc_id bigint, place int, low int, high int, context binary"
+_HOLDERS = "doc_id bigint, place array<int>, low array<int>, high array<int>, home array<bigint>, codes binary"
+# ``origin`` is the word number of slot 0, and ``seeds`` has the place and byte range of each slot that is held.
+_CONTEXTS = "key bigint, asks boolean, doc_id bigint, origin int, seeds binary, context binary"
 # The first and last word of a window, and the byte range and first word of the context that it lies in.
 _SIDE = ("id", "first", "last", "low", "high", "origin")
 _WINDOW = [f"{side}_{name}" for side in ("own", "source") for name in _SIDE]
@@ -88,28 +97,35 @@ class Windows:
         """How many of a window's pairs of adjoining words its source must have. An edit breaks two at most."""
         return math.ceil(self.min_words * (1 - 2 * self.edit_rate)) - 1
 
+    @property
+    def context_words(self) -> int:
+        """The length of a context, with room for a seed in every slot."""
+        return 2 * self.reach + self.width + _SLOTS - 1
+
 
 def similar_windows(texts: DataFrame, n_words: float, known: DataFrame, windows: Windows) -> DataFrame:
     """Windows that repeat an earlier document, around the seeds outside the ``known`` byte ranges ``start:stop``.
 
     Each seed gives the two that reach furthest to the left and to the right. ``n_words`` sizes the shuffle.
     """
-    places = _asked_places(texts, n_words, known, windows)
-    holders = lookup_join(texts, places, ["doc_id"], "inner")
+    holders = texts.join(_asked_places(texts, n_words, known, windows).hint("merge"), "doc_id")
     holders = checkpoint(holders.mapInArrow(partial(_encode_all, windows), _HOLDERS))
-    sizes = holders.mapInArrow(partial(_list_keys, windows), "key bigint").groupBy("key").count()
-    blocks = sizes.withColumn("n_blocks", F.ceil(F.col("count") / _BLOCK_ROWS)).where("n_blocks > 1")
-    n_resent = F.expr("sum(count * (n_blocks - 1))")
+    keys = holders.drop("low", "high", "codes").mapInArrow(_list_keys, "key bigint, asks boolean")
+    sizes = checkpoint(keys.groupBy("key").agg(F.count("*").alias("count"), F.count_if("asks").alias("n_asking")))
+    blocks = sizes.where(f"count > if(n_asking > 0, {_BLOCK_ROWS}, {_MANY_HOLDERS})").selectExpr(
+        "*", f"int(ceil(count / {_BLOCK_ROWS})) AS n_blocks", f"int(ceil(n_asking / {_BLOCK_ROWS})) AS n_asking_blocks"
+    )
+    n_resent = F.expr("sum(n_asking * n_blocks + (count - n_asking) * n_asking_blocks - count)")
     common = Lookup.of(blocks, n_resent=n_resent)
 
     # Keys are dealt into shares. A share that a very common seed makes too large is dealt again, by tile.
-    n_seeds, most = places.measured["n_seeds"] or 0, max(n_words / _WORDS_PER_CONTEXT, _SMALLEST_INSTALMENT)
-    n_shares = max(math.ceil((n_seeds + (common.measured["n_resent"] or 0)) / most), 1)
+    n_held, most = measure(sizes, n=F.sum("count"))["n"] or 0, max(n_words / _WORDS_PER_CONTEXT, _SMALLEST_INSTALMENT)
+    n_shares = max(math.ceil((n_held + (common.measured["n_resent"] or 0)) / most), 1)
     resent = dict(common.table.groupBy(F.pmod("key", F.lit(n_shares))).agg(n_resent).collect())
     schema, found = ", ".join(f"{name} bigint" for name in _WINDOW), []
     for share in range(n_shares):
         tiled = _tiled(holders.mapInArrow(partial(_cut_all, windows, share, n_shares), _CONTEXTS), common)
-        n_contexts = n_seeds / n_shares + resent.get(share, 0)
+        n_contexts = n_held / n_shares + resent.get(share, 0)
         n_parts = max(round(n_contexts / most), 1)
         n_buckets = max(math.ceil(n_contexts / _BLOCK_ROWS), n_parts * shuffle_partitions(texts.sparkSession))
         dealt = tiled.withColumn("bucket", F.pmod("tile", F.lit(n_buckets)))
@@ -119,195 +135,419 @@ def similar_windows(texts: DataFrame, n_words: float, known: DataFrame, windows:
     return reduce(DataFrame.union, found)
 
 
-def _asked_places(texts: DataFrame, n_words: float, known: DataFrame, windows: Windows) -> Lookup:
-    """Per document, the ``places`` of the seeds for which it or another one asks, and ``n_seeds`` in all."""
-    covered = known.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("covered"))
+def _asked_places(texts: DataFrame, n_words: float, known: DataFrame, windows: Windows) -> DataFrame:
+    """Per document, the ``places`` and ``homes`` of the shared seeds near which it or another one asks."""
+    covered = known.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
     marked, n_shares = lookup_join(texts, covered, ["doc_id"]), 1 if n_words <= _FEW_WORDS else 2
-    schema, columns, shares = "doc_id bigint, places array<int>", ("text", "covered"), []
+    schema, columns, shares = "doc_id bigint, places array<int>, homes array<bigint>", ("text", "covered"), []
     for share in range(n_shares):
         seeds, expected = partial(_seeds, windows, share, n_shares), n_words / n_shares
-        shares.append(summarise_shared_keys(marked, seeds, expected, _by_document, schema, True, columns, _ASKS))
-    asked = reduce(DataFrame.union, map(checkpoint, shares[1:]), shares[0])
-    united = asked.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
-    return Lookup.of(united, n_seeds=F.sum(F.size("places")))
+        shares.append(summarise_shared_keys(marked, seeds, expected, _by_document, schema, True, columns, _NEAR))
+    asked = reduce(DataFrame.union, map(checkpoint, shares))
+    united = asked.groupBy("doc_id").agg(F.collect_list(F.struct("places", "homes")).alias("shares"))
+    return united.selectExpr("doc_id", "flatten(shares.places) AS places", "flatten(shares.homes) AS homes")
 
 
 def _tiled(contexts: DataFrame, common: Lookup) -> DataFrame:
-    """Each context once for every ``tile`` in which its ``block`` meets a ``partner``."""
+    """Each context once for every ``tile`` in which its ``block`` meets a ``partner``.
+
+    Those that ask fill the first blocks, and the others meet only these.
+    """
+    n_own, n_partners = "if(asks, n_asking_blocks, n_blocks)", "if(asks, n_blocks, n_asking_blocks)"
     return (
-        lookup_join(contexts, common.select("key", "n_blocks"), ["key"])
-        .withColumn("block", F.expr("int(pmod(xxhash64(doc_id, place), coalesce(n_blocks, 1)))"))
-        .withColumn("partner", F.expr("explode(sequence(0, int(coalesce(n_blocks, 1)) - 1))"))
+        lookup_join(contexts, common.select("key", "n_blocks", "n_asking_blocks"), ["key"])
+        .fillna(1, ["n_blocks", "n_asking_blocks"])
+        .where("n_asking_blocks > 0")
+        .withColumn("block", F.expr(f"int(pmod(xxhash64(doc_id, origin), {n_own}))"))
+        .withColumn("partner", F.expr(f"explode(sequence(0, {n_partners} - 1))"))
         .withColumn("tile", F.expr("xxhash64(key, least(block, partner), greatest(block, partner))"))
-        .drop("key", "n_blocks")
+        .drop("key", "n_blocks", "n_asking_blocks")
     )
 
 
 def _seeds(windows: Windows, share: int, n_shares: int, texts: pa.Array, covered: pa.ListArray) -> Entries:
     """One share, by key, of all seeds of the texts that are long enough to be a source."""
     words, width = Words(texts, ALPHANUMERIC), windows.width
-    at = words.window_starts(width)
-    at = at[words.counts[words.rows[at]] >= windows.min_words - windows.band]
-    rows = words.rows[at]
-    numbers = at - words.bounds[rows]
+    firsts, ends = words.bounds[:-1], words.bounds[1:] - width + 1
+
+    def within(starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        starts, stops = starts[starts < stops], stops[starts < stops]
+        first, last = merged_ranges(starts, stops, np.zeros_like(starts))
+        sizes = np.diff(np.column_stack([starts[first], stops[last]]).ravel(), prepend=0, append=len(words))
+        return np.repeat(np.arange(len(sizes)) % 2 > 0, sizes)
 
     origins = np.repeat(words.byte_bounds[:-1], covered.value_lengths().fill_null(0).to_numpy())
     starts, stops = (words.starts.searchsorted(origins + end.to_numpy()) for end in covered.flatten().flatten())
-    covered_to = np.zeros(len(words) + 1, np.int64)
-    np.maximum.at(covered_to, starts, stops)
-    asks = (np.maximum.accumulate(covered_to)[at] < at + width) & (words.counts[rows] >= windows.min_words)
-    leads = asks & (~np.roll(asks, 1) | (numbers % windows.min_words == 0))
-    places = numbers << _FLAG_BITS | asks * _ASKS | leads * _LEADS
-    keys = window_hashes(words.hashes(), width)[at]
+    asks = within(firsts, ends * (words.counts >= windows.min_words)) & ~within(starts, stops - width + 1)
+    opens, closes = np.flatnonzero(np.diff(asks, prepend=False, append=False)).reshape(-1, 2).T
+    lows = np.maximum(opens - windows.reach, firsts[words.rows[opens]])
+    near = within(lows, np.minimum(closes + windows.reach, ends[words.rows[closes - 1]]))
+    leads, (rows, steps) = np.zeros(len(words), bool), expand(-(words.counts // -windows.min_words))
+    leads[opens] = leads[firsts[rows] + steps * windows.min_words] = True
+    flags = asks * np.uint8(_ASKS) | (asks & leads) * np.uint8(_LEADS) | near * np.uint8(_NEAR)
+
+    keys = window_hashes(words.hashes(), width)
+    held = within(firsts, ends * (words.counts >= windows.min_words - windows.band))[: len(keys)]
     # These bits of a key neither choose its bucket nor travel there.
-    chosen = np.flatnonzero((keys >> 24).astype(np.uint8) % n_shares == share)
-    return Entries(keys[chosen], rows[chosen], places[chosen])
+    shares = (keys.astype(np.uint32) >> 24) * np.uint32(n_shares) >> 8
+    at = np.flatnonzero(held & (shares == share))
+    rows = words.rows[at]
+    return Entries(keys[at], rows, (at - firsts[rows]) << _FLAG_BITS | flags[at])
 
 
 def _by_document(shared: Shared) -> Columns:
-    order = np.lexsort((shared.places, shared.doc_ids))
-    starts, sizes = runs(shared.doc_ids[order])
-    return {"doc_id": shared.doc_ids[order[starts]], "places": lists_of(shared.places[order].astype(np.int32), sizes)}
+    """List each document's seeds. In its first holder a seed has nobody to ask."""
+    ids, places, first_ids, first_places = shared.take(np.lexsort((shared.places, shared.doc_ids)))
+    places = np.where(ids == first_ids, places & ~(_ASKS | _LEADS), places).astype(np.int32)
+    homes, (starts, sizes) = scramble(first_ids).view(np.int64) + (first_places >> _FLAG_BITS), runs(ids)
+    return {"doc_id": ids[starts], "places": lists_of(places, sizes), "homes": lists_of(homes, sizes)}
+
+
+def _among_enough_seeds(windows: Windows, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Whether each shared seed, in the order of the texts, has as many others around it as a window would leave.
+
+    An edit breaks ``width`` seeds at most, so a window of n words and its source share ``rate * n - width + 1``.
+    """
+    rate = 1 - windows.width * windows.edit_rate
+    n_others = math.ceil(rate * windows.min_words) - windows.width
+    if n_others <= 0:
+        return np.ones(len(rows), bool)
+    at = numbers + rows * math.ceil((numbers.max(initial=0) + windows.context_words) * (1 + 2 / rate))
+    surplus, none = np.arange(len(at)) - rate * at, np.full(n_others, np.inf)
+    least_before = np.append(none, np.minimum.accumulate(surplus))
+    most_after = np.append(np.maximum.accumulate(surplus[::-1])[::-1], -none)
+    fits = np.zeros(len(at), bool)
+    for n_before in range(n_others + 1):
+        ends = slice(n_others - n_before, n_others - n_before + len(at))
+        fits |= most_after[ends] - least_before[ends] >= windows.width * (rate - 1) - 1e-3
+    return fits & (at.searchsorted(at + windows.reach, "right") - at.searchsorted(at - windows.reach) > n_others)
 
 
 def _encode_all(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its listed seeds with their contexts' byte ranges, and a 16-bit code per word between runs of 0."""
+    """Per text: the seeds that could lie in a window, and a 16-bit code per word between runs of 0.
+
+    The seeds of a context lie together, and of the contexts of a key the earliest comes last.
+    """
     width, reach = windows.width, windows.reach
     for slab in slabs(batches):
-        words, n_seeds = Words(slab["text"], ALPHANUMERIC), slab["places"].value_lengths().to_numpy()
-        places, rows = slab["places"].flatten().to_numpy(), expand(n_seeds)[0]
-        at = words.bounds[rows] + (places >> _FLAG_BITS)
+        places, homes = (slab[name].flatten().to_numpy() for name in ("places", "homes"))
+        rows, numbers = expand(slab["places"].value_lengths().to_numpy())[0], places >> _FLAG_BITS
+        kept = np.argsort(rows << 32 | numbers, kind="stable")
+        kept = kept[_among_enough_seeds(windows, rows[kept], numbers[kept])]
+        if not len(kept):
+            continue
+        kept = kept[np.lexsort((homes[kept] - numbers[kept], rows[kept]))]
+        firsts, n_seeds = runs(rows[kept])
+        holders, rows = slab.select(["doc_id", "text"]).take(rows[kept[firsts]]), expand(n_seeds)[0]
+
+        words = Words(holders["text"], ALPHANUMERIC)
+        at = words.bounds[rows] + numbers[kept]
         low = words.starts[np.maximum(at - reach, words.bounds[rows])] - words.byte_bounds[rows]
         high = words.stops[np.minimum(at + width + reach, words.bounds[rows + 1]) - 1] - words.byte_bounds[rows]
-        seeds = [lists_of(values.astype(np.int32), n_seeds) for values in (places, low, high)]
-        codes, beyond = (words.hashes() % 0xFFFE + 2).astype(np.uint16), bytes(2 * reach)
+        seeds = {"place": places[kept], "low": low.astype(np.int32), "high": high.astype(np.int32), "home": homes[kept]}
+        codes, beyond = (words.hashes() % 0xFFFE + 2).astype(np.uint16), bytes(2 * (reach + _SLOTS))
         padded = pa.array([beyond + codes[start:stop].tobytes() + beyond for start, stop in pairwise(words.bounds)])
-        yield pa.record_batch([slab["doc_id"], *seeds, padded], names=["doc_id", "place", "low", "high", "codes"])
+        listed = {name: lists_of(values, n_seeds) for name, values in seeds.items()}
+        yield pa.record_batch({"doc_id": holders["doc_id"], **listed, "codes": padded})
 
 
-def _decoded(windows: Windows, holders: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """The joined codes of some holders and, per seed, its row, where its context starts in them, and its key."""
-    joined, bounds = joined_bytes(holders["codes"])
-    codes, rows = np.frombuffer(joined, np.uint16), expand(holders["place"].value_lengths().to_numpy())[0]
-    starts = (bounds // codes.itemsize)[rows] + (holders["place"].flatten().to_numpy() >> _FLAG_BITS)
-    keys = sequence_hashes(codes[starts + windows.reach + step].astype(np.uint64) for step in range(windows.width))
-    return codes, rows, starts, keys.view(np.int64)
+def _contexts_of(holders: pa.RecordBatch) -> tuple[Columns, np.ndarray, np.ndarray, np.ndarray]:
+    """Per context: what names it, its holder's row, and the start and number of its seeds in the holders' lists."""
+    places, homes = (holders[name].flatten().to_numpy() for name in ("place", "home"))
+    rows, (keys, slots) = expand(holders["place"].value_lengths().to_numpy())[0], np.divmod(homes, _SLOTS)
+    origins = (places >> _FLAG_BITS) - slots.astype(np.int32)
+    firsts = np.flatnonzero(opens_run(rows, keys, origins))
+    asks, ids = np.maximum.reduceat(places & _ASKS, firsts) > 0, holders["doc_id"].to_numpy()[rows[firsts]]
+    names = {"key": keys[firsts], "asks": asks, "doc_id": ids, "origin": origins[firsts]}
+    return names, rows[firsts], firsts, np.diff(firsts, append=len(rows))
 
 
-def _list_keys(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_keys(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for holders in batches:
-        yield pa.record_batch({"key": _decoded(windows, holders)[-1]})
+        yield pa.record_batch(_contexts_of(holders)[0]).select(["key", "asks"])
 
 
 def _cut_all(
     windows: Windows, share: int, n_shares: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per listed seed of one share of the keys, with the codes around it as its context."""
-    length = windows.width + 2 * windows.reach
+    """The contexts of one share of the keys. Words beyond the reach of a context's seeds have the code 0."""
+    length, columns = windows.context_words, np.arange(windows.context_words, dtype=np.int32)
     for holders in batches:
-        codes, rows, starts, keys = _decoded(windows, holders)
-        listed = {name: holders[name].flatten() for name in ("place", "low", "high")}
-        seeds = pa.record_batch({"key": keys, "doc_id": holders["doc_id"].take(rows), **listed})
-        chosen = np.flatnonzero(keys % n_shares == share)
+        names, rows, firsts, n_seeds = _contexts_of(holders)
+        joined, bounds = joined_bytes(holders["codes"])
+        codes, named = np.frombuffer(joined, np.uint16), pa.record_batch(names)
+        seeds = np.column_stack([holders[name].flatten().to_numpy() for name in ("place", "low", "high")])
+        starts = (bounds // codes.itemsize)[rows] + names["origin"] + _SLOTS
+        low, high = ((seeds[end, 0] >> _FLAG_BITS) - names["origin"] for end in (firsts, firsts + n_seeds - 1))
+        chosen = np.flatnonzero(names["key"] % n_shares == share)
         for first in range(0, len(chosen), _BLOCK_ROWS):
             some = chosen[first : first + _BLOCK_ROWS]
             cut = sliding_window_view(codes, length)[starts[some]]
-            fixed = pa.Array.from_buffers(pa.binary(cut[0].nbytes), len(cut), [None, pa.py_buffer(cut.ravel())])
-            yield seeds.take(some).append_column("context", fixed.cast(pa.binary()))
+            cut *= (columns >= low[some, None]) & (columns <= high[some, None] + length - _SLOTS)
+            # Far inside a long refrain a text has one context again and again. As a source, the earliest is enough.
+            ordinary = (n_seeds[some] > 1) | names["asks"][some]
+            repeats = ~opens_run(rows[some], names["key"][some], low[some])[1:] & (cut[1:] == cut[:-1]).all(axis=1)
+            sent = ordinary | ~np.append(repeats, False)
+            some, cut = some[sent], cut[sent]
+            owners, steps = expand(n_seeds[some])
+            held = _as_binary(seeds[firsts[some][owners] + steps], bounds_of(n_seeds[some]))
+            contexts = _as_binary(cut, np.arange(len(cut) + 1))
+            yield named.take(some).append_column("seeds", held).append_column("context", contexts)
+
+
+def _as_binary(table: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    """The bytes of the rows between every two ``bounds``."""
+    offsets = (bounds * table[0].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, *map(pa.py_buffer, (offsets, table.ravel()))])
+
+
+def _from_binary(column: pa.ChunkedArray, kind: type, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows that went through ``_as_binary``, and the first one of each value."""
+    values, row_bytes = column.combine_chunks().cast(pa.large_binary()), width * np.dtype(kind).itemsize
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
+    table = np.frombuffer(data[offsets[0] : offsets[-1]], kind).reshape(-1, width)
+    return table, (offsets[:-1] - offsets[0]) // row_bytes
 
 
 def _compare_all(windows: Windows, bucket: pa.Table) -> pa.Table:
-    """Work through a bucket a few tiles at a time, since several full ones may have fallen into it."""
-    bucket = bucket.sort_by([(name, "ascending") for name in ("tile", "doc_id", "place")])
+    """Work through a bucket a few tiles at a time, since several full ones may have fallen into it.
+
+    Rows behind the last one of their tile that asks cannot be its source.
+    """
+    tiles, ids, origins, asks = (bucket[name].to_numpy() for name in ("tile", "doc_id", "origin", "asks"))
+    order, numbers = np.lexsort((origins, ids, tiles)), np.arange(bucket.num_rows)
+    starts, sizes = runs(tiles[order])
+    last = np.maximum.reduceat(numbers * asks[order], starts)
+    bucket = bucket.take(order[numbers <= np.repeat(np.where(last > starts, last, -1), sizes)])
     starts, _ = runs(bucket["tile"].to_numpy())
     cuts = pairwise([*starts[opens_run(starts // _BLOCK_ROWS)], bucket.num_rows])
-    return pa.concat_tables(_compare(windows, bucket.slice(start, stop - start)) for start, stop in cuts)
+    found = [_compare(windows, bucket.slice(start, stop - start)) for start, stop in cuts]
+    return pa.concat_tables(found) if found else _no_windows()
+
+
+def _no_windows() -> pa.Table:
+    return pa.schema(dict.fromkeys(_WINDOW, pa.int64())).empty_table()
 
 
 def _compare(windows: Windows, bucket: pa.Table) -> pa.Table:
     """The widest windows of the asking seeds in some sorted, whole tiles. Of equal sources the earliest is taken."""
-    seeds = {name: bucket[name].to_numpy().astype(np.int64) for name in bucket.column_names if name != "context"}
-    contexts = np.frombuffer(b"".join(bucket["context"].to_numpy()), np.uint16).reshape(bucket.num_rows, -1)
-    found = [np.zeros((4, 0), np.int64)]
-    for askers, holders in _with_enough_words(windows, contexts, _candidates(windows, seeds, contexts)):
-        for start in range(0, len(askers), _PAIRS_AT_ONCE):
-            pairs = slice(start, start + _PAIRS_AT_ONCE)
-            found.append(_widest(_verified(windows, contexts, askers[pairs], holders[pairs])))
+    rows = {name: bucket[name].to_numpy().astype(np.int64) for name in ("tile", "block", "partner", "doc_id", "origin")}
+    contexts, _ = _from_binary(bucket["context"], np.uint16, windows.context_words)
+    seeds, firsts = _from_binary(bucket["seeds"], np.int32, 3)
+    rows |= _slot_sets(windows, contexts, rows["origin"], seeds[:, 0], firsts)
+
+    # A seed is known by where the words around it start in the joined contexts.
+    around = sliding_window_view(contexts.ravel(), windows.width + 2 * windows.reach)
+    candidates = _with_enough_pairs(windows, contexts, _candidates(windows, rows, contexts))
+    candidates, found = _with_enough_words(windows, contexts, candidates), [np.zeros((4, 0), np.int64)]
+    for askers, holders in _in_full_batches(_common_seeds(windows, rows, contexts, candidates)):
+        found.append(_widest(_verified(windows, around, askers, holders)))
     askers, holders, *lengths = _widest(np.hstack(found))
+    if not len(askers):
+        return _no_windows()
 
     source_lengths = np.array(lengths)
     for side, wanted in enumerate(lengths):
-        for length, edits in enumerate(_extensions(windows, contexts, askers, holders, side)):
+        for length, edits in enumerate(_extensions(windows, around, askers, holders, side)):
             source_lengths[side, wanted == length] += edits[:, wanted == length].argmin(axis=0) - windows.band
 
-    def described(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-        at = seeds["place"][rows] >> _FLAG_BITS
-        context = seeds["low"][rows], seeds["high"][rows], np.maximum(at - windows.reach, 0)
-        return [seeds["doc_id"][rows], at - left, at + windows.width + right - 1, *context]
+    def described(starts: np.ndarray, left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
+        own, slots = np.divmod(starts, windows.context_words)
+        places, low, high = seeds[firsts[own] + np.bitwise_count(rows["held"][own] % (1 << slots))].T.astype(np.int64)
+        at = places >> _FLAG_BITS
+        context = low, high, np.maximum(at - windows.reach, 0)
+        return [rows["doc_id"][own], at - left, at + windows.width + right - 1, *context]
 
     return pa.table(described(askers, *lengths) + described(holders, *source_lengths), names=_WINDOW)
 
 
-def _candidates(windows: Windows, seeds: Columns, contexts: np.ndarray) -> Pairs:
-    """The rows of asking seeds and of the earlier holders that could share a window with them."""
-    tiles, ids, places, before = seeds["tile"], seeds["doc_id"], seeds["place"], contexts[:, windows.reach - 1].copy()
+def _slot_sets(
+    windows: Windows, contexts: np.ndarray, origins: np.ndarray, places: np.ndarray, firsts: np.ndarray
+) -> Columns:
+    """Per context, a bit for each slot that is ``held``, ``asks`` and ``leads``, and a digest of its ``lead_in``.
+
+    Contexts of a key have the same lead-in if they hold the same slots, with the same word before each.
+    """
+    owners, _ = expand(np.diff(firsts, append=len(places)))
+    slots = (places >> _FLAG_BITS) - origins[owners]
+    bits, before = 1 << slots, contexts[owners, slots + windows.reach - 1]
+    parts = {"held": bits, "asks": bits * (places & _ASKS > 0), "leads": bits * (places & _LEADS > 0)}
+    parts["lead_in"] = scramble((slots + 1) << 16 | before)
+    return {name: np.add.reduceat(values, firsts) for name, values in parts.items()}
+
+
+def _candidates(windows: Windows, rows: Columns, contexts: np.ndarray) -> Pairs:
+    """The rows of asking contexts and of the earlier holders that could share a window with them."""
+    tiles, ids, asks, lead_ins = rows["tile"], rows["doc_id"], rows["asks"], rows["lead_in"]
     starts, sizes = runs(tiles)
     crowded = np.repeat(sizes > _FEW_HOLDERS, sizes) & (windows.min_shared_pairs >= _FILTER_HITS)
-    few = np.flatnonzero(~crowded & (places & _ASKS > 0))
+    few = np.flatnonzero(~crowded & (asks > 0))
     firsts = np.repeat(starts, sizes)[few]
     unfiltered = ((few[ranges], holders) for ranges, holders in _members(few, firsts, few))
-    for askers, holders in chain(unfiltered, _prefix_filter(windows, seeds, contexts, np.flatnonzero(crowded))):
-        meet = (tiles[askers] == tiles[holders]) & (seeds["partner"][askers] == seeds["block"][holders])
-        new = (places[askers] & _LEADS > 0) | (before[askers] != before[holders])
-        kept = meet & new & (ids[holders] < ids[askers])
+    for askers, holders in chain(unfiltered, _filtered(windows, rows, contexts, np.flatnonzero(crowded))):
+        meet = (tiles[askers] == tiles[holders]) & (rows["partner"][askers] == rows["block"][holders])
+        new = (rows["leads"][askers] > 0) | (lead_ins[askers] != lead_ins[holders])
+        kept = meet & new & (ids[holders] < ids[askers]) & (asks[askers] & rows["held"][holders] > 0)
         yield askers[kept], holders[kept]
 
 
-def _prefix_filter(windows: Windows, seeds: Columns, contexts: np.ndarray, rows: np.ndarray) -> Pairs:
-    """Pair up ``rows`` by rare word pairs: a source that has n of them has some outside the n - 1 commonest."""
-    codes, places = contexts[rows].astype(np.uint64), seeds["place"][rows]
-    grams = scramble((codes[:, :-1] << 16 | codes[:, 1:]) + seeds["tile"][rows, None].view(np.uint64))
-    grams = grams >> _GRAM_SHIFT << _GRAM_SHIFT
-    real, before = (codes[:, :-1] > 0) & (codes[:, 1:] > 0), codes[:, windows.reach - 1] << _ROW_BITS
-    below_gram, below_code = np.uint64((1 << _GRAM_SHIFT) - 1), np.uint64((1 << _ROW_BITS) - 1)
-
+def _common_seeds(windows: Windows, rows: Columns, contexts: np.ndarray, candidates: Pairs) -> Pairs:
+    """The seeds from which two contexts are aligned: those that lead, or that follow different words."""
+    before = np.ascontiguousarray(contexts[:, windows.reach - 1 :][:, :_SLOTS])
+    for askers, holders in candidates:
+        differ = np.packbits(before[askers] != before[holders], bitorder="little").view(f"<u{_SLOTS // 8}")
+        wanted = rows["asks"][askers] & rows["held"][holders] & (rows["leads"][askers] | differ)
+        bits = np.unpackbits(wanted.astype(differ.dtype).view(np.uint8), bitorder="little")
+        pairs, slots = np.divmod(np.flatnonzero(bits.view(bool)), _SLOTS)
+        yield askers[pairs] * windows.context_words + slots, holders[pairs] * windows.context_words + slots
+
+
+def _in_full_batches(pairs: Pairs) -> Pairs:
+    waiting = np.zeros((2, 0), np.int64)
+    for more in pairs:
+        waiting = np.hstack([waiting, more])
+        *full, waiting = np.hsplit(waiting, range(_PAIRS_AT_ONCE, waiting.shape[1], _PAIRS_AT_ONCE))
+        yield from full
+    if waiting.size:
+        yield waiting
+
+
+def _filtered(windows: Windows, rows: Columns, contexts: np.ndarray, crowded: np.ndarray) -> Pairs:
+    """Pair up the ``crowded`` rows, each that asks through the exact filter that suits it."""
+    rows, contexts = {name: values[crowded] for name, values in rows.items()}, contexts[crowded]
     # Of the holders with equal contexts in a block, the earliest stands for all.
-    digests = codes @ scramble(np.arange(1, codes.shape[1] + 1)) + scramble(seeds["tile"][rows] + seeds["block"][rows])
-    distinct = np.unique(digests, return_index=True)[1]
-    postings = np.sort((grams[distinct] | (before[distinct] | distinct.view(np.uint64))[:, None])[real[distinct]])
-    postings = postings[opens_run(postings)]
-
-    askers = np.flatnonzero(places & _ASKS)
-    grams = grams[askers]
-    cells = np.sort((grams | np.arange(grams.size, dtype=np.uint64).reshape(grams.shape))[real[askers]])
-    starts, sizes = runs(cells >> _GRAM_SHIFT)
-    ends = postings.searchsorted(cells[starts] | below_gram, "right")
-    counts = np.zeros(grams.shape, np.int32)
-    counts.ravel()[cells & below_gram] = np.repeat(ends - postings.searchsorted(cells[starts] & ~below_gram), sizes)
-    n_skipped = max(windows.min_shared_pairs - _FILTER_HITS, 0)
+    digests = np.einsum("ij,j->i", contexts, scramble(np.arange(1, contexts.shape[1] + 1)))
+    distinct = np.zeros(len(crowded), bool)
+    distinct[np.unique(digests + scramble(rows["tile"] + rows["block"]) + rows["lead_in"], return_index=True)[1]] = True
+
+    askers = np.flatnonzero(rows["asks"])
+    refrains = _refrains(windows, contexts[askers], rows["held"][askers])
+    short = _falls_short(windows, refrains)
+    by_pairs = _prefix_filter(windows, rows, contexts, distinct, askers[~short])
+    by_words = _refrain_filter(windows, rows, contexts, distinct, askers[short], refrains[short])
+    for own, other in chain(by_pairs, by_words if short.any() else ()):
+        yield crowded[own], crowded[other]
+
+
+def _prefix_filter(
+    windows: Windows, rows: Columns, contexts: np.ndarray, distinct: np.ndarray, askers: np.ndarray
+) -> Pairs:
+    """Pair up rows by rare word pairs: a source that has n of them has some outside the n - 1 commonest."""
+    left, right = contexts[:, :-1], contexts[:, 1:]
+    index = _Postings(rows, (left.astype(np.uint32) << 16 | right) * ((left > 0) & (right > 0)), distinct)
+    counts = index.count_others(askers)
+    hopeful = np.count_nonzero(counts, axis=1) >= windows.min_shared_pairs
+    askers, counts, n_skipped = askers[hopeful], counts[hopeful], max(windows.min_shared_pairs - _FILTER_HITS, 0)
     np.put_along_axis(counts, np.argpartition(-counts, n_skipped, axis=1)[:, :n_skipped], 0, axis=1)
-
-    elsewhere = counts > np.isin(askers, distinct)[:, None]
-    numbered = grams >> _GRAM_SHIFT | askers.view(np.uint64)[:, None] << _GRAM_SHIFT
-    probes, weights = np.unique(numbered[elsewhere], return_counts=True)
-    owners, wanted = (probes >> _GRAM_SHIFT).view(np.int64), probes << _GRAM_SHIFT
-    skip_from = postings.searchsorted(wanted | before[owners])
-    skip_to = postings.searchsorted(wanted | before[owners] | below_code, "right")
-    lows = np.column_stack([postings.searchsorted(wanted), np.where(places[owners] & _LEADS, skip_from, skip_to)])
-    highs = np.column_stack([skip_from, postings.searchsorted(wanted | below_gram, "right")])
-    for ranges, hits in _members(np.repeat(owners, 2), lows.ravel(), highs.ravel()):
-        pairs = owners[ranges // 2] << _ROW_BITS | (postings[hits] & below_code).view(np.int64)
-        weighted = np.sort(pairs << _ROW_BITS | weights[ranges // 2])
-        starts, _ = runs(weighted >> _ROW_BITS)
-        enough = np.add.reduceat(weighted & int(below_code), starts) >= _FILTER_HITS
-        own, other = np.divmod(weighted[starts[enough]] >> _ROW_BITS, 1 << _ROW_BITS)
-        yield rows[own], rows[other]
+    yield from index.holders(askers, counts > 0, _FILTER_HITS)
+
+
+def _refrains(windows: Windows, contexts: np.ndarray, held: np.ndarray) -> np.ndarray:
+    """Where each context has one of the words of its first seed."""
+    starts, refrains = windows.reach + np.bitwise_count((held & -held) - 1).astype(int), np.zeros(contexts.shape, bool)
+    for step in range(windows.width):
+        refrains |= contexts == contexts[np.arange(len(held)), starts + step, None]
+    return refrains
+
+
+def _falls_short(windows: Windows, refrains: np.ndarray) -> np.ndarray:
+    """Whether each refrain is long enough to pass the prefix filter alone, and yet cannot be a window alone."""
+    short, n = refrains.sum(axis=1) >= windows.min_shared_pairs, windows.min_words
+    marks = refrains[short]
+    spare = np.cumsum(windows.edit_rate - ~marks, axis=1)
+    opening, closing = np.where(marks, spare - windows.edit_rate, np.inf), np.where(marks, spare, -np.inf)
+    opening[:, windows.reach + _SLOTS :], closing[:, : windows.reach] = np.inf, -np.inf
+    best_opening = np.minimum.accumulate(opening, axis=1)[:, : marks.shape[1] - n + 1]
+    short[short] = (closing[:, n - 1 :] < best_opening).all(axis=1)
+    return short
+
+
+def _refrain_filter(
+    windows: Windows, rows: Columns, contexts: np.ndarray, distinct: np.ndarray, askers: np.ndarray, marks: np.ndarray
+) -> Pairs:
+    """Pair up rows by the words outside the ``marks`` of a short refrain: a source has one, on the same side."""
+    left, right = np.arange(windows.reach + _SLOTS), np.arange(windows.reach, windows.context_words)
+    columns, sides = np.append(left, right), np.repeat(np.uint32([0, 16]), [len(left), len(right)])
+    words = contexts.take(columns, axis=1) << sides
+    yield from _Postings(rows, words, distinct).holders(askers, ~marks[:, columns] & (words[askers] > 0), 1)
+
+
+class _Postings:
+    """Which of the ``distinct`` rows of a tile's block have a term. ``terms`` has a row per context, and 0 for none."""
+
+    def __init__(self, rows: Columns, terms: np.ndarray, distinct: np.ndarray):
+        self._terms, self._leads = terms, rows["leads"]
+        self._salts = scramble(rows["tile"] + rows["partner"])
+        self._meets_itself = distinct & (rows["block"] == rows["partner"])
+        self._lead_ins = np.unique(rows["lead_in"], return_inverse=True)[1].view(np.uint64) << _ROW_BITS
+        listed = (terms > 0) & distinct[:, None]
+        listed[:, 1:] &= terms[:, 1:] != terms[:, :-1]
+        sizes, labels = listed.sum(axis=1), self._lead_ins | np.arange(len(terms), dtype=np.uint64)
+        postings = _salted(terms[listed], scramble(rows["tile"] + rows["block"]).repeat(sizes))
+        postings |= labels.repeat(sizes)
+        postings.sort()
+        self._postings = postings[opens_run(postings)]
+
+    def count_others(self, askers: np.ndarray) -> np.ndarray:
+        """For each term of the askers, at least the number of other rows in the partner block that have it."""
+        n_bits = min(len(self._postings).bit_length() + 2, 64 - _GRAM_SHIFT)
+        cells = (self._postings >> 64 - n_bits).view(np.int64)
+        table, (starts, sizes) = np.zeros(1 << n_bits, np.int16), runs(cells)
+        table[cells[starts]] = np.minimum(sizes, np.iinfo(np.int16).max)
+        terms = self._terms[askers]
+        counts = table.take((_salted(terms, self._salts[askers, None]) >> 64 - n_bits).view(np.int64))
+        return (counts.astype(np.int32) - self._meets_itself[askers, None]) * (terms > 0)
+
+    def holders(self, askers: np.ndarray, probed: np.ndarray, min_hits: int) -> Pairs:
+        """The askers with the rows that have ``min_hits`` of their ``probed`` terms.
+
+        One that does not lead skips the rows with its own lead-in.
+        """
+        below_gram, below_code = np.uint64((1 << _GRAM_SHIFT) - 1), np.uint64((1 << _ROW_BITS) - 1)
+        postings, owners = self._postings, askers.repeat(probed.sum(axis=1))
+        probes = _salted(self._terms[askers][probed], self._salts[owners]) | owners.view(np.uint64)
+        probes, weights = np.unique(probes, return_counts=True)
+        owners, wanted = (probes & below_gram).view(np.int64), probes & ~below_gram
+        alike = wanted | self._lead_ins[owners]
+        skip_from, skip_to = postings.searchsorted(alike), postings.searchsorted(alike | below_code, "right")
+        lows = np.column_stack([postings.searchsorted(wanted), np.where(self._leads[owners], skip_from, skip_to)])
+        highs = np.column_stack([skip_from, postings.searchsorted(wanted | below_gram, "right")])
+        order = np.sort(owners << 32 | np.arange(len(owners))) & 0xFFFFFFFF
+        owners, weights = owners[order].repeat(2), weights[order].repeat(2)
+        labels = owners << 2 * _ROW_BITS | weights
+        for ranges, hits in _members(owners, lows.take(order, axis=0).ravel(), highs.take(order, axis=0).ravel()):
+            weighted = np.sort(labels[ranges] | (postings[hits] & below_code).view(np.int64) << _ROW_BITS)
+            starts = np.flatnonzero(opens_run(weighted >> _ROW_BITS))
+            sums = bounds_of(weighted & int(below_code))
+            pairs = weighted[starts[np.diff(sums[starts], append=sums[-1]) >= min_hits]] >> _ROW_BITS
+            yield pairs >> _ROW_BITS, pairs & int(below_code)
+
+
+def _salted(terms: np.ndarray, salts: np.ndarray) -> np.ndarray:
+    """Hashes of terms in the highest bits of a posting."""
+    hashes = terms + salts
+    hashes *= GOLDEN
+    hashes &= ~np.uint64((1 << _GRAM_SHIFT) - 1)
+    return hashes
 
 
 def _with_enough_words(windows: Windows, contexts: np.ndarray, candidates: Pairs) -> Pairs:
-    """Leave out the candidates whose contexts cannot have ``min_shared_words`` in common, counting repeats.
+    """Leave out the candidates whose contexts cannot have ``min_shared_words`` in common."""
+    return _with_enough_codes(windows.min_shared_words, contexts, candidates)
+
+
+def _with_enough_pairs(windows: Windows, contexts: np.ndarray, candidates: Pairs) -> Pairs:
+    """Leave out the candidates whose contexts cannot have ``min_shared_pairs`` in common."""
+    left, right = contexts[:, :-1], contexts[:, 1:]
+    pairs = np.maximum(left * np.uint16(GOLDEN >> 48) + right, 1) * ((left > 0) & (right > 0))
+    return _with_enough_codes(windows.min_shared_pairs, pairs, candidates)
 
-    Each word sets a bit of its context's sketch. One whose bit was set already counts as shared, so the count is
+
+def _with_enough_codes(least: int, contexts: np.ndarray, candidates: Pairs) -> Pairs:
+    """Leave out the candidates that have fewer than ``least`` codes other than 0 in common, counting repeats.
+
+    Each code sets a bit of its context's sketch. One whose bit was set already counts as shared, so the count is
     never too low.
     """
     sketches = np.zeros((len(contexts), (1 << _SKETCH_BITS) // 64), np.uint64)
@@ -320,7 +560,7 @@ def _with_enough_words(windows: Windows, contexts: np.ndarray, candidates: Pairs
             n_hidden[rows] = np.count_nonzero(contexts[rows], axis=1) - _n_bits(sketches[rows])
         pairs = zip(_in_portions(askers), _in_portions(holders), strict=True)
         n_shared = [_n_bits(sketches.take(own, axis=0) & sketches.take(other, axis=0)) for own, other in pairs]
-        kept = np.concatenate(n_shared) + n_hidden[askers] >= windows.min_shared_words
+        kept = np.concatenate(n_shared) + n_hidden[askers] >= least
         yield askers[kept], holders[kept]
 
 
@@ -376,13 +616,14 @@ def _at_firm_ends(windows: Windows, edits: np.ndarray) -> np.ndarray:
 
     It may end in a seed, or after at least as many equal words as edits since the last such end.
     """
-    firm, last_score = edits.copy(), np.zeros_like(edits[0])
+    firm = edits.astype(np.int16) | (edits >= _unreachable(windows)) * _UNREACHABLE
+    edits, last_score = firm.copy(), np.zeros_like(firm[0])
     for length in range(1, len(edits)):
         score = length - 2 * edits[length]
         in_seed = (edits[length] == edits[max(length - windows.width + 1, 0)]) & (edits[length] < _UNREACHABLE)
         may_end = in_seed | (score >= last_score)
-        last_score = np.where(may_end, score, last_score)
-        firm[length, ~may_end] = _UNREACHABLE
+        last_score += may_end * (score - last_score)
+        firm[length] |= ~may_end * _UNREACHABLE
     return firm
 
 
@@ -401,13 +642,20 @@ def _extensions(
     own = np.maximum(outwards[askers].T, 1, order="C")
     source = np.zeros((reach + 2 * band, len(holders)), np.uint16)
     source[band : band + reach] = outwards[holders].T
-    shifts = np.repeat(np.arange(-band, band + 1, dtype=np.int16)[:, None], len(askers), axis=1)
-    yield (shifts != 0) * _UNREACHABLE
-    edits = np.where(shifts < 0, _UNREACHABLE, shifts)
+    shifts, never = np.arange(-band, band + 1)[:, None], _unreachable(windows)
+    yield ((shifts != 0) * never).repeat(len(askers), axis=1)
+    edits = np.where(shifts < 0, never, shifts).astype(never.dtype).repeat(len(askers), axis=1)
+    jumps = [1 << power for power in range((2 * band).bit_length())]
     for at, word in enumerate(own):
-        differs = (source[at : at + 2 * band + 1] != word).astype(np.int16)
-        yield edits | differs * _UNREACHABLE
-        inserted, edits = edits[1:] + 1, edits + differs
+        differs = (source[at : at + 2 * band + 1] != word).view(np.uint8)
+        yield edits | differs * never
+        inserted = edits[1:] + 1
+        edits += differs
         np.minimum(edits[:-1], inserted, out=edits[:-1])
-        for shorter, longer in pairwise(edits):
-            np.minimum(longer, shorter + 1, out=longer)
+        for skipped in jumps:
+            np.minimum(edits[skipped:], edits[:-skipped] + skipped, out=edits[skipped:])
+
+
+def _unreachable(windows: Windows) -> np.integer:
+    """A single bit above any number of edits in an extension, in the narrowest type that has room for both."""
+    return np.uint8(1 << 7) if windows.reach + 2 * windows.band < 1 << 7 else _UNREACHABLE

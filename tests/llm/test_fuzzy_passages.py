@@ -1,3 +1,4 @@
+import random
 import re
 import time
 from functools import cache
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from factorloom.llm import seed_contexts
-from factorloom.llm.alignment import Match, collinear_chains, edit_distance
+from factorloom.llm.alignment import Match, align_chain, collinear_chains, edit_distance, equal_extensions
 from factorloom.llm.fuzzy_passages import find_passages, remove_passages
 from factorloom.llm.jobs import repeated_passages
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, stored_texts, with_clashing_columns, words
@@ -55,6 +56,17 @@ def test_the_first_chain_scores_best_of_all_chains(matches):
     assert sum(match.length for match in best) - sum(skipped) / 4 == max(map(best_ending_in, matches))
 
 
+def test_extensions_that_are_settled_together_end_where_an_alignment_does():
+    pairs = [(words(seed, 40, 30), edited(words(seed, 40, 30), seed, seed % 30)) for seed in range(200)]
+    sizes = np.array([list(map(len, pair)) for pair in pairs])
+    hashes = np.unique([word for pair in pairs for text in pair for word in text], return_inverse=True)[1]
+    starts = np.cumsum(sizes).reshape(sizes.shape) - sizes
+    lengths, settled = equal_extensions(hashes.astype(np.uint64), *starts.T, sizes.min(axis=1))
+    assert 0 < settled.sum() < len(pairs)
+    for at in np.flatnonzero(settled):
+        assert align_chain(*pairs[at], [Match(0, 0, 0)])[-1] == (0, lengths[at], 0, lengths[at], 0)
+
+
 def test_edited_passages_are_found_and_short_or_reordered_ones_are_not(spark, either_plan):
     first, second = words(1, 120), words(2, 70)
     reordered = [word for at in range(110, -1, -10) for word in first[at : at + 10]]
@@ -109,6 +121,47 @@ def test_contexts_compared_in_instalments_give_every_passage(spark, monkeypatch)
     assert stored.count("own_id") > 3
 
 
+def windows_and_contexts(spark, monkeypatch, texts):
+    """The windows of lists of words of which no passage is known, and how many contexts were sent to find them."""
+    tile, sent = seed_contexts._tiled, []
+    docs = documents(spark, {key: " ".join(text) for key, text in texts.items()}).select("doc_id", "text")
+    known = spark.createDataFrame([], "doc_id bigint, start bigint, stop bigint")
+    with monkeypatch.context() as patch:
+        patch.setattr(seed_contexts, "_tiled", lambda *given: sent.append(tile(*given)) or sent[-1])
+        found = seed_contexts.similar_windows(docs, 1, known, seed_contexts.Windows(50, 0.8, 4))
+    return sorted(found.collect()), sum(tiled.count() for tiled in sent)
+
+
+def test_a_common_line_travels_in_one_piece_and_a_lone_phrase_not_at_all(spark, monkeypatch):
+    line, phrase = words(1000, 16), words(1001, 6)
+    texts = {key: words(key, 70) + line + words(100 + key, 70) + phrase for key in range(40)}
+    texts[40] = [f"new{at}" if at < 70 and at % 4 == 1 else word for at, word in enumerate(texts[7][:86])]
+    found, n_sent = windows_and_contexts(spark, monkeypatch, texts)
+    assert {(row.own_id, row.source_id) for row in found} == {(40, 7)}
+    assert n_sent <= 2 * len(texts)
+
+
+def test_holders_that_do_not_ask_are_sent_once_however_many_blocks_they_fill(spark, monkeypatch):
+    monkeypatch.setattr(seed_contexts, "_BLOCK_ROWS", 50)
+    refrains = [word for at in range(100) for word in ["again"] * 13 + [f"verse{at}"]]
+    texts = {0: refrains, 1: words(1, 40) + ["again"] * 13, 2: ["alone"] * 1003}
+    found, n_sent = windows_and_contexts(spark, monkeypatch, texts)
+    assert (found, n_sent) == ([], 1000 + 10 * 21)
+
+
+def test_the_filters_lose_no_window_of_repetitive_or_edited_text(spark, monkeypatch):
+    draw, texts = random.Random(0), {}
+    for key in range(40):
+        texts[key] = [word for word in words(key, 5, 6) for _ in range(draw.choice([1, 2, 9, 28, 44, 48]))]
+        texts[100 + key] = words(100 + key, 30) + edited(words(1000 + key % 2, 60), key, key % 16) + words(key, 30)
+    filtered, _ = windows_and_contexts(spark, monkeypatch, texts)
+    monkeypatch.setattr(seed_contexts, "_FEW_HOLDERS", 1 << 20)
+    monkeypatch.setattr(seed_contexts, "_among_enough_seeds", lambda _, rows, numbers: rows >= 0)
+    monkeypatch.setattr(seed_contexts, "_with_enough_codes", lambda least, codes, candidates: candidates)
+    assert filtered == windows_and_contexts(spark, monkeypatch, texts)[0]
+    assert {row.own_id // 100 for row in filtered} == {0, 1}
+
+
 def test_the_search_leaves_no_shuffle_files_behind(spark):
     folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
 
